@@ -132,7 +132,7 @@ class Forest(Learner):
             weightCol="weight",
             **_tree_settings(data, self.n_trees, self.max_depth, self.min_leaf),
         ).fit(data.weighted(self.balanced))
-        return _export_trees(data.vectors.sparkSession, model)
+        return export_trees(data.vectors.sparkSession, model)
 
     def fit_key(self) -> Hashable:
         return Forest, self.min_leaf, self.balanced
@@ -162,7 +162,7 @@ class Boosting(Learner):
             featureSubsetStrategy=str(float(self.subsample)),
             **_tree_settings(data, self.n_trees, self.max_depth, 1),
         ).fit(data.vectors)
-        return _export_trees(data.vectors.sparkSession, model)
+        return export_trees(data.vectors.sparkSession, model)
 
     def fit_key(self) -> Hashable:
         return replace(self, n_trees=0)
@@ -208,7 +208,7 @@ def _tree_settings(data: TrainingSet, n_trees: int, max_depth: int, min_leaf: in
     }
 
 
-def _export_trees(
+def export_trees(
     spark: SparkSession, model: RandomForestClassificationModel | GBTClassificationModel
 ) -> TreeEnsemble:
     """Read the nodes from MLlib's saved form, which is the only place where Python can see them."""

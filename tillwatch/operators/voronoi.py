@@ -77,16 +77,16 @@ def members_by_cell(cells: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
 def bound_radii(block: pa.Table, width: int, k: int) -> pa.Table:
     """Add a `radius` within which each point surely has k others, from the other points of its cell.
 
-    A point is `crowded` if it may have k exact copies.
+    The radius is infinite if the cell has too few. A point is `crowded` if it may have k exact copies.
     """
     block = block.sort_by("cell")
     points = as_matrix(block["vector"], width)
     norms = squared_norms(points)
     kth = np.full(len(points), np.inf)
-    for members in members_by_cell(block["cell"].to_numpy())[1] if len(points) > k else []:
-        others = points[members] if len(members) > k else points
-        for chunk, distances in closeness(points[members], others):
-            kth[members[chunk]] = np.partition(distances, k, axis=1)[:, k]
+    for members in members_by_cell(block["cell"].to_numpy())[1]:
+        if len(members) > k:
+            for chunk, distances in closeness(points[members], points[members]):
+                kth[members[chunk]] = np.partition(distances, k, axis=1)[:, k]
     kth = np.maximum(kth + norms, 0)
     slack = SLACK * (norms + 1)
     block = block.append_column("radius", pa.array(np.sqrt(kth * (1 + SLACK) + slack)))

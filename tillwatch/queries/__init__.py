@@ -4,15 +4,16 @@ A query whose job writes tables does so in a new scratch workspace. Where plain
 DuckDB statement of the same name in `sql/` does, and the tests hold the query to it.
 """
 
+import re
 from importlib.resources import files
 
-_INCLUDE = "-- include "
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB statement for a query, with the shared table expressions that it includes filled in."""
-    lines = (files(__name__) / "sql" / f"{name}.sql").read_text().splitlines()
-    return "\n".join(
-        reference_sql(f"shared/{line.removeprefix(_INCLUDE)}") if line.startswith(_INCLUDE) else line
-        for line in lines
-    )
+    """The DuckDB statement for a query. Its "uses" comments name table expressions in `sql/shared/`."""
+    folder = files(__name__) / "sql"
+    statement = (folder / f"{name}.sql").read_text()
+    used = [part for line in _USES.findall(statement) for part in line.split(", ")]
+    shared = ",\n".join((folder / "shared" / f"{part}.sql").read_text().strip() for part in used)
+    return f"WITH RECURSIVE\n{shared}\nSELECT * FROM (\n{statement})" if used else statement

@@ -50,6 +50,10 @@ class Workspace(Inputs):
 
         map_concurrently(self.spark, write, tables)
 
+    def run_log(self) -> StoredTable:
+        """The settings, metrics and tags that jobs here have logged, in the layout of `run_records`."""
+        return self.table("run_records", "record_id")
+
     def state(self, name: str) -> DataFrame:
         """The training runs, model versions or model nodes, with whatever jobs here have added to them."""
         stored = self.table(name, STATE_KEYS[name])
