@@ -24,8 +24,10 @@ from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import Boosting, Forest, Logistic, TrainingSet, export_trees, fit_all
 from tillwatch.models.search import auc_trials, recall_trials
 from tillwatch.models.validation import first_best, score_out_of_fold
+from tillwatch.operators.scaling import Scaler
 from tillwatch.plans.baseline_models import compare_on_holdout, score_with_holdout
 from tillwatch.queries import modelling
+from tillwatch.schema import FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +68,15 @@ def test_ordered_cross_validation_equals_five_separate_fits(spark, tiny_dir):
     assert folds.band_low[0] == pytest.approx(np.mean(expected) - 2 * np.std(expected))
 
 
+def test_a_sweep_of_penalties_equals_separate_fits(payments):
+    scaled = Scaler.fit(payments, FEATURES).apply(payments).withColumn("v28", F.lit(0.0))
+    settings = [Logistic(c, balanced=True, tolerance=1e-12) for c in (0.01, 100)]
+    for learner, swept in zip(settings, fit_all(scaled, settings), strict=True):
+        [alone] = fit_all(scaled, [learner])
+        assert swept.coefficients == pytest.approx(alone.coefficients, abs=1e-4)
+        assert swept.intercept == pytest.approx(alone.intercept, abs=1e-4)
+
+
 def test_the_fold_summary_adds_up(spark, tiny_dir):
     summary = fetch(modelling.cross_validation_summary(spark, tiny_dir), "metric_name")
     values = summary.filter(like="fold_")
@@ -77,7 +88,7 @@ def test_the_fold_summary_adds_up(spark, tiny_dir):
 
 @pytest.mark.parametrize("boosted", [False, True])
 def test_exported_trees_score_like_mllib(spark, payments, boosted):
-    rows = TrainingSet.of(payments).weighted(balanced=True)
+    rows = learners.with_mllib_features(TrainingSet.of(payments).weighted(balanced=True))
     estimator = GBTClassifier(maxIter=6) if boosted else RandomForestClassifier(maxDepth=12, weightCol="weight")
     model = estimator.setLabelCol("class_label").fit(rows)
     exported = export_trees(spark, model)

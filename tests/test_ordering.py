@@ -36,8 +36,10 @@ def test_values_at_ranks_handles_dense_runs_and_extremes(spark):
     assert values_at_ranks(rows, F.col("key"), F.col("x"), choose) == {0: expected, 1: [17], 2: [None]}
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
+@pytest.mark.parametrize(("how", "hot_from"), [("inner", 100), ("left", 5), ("left", 1000)])
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, how, hot_from):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_from)
+    monkeypatch.setattr(joins, "PROBE_SHARE", 0.5)
     rows = spark.range(900).withColumn("key", F.expr("CASE WHEN id < 300 THEN 4 WHEN id > 305 THEN id % 90 END"))
     lookup = spark.range(0, 100, 2).select(F.col("id").alias("key"), (F.col("id") * 7).alias("extra"))
     in_two_parts = joins.attach(rows, lookup, ["key"], how, row_bytes=joins.BROADCAST_BYTES // 3)

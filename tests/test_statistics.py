@@ -16,8 +16,9 @@ from tillwatch.operators.profile import describe
 from tillwatch.operators.quality import drop_repeats, validation_verdict
 from tillwatch.operators.quantiles import exact_quantiles
 from tillwatch.operators.scaling import Scaler
-from tillwatch.operators.selection import numeric_features
+from tillwatch.operators.selection import numeric_features, usable
 from tillwatch.queries.profiling import approx_quantile_profile
+from tillwatch.runtime import materialize
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -28,7 +29,7 @@ def test_exact_quantiles_equal_numpy_for_awkward_distributions(spark):
         "one hot value": np.where(draws.random(30_000) < 0.4, 9.99, draws.normal(10, 1, 30_000)),
         "narrow and sorted": 1.7e9 + np.arange(20_001) / 1e3,
         "two values": np.repeat([0.0, 1.0], 2000),
-        "just large enough for brackets": draws.normal(size=1002),
+        "around zero": np.append(draws.normal(size=1000), [0.0, -0.0, 5e-324, -1e300]),
         "ten": np.arange(10.0),
         "single": np.array([-3.0]),
     }
@@ -89,6 +90,11 @@ def test_dropping_repeats_twice_removes_nothing_more(workspace):
     assert drop_repeats(once.drop("n_copies")).count() == once.count()
 
 
+def test_usable_payments_can_be_renamed_without_stalling_the_optimizer(workspace):
+    rows = usable(workspace.history())
+    assert materialize(rows.toDF(*(f"old_{name}" for name in rows.columns))).count() == rows.count()
+
+
 def test_numeric_features_leave_out_text_ids_and_label(spark):
     rows = spark.createDataFrame([], "txn_id bigint, v1 double, memo string, amount float, class_label int")
     assert numeric_features(rows) == ["v1", "amount"]

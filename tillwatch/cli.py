@@ -11,6 +11,7 @@ from tillwatch.errors import TillwatchError
 from tillwatch.models.registry import STAGES, Registry
 from tillwatch.models.serving import PROBABILITY, answer_payments
 from tillwatch.operators.quality import label_checks
+from tillwatch.operators.selection import without_copies
 from tillwatch.plans import monitoring, records, scoring
 from tillwatch.plans.baseline_models import compare_baselines
 from tillwatch.plans.evaluation import compare_versions, evaluate
@@ -75,7 +76,7 @@ def _history(workspace: Workspace, options: Options) -> DataFrame:
 
 def _live(workspace: Workspace, options: Options) -> DataFrame:
     if options.payments:
-        return read_payments(workspace.spark, options.payments).dropDuplicates([ID])
+        return without_copies(read_payments(workspace.spark, options.payments), ID)
     return workspace.live()
 
 

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Iterable
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,14 +27,12 @@ def finite(value: Column | str) -> Column:
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    """True if every named column holds a finite number, and false (never null) otherwise."""
-    checks = " AND ".join(f"`{name}` IS NOT NULL AND abs(`{name}`) < double('inf')" for name in names)
-    return F.expr(checks)
+    """True if every named column holds a finite number; otherwise false or null.
 
-
-def is_missing(name: str) -> Column:
-    """True for null and NaN."""
-    return F.expr(f"`{name}` IS NULL OR isnan(`{name}`)")
+    This has to stay one test per column. A single expression over all of them becomes one constraint, of
+    which Catalyst derives exponentially many variants as soon as the columns are renamed.
+    """
+    return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in names))
 
 
 def missing_cells(names: Iterable[str]) -> Column:
@@ -70,6 +70,18 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def constant_array(numbers: ArrayLike) -> Column:
+    """Integers or doubles as an array literal. Unlike `lit`, this takes one call to the JVM in all."""
+    values = np.asarray(numbers)
+    suffix = "D" if values.dtype.kind == "f" else ""
+    return F.expr(f"array({', '.join(f'{value!r}{suffix}' for value in values.tolist())})")
+
+
+def spread(array: str, names: Iterable[str]) -> list[Column]:
+    """The leading elements of the named array column, as columns with these names."""
+    return [F.expr(f"`{array}`[{position}] AS `{name}`") for position, name in enumerate(names)]
+
+
 def name_at(names: Iterable[str], position: Column | str) -> Column:
     """The name at a zero-based position."""
-    return F.get(F.lit(list(names)), position)
+    return F.get(F.lit(list(names)), position).cast("string")

@@ -4,7 +4,7 @@ import json
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
@@ -17,7 +17,7 @@ from tillwatch.functions.numeric import missing_to_zero
 from tillwatch.models.classifiers import Classifier, LinearModel, TreeEnsemble
 from tillwatch.models.learners import Learner, fit_all
 from tillwatch.operators.metrics import DEFAULT_THRESHOLD
-from tillwatch.operators.scaling import Scaler
+from tillwatch.operators.scaling import UNSCALED, Scaler
 from tillwatch.runtime import small_table
 from tillwatch.schema import FEATURES, SCORE
 from tillwatch.sources.stores import StoredTable
@@ -30,14 +30,14 @@ class FraudModel:
     """The classifier, the scaler of its training data, its decision threshold and its feature order."""
 
     classifier: Classifier
-    scaler: Scaler = field(default_factory=Scaler)
+    scaler: Scaler = UNSCALED
     threshold: float = DEFAULT_THRESHOLD
     features: tuple[str, ...] = FEATURES
 
     @classmethod
     def fit(cls, rows: DataFrame, learner: Learner, scaled: Sequence[str] = ()) -> Self:
         """Fit on usable payments, after z-scoring the `scaled` features by those same payments."""
-        scaler = Scaler.fit(rows, scaled) if scaled else Scaler()
+        scaler = Scaler.fit(rows, scaled) if scaled else UNSCALED
         [classifier] = fit_all(scaler.apply(rows), [learner])
         return cls(classifier, scaler)
 

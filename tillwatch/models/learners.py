@@ -8,10 +8,9 @@ minimum split size, which MLlib lacks.
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections import Counter, defaultdict
+from collections import ChainMap, Counter, defaultdict
 from collections.abc import Hashable, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from tillwatch.errors import ClassSizeError
 from tillwatch.functions.draws import SEED
 from tillwatch.models.classifiers import MAX_NODES, Classifier, LinearModel, TreeEnsemble
+from tillwatch.models.penalty_sweep import sweep_penalties
 from tillwatch.operators.selection import class_sizes
 from tillwatch.operators.splitting import balancing_weights, weight_of_class
 from tillwatch.runtime import map_concurrently, materialize, scratch_folder
@@ -64,8 +64,7 @@ class TrainingSet:
         n_rows = sizes.total()
         partitions = math.ceil(max(math.sqrt(n_rows / SMALL_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS))
         ordered = rows.repartition(partitions, ID).sortWithinPartitions(ID)
-        vectors = ordered.select(array_to_vector(F.array(*FEATURES)).alias("features"), LABEL)
-        return cls(materialize(vectors), sizes)
+        return cls(materialize(ordered.select(F.array(*FEATURES).alias("vector"), LABEL)), sizes)
 
     def weighted(self, balanced: bool) -> DataFrame:
         """The vectors with a `weight`: 1, or whatever gives both classes the same total."""
@@ -76,23 +75,16 @@ class TrainingSet:
 
 
 class Learner(ABC):
-    """The settings of one model. By default a learner shares its fit with no other."""
+    """The settings of one model."""
 
     @abstractmethod
-    def fit(self, data: TrainingSet) -> Classifier:
-        """The untrimmed model."""
-
     def fit_key(self) -> Hashable:
         """Learners with equal keys can share a fit."""
-        return self
-
-    def covering(self, other: Self) -> Self:
-        """A learner from whose model both this one's and the other's can be trimmed."""
-        return other
 
-    def trim(self, model: Classifier) -> Classifier:
-        """This learner's model, given that of a covering learner."""
-        return model
+    @classmethod
+    @abstractmethod
+    def fit_together(cls, data: TrainingSet, learners: Sequence[Self]) -> list[Classifier]:
+        """One classifier for each of the learners, which have the same `fit_key`."""
 
 
 @dataclass(frozen=True)
@@ -103,16 +95,24 @@ class Logistic(Learner):
     balanced: bool = False
     tolerance: float = 1e-6
 
-    def fit(self, data: TrainingSet) -> LinearModel:
+    def fit_key(self) -> Hashable:
+        return Logistic, self.balanced
+
+    @classmethod
+    def fit_together(cls, data: TrainingSet, learners: Sequence[Self]) -> list[Classifier]:
+        first, rows = learners[0], data.weighted(learners[0].balanced)
+        if len(learners) > 1:
+            swept = sweep_penalties(rows, len(FEATURES), [learner.c for learner in learners])
+            return [LinearModel(tuple(terms[:-1]), terms[-1]) for terms in swept.tolist()]
         model = LogisticRegression(
             labelCol=LABEL,
             weightCol="weight",
-            regParam=1 / (self.c * data.sizes.total()),
+            regParam=1 / (first.c * data.sizes.total()),
             standardization=False,
             maxIter=1000,
-            tol=self.tolerance,
-        ).fit(data.weighted(self.balanced))
-        return LinearModel(tuple(model.coefficients.toArray().tolist()), model.intercept)
+            tol=first.tolerance,
+        ).fit(with_mllib_features(rows))
+        return [LinearModel(tuple(model.coefficients.toArray().tolist()), model.intercept)]
 
 
 @dataclass(frozen=True)
@@ -125,24 +125,20 @@ class Forest(Learner):
     min_leaf: int = 1
     balanced: bool = False
 
-    def fit(self, data: TrainingSet) -> TreeEnsemble:
-        model = RandomForestClassifier(
-            numTrees=self.n_trees,
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            **_tree_settings(data, self.n_trees, self.max_depth, self.min_leaf),
-        ).fit(data.weighted(self.balanced))
-        return export_trees(data.vectors.sparkSession, model)
-
     def fit_key(self) -> Hashable:
         return Forest, self.min_leaf, self.balanced
 
-    def covering(self, other: Self) -> Self:
-        n_trees, max_depth = max(self.n_trees, other.n_trees), max(self.max_depth, other.max_depth)
-        return replace(self, n_trees=n_trees, max_depth=max_depth)
-
-    def trim(self, model: TreeEnsemble) -> TreeEnsemble:
-        return model.trimmed(self.n_trees, self.max_depth, self.min_split)
+    @classmethod
+    def fit_together(cls, data: TrainingSet, learners: Sequence[Self]) -> list[Classifier]:
+        n_trees, max_depth = max(it.n_trees for it in learners), max(it.max_depth for it in learners)
+        model = RandomForestClassifier(
+            numTrees=n_trees,
+            featureSubsetStrategy="sqrt",
+            weightCol="weight",
+            **_tree_settings(data, n_trees, max_depth, learners[0].min_leaf),
+        ).fit(with_mllib_features(data.weighted(learners[0].balanced)))
+        grown = export_trees(data.vectors.sparkSession, model)
+        return [grown.trimmed(it.n_trees, it.max_depth, it.min_split) for it in learners]
 
 
 @dataclass(frozen=True)
@@ -154,24 +150,21 @@ class Boosting(Learner):
     learning_rate: float = 0.1
     subsample: float = 1.0
 
-    def fit(self, data: TrainingSet) -> TreeEnsemble:
-        model = GBTClassifier(
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(float(self.subsample)),
-            **_tree_settings(data, self.n_trees, self.max_depth, 1),
-        ).fit(data.vectors)
-        return export_trees(data.vectors.sparkSession, model)
-
     def fit_key(self) -> Hashable:
-        return replace(self, n_trees=0)
-
-    def covering(self, other: Self) -> Self:
-        return replace(self, n_trees=max(self.n_trees, other.n_trees))
+        return Boosting, self.max_depth, self.learning_rate, self.subsample
 
-    def trim(self, model: TreeEnsemble) -> TreeEnsemble:
-        return model.trimmed(self.n_trees, self.max_depth)
+    @classmethod
+    def fit_together(cls, data: TrainingSet, learners: Sequence[Self]) -> list[Classifier]:
+        longest = max(learners, key=lambda learner: learner.n_trees)
+        model = GBTClassifier(
+            maxIter=longest.n_trees,
+            stepSize=longest.learning_rate,
+            subsamplingRate=longest.subsample,
+            featureSubsetStrategy=str(float(longest.subsample)),
+            **_tree_settings(data, longest.n_trees, longest.max_depth, 1),
+        ).fit(with_mllib_features(data.vectors))
+        grown = export_trees(data.vectors.sparkSession, model)
+        return [grown.trimmed(learner.n_trees, learner.max_depth) for learner in learners]
 
 
 BOOSTING_PRESETS = {
@@ -186,10 +179,17 @@ def fit_all(rows: DataFrame, learners: Sequence[Learner]) -> list[Classifier]:
     sharing = defaultdict(list)
     for learner in learners:
         sharing[learner.fit_key()].append(learner)
-    largest = [reduce(lambda first, second: first.covering(second), group) for group in sharing.values()]
-    fitted = map_concurrently(rows.sparkSession, lambda learner: learner.fit(data), largest)
-    models = dict(zip(sharing, fitted, strict=True))
-    return [learner.trim(models[learner.fit_key()]) for learner in learners]
+
+    def fit(group: list[Learner]) -> dict[Learner, Classifier]:
+        return dict(zip(group, group[0].fit_together(data, group), strict=True))
+
+    fitted = ChainMap(*map_concurrently(rows.sparkSession, fit, sharing.values()))
+    return [fitted[learner] for learner in learners]
+
+
+def with_mllib_features(rows: DataFrame) -> DataFrame:
+    """Add the `vector` column once more, as the `features` that MLlib expects."""
+    return rows.withColumn("features", array_to_vector(F.col("vector")))
 
 
 def _tree_settings(data: TrainingSet, n_trees: int, max_depth: int, min_leaf: int) -> dict:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import holds, ratio_or_zero
+from tillwatch.functions.numeric import constant_array, holds, ratio_or_zero
 from tillwatch.operators.histograms import histogram
 from tillwatch.operators.joins import attach
 from tillwatch.operators.metrics import likely_fraud, with_rates
@@ -126,7 +126,7 @@ def estimate_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     of those holds more than about 0.2% of the frauds. That bounds the error for any distribution.
     """
     rows = materialize(scored.select(*keys, LABEL, SCORE))
-    shares = F.expr(f"array({', '.join(f'{cut / (CUTS - 1)!r}D' for cut in range(CUTS))})")
+    shares = constant_array([cut / (CUTS - 1) for cut in range(CUTS)])
     fraud_rows = rows.where(F.col(LABEL) == FRAUD)
     cuts = fraud_rows.groupBy(*keys).agg(F.array_distinct(F.percentile_approx(SCORE, shares)).alias("cuts"))
 

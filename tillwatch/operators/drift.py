@@ -12,6 +12,7 @@ from tillwatch.functions.numeric import EPSILON, holds, relative_drop
 from tillwatch.operators.baselines import Baseline
 from tillwatch.operators.profile import column_moments
 from tillwatch.operators.selection import class_sizes
+from tillwatch.runtime import materialize
 from tillwatch.schema import FEATURES, FRAUD, LABEL, NORMAL, feature_columns
 
 LOW, MEDIUM, HIGH, CRITICAL = ALERT_LEVELS = ("low", "medium", "high", "critical")
@@ -26,13 +27,13 @@ FEW_FEATURES = 3
 def feature_profile(rows: DataFrame, features: Sequence[str] = FEATURES, keys: Sequence[str] = ()) -> DataFrame:
     """One row per group and feature: count, mean and sample deviation of its finite values."""
     moments = column_moments(rows, features, keys).withColumnRenamed("column_name", "feature_name")
-    return moments.select(*keys, "position", "feature_name", "n_values", "mean_value", "std_value")
+    return moments.select(*keys, "position", "feature_name", "n_rows", "n_values", "mean_value", "std_value")
 
 
 def training_profile(payments: DataFrame, baseline: Baseline) -> DataFrame:
     """All that monitoring needs to know of the training data, in one row per feature."""
     sizes = class_sizes(payments)
-    profile = feature_profile(payments, feature_columns(payments.columns)).drop("position")
+    profile = feature_profile(payments, feature_columns(payments.columns)).drop("position", "n_rows")
     return profile.select(
         "*",
         F.lit(sizes[NORMAL]).cast("bigint").alias("normal_rows"),
@@ -48,12 +49,9 @@ def compare_profiles(reference: DataFrame, current: DataFrame, shared_keys: Sequ
     The score is the larger of the shifts in mean and in deviation, in reference deviations. It is null
     unless both sides have two values.
     """
-    earlier = reference.select(
-        *shared_keys,
-        "feature_name",
-        F.col("mean_value").alias("reference_mean"),
-        F.col("std_value").alias("reference_std"),
-    )
+    renamed = {"n_rows": "n_reference", "mean_value": "reference_mean", "std_value": "reference_std"}
+    known = (F.col(name).alias(renamed[name]) for name in reference.columns if name in renamed)
+    earlier = reference.select(*shared_keys, "feature_name", *known)
     if not shared_keys:
         earlier = F.broadcast(earlier)  # one row per feature
     mean_shift = F.abs(F.col("current_mean") - F.col("reference_mean"))
@@ -86,12 +84,8 @@ def drift_by_key(reference: DataFrame, current: DataFrame, key: str) -> DataFram
     """`summarize_drift` for each value of `key`, such as a merchant, against that value's own history."""
     reference, current = (side.where(F.col(key).isNotNull()) for side in (reference, current))
     profiles = (feature_profile(side, keys=[key]) for side in (reference, current))
-    return (
-        reference.groupBy(key)
-        .agg(F.count("*").alias("n_reference"))
-        .join(current.groupBy(key).agg(F.count("*").alias("n_current")), key)
-        .join(summarize_drift(compare_profiles(*profiles, [key]), [key]), key)
-    )
+    compared = compare_profiles(*profiles, [key]).withColumnRenamed("n_rows", "n_current")
+    return summarize_drift(compared, [key, "n_reference", "n_current"])
 
 
 def rate_drift(fraud_rate: Column, baseline: Baseline) -> Column:
@@ -114,13 +108,16 @@ def drift_verdicts(
     """
     found = [name for name in feature_columns(current.columns) if name != key]
     missing, new = sorted(set(expected) - set(found)), sorted(set(found) - set(expected))
-    sizes = current.groupBy(key).agg(F.count("*").alias("n_rows"), F.avg(LABEL).alias("fraud_rate"))
+    watched = [] if missing or new else [name for name in expected if name not in unwatched]
+    # The label is profiled along with the features, so that the payments are read only once.
+    profile = materialize(feature_profile(current, [*watched, LABEL], [key]))
+    of_label = profile.where(F.col("feature_name") == LABEL)
+    sizes = of_label.select(key, "n_rows", F.col("mean_value").alias("fraud_rate"))
     if missing or new:
         verdicts = _schema_verdicts(sizes)
     else:
-        watched = [name for name in expected if name not in unwatched]
-        compared = compare_profiles(reference, feature_profile(current, watched, [key]))
-        verdicts = _statistical_verdicts(sizes.join(summarize_drift(compared, [key]), key), baseline)
+        summaries = summarize_drift(compare_profiles(reference, profile), [key])
+        verdicts = _statistical_verdicts(sizes.join(summaries, key), baseline)
     return verdicts.select(
         key,
         *("n_rows", "drifted_features", "fraud_rate", "rate_drift", "drift_type", "alert_level", "drift_scores"),

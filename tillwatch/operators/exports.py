@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import holds
+from tillwatch.functions.numeric import holds, spread
 from tillwatch.functions.records import csv_fields
 from tillwatch.functions.text import decimal_value
 from tillwatch.operators.drift import CRITICAL, LOW
@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("values", F.when(F.col("status") == LOADED, F.col("values")))
         .select(
             *("file_id", "line_no", "raw_line", "status"),
-            *(F.col("values")[position].alias(name) for position, name in enumerate(FEATURES)),
+            *spread("values", FEATURES),
             label.cast("int").alias(LABEL),
         )
     )

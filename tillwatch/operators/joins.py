@@ -5,19 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.draws import SEED
 from tillwatch.runtime import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 
+# A key is hot from about this many rows, as estimated from this share of them.
+HOT_KEY_ROWS = 100_000
+PROBE_SHARE = 0.001
+
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, row_bytes: int = 256
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, row_bytes: int = 128
 ) -> DataFrame:
-    """Add the columns of `lookup`, which has one row of at most `row_bytes` per key, to `rows`.
+    """Add the columns of `lookup`, which has one row of about `row_bytes` per key, to `rows`.
 
     A lookup that is counted and found small is broadcast, and `rows` stay where they are. Of a larger one
-    only the most frequent keys are broadcast. The other keys go through a shuffle, in which none of them
-    can hold more than a sliver of the rows. `how` is "inner" or "left".
+    only the hot keys are broadcast, and the rows of all other keys go through a shuffle. The estimate of
+    which keys are hot affects the plan but never the result. `how` is "inner" or "left".
     """
     keys = list(keys)
     capacity = max(BROADCAST_BYTES // row_bytes, 1)
@@ -25,9 +30,12 @@ def attach(
     if lookup.count() <= capacity:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    most_frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(capacity)
-    hot_keys = F.broadcast(materialize(most_frequent.select(*keys)))
+    probed = rows.select(*keys).sample(PROBE_SHARE, SEED).groupBy(*keys).count()
+    frequent = probed.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE)
+    hot_keys = F.broadcast(materialize(frequent.orderBy(F.desc("count")).limit(capacity).select(*keys)))
+    if hot_keys.isEmpty():
+        return rows.join(lookup.hint("merge"), keys, how)
+
     hot_lookup = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
     hot_rows = rows.join(hot_keys, keys, "left_semi").join(hot_lookup, keys, how)
-    other_rows = rows.join(hot_keys, keys, "left_anti").join(lookup.hint("merge"), keys, how)
-    return hot_rows.unionByName(other_rows)
+    return hot_rows.unionByName(rows.join(hot_keys, keys, "left_anti").join(lookup.hint("merge"), keys, how))

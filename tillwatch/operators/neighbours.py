@@ -1,28 +1,29 @@
 """Nearest neighbours among payments, exact or approximate, without pairing all rows with each other.
 
-Payments are grouped into small cells around k-means centres, and nearby cells are packed into blocks of
-bounded size. A first pass inside the blocks gives every payment a radius that surely holds its k nearest.
-A search then sends each query only to the blocks that have a cell within that radius, takes the k best in
-every block and merges them. Distances are Euclidean, a payment is never its own neighbour, and the lower
-id wins a tie.
-
-Three things keep every task small whatever the data looks like: a large cell is spread over several
-blocks, a block that many queries visit is served in several waves, and of a large group of exact copies
-only the k + 1 lowest ids are searched, since no other copy can be anyone's neighbour.
+Payments are grouped into small cells around k-means centres, and nearby cells are packed into blocks. A
+first pass inside the cells gives every payment a radius that surely holds its k nearest. A search then
+sends each query only to the blocks that have a cell within that radius, takes the k best in every block and
+merges them. Distances are Euclidean, a payment is never its own neighbour, and the lower id wins a tie.
+
+Three things keep every task small whatever the data looks like: a block with a very large cell is cut into
+shards, a block that many queries visit is served in waves, and of a large group of exact copies only the
+k + 1 lowest ids are searched, since no other copy can be anyone's neighbour. Whatever is collected or
+broadcast has at most a fixed number of entries per cell, and there are at most `MAX_CELLS` cells.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.draws import random_fraction
+from tillwatch.functions.draws import random_fraction, random_order
+from tillwatch.functions.numeric import constant_array
 from tillwatch.operators.arrays import as_matrix
-from tillwatch.operators.joins import attach
-from tillwatch.operators.scaling import Scaler
+from tillwatch.operators.scaling import UNSCALED, Scaler
 from tillwatch.operators.voronoi import (
     blocks_in_reach,
     bound_radii,
@@ -44,9 +45,26 @@ MAX_BLOCK_ROWS = 2**15
 CALIBRATION_QUERIES = 1000
 MIN_REACH = 0.05
 
+_QUERY_SCHEMA = "id bigint, label int, vector array<double>, cell int, radius double"
 _MATCH_SCHEMA = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double, reach double"
 
 
+class _Blocks:
+    """Cells packed, in order, into blocks of about `rows` points. A larger cell is a block of its own."""
+
+    def __init__(self, cell_sizes: np.ndarray, parallelism: int) -> None:
+        self.rows = min(max(int(cell_sizes.sum()) // parallelism, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+        self.occupied_cells = np.flatnonzero(cell_sizes)
+        stretches = (np.cumsum(cell_sizes) - cell_sizes) // self.rows
+        self.of_cell = np.cumsum((np.diff(stretches, prepend=-1) > 0) | (cell_sizes > self.rows)) - 1
+        self.shards = np.maximum(np.bincount(self.of_cell, cell_sizes).astype(int) // self.rows, 1)
+
+    def place(self, points: DataFrame) -> DataFrame:
+        """Add each point's `block` and `shard`."""
+        in_block = points.withColumn("block", F.get(constant_array(self.of_cell), "cell"))
+        return in_block.withColumn("shard", _one_part(self.shards, "shard"))
+
+
 class NeighbourIndex:
     """Payments laid out for finding each one's `k` nearest, with distances taken after `scaler`.
 
@@ -54,22 +72,25 @@ class NeighbourIndex:
     """
 
     def __init__(
-        self, payments: DataFrame, k: int, scaler: Scaler = Scaler(), features: Sequence[str] = FEATURES
+        self, payments: DataFrame, k: int, scaler: Scaler = UNSCALED, features: Sequence[str] = FEATURES
     ) -> None:
-        self.k = k
-        self._spark = payments.sparkSession
-        vector = scaler.vector(features).alias("vector")
-        points = payments.select(F.col(ID).alias("id"), F.col(LABEL).alias("label"), vector)
-        self._size = points.count()
-        n_cells = max(min(math.isqrt(self._size), self._size // MIN_CELL_ROWS, MAX_CELLS), 1)
-        sample = _draw_sample(points, self._size, n_cells * SAMPLE_ROWS_PER_CELL, len(features))
-        centres = _ordered_centres(sample, n_cells)
-        # At most MAX_CELLS vectors.
-        self._centres = self._spark.sparkContext.broadcast(centres)
-
-        sample_sizes = np.bincount(home_cells(sample, centres), minlength=len(centres))
-        layout = self._layout(np.maximum(sample_sizes * self._size // len(sample), 1))
-        self._points = materialize(self._with_radii(points, layout))
+        context = payments.sparkSession.sparkContext
+        points = payments.select(ID, LABEL, scaler.vector(features)).toDF("id", "label", "vector")
+        self._k, self._size, self._parallelism = k, points.count(), context.defaultParallelism
+        if self._is_one_block:
+            self._centres = context.broadcast(np.zeros((1, len(features))))
+            self._points = points.withColumns({"cell": F.lit(0), "radius": F.lit(math.inf)})
+            self._candidates = self._points
+            return
+
+        n_cells = min(math.isqrt(self._size), self._size // MIN_CELL_ROWS, MAX_CELLS)
+        sample = _draw_sample(points, n_cells * SAMPLE_ROWS_PER_CELL / self._size, len(features))
+        self._centres = context.broadcast(_ordered_centres(sample, n_cells))
+        self._points = self._candidates = materialize(self._with_radii(points, sample))
+        self._census = _take_census(self._points)
+        if self._census.crowded.sum() > MIN_BLOCK_ROWS:
+            self._candidates = materialize(_without_surplus_copies(self._points, k))
+            self._census = _take_census(self._candidates)
 
     def nearest(
         self,
@@ -82,125 +103,108 @@ class NeighbourIndex:
         """One row per payment and `rank_no`, with the neighbour's id, label and distance.
 
         `of_class` and `of_ids` narrow the payments asked about. `among_class` searches one class only, which
-        is much cheaper if that class is rare: it returns those of its members that are, or come close to
-        being, among the k nearest of all. A `reach` below 1 skips the farther cells and trades recall for
-        speed.
+        is much cheaper if that class is rare: it returns at least those of its members that are among the k
+        nearest of all. A `reach` below 1 skips the farther cells and trades recall for speed.
         """
-        queries = self._points
-        if of_class is not None:
-            queries = queries.where(F.col("label") == of_class)
+        queries = _of_class(self._points, of_class)
         if of_ids is not None:
             queries = queries.join(of_ids.select(F.col(ID).alias("id")), "id", "left_semi")
-        return self._search(queries, among_class, reach).select(
-            F.col("id").alias(ID),
-            "rank_no",
-            F.col("label").alias(LABEL),
-            *("neighbour_id", "neighbour_label", "distance"),
-        )
+        matches = self._search(queries, among_class, reach).withColumnsRenamed({"id": ID, "label": LABEL})
+        return matches.select(ID, "rank_no", LABEL, "neighbour_id", "neighbour_label", "distance")
 
     def reach_for(self, recall: float) -> float:
         """The reach at which `nearest` finds this share of the true neighbours, measured on a sample."""
+        if self._is_one_block:
+            return 1.0
         probes = self._points.where(random_fraction("probe", "id") * self._size < CALIBRATION_QUERIES)
         needed = self._search(probes, None, 1.0).agg(F.percentile_approx("reach", recall)).first()[0]
-        return 1.0 if needed is None else min(max(needed, MIN_REACH), 1.0)
+        return min(max(needed, MIN_REACH), 1.0)
 
-    def _layout(self, cell_sizes: np.ndarray) -> "_Layout":
-        per_task = int(cell_sizes.sum()) // self._spark.sparkContext.defaultParallelism
-        return _Layout(cell_sizes, min(max(per_task, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS))
+    @property
+    def _is_one_block(self) -> bool:
+        """Whether the payments are too few for cells to save anything."""
+        return self._size <= MIN_BLOCK_ROWS
 
-    def _with_radii(self, points: DataFrame, layout: "_Layout") -> DataFrame:
-        centres, k = self._centres, self.k
-        width = centres.value.shape[1]
+    def _with_radii(self, points: DataFrame, sample: np.ndarray) -> DataFrame:
+        centres, k, width = self._centres, self._k, sample.shape[1]
 
         @F.arrow_udf("int")
         def home_cell(vectors: pa.Array) -> pa.Array:
             return pa.array(home_cells(as_matrix(vectors, width), centres.value))
 
-        def bound(block: pa.Table) -> pa.Table:
-            return bound_radii(block.drop_columns("block"), width, k)
-
-        placed = layout.place(points.withColumn("cell", home_cell("vector")))
-        schema = "id bigint, label int, vector array<double>, cell int, radius double, crowded boolean"
-        return placed.groupBy("block").applyInArrow(bound, schema)
+        def bound(shard: pa.Table) -> pa.Table:
+            return bound_radii(shard.drop_columns(["block", "shard"]), width, k)
 
-    def _candidates(self, label: int | None) -> DataFrame:
-        """The points that can be neighbours: all but the surplus of large groups of copies."""
-        points = self._points if label is None else self._points.where(F.col("label") == label)
-        copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        # Spark applies a limit on a row number before the shuffle as well, so no group moves whole.
-        first_copies = points.where("crowded").withColumn("copy_no", copy_no).where(f"copy_no <= {self.k + 1}")
-        columns = ("id", "label", "vector", "cell")
-        return points.where("NOT crowded").select(*columns).union(first_copies.select(*columns))
+        sampled = np.bincount(home_cells(sample, centres.value), minlength=len(centres.value))
+        blocks = _Blocks(sampled * self._size // len(sample), self._parallelism)
+        placed = blocks.place(points.withColumn("cell", home_cell("vector")))
+        return placed.groupBy("block", "shard").applyInArrow(bound, f"{_QUERY_SCHEMA}, crowded boolean")
 
     def _search(self, queries: DataFrame, among_class: int | None, reach: float) -> DataFrame:
-        centres, k = self._centres, self.k
-        candidates = self._candidates(among_class)
-        counted = candidates.groupBy("cell").count().toArrow()
-        cell_sizes = np.zeros(len(centres.value), np.int64)
-        cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        layout = self._layout(cell_sizes)
-
-        visits = self._route(queries, layout, reach)
-        waves = visits.groupBy("block").agg(F.ceil(F.count("*") / layout.block_rows).alias("waves"))
-        waves = materialize(waves)
-        asking = attach(visits, waves, ["block"]).withColumn("wave", _spread_over("waves"))
-        serving = attach(layout.place(candidates), waves, ["block"]).withColumn(
-            "wave", F.explode(F.sequence(F.lit(0), F.col("waves") - 1))
-        )
-
-        def compare(asked: pa.Table, block: pa.Table) -> pa.Table:
-            return nearest_in_block(asked, block, centres.value, k, reach)
-
-        tiles = asking.groupBy("block", "wave").cogroup(serving.groupBy("block", "wave"))
-        rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-        matches = tiles.applyInArrow(compare, _MATCH_SCHEMA).withColumn("rank_no", rank_no)
-        return matches.where(F.col("rank_no") <= k)
+        centres, k = self._centres, self._k
+
+        def compare(tile: pa.Table) -> pa.Table:
+            asked, shard = tile.filter(tile["radius"].is_valid()), tile.filter(tile["radius"].is_null())
+            return nearest_in_block(asked, shard, centres.value, k, reach)
 
-    def _route(self, queries: DataFrame, layout: "_Layout", reach: float) -> DataFrame:
+        # Only queries have a radius. A cogroup would say this directly, but when both of its sides come from
+        # one DataFrame, Spark prunes columns that the second side needs.
+        asking, serving = self._tiles(queries.drop("crowded"), among_class, reach)
+        tiles = asking.unionByName(serving, allowMissingColumns=True).groupBy("block", "shard", "wave")
+        matches = tiles.applyInArrow(compare, _MATCH_SCHEMA)
+        rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+        return matches.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
+
+    def _tiles(self, queries: DataFrame, among_class: int | None, reach: float) -> list[DataFrame]:
+        """The queries and the candidates, each with every block, shard and wave in which they must meet."""
+        candidates = _of_class(self._candidates, among_class).select("id", "label", "vector", "cell")
+        if self._is_one_block:
+            only_tile = dict.fromkeys(("block", "shard", "wave"), F.lit(0))
+            return [side.withColumns(only_tile) for side in (queries, candidates)]
+
+        census = self._census if among_class is None else self._census[self._census.label == among_class]
+        cell_sizes = np.bincount(census.cell, census.points, len(self._centres.value)).astype(int)
+        blocks = _Blocks(cell_sizes, self._parallelism)
+        visits = self._route(queries, blocks, reach)
+        waves = np.zeros(len(blocks.shards), int)
+        for block, n_visits in visits.groupBy("block").count().collect():
+            waves[block] = math.ceil(n_visits / blocks.rows)
+
+        asking = visits.withColumn("wave", _one_part(waves, "wave"))
+        serving = blocks.place(candidates).withColumn("wave", _every_part(waves))
+        return [asking.withColumn("shard", _every_part(blocks.shards)), serving]
+
+    def _route(self, queries: DataFrame, blocks: _Blocks, reach: float) -> DataFrame:
         """One row per query and block that it has to visit."""
-        centres, (cells, blocks) = self._centres, layout.contents()
+        centres, cells = self._centres, blocks.occupied_cells
+        block_of = blocks.of_cell[cells].astype(np.int32)
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                wanted = blocks_in_reach(batch, centres.value, cells, blocks, reach)
+                wanted = blocks_in_reach(batch, centres.value, cells, block_of, reach)
                 yield batch.append_column("blocks", wanted)
 
-        schema = "id bigint, label int, vector array<double>, cell int, radius double, blocks array<bigint>"
-        routed = materialize(queries.drop("crowded").mapInArrow(route, schema))
+        routed = materialize(queries.mapInArrow(route, f"{_QUERY_SCHEMA}, blocks array<int>"))
         return routed.withColumn("block", F.explode("blocks")).drop("blocks")
 
 
-class _Layout:
-    """Cells packed, in order, into blocks of about `block_rows` points. A larger cell takes several."""
-
-    def __init__(self, cell_sizes: np.ndarray, block_rows: int) -> None:
-        self.block_rows = block_rows
-        self._first_blocks = (np.cumsum(cell_sizes) - cell_sizes) // block_rows
-        self._n_blocks = -(-cell_sizes // block_rows)
+def _of_class(points: DataFrame, label: int | None) -> DataFrame:
+    return points if label is None else points.where(F.col("label") == label)
 
-    def contents(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a cell and a block that holds some of it, in block order."""
-        cells = np.repeat(np.arange(len(self._n_blocks)), self._n_blocks)
-        return cells, self._first_blocks[cells] + np.arange(len(cells)) - np.searchsorted(cells, cells)
 
-    def place(self, points: DataFrame) -> DataFrame:
-        """Add each point's `block`."""
-        cells = np.arange(len(self._n_blocks), dtype=np.int32)
-        spans = pa.table({"cell": cells, "first_block": self._first_blocks, "n_blocks": self._n_blocks})
-        # At most MAX_CELLS rows.
-        placed = points.join(F.broadcast(points.sparkSession.createDataFrame(spans)), "cell", "left")
-        return placed.select(*points.columns, (F.col("first_block") + _spread_over("n_blocks")).alias("block"))
+def _one_part(parts_by_block: np.ndarray, purpose: str) -> Column:
+    return F.pmod(random_order(purpose, "id"), F.get(constant_array(parts_by_block), "block")).cast("int")
 
 
-def _spread_over(count: str) -> Column:
-    return F.pmod(F.xxhash64("id"), F.col(count))
+def _every_part(parts_by_block: np.ndarray) -> Column:
+    parts = F.get(constant_array(parts_by_block), "block")
+    return F.explode(F.when(parts > 0, F.sequence(F.lit(0), parts - 1)))
 
 
-def _draw_sample(points: DataFrame, size: int, sample_size: int, width: int) -> np.ndarray:
-    """About `sample_size` vectors, in a random order that the partitioning does not affect; one at least."""
+def _draw_sample(points: DataFrame, share: float, width: int) -> np.ndarray:
+    """A share of the vectors, in a random order that the partitioning does not affect."""
     drawn = points.select(random_fraction("centres", "id").alias("draw"), "vector")
-    sample = drawn.where(F.col("draw") * size < sample_size).toArrow().sort_by("draw")
-    return as_matrix(sample["vector"], width) if len(sample) else np.zeros((1, width))
+    return as_matrix(drawn.where(F.col("draw") < share).toArrow().sort_by("draw")["vector"], width)
 
 
 def _ordered_centres(sample: np.ndarray, count: int) -> np.ndarray:
@@ -209,3 +213,16 @@ def _ordered_centres(sample: np.ndarray, count: int) -> np.ndarray:
     shuffled = np.random.default_rng(0).permutation(centres)
     regions = fit_centres(shuffled, math.ceil(len(centres) / CELLS_PER_REGION))
     return centres[np.argsort(home_cells(centres, regions), kind="stable")]
+
+
+def _take_census(points: DataFrame) -> pd.DataFrame:
+    """The number of `points`, and of `crowded` ones, per cell and label."""
+    counts = F.count("*").alias("points"), F.count_if("crowded").alias("crowded")
+    return points.groupBy("cell", "label").agg(*counts).toArrow().to_pandas()
+
+
+def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    """Spark applies a limit on a row number before the shuffle too, so no group of copies moves whole."""
+    copy_no = F.row_number().over(Window.partitionBy("vector", "label").orderBy("id"))
+    first_copies = points.where("crowded").withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
+    return points.where("NOT crowded").union(first_copies.drop("copy_no"))

@@ -28,20 +28,29 @@ def running_totals(
     # Range bounds are sampled anew in each execution, so the assignment is pinned before it is used twice.
     pieces = materialize(ranged.withColumn("_piece", F.struct(F.spark_partition_id().alias("_range"), *keys)))
 
+    piece = Window.partitionBy("_piece")
+    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: F.sum(value).over(so_far) for name, value in sums.items()}
+    if pieces.rdd.getNumPartitions() == 1:
+        totals = {f"{name}_total": F.sum(value).over(piece) for name, value in sums.items()}
+        return pieces.withColumns(totals | running).drop("_piece")
+
+    with_offsets = pieces.join(_piece_offsets(pieces, sums), "_piece")
+    continued = {name: F.col("_offsets")[name] + within for name, within in running.items()}
+    return with_offsets.withColumns(continued).drop("_piece", "_offsets")
+
+
+def _piece_offsets(pieces: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
+    """One row per range and group: the sums over the group's earlier ranges, and over all of its ranges."""
     group = Window.partitionBy(F.col("_piece").withField("_range", F.lit(0)))
-    earlier_pieces = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
     piece_sums = pieces.groupBy("_piece").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    offsets = piece_sums.select(
+    return piece_sums.select(
         "_piece",
-        *(F.zeroifnull(F.sum(name).over(earlier_pieces)).alias(f"_{name}_offset") for name in sums),
+        F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in sums)).alias("_offsets"),
         *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
     )
 
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(f"_{name}_offset") + F.sum(value).over(so_far) for name, value in sums.items()}
-    helpers = ["_piece", *(f"_{name}_offset" for name in sums)]
-    return pieces.join(offsets, "_piece").withColumns(running).drop(*helpers)
-
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a bigint column `name` that counts the rows of each group from 1."""

@@ -18,16 +18,17 @@ FENCE_TOLERANCE = 1e-9
 
 
 def column_moments(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation and extremes of the finite values, per group and column.
+    """Per group and column: the rows, and count, mean, sample deviation and extremes of the finite values.
 
-    Without `keys` every column gets its row, even from an empty table. With keys this also works on a
-    stream.
+    Without `keys` a blank cell is added to each column, so that even an empty table gives one row per
+    column. With keys this also works on a stream.
     """
     values = stack_values(rows, columns, keys)
     if not keys:
         every_position = rows.sparkSession.range(len(columns), numPartitions=1)
         values = values.union(every_position.select(F.col("id").cast("int"), F.lit(None)))
     moments = values.groupBy(*keys, "position").agg(
+        (F.count("*") - int(not keys)).alias("n_rows"),
         F.count("value").alias("n_values"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),

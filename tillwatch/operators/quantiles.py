@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import attach
@@ -10,12 +10,11 @@ from tillwatch.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
-# A sketch of accuracy A misplaces a quantile by at most 1/A of the rows.
-BRACKET_ACCURACY = 1000
-ESTIMATE_ACCURACY = 4000
+# A sketch of this accuracy misplaces a quantile by at most one row in so many.
+SKETCH_ACCURACY = 4000
 
-# Share of the rows kept on either side of a quantile: several times the sketch's error.
-BRACKET_MARGIN = 4 / BRACKET_ACCURACY
+# Buckets per factor of e in which exact quantiles are first located; each is about 1.6% wide.
+BUCKETS_PER_LOG_UNIT = 64
 
 
 def approximate_quantiles(values: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -24,7 +23,7 @@ def approximate_quantiles(values: DataFrame, keys: Sequence[str], percents: Sequ
     sketches = values.where(F.col("value").isNotNull()).groupBy(*keys).agg(
         F.count("*").alias("n_values"),
         F.lit(list(percents)).alias("pct"),
-        F.percentile_approx("value", fractions, ESTIMATE_ACCURACY).alias("estimate"),
+        F.percentile_approx("value", fractions, SKETCH_ACCURACY).alias("estimate"),
     )
     by_percent = sketches.select(*keys, "n_values", F.inline(F.arrays_zip("pct", "estimate")))
     return by_percent.select(*keys, "pct", "n_values", "estimate")
@@ -33,41 +32,53 @@ def approximate_quantiles(values: DataFrame, keys: Sequence[str], percents: Sequ
 def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """One row per group with values, and one linearly interpolated column per entry of `quantiles`.
 
-    Spark's `percentile` gathers all distinct values of a group in one task. Here a first pass brackets
-    each quantile with a sketch. In the second, values outside the brackets are merely counted, so that
-    under one percent of the values per quantile is shuffled and ranked.
+    Spark's `percentile` gathers all distinct values of a group in one task. Here a first pass counts the
+    values in narrow buckets, which brackets each quantile. The second moves every value outside the
+    brackets onto a bracket's end. That changes no wanted rank, and leaves few distinct values to shuffle.
     """
     present = values.where(F.col("value").isNotNull()).select(*keys, "value")
-    counts = _count_in_brackets(present, keys, sorted(quantiles.values()))
-    ranked = running_totals(counts, keys, ["value", "side"], {"upto": F.col("count")})
+    ascending = sorted(quantiles, key=quantiles.get)
+    value = F.col("value")
+    moved = F.coalesce(
+        *(F.when(value <= F.col(name).high, F.greatest(value, F.col(name).low)) for name in ascending),
+        F.col(ascending[-1]).high,
+    )
+    bracketed = attach(present, _brackets(present, keys, quantiles), keys)
+    counts = bracketed.groupBy(*keys, moved.alias("value")).count()
+    ranked = running_totals(counts, keys, ["value"], {"upto": F.col("count")})
     return ranked.groupBy(*keys).agg(*(_interpolate(share).alias(name) for name, share in quantiles.items()))
 
 
-def _count_in_brackets(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Count each value inside a bracket; the others count towards a bracket's end, on `side` -1 or 1."""
-    ends = [min(max(share + sign * BRACKET_MARGIN, 0.0), 1.0) for share in shares for sign in (-1, 1)]
-    sketch = F.percentile_approx("value", ends, BRACKET_ACCURACY)
-    # In a small group the margin is less than a row, so such a group gets no brackets and is ranked whole.
-    brackets = values.groupBy(*keys).agg(F.when(F.count("*") > BRACKET_ACCURACY, sketch).alias("ends"))
-
-    value, end = F.col("value"), F.col("ends")
-    moved = F.when(end.isNull(), value)
-    for low in range(0, len(ends), 2):
-        moved = moved.when(value <= end[low + 1], F.greatest(value, end[low]))
-    moved = moved.otherwise(end[len(ends) - 1])
-    placed = attach(values, brackets, keys).select(
-        *keys, F.signum(value - moved).alias("side"), moved.alias("value")
+def _brackets(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Per group and quantile, a `low` and a `high` value that enclose it."""
+    # No double has a logarithm below -745, so buckets rise with the values and their number is bounded.
+    magnitude = F.floor((F.log(F.abs("value")) + 746) * BUCKETS_PER_LOG_UNIT)
+    buckets = values.groupBy(*keys, F.zeroifnull(F.signum("value").cast("int") * magnitude)).agg(
+        F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    group = Window.partitionBy(*keys)
+    ranked = buckets.withColumns(
+        {"upto": F.sum("count").over(group.orderBy("low")), "upto_total": F.sum("count").over(group)}
     )
-    return placed.groupBy(*keys, "value", "side").count()
+
+    def bracket(share: float) -> Column:
+        low, high = _at(F.floor(_position(share)), "low"), _at(F.ceil(_position(share)), "high")
+        return F.struct(low.alias("low"), high.alias("high"))
+
+    return ranked.groupBy(*keys).agg(*(bracket(share).alias(name) for name, share in quantiles.items()))
 
 
 def _interpolate(share: float) -> Column:
-    position = (F.col("upto_total") - 1) * share
-    below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
+    position = _position(share)
+    below, above = _at(F.floor(position), "value"), _at(F.ceil(position), "value")
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def _value_at(position: Column) -> Column:
+def _position(share: float) -> Column:
+    return (F.col("upto_total") - 1) * share
+
+
+def _at(position: Column, name: str) -> Column:
+    """Aggregate: the named column of the row that covers a zero-based position in its group's order."""
     covered = (F.col("upto") - F.col("count") <= position) & (position < F.col("upto"))
-    missed = F.raise_error("a quantile lies outside the bracket that its sketch promised")
-    return F.max(F.when(covered, F.when(F.col("side") == 0, F.col("value")).otherwise(missed)))
+    return F.max(F.when(covered, F.col(name)))

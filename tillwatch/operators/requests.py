@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import holds
+from tillwatch.functions.numeric import holds, spread
 from tillwatch.functions.records import JSON_STRING_MARK, json_envelope, json_members
 from tillwatch.functions.text import decimal_value
 from tillwatch.schema import FEATURES, RAW_NAMES
@@ -20,31 +20,31 @@ def align_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> D
     booleans are 1 and 0, and numbers may be quoted; any other feature value is bad. Unknown keys are
     counted and ignored, and the last of repeated keys wins.
     """
-    known_keys = [JSON_STRING_MARK + RAW_NAMES[name] for name in features]
-    # Keys and texts are reversed, so that the first match is the last one written.
-    supplied = F.array(*(F.get("_texts", F.array_position("_keys", key).cast("int") - 1) for key in known_keys))
+    known_keys = F.lit([JSON_STRING_MARK + RAW_NAMES[name] for name in features])
+    # The members are reversed, so that the first match of a key is the last one written.
+    members = F.reverse(F.map_entries(json_members(F.col("_envelope"))))
+    found_at = F.transform(known_keys, lambda key: F.array_position("_keys", key).cast("int") - 1)
     status = (
         F.when(~holds(F.array_size("_keys") > 0), NO_DATA)
         .when(F.exists("_values", F.isnull), BAD_VALUE)
         .otherwise(ALIGNED)
     )
-    parsed = (
+    aligned = F.col("status") == ALIGNED
+    return (
         requests.withColumn("_envelope", json_envelope(F.col("payload")))
-        .withColumn("_members", json_members(F.col("_envelope")))
-        .withColumns({"_keys": F.reverse(F.map_keys("_members")), "_texts": F.reverse(F.map_values("_members"))})
-        .withColumn("_supplied", supplied)
+        .withColumn("_members", members)
+        .withColumn("_keys", F.col("_members.key"))
+        .withColumn("_supplied", F.transform(found_at, lambda place: F.get("_members", place).value))
         .withColumn("_values", F.transform("_supplied", _feature_value))
         .withColumn("status", status)
-    )
-
-    results = {
-        "n_supplied": F.size(F.array_compact("_supplied")),
-        "n_ignored": F.size(F.array_except("_keys", F.lit(known_keys))),
-        **{name: F.col("_values")[position] for position, name in enumerate(features)},
-    }
-    aligned = F.col("status") == ALIGNED
-    return parsed.select(
-        *requests.columns, "status", *(F.when(aligned, value).alias(name) for name, value in results.items())
+        .withColumn("_values", F.when(aligned, F.col("_values")))
+        .select(
+            *requests.columns,
+            "status",
+            F.when(aligned, F.size(F.array_compact("_supplied"))).alias("n_supplied"),
+            F.when(aligned, F.size(F.array_except("_keys", known_keys))).alias("n_ignored"),
+            *spread("_values", features),
+        )
     )
 
 

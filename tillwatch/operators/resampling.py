@@ -15,7 +15,7 @@ from tillwatch.functions.draws import SEED, random_below, random_fraction
 from tillwatch.operators.joins import attach
 from tillwatch.operators.neighbours import NeighbourIndex
 from tillwatch.operators.ordering import number_rows, running_totals
-from tillwatch.operators.scaling import Scaler
+from tillwatch.operators.scaling import UNSCALED, Scaler
 from tillwatch.operators.splitting import undersample
 from tillwatch.runtime import materialize, run_concurrently
 from tillwatch.schema import FEATURES, FRAUD, ID, LABEL, NORMAL
@@ -31,7 +31,7 @@ COPIES_PER_BATCH = 10_000
 
 
 def smote(
-    payments: DataFrame, ratio: Fraction = Fraction(1), scaler: Scaler = Scaler(), seed: int = SEED
+    payments: DataFrame, ratio: Fraction = Fraction(1), scaler: Scaler = UNSCALED, seed: int = SEED
 ) -> DataFrame:
     """Append synthetic frauds until there are `ratio` frauds per normal payment (Chawla et al., 2002).
 
@@ -45,7 +45,7 @@ def smote(
     return _append_synthetic(payments, drawn.join(parents, "parent_no"), last_id, seed)
 
 
-def adasyn(payments: DataFrame, scaler: Scaler = Scaler(), seed: int = SEED) -> DataFrame:
+def adasyn(payments: DataFrame, scaler: Scaler = UNSCALED, seed: int = SEED) -> DataFrame:
     """Like `smote`, but a fraud's share of the new rows follows its `normal_neighbours` (He et al., 2008).
 
     That is the number of normal payments among its five nearest. `copy_no` counts each parent's rows.
@@ -82,7 +82,7 @@ def compact_rebalance(payments: DataFrame, seed: int = SEED) -> DataFrame:
     return smote(materialize(undersample(payments, seed=seed)), COMPACT_RATIO, seed=seed)
 
 
-def mark_tomek_links(payments: DataFrame, scaler: Scaler = Scaler(), *, drop_frauds: bool = False) -> DataFrame:
+def mark_tomek_links(payments: DataFrame, scaler: Scaler = UNSCALED, *, drop_frauds: bool = False) -> DataFrame:
     """Add `linked_id` and `kept`. A link is a fraud and a normal payment that are each other's nearest.
 
     The normal payment of a link is not kept, and with `drop_frauds` neither is the fraud (Tomek, 1976).
@@ -100,7 +100,7 @@ def mark_tomek_links(payments: DataFrame, scaler: Scaler = Scaler(), *, drop_fra
 
 
 def mark_disputed(
-    payments: DataFrame, scaler: Scaler = Scaler(), *, drop_frauds: bool = False, recall: float | None = None
+    payments: DataFrame, scaler: Scaler = UNSCALED, *, drop_frauds: bool = False, recall: float | None = None
 ) -> DataFrame:
     """Add `kept`, which is false for a normal payment with a fraud among its three nearest (Wilson, 1972).
 

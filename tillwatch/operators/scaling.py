@@ -1,7 +1,7 @@
 """Z-scores with the population deviation. MLlib's scaler uses the sample deviation and rejects nulls."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,9 @@ SCALER_SCHEMA = "feature_name string, mean_value double, deviation double"
 
 @dataclass(frozen=True)
 class Scaler:
-    """The mean and deviation of each scaled column; both are None for a column that had no values.
+    """The mean and deviation of each scaled column; both are None for a column that had no values."""
 
-    `Scaler()` scales nothing.
-    """
-
-    parameters: Mapping[str, tuple[float | None, float | None]] = field(default_factory=dict)
+    parameters: Mapping[str, tuple[float | None, float | None]]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
@@ -48,17 +45,23 @@ class Scaler:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace the scaled columns by their z-scores. A value that is not finite becomes null."""
-        return rows.selectExpr(*(f"{self._scaled(name)} AS `{name}`" for name in rows.columns))
+
+        def column(name: str) -> str:
+            if name not in self.parameters:
+                return f"`{name}`"
+            finite_value = f"if(abs(`{name}`) < double('inf'), `{name}`, NULL)"
+            return f"{self._z_score(name, finite_value)} AS `{name}`"
+
+        return rows.selectExpr(*map(column, rows.columns))
 
     def vector(self, features: Sequence[str]) -> Column:
         """The features as one array, with the scaled ones as z-scores."""
-        return F.expr(f"CAST(array({', '.join(map(self._scaled, features))}) AS array<double>)")
+        values = (self._z_score(it, f"`{it}`") if it in self.parameters else f"`{it}`" for it in features)
+        return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
 
-    def _scaled(self, name: str) -> str:
-        if name not in self.parameters:
-            return f"`{name}`"
+    def _z_score(self, name: str, value: str) -> str:
         mean, deviation = self.parameters[name]
-        if mean is None:
-            return "double(NULL)"
-        z_score = f"(`{name}` - double('{mean!r}')) / double('{deviation!r}')"
-        return f"if(abs(`{name}`) < double('inf'), {z_score}, NULL)"
+        return "double(NULL)" if mean is None else f"({value} - double('{mean!r}')) / double('{deviation!r}')"
+
+
+UNSCALED = Scaler({})

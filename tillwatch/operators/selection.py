@@ -28,8 +28,8 @@ def usable(payments: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame
 
 def unusable(payments: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The payments that `usable` leaves out, each with its `reason`."""
-    reason = F.when(~all_finite(features), "incomplete_features").when(~holds(is_labelled()), "no_label")
-    return payments.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    reason = F.when(is_labelled(), "incomplete_features").otherwise("no_label")
+    return payments.where(~holds(is_labelled() & all_finite(features))).withColumn("reason", reason)
 
 
 def training_rows(payments: DataFrame) -> DataFrame:
@@ -52,6 +52,16 @@ def features_of_class(payments: DataFrame, label: int, features: Sequence[str] =
     return payments.where(F.col(LABEL) == label).select(ID, *map(nan_to_null, features))
 
 
+def without_copies(deliveries: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, for feeds in which rows with the same key are identical.
+
+    For wide rows this is several times faster than `dropDuplicates`, which aggregates every column. Spark
+    also applies the row limit before the shuffle, so a row that was delivered very often moves only once.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return deliveries.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
 def first_rows(rows: DataFrame, count: int, number_as: str) -> DataFrame:
     """The `count` rows with the lowest ids, numbered from 1."""
     return rows.orderBy(ID).limit(count).withColumn(number_as, F.row_number().over(Window.orderBy(ID)))

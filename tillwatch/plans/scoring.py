@@ -11,7 +11,7 @@ from tillwatch.models.learners import Forest
 from tillwatch.models.registry import ModelVersion, Registry
 from tillwatch.models.serving import PROBABILITY, SCORED, answer_payments, answer_requests
 from tillwatch.operators.curves import score_metrics
-from tillwatch.operators.selection import training_rows
+from tillwatch.operators.selection import training_rows, without_copies
 from tillwatch.operators.splitting import TEST, TRAIN, part, split_by_class
 from tillwatch.plans.preprocessing import Prepared
 from tillwatch.plans.records import StudyLog
@@ -50,7 +50,7 @@ class RequestDesk:
 
     def answer(self, requests: DataFrame) -> None:
         """Store a response or a rejection for each request that has neither yet."""
-        answered = answer_requests(requests.dropDuplicates(["request_id"]), self._model)
+        answered = answer_requests(without_copies(requests, "request_id"), self._model)
         scored = F.col("status") == SCORED
         answers = materialize(answered.withColumn("payload", F.when(~scored, F.col("payload"))))
         responses = _stamped(answers.where(scored).drop("payload"), self._version)

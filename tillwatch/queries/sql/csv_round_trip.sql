@@ -1,2 +1 @@
--- uses: history_without_nan
-SELECT * FROM history_without_nan
+SELECT * FROM card_txns

@@ -1,35 +1,43 @@
 """Reading payments from CSV or Parquet files outside the input tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from tillwatch.errors import InputError
-from tillwatch.operators.exports import MISSING_TEXTS
 from tillwatch.operators.ordering import number_rows
 from tillwatch.schema import ID, LABEL, MERCHANT, RAW_NAMES
 from tillwatch.sources.folders import Folder
 
 # Types of the CSV columns that are not doubles.
-_CSV_TYPES = {ID: "bigint", MERCHANT: "bigint", "event_ts": "timestamp_ntz", "sent_ts": "timestamp_ntz"}
+_CSV_TYPES = {
+    ID: LongType(),
+    MERCHANT: LongType(),
+    "event_ts": TimestampNTZType(),
+    "sent_ts": TimestampNTZType(),
+}
 
 
 def read_payments(spark: SparkSession, path: str) -> DataFrame:
     """Payments from a CSV file, a folder of CSV files that share one header, or Parquet.
 
     Raw names such as "Amount" and "Class" are translated, in any order. CSV rows without a `txn_id` are
-    numbered in file order. A field that is neither a number nor missing fails the job; exports that may be
+    numbered in file order. A field that is not a number, empty or "NA" fails the job; exports that may be
     dirty go through the ingest job instead, which quarantines such lines.
     """
     folder = _existing(spark, path)
     if not (".csv" in path.rsplit("/", 1)[-1] or folder.find("*.csv*")):
         return _with_own_names(spark.read.parquet(path))
 
-    texts = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
-    if texts.columns and ID not in texts.columns:
-        numbered = number_rows(_with_place_in_file(texts), [], ["_file", "_place"], ID)
-        texts = numbered.select(ID, *texts.columns)
-    texts = _with_own_names(texts)
-    return texts.select(*map(_typed, texts.columns))
+    names = spark.read.csv(path, header=True).columns
+    schema = StructType([StructField(name, _CSV_TYPES.get(name, DoubleType())) for name in names])
+    rows = spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST", nullValue="NA")
+    if ID not in names:
+        rows = number_rows(_with_place_in_file(rows), [], ["_file", "_place"], ID).select(ID, *names)
+    payments = _with_own_names(rows)
+    if LABEL not in payments.columns:
+        return payments
+    return payments.withColumn(LABEL, F.when(F.col(LABEL) % 1 == 0, F.col(LABEL).cast("int")))
 
 
 def write_payments(payments: DataFrame, path: str) -> None:
@@ -61,10 +69,3 @@ def _with_place_in_file(rows: DataFrame) -> DataFrame:
     """Add `_file` and `_place`, which sort the rows as they stand on disk even if many tasks read a file."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return rows.select("*", F.col("_metadata.file_path").alias("_file"), place.alias("_place"))
-
-
-def _typed(name: str) -> Column:
-    value = F.when(~F.trim(name).isin(*MISSING_TEXTS), F.col(name)).cast(_CSV_TYPES.get(name, "double"))
-    if name == LABEL:
-        value = F.when(value == F.floor(value), value.cast("int"))
-    return value.alias(name)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.errors import InputError
-from tillwatch.operators.selection import with_known_outcome
+from tillwatch.operators.selection import with_known_outcome, without_copies
 from tillwatch.runtime import small_table
 from tillwatch.schema import STATE_SCHEMAS, STREAM_SCHEMAS
 from tillwatch.sources.folders import Folder
@@ -34,7 +34,7 @@ class Inputs:
 
     def deliveries(self, name: str) -> DataFrame:
         """A feed with each delivered row once."""
-        return self.read(name).dropDuplicates([DELIVERY_KEYS[name]])
+        return without_copies(self.read(name), DELIVERY_KEYS[name])
 
     def stream(self, name: str, max_files_per_batch: int) -> DataFrame:
         """A feed as a stream of its files, repeated deliveries included."""
@@ -54,7 +54,7 @@ class Inputs:
     def outcomes(self) -> DataFrame:
         """The logged predictions whose outcome is known, each once."""
         known = with_known_outcome(self.read("prediction_log"))
-        return known.dropDuplicates([DELIVERY_KEYS["prediction_log"]])
+        return without_copies(known, DELIVERY_KEYS["prediction_log"])
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillwatch.models.registry import Registry
 from tillwatch.models.serving import answer_forms
 from tillwatch.operators.forms import FORM_FIELDS
+from tillwatch.operators.selection import without_copies
 from tillwatch.plans.scoring import RequestDesk
 from tillwatch.runtime import materialize, run_concurrently
 from tillwatch.sources.workspace import Workspace
@@ -29,7 +30,7 @@ def serve_forms(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
     refusals = workspace.table("form_refusals", "entry_id")
 
     def store(entries: DataFrame) -> None:
-        answers = materialize(answer_forms(entries.dropDuplicates(["entry_id"]), model))
+        answers = materialize(answer_forms(without_copies(entries, "entry_id"), model))
         accepted = answers.where("accepted").drop("reason", *(field.column for field in FORM_FIELDS))
         refused = answers.where("NOT accepted").select(*entries.columns, "accepted", "reason")
         run_concurrently(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.selection import unusable, usable
+from tillwatch.operators.selection import unusable, usable, without_copies
 from tillwatch.operators.studies import ENTRY_KEY, RECENCY, current_entries
 from tillwatch.runtime import materialize, run_concurrently
 from tillwatch.schema import FEATURES_AND_LABEL, ID, MERCHANT
@@ -21,7 +21,7 @@ def merge_live_payments(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFram
         payments.replace(_usable_from("history", workspace.history()))
 
     def store(deliveries: DataFrame) -> None:
-        batch = materialize(deliveries.dropDuplicates([ID]))
+        batch = materialize(without_copies(deliveries, ID))
         run_concurrently(
             workspace.spark,
             lambda: payments.upsert(_usable_from("live", batch)),
