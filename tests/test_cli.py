@@ -29,5 +29,10 @@ def test_a_stream_runs_until_it_has_caught_up(run, workspace):
     assert Path(workspace.location("checkpoints/forms")).is_dir()
 
 
+def test_a_named_query_keeps_its_result(run, workspace):
+    assert run("query", "class_summary") == 0
+    assert workspace.table("queries/class_summary").read().count() == 4
+
+
 def test_absent_input_gives_a_failing_status(run, workspace):
     assert run("explore", "--payments", workspace.location("absent.csv")) == 1

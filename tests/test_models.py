@@ -19,6 +19,7 @@ from tests.support import (
     z_scores,
 )
 from tillwatch.errors import ClassSizeError, ModelError
+from tillwatch.functions.numeric import spread
 from tillwatch.models import learners
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import Boosting, Forest, Logistic, TrainingSet, export_trees, fit_all
@@ -92,8 +93,8 @@ def test_exported_trees_score_like_mllib(spark, payments, boosted):
     estimator = GBTClassifier(maxIter=6) if boosted else RandomForestClassifier(maxDepth=12, weightCol="weight")
     model = estimator.setLabelCol("class_label").fit(rows)
     exported = export_trees(spark, model)
-    both = model.transform(rows).withColumn("vector", vector_to_array("features"))
-    gap = F.abs(exported.score("vector") - vector_to_array("probability")[1])
+    both = model.transform(rows).select("probability", *spread("vector", FEATURES))
+    gap = F.abs(exported.score() - vector_to_array("probability")[1])
     assert both.select(gap.alias("gap")).agg(F.max("gap")).first()[0] < 1e-12
     if not boosted:
         np.testing.assert_allclose(exported.importances(), model.featureImportances.toArray())

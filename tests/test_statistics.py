@@ -81,7 +81,7 @@ def test_scaler_uses_the_population_deviation_and_zeroes_constants(spark):
     assert scaler.parameters == {"x": (1.5, pytest.approx(math.sqrt(1.25))), "constant": (0.1, 1.0)}
     assert Scaler.from_table(scaler.to_table(spark)) == scaler
     scaled = scaler.apply(rows).orderBy("id").collect()
-    assert scaled[-1].x is None and {row.constant for row in scaled} == {0.0}
+    assert scaled[0].x == pytest.approx(-1.5 / math.sqrt(1.25)) and {row.constant for row in scaled} == {0.0}
 
 
 def test_dropping_repeats_twice_removes_nothing_more(workspace):

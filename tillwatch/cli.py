@@ -21,6 +21,7 @@ from tillwatch.plans.ingest import ingest_exports
 from tillwatch.plans.preprocessing import preprocess
 from tillwatch.plans.training import train
 from tillwatch.plans.tuning import tune_for_recall
+from tillwatch.queries import find_queries
 from tillwatch.runtime import build_session
 from tillwatch.schema import ID
 from tillwatch.sources.files import read_lines, read_payments, write_payments
@@ -55,6 +56,7 @@ _OPTIONS = {
     "--rows": {"type": int, "default": 10_000, "help": "how many payments to generate"},
     "--interval": {"help": 'keep running, with a batch every, say, "1 minute" (default: catch up and stop)'},
     "stream": {"choices": list(STREAMS)},
+    "name": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "number": {"type": int, "help": "the version to move"},
     "stage": {"choices": STAGES},
 }
@@ -216,6 +218,14 @@ def _stream(workspace: Workspace, options: Options) -> DataFrame:
     return STREAMS[options.stream](workspace, Pace(options.interval))
 
 
+@_command("query", "name")
+def _query(workspace: Workspace, options: Options) -> DataFrame:
+    """Run a named query and keep its result in <output>/queries/<name>."""
+    result = workspace.table(f"queries/{options.name}")
+    result.replace(find_queries()[options.name](workspace.spark, workspace.data_dir))
+    return result.read()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all sub-commands."""
     parser = argparse.ArgumentParser(prog="tillwatch", description="Card-fraud jobs on Apache Spark.")

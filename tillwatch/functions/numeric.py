@@ -15,14 +15,9 @@ EPSILON = 1e-6
 AMOUNT_CEILING = 25691.16
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def finite(value: Column | str) -> Column:
-    """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    value = as_column(value)
+    """The value or named column, with null for NaN and the infinities. Spark orders NaN above infinity."""
+    value = F.col(value) if isinstance(value, str) else value
     return F.when(F.abs(value) < math.inf, value)
 
 
@@ -77,9 +72,14 @@ def constant_array(numbers: ArrayLike) -> Column:
     return F.expr(f"array({', '.join(f'{value!r}{suffix}' for value in values.tolist())})")
 
 
+def as_vector(names: Iterable[str]) -> Column:
+    """The named columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)})")
+
+
 def spread(array: str, names: Iterable[str]) -> list[Column]:
     """The leading elements of the named array column, as columns with these names."""
-    return [F.expr(f"`{array}`[{position}] AS `{name}`") for position, name in enumerate(names)]
+    return [F.expr(f"get(`{array}`, {position}) AS `{name}`") for position, name in enumerate(names)]
 
 
 def name_at(names: Iterable[str], position: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Fitted classifiers as plain parameters that can score a column of feature vectors.
+"""Fitted classifiers as plain parameters that can score feature columns.
 
 MLlib fits the models, but cannot load a forest from a table of nodes or cut one down after the fit. In
 this form a freshly fitted forest and one from the registry are the same thing.
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.errors import ModelError
+from tillwatch.functions.numeric import as_vector
 from tillwatch.models.traversal import Nodes, leaf_sums, splitting_nodes
+from tillwatch.operators.arrays import as_matrix
 from tillwatch.schema import FEATURES
 
 # The most nodes that an ensemble may have to be broadcast.
@@ -29,9 +31,9 @@ class LinearModel:
     coefficients: tuple[float, ...]
     intercept: float
 
-    def score(self, vector: str) -> Column:
-        """The fraud probability for the named array column."""
-        terms = (f"{weight!r}D * `{vector}`[{position}]" for position, weight in enumerate(self.coefficients))
+    def score(self, features: Sequence[str] = FEATURES) -> Column:
+        """The fraud probability for the named columns."""
+        terms = (f"{weight!r}D * `{name}`" for weight, name in zip(self.coefficients, features, strict=True))
         return _sigmoid(F.expr(" + ".join(terms)) + self.intercept)
 
 
@@ -98,19 +100,19 @@ class TreeEnsemble:
         """The ensemble as it would be had growth stopped at these limits."""
         return replace(self, n_trees=n_trees, max_depth=min(max_depth, self.max_depth), min_split=min_split)
 
-    def score(self, vector: str) -> Column:
-        """The fraud probability for the named array column.
+    def score(self, features: Sequence[str] = FEATURES) -> Column:
+        """The fraud probability for the named columns.
 
         Thousands of nested CASE branches would exceed what the JVM compiles, so trees are walked in NumPy.
         """
-        nodes, limits = self.nodes, (self.n_trees, self.max_depth, self.min_split)
+        nodes, width, limits = self.nodes, len(features), (self.n_trees, self.max_depth, self.min_split)
 
         @F.arrow_udf("double")
         def leaf_sum(vectors: pa.Array) -> pa.Array:
-            points = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
-            return pa.array(leaf_sums(nodes.value, points, *limits))
+            return pa.array(leaf_sums(nodes.value, as_matrix(vectors, width), *limits))
 
-        return _sigmoid(leaf_sum(vector)) if self.boosted else leaf_sum(vector) / self.n_trees
+        total = leaf_sum(as_vector(features))
+        return _sigmoid(total) if self.boosted else total / self.n_trees
 
     def importances(self, n_features: int = len(FEATURES)) -> np.ndarray:
         """Each feature's share of the weighted impurity decrease, averaged over the trees."""

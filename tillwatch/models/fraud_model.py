@@ -44,8 +44,7 @@ class FraudModel:
     def with_score(self, payments: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the fraud probability. A feature that is null, NaN or not in the table counts as 0."""
         filled = payments.select(F.struct("*").alias("_payment"), *filled_features(payments, self.features))
-        vectors = filled.select("_payment", self.scaler.vector(self.features).alias("_vector"))
-        return vectors.select("_payment.*", self.classifier.score("_vector").alias(name))
+        return self.scaler.apply(filled).select("_payment.*", self.classifier.score(self.features).alias(name))
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """The features ranked by impurity decrease, or by the size of their signed coefficient."""

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import ClassSizeError
 from tillwatch.functions.draws import SEED
+from tillwatch.functions.numeric import as_vector
 from tillwatch.models.classifiers import MAX_NODES, Classifier, LinearModel, TreeEnsemble
 from tillwatch.models.penalty_sweep import sweep_penalties
 from tillwatch.operators.selection import class_sizes
@@ -36,11 +37,8 @@ from tillwatch.schema import FEATURES, FRAUD, ID, LABEL, NORMAL
 
 log = logging.getLogger(__name__)
 
-# Candidate split points per feature. They are quantiles of all rows, and frauds sit in the tails.
-SPLIT_BINS = 64
-
 # Partitions of a training set grow with the square root of its size, until each holds the most rows.
-SMALL_PARTITION_ROWS = 1_000
+SMALL_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 500_000
 
 
@@ -64,7 +62,7 @@ class TrainingSet:
         n_rows = sizes.total()
         partitions = math.ceil(max(math.sqrt(n_rows / SMALL_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS))
         ordered = rows.repartition(partitions, ID).sortWithinPartitions(ID)
-        return cls(materialize(ordered.select(F.array(*FEATURES).alias("vector"), LABEL)), sizes)
+        return cls(materialize(ordered.select(as_vector(FEATURES).alias("vector"), LABEL)), sizes)
 
     def weighted(self, balanced: bool) -> DataFrame:
         """The vectors with a `weight`: 1, or whatever gives both classes the same total."""
@@ -202,7 +200,6 @@ def _tree_settings(data: TrainingSet, n_trees: int, max_depth: int, min_leaf: in
         "labelCol": LABEL,
         "maxDepth": max_depth,
         "minInstancesPerNode": min_leaf,
-        "maxBins": SPLIT_BINS,
         "cacheNodeIds": max_depth > 6,
         "seed": SEED,
     }

@@ -15,7 +15,8 @@ from tillwatch.operators.ordering import number_rows
 from tillwatch.schema import VERSION
 from tillwatch.sources.workspace import Workspace
 
-NO_STAGE, STAGING, PRODUCTION, ARCHIVED = STAGES = ("None", "Staging", "Production", "Archived")
+STAGING, PRODUCTION = "Staging", "Production"
+STAGES = ("None", STAGING, PRODUCTION, "Archived")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import clip, name_at
+from tillwatch.functions.numeric import as_vector, clip, name_at
 from tillwatch.operators.arrays import as_matrix
 from tillwatch.operators.selection import stack_values
 from tillwatch.runtime import ship_with_tasks
@@ -62,7 +62,7 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Each partition reduces to one set of moments per pair with four matrix products, which is far cheaper
     than a thousand SQL aggregates. MLlib's `Correlation` would have to drop every incomplete row.
     """
-    vectors = rows.select(F.array(*columns).cast("array<double>").alias("vector"))
+    vectors = rows.select(as_vector(columns).alias("vector"))
     moments = vectors.mapInArrow(partial(_pair_moments, width=len(columns)), _PAIR_MOMENTS_SCHEMA)
 
     n, pair = F.col("n"), Window.partitionBy("a", "b")

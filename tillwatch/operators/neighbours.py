@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.draws import random_fraction, random_order
-from tillwatch.functions.numeric import constant_array
+from tillwatch.functions.numeric import as_vector, constant_array
 from tillwatch.operators.arrays import as_matrix
 from tillwatch.operators.scaling import UNSCALED, Scaler
 from tillwatch.operators.voronoi import (
@@ -75,7 +75,7 @@ class NeighbourIndex:
         self, payments: DataFrame, k: int, scaler: Scaler = UNSCALED, features: Sequence[str] = FEATURES
     ) -> None:
         context = payments.sparkSession.sparkContext
-        points = payments.select(ID, LABEL, scaler.vector(features)).toDF("id", "label", "vector")
+        points = scaler.apply(payments).select(ID, LABEL, as_vector(features)).toDF("id", "label", "vector")
         self._k, self._size, self._parallelism = k, points.count(), context.defaultParallelism
         if self._is_one_block:
             self._centres = context.broadcast(np.zeros((1, len(features))))

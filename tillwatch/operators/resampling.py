@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import ClassSizeError
 from tillwatch.functions.draws import SEED, random_below, random_fraction
+from tillwatch.functions.numeric import as_vector, spread
 from tillwatch.operators.joins import attach
 from tillwatch.operators.neighbours import NeighbourIndex
 from tillwatch.operators.ordering import number_rows, running_totals
@@ -145,7 +146,7 @@ def _count_normal_neighbours(payments: DataFrame, scaler: Scaler) -> DataFrame:
 def _frauds_with_neighbours(payments: DataFrame, scaler: Scaler) -> DataFrame:
     """One row per fraud: `parent_id`, its features as `start`, and its five nearest frauds in rank order."""
     frauds = materialize(payments.where(F.col(LABEL) == FRAUD).select(ID, LABEL, *FEATURES))
-    vectors = frauds.select(ID, F.array(*FEATURES))
+    vectors = frauds.select(ID, as_vector(FEATURES))
     pairs = NeighbourIndex(frauds, SMOTE_NEIGHBOURS, scaler).nearest()
     neighbours = F.sort_array(F.collect_list(F.struct("rank_no", "neighbour_id", "end")))
     return (
@@ -162,12 +163,10 @@ def _append_synthetic(payments: DataFrame, drawn: DataFrame, last_id: int, seed:
     paired = drawn.withColumns(
         {"chosen": F.get("neighbours", choice), "gap": random_fraction("gap", "synthetic_no", seed=seed)}
     )
-    synthetic = paired.select(
+    between = F.zip_with("start", "chosen.end", lambda start, end: start + F.col("gap") * (end - start))
+    synthetic = paired.withColumn("between", between).select(
         (F.col("synthetic_no") + last_id).alias(ID),
-        *(
-            F.expr(f"start[{position}] + gap * (chosen.end[{position}] - start[{position}]) AS {name}")
-            for position, name in enumerate(FEATURES)
-        ),
+        *spread("between", FEATURES),
         F.lit(FRAUD).alias(LABEL),
         F.lit(True).alias("is_synthetic"),
         *("synthetic_no", "parent_id", "chosen.neighbour_id", "gap", *extras),

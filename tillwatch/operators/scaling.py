@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators.selection import stack_values
@@ -44,24 +44,14 @@ class Scaler:
         return small_table(spark, records, SCALER_SCHEMA)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Replace the scaled columns by their z-scores. A value that is not finite becomes null."""
-
-        def column(name: str) -> str:
-            if name not in self.parameters:
-                return f"`{name}`"
-            finite_value = f"if(abs(`{name}`) < double('inf'), `{name}`, NULL)"
-            return f"{self._z_score(name, finite_value)} AS `{name}`"
-
-        return rows.selectExpr(*map(column, rows.columns))
-
-    def vector(self, features: Sequence[str]) -> Column:
-        """The features as one array, with the scaled ones as z-scores."""
-        values = (self._z_score(it, f"`{it}`") if it in self.parameters else f"`{it}`" for it in features)
-        return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
-
-    def _z_score(self, name: str, value: str) -> str:
-        mean, deviation = self.parameters[name]
-        return "double(NULL)" if mean is None else f"({value} - double('{mean!r}')) / double('{deviation!r}')"
+        """Replace the scaled columns by their z-scores. Null, NaN and infinite values stay what they are."""
+        return rows.selectExpr(*map(self._scaled, rows.columns))
+
+    def _scaled(self, name: str) -> str:
+        if name not in self.parameters:
+            return f"`{name}`"
+        mean, deviation = ("NULL" if number is None else f"'{number!r}'" for number in self.parameters[name])
+        return f"(`{name}` - double({mean})) / double({deviation}) AS `{name}`"
 
 
 UNSCALED = Scaler({})

@@ -42,6 +42,11 @@ def with_known_outcome(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col(SCORE).between(0.0, 1.0) & is_labelled())
 
 
+def finite_only(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows with null in place of NaN and the infinities in the named columns."""
+    return rows.withColumns({name: finite(name) for name in columns})
+
+
 def numeric_features(payments: DataFrame) -> list[str]:
     """The names of the feature columns that hold numbers."""
     return feature_columns(field.name for field in payments.schema if isinstance(field.dataType, NumericType))

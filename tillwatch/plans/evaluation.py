@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.errors import ClassSizeError, ModelError
-from tillwatch.functions.numeric import finite, holds
+from tillwatch.functions.numeric import holds
 from tillwatch.models.fraud_model import FraudModel, filled_features
 from tillwatch.models.learners import Forest
 from tillwatch.models.registry import ModelVersion, Registry
@@ -20,7 +20,7 @@ from tillwatch.operators.curves import (
     summarize_points,
 )
 from tillwatch.operators.metrics import FRAUD_RATES, bias_by_amount
-from tillwatch.operators.selection import labelled
+from tillwatch.operators.selection import finite_only, labelled
 from tillwatch.operators.studies import MIN_AUC, MIN_RECALL
 from tillwatch.operators.thresholds import search_grid
 from tillwatch.plans.records import StudyLog
@@ -118,8 +118,7 @@ def _report_on_scores(workspace: Workspace, folder: str, version: ModelVersion,
 def _cross_validate(rows: DataFrame, model: FraudModel) -> tuple[float | None, float | None]:
     """How forests of the model's size do on folds of these rows: mean and deviation of their ROC AUC."""
     forest = Forest(model.classifier.n_trees, model.classifier.max_depth)
-    filled = rows.select(ID, LABEL, *filled_features(rows))
-    complete = filled.withColumns({name: F.zeroifnull(finite(name)) for name in model.features})
+    complete = finite_only(rows.select(ID, LABEL, *filled_features(rows)), model.features).fillna(0.0)
     try:
         return auc_spread(score_out_of_fold(complete, lambda train: FraudModel.fit(train, forest)))
     except ClassSizeError as error:

@@ -4,12 +4,29 @@ A query whose job writes tables does so in a new scratch workspace. Where plain
 DuckDB statement of the same name in `sql/` does, and the tests hold the query to it.
 """
 
+import importlib
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of this package's modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{it.name}") for it in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB statement for a query. Its "uses" comments name table expressions in `sql/shared/`."""
     folder = files(__name__) / "sql"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numeric import nan_to_null
 from tillwatch.operators import splitting
 from tillwatch.operators.scaling import Scaler
-from tillwatch.operators.selection import class_sizes, first_rows
+from tillwatch.operators.selection import class_sizes, finite_only, first_rows
 from tillwatch.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION
 from tillwatch.plans.preprocessing import SCALED_FEATURES, preprocess, store_splits
 from tillwatch.schema import AMOUNT, FEATURES, FEATURES_AND_LABEL, FRAUD, ID, LABEL, TIME
@@ -24,7 +24,7 @@ def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_time_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's time and amount as z-scores over the whole history."""
-    payments = Inputs(spark, data_dir).history().select(ID, TIME, AMOUNT)
+    payments = finite_only(Inputs(spark, data_dir).history().select(ID, TIME, AMOUNT), SCALED_FEATURES)
     return Scaler.fit(payments, SCALED_FEATURES).apply(payments).toDF(ID, "time_z", "amount_z")
 
 
@@ -33,7 +33,8 @@ def scaler_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark, data_dir)
     saved = workspace.table("scaler")
     saved.replace(Scaler.fit(workspace.history(), FEATURES).to_table(spark))
-    return Scaler.from_table(saved.read()).apply(workspace.live().select(ID, *FEATURES_AND_LABEL))
+    unseen = finite_only(workspace.live().select(ID, *FEATURES_AND_LABEL), FEATURES)
+    return Scaler.from_table(saved.read()).apply(unseen)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
