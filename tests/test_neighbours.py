@@ -13,7 +13,7 @@ from tests.support import (
     usable_history,
     z_scores,
 )
-from tillwatch.operators import neighbours
+from tillwatch.operators import neighbours, parcels, voronoi
 from tillwatch.operators.neighbours import NeighbourIndex
 from tillwatch.queries.rebalancing import approx_nearest_neighbours, fraud_neighbours
 
@@ -24,6 +24,8 @@ def small_blocks(monkeypatch, many_partitions):
     monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 8)
     monkeypatch.setattr(neighbours, "MIN_BLOCK_ROWS", 100)
     monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 200)
+    monkeypatch.setattr(parcels, "PARCEL_ROWS", 40)
+    monkeypatch.setattr(voronoi, "GROUP_ROWS", 60)
 
 
 def clustered(payments):

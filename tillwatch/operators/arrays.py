@@ -1,5 +1,6 @@
 """Moving fixed-length vectors between Arrow batches and NumPy inside tasks."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,14 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
 
 
+def positions_by_key(keys: np.ndarray, limit: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each key with its positions. A key with more than `limit` of them comes in equal, consecutive parts."""
+    order = np.argsort(keys, kind="stable")
+    for key, start, count in zip(*np.unique(keys[order], return_index=True, return_counts=True), strict=True):
+        for part in np.array_split(order[start : start + count], math.ceil(count / limit)):
+            yield int(key), part
+
+
 def row_chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Slices of rows, sized so that a rows-by-columns intermediate stays small."""
     step = max(CHUNK_ELEMENTS // max(n_columns, 1), 16)

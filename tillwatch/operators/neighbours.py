@@ -12,25 +12,23 @@ broadcast has at most a fixed number of entries per cell, and there are at most
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillwatch.functions.draws import random_fraction, random_order
+from tillwatch.functions.draws import random_fraction
 from tillwatch.functions.numeric import as_vector, constant_array
 from tillwatch.operators.arrays import as_matrix
+from tillwatch.operators.joins import attach
+from tillwatch.operators.parcels import pack, unpack
 from tillwatch.operators.scaling import UNSCALED, Scaler
-from tillwatch.operators.voronoi import (
-    blocks_in_reach,
-    bound_radii,
-    fit_centres,
-    home_cells,
-    nearest_in_block,
-)
+from tillwatch.operators.voronoi import blocks_in_reach, bound_radii, fit_centres, home_cells, nearest_in_shard
 from tillwatch.runtime import materialize
 from tillwatch.schema import FEATURES, ID, LABEL
 
@@ -42,11 +40,23 @@ CELLS_PER_REGION = 16
 MIN_BLOCK_ROWS = 2**11
 MAX_BLOCK_ROWS = 2**15
 
+# How many queries stand for one wave when a sample is routed to estimate the load on each block.
+PROBES_PER_WAVE = 64
+
 CALIBRATION_QUERIES = 1000
 MIN_REACH = 0.05
 
-_QUERY_SCHEMA = "id bigint, label int, vector array<double>, cell int, radius double"
-_MATCH_SCHEMA = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double, reach double"
+_POINT_SCHEMA = "id bigint, label int, vector array<double>, cell int, radius double, crowded boolean"
+_MATCH_SCHEMA = pa.schema(
+    {
+        "id": pa.int64(),
+        "label": pa.int32(),
+        "neighbour_id": pa.int64(),
+        "neighbour_label": pa.int32(),
+        "distance": pa.float64(),
+        "reach": pa.float64(),
+    }
+)
 
 
 class _Blocks:
@@ -59,11 +69,6 @@ class _Blocks:
         self.of_cell = np.cumsum((np.diff(stretches, prepend=-1) > 0) | (cell_sizes > self.rows)) - 1
         self.shards = np.maximum(np.bincount(self.of_cell, cell_sizes).astype(int) // self.rows, 1)
 
-    def place(self, points: DataFrame) -> DataFrame:
-        """Add each point's `block` and `shard`."""
-        in_block = points.withColumn("block", F.get(constant_array(self.of_cell), "cell"))
-        return in_block.withColumn("shard", _one_part(self.shards, "shard"))
-
 
 class NeighbourIndex:
     """Payments laid out for finding each one's `k` nearest, with distances taken after `scaler`.
@@ -108,7 +113,7 @@ class NeighbourIndex:
         """
         queries = _of_class(self._points, of_class)
         if of_ids is not None:
-            queries = queries.join(of_ids.select(F.col(ID).alias("id")), "id", "left_semi")
+            queries = materialize(attach(queries, of_ids.select(F.col(ID).alias("id")).distinct(), ["id"]))
         matches = self._search(queries, among_class, reach).withColumnsRenamed({"id": ID, "label": LABEL})
         return matches.select(ID, "rank_no", LABEL, "neighbour_id", "neighbour_label", "distance")
 
@@ -127,78 +132,78 @@ class NeighbourIndex:
 
     def _with_radii(self, points: DataFrame, sample: np.ndarray) -> DataFrame:
         centres, k, width = self._centres, self._k, sample.shape[1]
+        sampled = np.bincount(home_cells(sample, centres.value), minlength=len(centres.value))
+        blocks = _Blocks(sampled * self._size // len(sample), self._parallelism)
+        block_of = blocks.of_cell
 
-        @F.arrow_udf("int")
-        def home_cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(home_cells(as_matrix(vectors, width), centres.value))
+        def home_blocks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            return np.arange(len(batch)), block_of[home_cells(as_matrix(batch["vector"], width), centres.value)]
 
         def bound(shard: pa.Table) -> pa.Table:
-            return bound_radii(shard.drop_columns(["block", "shard"]), width, k)
+            return bound_radii(unpack(shard["parcel"]), centres.value, k)
 
-        sampled = np.bincount(home_cells(sample, centres.value), minlength=len(centres.value))
-        blocks = _Blocks(sampled * self._size // len(sample), self._parallelism)
-        placed = blocks.place(points.withColumn("cell", home_cell("vector")))
-        return placed.groupBy("block", "shard").applyInArrow(bound, f"{_QUERY_SCHEMA}, crowded boolean")
+        parcels = pack(points, home_blocks).withColumn("shard", _one_part(blocks.shards))
+        return parcels.groupBy("block", "shard").applyInArrow(bound, _POINT_SCHEMA)
 
     def _search(self, queries: DataFrame, among_class: int | None, reach: float) -> DataFrame:
         centres, k = self._centres, self._k
 
         def compare(tile: pa.Table) -> pa.Table:
-            asked, shard = tile.filter(tile["radius"].is_valid()), tile.filter(tile["radius"].is_null())
-            return nearest_in_block(asked, shard, centres.value, k, reach)
-
-        # Only queries have a radius. A cogroup would say this directly, but when both of its sides come from
-        # one DataFrame, Spark prunes columns that the second side needs.
-        asking, serving = self._tiles(queries.drop("crowded"), among_class, reach)
-        tiles = asking.unionByName(serving, allowMissingColumns=True).groupBy("block", "shard", "wave")
-        matches = tiles.applyInArrow(compare, _MATCH_SCHEMA)
+            asked, served = (tile.filter(pc.field("asking") == side)["parcel"] for side in (True, False))
+            if not (asked and served):
+                return _MATCH_SCHEMA.empty_table()
+            return nearest_in_shard(unpack(asked), unpack(served), centres.value, k, reach)
+
+        tiles = self._tiles(queries, among_class, reach).groupBy("block", "shard", "wave")
+        matches = tiles.applyInArrow(compare, from_arrow_schema(_MATCH_SCHEMA))
         rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
         return matches.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
 
-    def _tiles(self, queries: DataFrame, among_class: int | None, reach: float) -> list[DataFrame]:
-        """The queries and the candidates, each with every block, shard and wave in which they must meet."""
-        candidates = _of_class(self._candidates, among_class).select("id", "label", "vector", "cell")
-        if self._is_one_block:
-            only_tile = dict.fromkeys(("block", "shard", "wave"), F.lit(0))
-            return [side.withColumns(only_tile) for side in (queries, candidates)]
+    def _tiles(self, queries: DataFrame, among_class: int | None, reach: float) -> DataFrame:
+        """Parcels of queries and of candidates, in every block, shard and wave in which they must meet."""
+        blocks = _Blocks(self._cell_sizes(among_class), self._parallelism)
+        centres, cells, block_of = self._centres, blocks.occupied_cells, blocks.of_cell
 
-        census = self._census if among_class is None else self._census[self._census.label == among_class]
-        cell_sizes = np.bincount(census.cell, census.points, len(self._centres.value)).astype(int)
-        blocks = _Blocks(cell_sizes, self._parallelism)
-        visits = self._route(queries, blocks, reach)
-        waves = np.zeros(len(blocks.shards), int)
-        for block, n_visits in visits.groupBy("block").count().collect():
-            waves[block] = math.ceil(n_visits / blocks.rows)
+        def visits(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            return blocks_in_reach(batch, centres.value, cells, block_of[cells], reach)
 
-        asking = visits.withColumn("wave", _one_part(waves, "wave"))
-        serving = blocks.place(candidates).withColumn("wave", _every_part(waves))
-        return [asking.withColumn("shard", _every_part(blocks.shards)), serving]
+        def homes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            return np.arange(len(batch)), block_of[batch["cell"].to_numpy()]
 
-    def _route(self, queries: DataFrame, blocks: _Blocks, reach: float) -> DataFrame:
-        """One row per query and block that it has to visit."""
-        centres, cells = self._centres, blocks.occupied_cells
-        block_of = blocks.of_cell[cells].astype(np.int32)
+        waves = np.ones(len(blocks.shards), int)
+        if not self._is_one_block:
+            probes = queries.where(random_fraction("load", "id") * blocks.rows < PROBES_PER_WAVE)
+            for block, n_visits in pack(probes, visits).groupBy("block").sum("size").collect():
+                waves[block] = math.ceil(n_visits / PROBES_PER_WAVE)
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                wanted = blocks_in_reach(batch, centres.value, cells, block_of, reach)
-                yield batch.append_column("blocks", wanted)
+        asking = pack(queries, visits).withColumns({"asking": F.lit(True), "wave": _one_part(waves)})
+        serving = pack(_of_class(self._candidates, among_class), homes).withColumns(
+            {"asking": F.lit(False), "shard": _one_part(blocks.shards)}
+        )
+        to_every_shard = asking.withColumn("shard", _every_part(blocks.shards))
+        return to_every_shard.unionByName(serving.withColumn("wave", _every_part(waves)))
 
-        routed = materialize(queries.mapInArrow(route, f"{_QUERY_SCHEMA}, blocks array<int>"))
-        return routed.withColumn("block", F.explode("blocks")).drop("blocks")
+    def _cell_sizes(self, label: int | None) -> np.ndarray:
+        if self._is_one_block:
+            return np.array([self._size])
+        census = self._census if label is None else self._census[self._census.label == label]
+        return np.bincount(census.cell, census.points, len(self._centres.value)).astype(int)
 
 
 def _of_class(points: DataFrame, label: int | None) -> DataFrame:
     return points if label is None else points.where(F.col("label") == label)
 
 
-def _one_part(parts_by_block: np.ndarray, purpose: str) -> Column:
-    return F.pmod(random_order(purpose, "id"), F.get(constant_array(parts_by_block), "block")).cast("int")
+def _parts(parts_by_block: np.ndarray) -> Column:
+    return F.get(constant_array(parts_by_block), F.col("block").cast("int"))
+
+
+def _one_part(parts_by_block: np.ndarray) -> Column:
+    return F.pmod(F.hash("first_id"), _parts(parts_by_block))
 
 
 def _every_part(parts_by_block: np.ndarray) -> Column:
-    parts = F.get(constant_array(parts_by_block), "block")
-    return F.explode(F.when(parts > 0, F.sequence(F.lit(0), parts - 1)))
+    return F.explode(F.sequence(F.lit(0), _parts(parts_by_block) - 1))
 
 
 def _draw_sample(points: DataFrame, share: float, width: int) -> np.ndarray:

@@ -92,7 +92,7 @@ def mark_tomek_links(payments: DataFrame, scaler: Scaler = UNSCALED, *, drop_fra
     index = NeighbourIndex(payments, 1, scaler)
     crossing = index.nearest(of_class=FRAUD).where(F.col("neighbour_label") == NORMAL)
     proposed = materialize(crossing.select(F.col("neighbour_id").alias(ID), F.col(ID).alias("neighbour_id")))
-    links = index.nearest(of_ids=proposed.select(ID).distinct()).join(proposed, [ID, "neighbour_id"])
+    links = index.nearest(of_ids=proposed).join(proposed, [ID, "neighbour_id"])
 
     both_ends = F.create_map(F.col(ID), F.col("neighbour_id"), F.col("neighbour_id"), F.col(ID))
     marked = payments.join(links.select(F.explode(both_ends).alias(ID, "linked_id")), ID, "left")

@@ -9,16 +9,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tillwatch.operators.arrays import as_matrix, row_chunks
+from tillwatch.operators.arrays import as_matrix, positions_by_key, row_chunks
 from tillwatch.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 LLOYD_STEPS = 6
 
-# Matrix products give a squared distance to within this share of the squared norms involved. They only
-# shortlist candidates; the distances that are ranked and returned are computed from the differences.
-SLACK = 1e-12
+# The most points of one cell that are compared with each other, or with a batch of queries, in one go.
+GROUP_ROWS = 2048
+
+# Matrix products give a squared distance to within these shares of the squared norms involved, in double and
+# in single precision. They only bound and shortlist; ranked distances are computed from the differences.
+DOUBLE_SLACK = 1e-12
+SINGLE_SLACK = 5e-5
 
 
 def squared_norms(points: np.ndarray) -> np.ndarray:
@@ -29,7 +33,7 @@ def squared_norms(points: np.ndarray) -> np.ndarray:
 def closeness(points: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Chunk by chunk, the squared distance from each point to all others, less the point's squared norm."""
     weights = np.vstack([-2 * others.T, squared_norms(others)])
-    padded = np.column_stack([points, np.ones(len(points))])
+    padded = np.column_stack([points, np.ones(len(points), points.dtype)])
     return ((chunk, padded[chunk] @ weights) for chunk in row_chunks(len(points), len(others)))
 
 
@@ -58,70 +62,65 @@ def cell_gaps(points: np.ndarray, homes: np.ndarray, centres: np.ndarray, cells:
     distinct_homes, home_of = np.unique(homes, return_inverse=True)
     own = centres[distinct_homes]
     norms = squared_norms(own)[:, None] + squared_norms(targets)
-    apart = np.sqrt(np.maximum(norms - 2 * own @ targets.T, 0) + SLACK * (norms + 1))
+    apart = np.sqrt(np.maximum(norms - 2 * own @ targets.T, 0) + DOUBLE_SLACK * (norms + 1))
 
-    to_home = squared_norms(points - own[home_of]) * (1 + SLACK)
+    to_home = squared_norms(points - own[home_of]) * (1 + DOUBLE_SLACK)
     excess = points @ (-2 * targets.T)
-    excess += squared_norms(targets) * (1 - SLACK)
-    excess += (squared_norms(points) * (1 - SLACK) - to_home - SLACK)[:, None]
+    excess += squared_norms(targets) * (1 - DOUBLE_SLACK)
+    excess += (squared_norms(points) * (1 - DOUBLE_SLACK) - to_home - DOUBLE_SLACK)[:, None]
     return np.multiply(excess, (0.5 / apart)[home_of], out=excess)
 
 
-def members_by_cell(cells: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct cells, and for each of them the positions of its points."""
-    order = np.argsort(cells, kind="stable")
-    distinct, starts = np.unique(cells[order], return_index=True)
-    return distinct, np.split(order, starts[1:])
-
-
-def bound_radii(block: pa.Table, width: int, k: int) -> pa.Table:
-    """Add a `radius` within which each point surely has k others, from the other points of its cell.
+def bound_radii(shard: pa.Table, centres: np.ndarray, k: int) -> pa.Table:
+    """Add each point's `cell`, and a `radius` within which that cell surely holds k other points.
 
     The radius is infinite if the cell has too few. A point is `crowded` if it may have k exact copies.
     """
-    block = block.sort_by("cell")
-    points = as_matrix(block["vector"], width)
-    norms = squared_norms(points)
-    kth = np.full(len(points), np.inf)
-    for members in members_by_cell(block["cell"].to_numpy())[1]:
+    shard = shard.append_column("cell", pa.array(home_cells(as_matrix(shard["vector"], centres.shape[1]), centres)))
+    shard = shard.sort_by([("cell", "ascending"), ("id", "ascending")])
+    points = as_matrix(shard["vector"], centres.shape[1])
+    radii, crowded = np.full(len(points), np.inf), np.zeros(len(points), bool)
+    for _, members in positions_by_key(shard["cell"].to_numpy(), GROUP_ROWS):
         if len(members) > k:
-            for chunk, distances in closeness(points[members], points[members]):
-                kth[members[chunk]] = np.partition(distances, k, axis=1)[:, k]
-    kth = np.maximum(kth + norms, 0)
-    slack = SLACK * (norms + 1)
-    block = block.append_column("radius", pa.array(np.sqrt(kth * (1 + SLACK) + slack)))
-    return block.append_column("crowded", pa.array(kth <= slack))
+            local, _, unit = _localize(points[members], points[members])
+            kth = np.concatenate([np.partition(distances, k)[:, k] for _, distances in closeness(local, local)])
+            norms = squared_norms(local)
+            radii[members] = unit * np.sqrt(_loosen(kth, norms) + norms, dtype=float)
+            crowded[members] = kth <= _loosen(-norms, norms)
+    return shard.append_column("radius", pa.array(radii)).append_column("crowded", pa.array(crowded))
 
 
 def blocks_in_reach(
     queries: pa.RecordBatch, centres: np.ndarray, cells: np.ndarray, blocks: np.ndarray, reach: float
-) -> pa.ListArray:
-    """For each query, the blocks that hold a cell within its reach. `cells` lie in ascending `blocks`."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query's position and a block with a cell in its reach. `cells` lie in ascending `blocks`."""
     points = as_matrix(queries["vector"], centres.shape[1])
     homes, limits = queries["cell"].to_numpy(), reach * queries["radius"].to_numpy()
     distinct_blocks, starts = np.unique(blocks, return_index=True)
-    counts, visited = [[0]], [distinct_blocks[:0]]
+    wanted = np.empty((len(points), len(starts)), bool)
     for chunk in row_chunks(len(points), len(cells)):
         in_reach = cell_gaps(points[chunk], homes[chunk], centres, cells) <= limits[chunk, None]
-        wanted = np.logical_or.reduceat(in_reach, starts, axis=1)
-        counts.append(wanted.sum(axis=1))
-        visited.append(distinct_blocks[wanted.nonzero()[1]])
-    return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)), np.concatenate(visited))
+        wanted[chunk] = np.logical_or.reduceat(in_reach, starts, axis=1)
+    positions, columns = wanted.nonzero()
+    return positions, distinct_blocks[columns]
 
 
-def nearest_in_block(queries: pa.Table, block: pa.Table, centres: np.ndarray, k: int, reach: float) -> pa.Table:
-    """Each query's k nearest other points within its radius, among the block's cells that are in reach."""
-    points, others = (as_matrix(side["vector"], centres.shape[1]) for side in (queries, block))
-    ids, other_ids, radii = queries["id"].to_numpy(), block["id"].to_numpy(), queries["radius"].to_numpy()
-    cells, members = members_by_cell(block["cell"].to_numpy())
+def nearest_in_shard(queries: pa.Table, shard: pa.Table, centres: np.ndarray, k: int, reach: float) -> pa.Table:
+    """Each query's k nearest other points within its radius, among the shard's cells that are in reach.
+
+    Every match also says what `reach` it would have taken to find it.
+    """
+    points, others = (as_matrix(side["vector"], centres.shape[1]) for side in (queries, shard))
+    ids, other_ids, radii = queries["id"].to_numpy(), shard["id"].to_numpy(), queries["radius"].to_numpy()
+    cells, column_of = np.unique(shard["cell"].to_numpy(), return_inverse=True)
     gaps = cell_gaps(points, queries["cell"].to_numpy(), centres, cells)
 
-    pairs = [np.empty((3, 0), int)]
-    for column, in_cell in enumerate(members[: len(cells)]):
+    pairs = [np.empty((2, 0), int)]
+    for column, members in positions_by_key(column_of, GROUP_ROWS):
         asking = np.flatnonzero(gaps[:, column] <= reach * radii)
-        for query, other in _shortlist(points[asking], radii[asking], others[in_cell], k):
-            pairs.append(np.vstack([asking[query], in_cell[other], np.full(len(query), column)]))
-    query, other, column = np.hstack(pairs)
+        for query, other in _shortlist(points[asking], radii[asking], others[members], k):
+            pairs.append(np.vstack([asking[query], members[other]]))
+    query, other = np.hstack(pairs)
 
     distances = np.empty(len(query))
     for chunk in row_chunks(len(query), points.shape[1]):
@@ -129,14 +128,15 @@ def nearest_in_block(queries: pa.Table, block: pa.Table, centres: np.ndarray, k:
     order = np.lexsort((other_ids[other], distances, query))
     order = order[ids[query[order]] != other_ids[other[order]]]
     best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    query, other = query[best], other[best]
     return pa.table(
         {
-            "id": ids[query[best]],
-            "label": queries["label"].take(query[best]),
-            "neighbour_id": other_ids[other[best]],
-            "neighbour_label": block["label"].take(other[best]),
+            "id": ids[query],
+            "label": queries["label"].take(query),
+            "neighbour_id": other_ids[other],
+            "neighbour_label": shard["label"].take(other),
             "distance": distances[best],
-            "reach": gaps[query[best], column[best]] / radii[query[best]],
+            "reach": gaps[query, column_of[other]] / radii[query],
         }
     )
 
@@ -145,16 +145,27 @@ def _shortlist(
     points: np.ndarray, radii: np.ndarray, others: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of positions that include, for each point, its k + 1 nearest others within its radius."""
+    points, others, unit = _localize(points, others)
     norms = squared_norms(points)
-    ceilings = radii**2 - norms
+    ceilings = (radii / unit) ** 2 - norms
     for chunk, distances in closeness(points, others):
         hopeful = np.flatnonzero(distances.min(axis=1) <= _loosen(ceilings[chunk], norms[chunk]))
         distances, ceiling = distances[hopeful], ceilings[chunk][hopeful]
-        if len(others) > k:
-            ceiling = np.minimum(ceiling, np.partition(distances, k, axis=1)[:, k])
-        row, other = np.nonzero(distances <= _loosen(ceiling, norms[chunk][hopeful])[:, None])
-        yield chunk.start + hopeful[row], other
+        if len(hopeful):
+            if len(others) > k:
+                ceiling = np.minimum(ceiling, np.partition(distances, k)[:, k])
+            row, other = np.nonzero(distances <= _loosen(ceiling, norms[chunk][hopeful])[:, None])
+            yield chunk.start + hopeful[row], other
+
+
+def _localize(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Both sets in single precision, around the middle of `others` and in a unit that rules out overflow."""
+    middle = others.mean(axis=0)
+    points, others = points - middle, others - middle
+    unit = float(max(np.abs(points).max(initial=0), np.abs(others).max(), DOUBLE_SLACK))
+    return (points / unit).astype(np.float32), (others / unit).astype(np.float32), unit
 
 
 def _loosen(ceiling: np.ndarray, norms: np.ndarray) -> np.ndarray:
-    return ceiling + SLACK * (np.abs(ceiling) + norms + 1)
+    """A ceiling on `closeness`, raised by as much as single precision can be off."""
+    return (ceiling + SINGLE_SLACK * (np.abs(ceiling) + norms + 1e-30)).astype(np.float32)
