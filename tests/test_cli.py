@@ -15,7 +15,7 @@ def run(workspace):
 def test_generated_payments_can_be_validated(run, workspace):
     assert run("generate", "--rows", "3000") == 0
     assert run("validate", "--payments", workspace.location("synthetic"), "--run-time", "2026-03-12T06:00") == 0
-    report = workspace.table("validation_reports", file_format="json").read().first()
+    report = workspace.table("validation_reports").read().first()
     assert (report.n_rows, report.is_valid, report.run_ts) == (3000, True, workspace.run_time)
 
 

@@ -20,10 +20,11 @@ from tests.support import (
 )
 from tillwatch.errors import ClassSizeError, ModelError
 from tillwatch.functions.numeric import spread
-from tillwatch.models import learners
+from tillwatch.models import learners, registry
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import Boosting, Forest, Logistic, TrainingSet, export_trees, fit_all
 from tillwatch.models.search import auc_trials, recall_trials
+from tillwatch.models.table_forest import TableForest
 from tillwatch.models.validation import first_best, score_out_of_fold
 from tillwatch.operators.scaling import Scaler
 from tillwatch.plans.baseline_models import compare_on_holdout, score_with_holdout
@@ -94,10 +95,10 @@ def test_exported_trees_score_like_mllib(spark, payments, boosted):
     model = estimator.setLabelCol("class_label").fit(rows)
     exported = export_trees(spark, model)
     both = model.transform(rows).select("probability", *spread("vector", FEATURES))
-    gap = F.abs(exported.score() - vector_to_array("probability")[1])
-    assert both.select(gap.alias("gap")).agg(F.max("gap")).first()[0] < 1e-12
+    gap = F.abs(F.col("score") - vector_to_array("probability")[1])
+    assert exported.with_score(both, FEATURES, "score").agg(F.max(gap)).first()[0] < 1e-12
     if not boosted:
-        np.testing.assert_allclose(exported.importances(), model.featureImportances.toArray())
+        np.testing.assert_allclose(exported.importances(FEATURES), model.featureImportances.toArray())
 
 
 def test_trimmed_forests_keep_their_limits_and_survive_saving(spark, payments, tmp_path):
@@ -111,6 +112,15 @@ def test_trimmed_forests_keep_their_limits_and_survive_saving(spark, payments, t
     assert scores_of(FraudModel.load(spark, str(tmp_path)), payments) == scores_of(FraudModel(small), payments)
 
 
+def test_a_stored_forest_too_large_to_broadcast_gives_the_same_answers(workspace, monkeypatch):
+    broadcast = registry.Registry(workspace).version(5).model
+    monkeypatch.setattr(registry, "BROADCAST_NODES", 100)
+    joined = registry.Registry(workspace).version(5).model
+    assert isinstance(joined.classifier, TableForest)
+    assert scores_of(joined, workspace.live()) == scores_of(broadcast, workspace.live())
+    np.testing.assert_allclose(joined.classifier.importances(FEATURES), broadcast.classifier.importances(FEATURES))
+
+
 def test_leaves_grow_to_keep_a_deep_forest_within_the_node_budget(spark, payments, monkeypatch):
     monkeypatch.setattr(learners, "MAX_NODES", 100)
     [forest] = fit_all(payments, [Forest(4, max_depth=30)])

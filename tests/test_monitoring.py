@@ -21,6 +21,8 @@ from tillwatch.operators.drift import compare_profiles, drift_verdicts, feature_
 from tillwatch.plans.evaluation import evaluate
 from tillwatch.plans.monitoring import CYCLE, DAY, monitor, monitor_daily, retrain_on_decay
 from tillwatch.plans.scoring import score_payments, score_requests
+from tillwatch.queries.monitoring import sampled_feature_drift
+from tillwatch.queries.preparation import reference_sample
 
 FRAUD_RATE = 0.05
 TRIALS = [RecallTrial(Forest(15, 6), 0.3)]
@@ -56,6 +58,12 @@ def test_a_shift_of_one_deviation_scores_one(spark):
     assert (compared.drift_score, compared.drifted) == (1 / (1 + 1e-6), True)
 
 
+def test_sampled_drift_is_measured_against_the_reference_sample(spark, small_dir):
+    sample = fetch(reference_sample(spark, small_dir), "txn_id")
+    compared = fetch(sampled_feature_drift(spark, small_dir), "feature_name")
+    np.testing.assert_allclose(compared.reference_std, sample[compared.feature_name].std())
+
+
 def test_every_kind_of_drift_gets_its_level(served):
     history = served.history()
     cases = {
@@ -112,7 +120,7 @@ def test_running_a_day_again_replaces_only_that_day(served):
     monitor_daily(served, on_day(decayed, 2).union(on_day(decayed, 3)))
     monitor_daily(served, on_day(served.history(), 3))
     log = fetch(served.table("daily_monitoring/log", DAY).read(), DAY)
-    reports = fetch(served.table("daily_monitoring/reports", DAY, file_format="json").read(), DAY)
+    reports = fetch(served.table("daily_monitoring/reports", DAY).read(), DAY)
     assert log.overall_status.tolist() == reports.overall_status.tolist() == ["WARNING", "HEALTHY"]
     assert fetch(served.table("daily_monitoring/alerts", DAY).read(), DAY)[DAY].tolist() == [date(2026, 3, 2)]
 
@@ -153,9 +161,9 @@ def test_evaluation_agrees_with_monitoring_and_writes_its_reports(workspace, awk
         assert summary[name] == pytest.approx(expected[name])
     assert summary.cv_mean_auc > 0.6 and 0.1 <= summary.best_threshold <= 0.85
 
-    importance = workspace.table("evaluations/march/2/feature_importance", file_format="json").read()
+    importance = workspace.table("evaluations/march/2/feature_importance").read()
     assert fetch(importance, "rank_no").feature_name[:3].tolist() == ["v1", "amount", "time_s"]
-    bias = workspace.table("evaluations/march/2/bias", file_format="json").read().first()
+    bias = workspace.table("evaluations/march/2/bias").read().first()
     assert bias.prediction_bias == pytest.approx(summary.prediction_bias)
     assert workspace.table("evaluations/march/2/score_density").read().count() == 100
     logged = dict(workspace.run_log().read().select("entry_name", "entry_text").collect())

@@ -95,7 +95,8 @@ class TestIngest:
         assert quarantined_lines(blank_workspace).read().count() == 2
 
         assert load("export.csv", "Time,Amount,Class\r\n1,21,0\r\n").count() == 3
-        assert sorted(row.amount for row in ingested_payments(blank_workspace).read().collect()) == [10, 21]
+        payments = fetch(read_payments(blank_workspace.spark, ingested_payments(blank_workspace).path), "amount")
+        assert payments.amount.tolist() == [10, 21] and set(payments.txn_id) == {1, 2}
         [refused] = quarantined_lines(blank_workspace).read().collect()
         assert (refused.line_no, refused.status, refused.raw_line) == (3, "malformed", "2")
 

@@ -19,6 +19,7 @@ from tillwatch.operators.baselines import require_baseline
 from tillwatch.operators.studies import apply_gates, final_metrics, winning_trials
 from tillwatch.plans.baseline_models import compare_baselines
 from tillwatch.plans.experiments import SAMPLERS, rank_families, rank_samplers, run_experiments, tune_penalty
+from tillwatch.plans.monitoring import monitor
 from tillwatch.plans.preprocessing import preprocess, processed_sets
 from tillwatch.plans.records import register_passing_studies, save_snapshot
 from tillwatch.plans.scoring import load_or_retrain
@@ -84,6 +85,9 @@ def test_a_first_training_run_can_be_restarted_and_its_model_promoted(blank_work
     saved = FraudModel.load(workspace.spark, registry.versions().first().storage_location)
     served, expected = (fetch(it.with_score(payments), "txn_id") for it in (registry.serving().model, saved))
     assert (served.score == expected.score).mean() > 0.99
+    assert registry.serving().model.threshold == saved.threshold == first.threshold
+    # There is no history table here, so monitoring can only be using the profile that training left.
+    assert monitor(workspace, payments).first().drift.drifted_features == 0
 
 
 def test_a_model_that_fails_the_gate_is_not_registered_but_moves_the_baseline(workspace):
@@ -179,7 +183,7 @@ def test_experiments_go_on_after_a_failed_sampler_and_report_their_choices(works
     model, trial = rows.iloc[1], rows.iloc[5]
     assert rows.threshold.notna().sum() == 1 and '"forest"' in trial.settings
 
-    gain = workspace.table("experiments/tuning_gain", file_format="json").read().first()
+    gain = workspace.table("experiments/tuning_gain").read().first()
     assert gain.auc_gain == trial.test_auc - model.test_auc
-    rates = workspace.table("experiments/thresholds", file_format="json").read().collect()
+    rates = workspace.table("experiments/thresholds").read().collect()
     assert {row.threshold: row.f1_fraud for row in rates}[model.threshold] == model.test_f1

@@ -47,7 +47,7 @@ STREAMS = {
 }
 
 _OPTIONS = {
-    "--payments": {"help": "CSV or Parquet payments to use instead of the data folder's table"},
+    "--payments": {"help": "CSV, Parquet or an output table to use instead of the data folder's table"},
     "--exports": {"help": "a CSV file or a folder of them to use instead of the table csv_lines"},
     "--trigger": {"default": records.MANUAL, "help": "what started the run, for the record"},
     "--dataset": {"default": "production", "help": "the name under which the results are filed"},

@@ -4,6 +4,7 @@ MLlib fits the models, but cannot load a forest from a table of nodes or cut one
 this form a freshly fitted forest and one from the registry are the same thing.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -20,25 +21,39 @@ from tillwatch.models.traversal import Nodes, leaf_sums, splitting_nodes
 from tillwatch.operators.arrays import as_matrix
 from tillwatch.schema import FEATURES
 
-# The most nodes that an ensemble may have to be broadcast.
+# The most nodes that a `TreeEnsemble` may have. Fits are bounded by this; real forests stay far below it.
 MAX_NODES = 2**26
 
 
+class Classifier(ABC):
+    """A fitted model over features in a fixed order."""
+
+    @abstractmethod
+    def with_score(self, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+        """Add the fraud probability as column `name`."""
+
+    @abstractmethod
+    def importances(self, features: Sequence[str]) -> np.ndarray:
+        """Per feature, its coefficient or else its share of the impurity decrease, averaged over the trees."""
+
+
 @dataclass(frozen=True)
-class LinearModel:
+class LinearModel(Classifier):
     """A logistic model."""
 
     coefficients: tuple[float, ...]
     intercept: float
 
-    def score(self, features: Sequence[str] = FEATURES) -> Column:
-        """The fraud probability for the named columns."""
-        terms = (f"{weight!r}D * `{name}`" for weight, name in zip(self.coefficients, features, strict=True))
-        return _sigmoid(F.expr(" + ".join(terms)) + self.intercept)
+    def with_score(self, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+        terms = (f"{weight!r}D * `{feature}`" for weight, feature in zip(self.coefficients, features, strict=True))
+        return rows.withColumn(name, _sigmoid(F.expr(" + ".join(terms)) + self.intercept))
+
+    def importances(self, features: Sequence[str]) -> np.ndarray:
+        return np.array(self.coefficients)
 
 
 @dataclass(frozen=True)
-class TreeEnsemble:
+class TreeEnsemble(Classifier):
     """A random forest, whose leaves hold fraud shares, or `boosted` trees, whose leaves hold log-odds.
 
     Only the first `n_trees` count, down to `max_depth` and to nodes of fewer than `min_split` rows. Trimmed
@@ -67,10 +82,9 @@ class TreeEnsemble:
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str] = FEATURES, boosted: bool = False) -> Self:
         """From the rows of one model in the layout of `to_table`, in which `weight` is optional."""
-        position = F.array_position(F.lit(list(features)), F.col("split_feature")) - 1
         columns = table.select(
             *("tree_no", "node_no", "is_leaf", "split_at", "n_samples"),
-            F.when(F.col("is_leaf"), 0).otherwise(position).cast("int").alias("feature"),
+            F.when(F.col("is_leaf"), 0).otherwise(feature_position(features)).alias("feature"),
             F.col("weight" if "weight" in table.columns else "n_samples").cast("double").alias("weight"),
             F.col(_value_column(boosted)).alias("value"),
         ).toArrow()
@@ -100,11 +114,8 @@ class TreeEnsemble:
         """The ensemble as it would be had growth stopped at these limits."""
         return replace(self, n_trees=n_trees, max_depth=min(max_depth, self.max_depth), min_split=min_split)
 
-    def score(self, features: Sequence[str] = FEATURES) -> Column:
-        """The fraud probability for the named columns.
-
-        Thousands of nested CASE branches would exceed what the JVM compiles, so trees are walked in NumPy.
-        """
+    def with_score(self, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+        # Thousands of nested CASE branches would exceed what the JVM compiles, so trees are walked in NumPy.
         nodes, width, limits = self.nodes, len(features), (self.n_trees, self.max_depth, self.min_split)
 
         @F.arrow_udf("double")
@@ -112,26 +123,33 @@ class TreeEnsemble:
             return pa.array(leaf_sums(nodes.value, as_matrix(vectors, width), *limits))
 
         total = leaf_sum(as_vector(features))
-        return _sigmoid(total) if self.boosted else total / self.n_trees
+        return rows.withColumn(name, _sigmoid(total) if self.boosted else total / self.n_trees)
 
-    def importances(self, n_features: int = len(FEATURES)) -> np.ndarray:
-        """Each feature's share of the weighted impurity decrease, averaged over the trees."""
+    def importances(self, features: Sequence[str]) -> np.ndarray:
         nodes, parents = self.nodes.value, np.flatnonzero(self._splits())
         # For two classes the Gini decrease is proportional to how far the children lie from their parent.
         decrease = sum(
             nodes["weight"][child] * (nodes["value"][child] - nodes["value"][parents]) ** 2
             for child in (nodes["left"][parents], nodes["left"][parents] + 1)
         )
-        by_tree = np.zeros((self.n_trees, n_features))
+        by_tree = np.zeros((self.n_trees, len(features)))
         np.add.at(by_tree, (nodes["tree_no"][parents] - 1, nodes["feature"][parents]), decrease)
-        return _shares(_shares(by_tree).sum(axis=0))
+        return shares(shares(by_tree).sum(axis=0))
 
     def _splits(self) -> np.ndarray:
         nodes = self.nodes.value
         return (nodes["tree_no"] <= self.n_trees) & splitting_nodes(nodes, self.max_depth, self.min_split)
 
 
-Classifier = LinearModel | TreeEnsemble
+def feature_position(features: Sequence[str]) -> Column:
+    """Where a node's `split_feature` stands among the features, from 0; -1 if it is none of them."""
+    return F.array_position(F.lit(list(features)), F.col("split_feature")).cast("int") - 1
+
+
+def shares(amounts: np.ndarray) -> np.ndarray:
+    """The amounts as shares of their sum along the last axis; all 0 where that sum is."""
+    totals = amounts.sum(axis=-1, keepdims=True)
+    return amounts / np.where(totals > 0, totals, 1)
 
 
 def _sigmoid(log_odds: Column) -> Column:
@@ -140,8 +158,3 @@ def _sigmoid(log_odds: Column) -> Column:
 
 def _value_column(boosted: bool) -> str:
     return "log_odds" if boosted else "fraud_share"
-
-
-def _shares(amounts: np.ndarray) -> np.ndarray:
-    totals = amounts.sum(axis=-1, keepdims=True)
-    return amounts / np.where(totals > 0, totals, 1)

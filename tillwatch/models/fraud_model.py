@@ -16,7 +16,6 @@ from tillwatch.errors import InputError, ModelError
 from tillwatch.functions.numeric import missing_to_zero
 from tillwatch.models.classifiers import Classifier, LinearModel, TreeEnsemble
 from tillwatch.models.learners import Learner, fit_all
-from tillwatch.operators.metrics import DEFAULT_THRESHOLD
 from tillwatch.operators.scaling import UNSCALED, Scaler
 from tillwatch.runtime import small_table
 from tillwatch.schema import FEATURES, SCORE
@@ -24,6 +23,9 @@ from tillwatch.sources.stores import StoredTable
 
 log = logging.getLogger(__name__)
 
+# The low, inclusive score from which a model without a tuned threshold flags a payment for review.
+SERVICE_THRESHOLD = 0.105
+
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -31,7 +33,7 @@ class FraudModel:
 
     classifier: Classifier
     scaler: Scaler = UNSCALED
-    threshold: float = DEFAULT_THRESHOLD
+    threshold: float = SERVICE_THRESHOLD
     features: tuple[str, ...] = FEATURES
 
     @classmethod
@@ -44,14 +46,11 @@ class FraudModel:
     def with_score(self, payments: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the fraud probability. A feature that is null, NaN or not in the table counts as 0."""
         filled = payments.select(F.struct("*").alias("_payment"), *filled_features(payments, self.features))
-        return self.scaler.apply(filled).select("_payment.*", self.classifier.score(self.features).alias(name))
+        return self.classifier.with_score(self.scaler.apply(filled), self.features, name).select("_payment.*", name)
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """The features ranked by impurity decrease, or by the size of their signed coefficient."""
-        if isinstance(self.classifier, LinearModel):
-            values = self.classifier.coefficients
-        else:
-            values = self.classifier.importances(len(self.features)).tolist()
+        values = self.classifier.importances(self.features).tolist()
         ranked = sorted(zip(self.features, values, strict=True), key=lambda pair: -abs(pair[1]))
         records = (
             {"feature_name": name, "importance": value, "rank_no": rank}

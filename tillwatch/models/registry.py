@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.errors import ModelError
 from tillwatch.functions.timestamps import moment_literal
-from tillwatch.models.classifiers import MAX_NODES, TreeEnsemble
-from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.classifiers import TreeEnsemble
+from tillwatch.models.fraud_model import SERVICE_THRESHOLD, FraudModel
+from tillwatch.models.table_forest import TableForest
 from tillwatch.operators.ordering import number_rows
 from tillwatch.schema import VERSION
 from tillwatch.sources.workspace import Workspace
@@ -18,22 +19,35 @@ from tillwatch.sources.workspace import Workspace
 STAGING, PRODUCTION = "Staging", "Production"
 STAGES = ("None", STAGING, PRODUCTION, "Archived")
 
+# A stored forest of up to this many nodes, some 200 MB, is broadcast; a larger one is scored by joins.
+BROADCAST_NODES = 2**22
+
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """A registered version that still has its nodes."""
+    """A registered version that still has its nodes. `entry` is its registry row and the size of its forest."""
 
-    number: int
-    stage: str
-    n_nodes: int
+    entry: Row
     nodes: DataFrame
 
+    @property
+    def number(self) -> int:
+        """The version's number."""
+        return self.entry[VERSION]
+
+    @property
+    def stage(self) -> str:
+        """One of `STAGES`."""
+        return self.entry.current_stage
+
     @cached_property
     def model(self) -> FraudModel:
-        """The version's forest, which takes unscaled features."""
-        if self.n_nodes > MAX_NODES:
-            raise ModelError(f"version {self.number} has more than the {MAX_NODES} nodes that can be served")
-        return FraudModel(TreeEnsemble.from_table(self.nodes))
+        """The version's forest, which takes unscaled features, with its tuned threshold if it has one."""
+        if self.entry.n_nodes <= BROADCAST_NODES:
+            forest = TreeEnsemble.from_table(self.nodes)
+        else:
+            forest = TableForest(self.nodes, self.entry.n_trees, self.entry.last_node.bit_length() - 1)
+        return FraudModel(forest, threshold=self.entry.asDict().get("threshold") or SERVICE_THRESHOLD)
 
 
 @dataclass(frozen=True)
@@ -49,11 +63,13 @@ class Registry:
     def loadable(self) -> list[ModelVersion]:
         """The versions that have nodes, lowest first."""
         nodes = self.workspace.state("model_nodes")
-        found = self.versions().join(nodes.groupBy(VERSION).count(), VERSION)
-        return [
-            ModelVersion(number, stage, n_nodes, nodes.where(F.col(VERSION) == number))
-            for number, stage, n_nodes in sorted(found.select(VERSION, "current_stage", "count").collect())
-        ]
+        sizes = nodes.groupBy(VERSION).agg(
+            F.count("*").alias("n_nodes"),
+            F.count_if(F.col("node_no") == 1).alias("n_trees"),
+            F.max("node_no").alias("last_node"),
+        )
+        entries = sorted(self.versions().join(sizes, VERSION).collect(), key=lambda entry: entry[VERSION])
+        return [ModelVersion(entry, nodes.where(F.col(VERSION) == entry[VERSION])) for entry in entries]
 
     def serving(self, stage: str = PRODUCTION) -> ModelVersion:
         """The highest loadable version in a stage; raises `ModelError` if there is none."""
@@ -76,7 +92,7 @@ class Registry:
         entry = self.versions().where(F.col(VERSION) == self.version(number).number)
         self.workspace.state_table("model_versions").upsert(entry.withColumn("current_stage", F.lit(stage)))
 
-    def register(self, studies: DataFrame, order: Sequence[str]) -> None:
+    def register(self, studies: DataFrame, order: Sequence[str], threshold: float | None = None) -> None:
         """Add a staging version, numbered in `order`, for each of `studies` that has none yet.
 
         `studies` has `study_id`, `storage_location` and the gate metrics `auc_roc` and `recall_fraud`.
@@ -92,12 +108,13 @@ class Registry:
                 *("study_id", "storage_location"),
                 moment_literal(self.workspace.run_time).alias("created_ts"),
                 *("auc_roc", "recall_fraud"),
+                F.lit(threshold).cast("double").alias("threshold"),
             )
         )
 
     def register_model(self, model: FraudModel, study: DataFrame) -> int:
         """Register the one row of `study` along with its forest, and return the version's number."""
-        self.register(study, ["study_id"])
+        self.register(study, ["study_id"], model.threshold)
         number = self.versions().join(study, "study_id", "left_semi").agg(F.max(VERSION)).first()[0]
         nodes = model.unscaled_nodes(self.workspace.spark)
         numbered = nodes.select(F.lit(number).cast("bigint").alias(VERSION), "*")

@@ -17,9 +17,6 @@ from tillwatch.schema import AMOUNT, ID, TIME
 PROBABILITY = "fraud_probability"
 SCORED = "scored"
 
-# The low, inclusive threshold at which the service flags a payment for review.
-SERVICE_THRESHOLD = 0.105
-
 # A typed amount above this limit is given this fraud probability, whatever the model says.
 OVERRIDE_AMOUNT = 10_000
 OVERRIDE_PROBABILITY = 0.9
@@ -31,14 +28,14 @@ NORMAL_VERDICT = "NORMAL TRANSACTION"
 EXAMPLE_ROWS = 5
 
 
-def answer_payments(payments: DataFrame, model: FraudModel, flag_at: float = SERVICE_THRESHOLD) -> DataFrame:
+def answer_payments(payments: DataFrame, model: FraudModel) -> DataFrame:
     """Add probabilities and decisions, and `n_filled`: the number of features that had to count as 0."""
     present = [name for name in model.features if name in payments.columns]
     n_filled = missing_cells(present) + (len(model.features) - len(present))
-    return model.with_score(payments, PROBABILITY).withColumns({"n_filled": n_filled, **_decisions(flag_at)})
+    return model.with_score(payments, PROBABILITY).withColumns({"n_filled": n_filled, **_decisions(model)})
 
 
-def answer_requests(requests: DataFrame, model: FraudModel, flag_at: float = SERVICE_THRESHOLD) -> DataFrame:
+def answer_requests(requests: DataFrame, model: FraudModel) -> DataFrame:
     """Add a `status` and, where that is "scored", probabilities and decisions."""
     aligned = F.col("status") == ALIGNED
     scored = model.with_score(align_requests(requests, model.features), PROBABILITY).select(
@@ -46,7 +43,7 @@ def answer_requests(requests: DataFrame, model: FraudModel, flag_at: float = SER
         F.when(aligned, SCORED).otherwise(F.col("status")).alias("status"),
         F.when(aligned, F.col(PROBABILITY)).alias(PROBABILITY),
     )
-    return scored.withColumns(_decisions(flag_at))
+    return scored.withColumns(_decisions(model))
 
 
 def answer_forms(entries: DataFrame, model: FraudModel, override_above: float = OVERRIDE_AMOUNT) -> DataFrame:
@@ -76,7 +73,7 @@ def answer_forms(entries: DataFrame, model: FraudModel, override_above: float =
     is_fraud = likely_fraud(PROBABILITY)
     return scored.withColumns(
         {
-            **_decisions(SERVICE_THRESHOLD),
+            **_decisions(model),
             "confidence_pct": 100 * F.greatest(probability, 1 - probability),
             "verdict": F.when(is_fraud, FRAUD_VERDICT).when(~is_fraud, NORMAL_VERDICT),
         }
@@ -90,10 +87,10 @@ def input_example(payments: DataFrame, model: FraudModel) -> DataFrame:
     return answered.select("example_no", ID, *model.features, "prediction")
 
 
-def _decisions(flag_at: float) -> dict[str, Column]:
+def _decisions(model: FraudModel) -> dict[str, Column]:
     return {
         "normal_probability": 1 - F.col(PROBABILITY),
         "prediction": likely_fraud(PROBABILITY).cast("int"),
         "is_fraud": likely_fraud(PROBABILITY),
-        "flagged": F.col(PROBABILITY) >= flag_at,
+        "flagged": F.col(PROBABILITY) >= model.threshold,
     }

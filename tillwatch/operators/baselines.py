@@ -21,7 +21,7 @@ class Baseline:
     """The newest snapshot. `feature_names` are raw names; `metrics` holds only those that were saved."""
 
     run_id: int
-    fraud_rate: float
+    fraud_rate: float | None
     num_features: int
     feature_names: tuple[str, ...]
     metrics: Mapping[str, float]

@@ -39,7 +39,7 @@ def training_profile(payments: DataFrame, baseline: Baseline) -> DataFrame:
         F.lit(sizes[NORMAL]).cast("bigint").alias("normal_rows"),
         F.lit(sizes[FRAUD]).cast("bigint").alias("fraud_rows"),
         F.lit(baseline.run_id).cast("bigint").alias("baseline_run_id"),
-        F.lit(baseline.fraud_rate).alias("baseline_fraud_rate"),
+        F.lit(baseline.fraud_rate).cast("double").alias("baseline_fraud_rate"),
     )
 
 

@@ -30,6 +30,7 @@ SIXTY_TWENTY_TWENTY = {TEST: Fraction(1, 5), VALIDATION: Fraction(1, 4)}
 NESTED_FIFTHS = {TEST: Fraction(1, 5), VALIDATION: Fraction(1, 5)}
 
 FOLDS = 5
+REFERENCE_ROWS = 1000
 
 
 def holdout_sizes(normals: int, frauds: int, shares: Mapping[str, Fraction]) -> dict[int, list[int]]:
@@ -116,7 +117,7 @@ def undersample(payments: DataFrame, normals_per_fraud: int = 10, seed: int = SE
     return rows.where((F.col(LABEL) == FRAUD) | (order <= last_kept))
 
 
-def sample_rows(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+def sample_rows(rows: DataFrame, size: int = REFERENCE_ROWS, seed: int = SEED) -> DataFrame:
     """A small uniform sample without replacement: `size` rows, or all if there are fewer."""
     return rows.orderBy(random_order("sample", ID, seed=seed)).limit(size)
 

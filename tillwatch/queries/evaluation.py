@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.models.registry import Registry
 from tillwatch.operators import curves, metrics, thresholds
+from tillwatch.operators.selection import labelled
 from tillwatch.plans.evaluation import compare_versions, evaluate
 from tillwatch.schema import MERCHANT, VERSION
 from tillwatch.sources.inputs import Inputs
@@ -70,6 +71,13 @@ def threshold_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.search_grid(Inputs(spark, data_dir).outcomes(), [VERSION])
 
 
+def serving_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving version's F1 at sixteen thresholds on labelled production payments, and the best of them."""
+    workspace = Workspace.scratch(spark, data_dir)
+    model = Registry(workspace).serving().model
+    return thresholds.search_grid(model.with_score(labelled(workspace.live())), fallback=model.threshold)
+
+
 def best_threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version at the default threshold and at the score that gives the best F1."""
     return thresholds.compare_with_best(_points(spark, data_dir), [VERSION])

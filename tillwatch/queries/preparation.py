@@ -13,8 +13,6 @@ from tillwatch.schema import AMOUNT, FEATURES, FEATURES_AND_LABEL, FRAUD, ID, LA
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.workspace import Workspace
 
-REFERENCE_ROWS = 1000
-
 
 def preprocess_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a scaled, rebalanced training set and a scaled test set; one row per part of either."""
@@ -66,7 +64,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 1000 payments, as a small drift reference."""
     payments = Inputs(spark, data_dir).history()
-    sample = first_rows(splitting.sample_rows(payments, REFERENCE_ROWS), REFERENCE_ROWS, "sample_no")
+    sample = first_rows(splitting.sample_rows(payments), splitting.REFERENCE_ROWS, "sample_no")
     n_source = F.lit(payments.count()).cast("bigint").alias("n_source")
     return sample.select("sample_no", n_source, ID, *map(nan_to_null, FEATURES), LABEL)
 

@@ -8,6 +8,7 @@ from tillwatch.errors import InputError
 from tillwatch.operators.ordering import number_rows
 from tillwatch.schema import ID, LABEL, MERCHANT, RAW_NAMES
 from tillwatch.sources.folders import Folder
+from tillwatch.sources.stores import StoredTable
 
 # Types of the CSV columns that are not doubles.
 _CSV_TYPES = {
@@ -17,24 +18,27 @@ _CSV_TYPES = {
     "sent_ts": TimestampNTZType(),
 }
 
+# What identifies a payment that the ingest job has loaded.
+_LINE_KEY = ("file_id", "line_no")
+
 
 def read_payments(spark: SparkSession, path: str) -> DataFrame:
-    """Payments from a CSV file, a folder of CSV files that share one header, or Parquet.
+    """Payments from Parquet, a CSV file, a folder of CSV files with one header, or a job's output table.
 
-    Raw names such as "Amount" and "Class" are translated, in any order. CSV rows without a `txn_id` are
-    numbered in file order. A field that is not a number, empty or "NA" fails the job; exports that may be
-    dirty go through the ingest job instead, which quarantines such lines.
+    Raw names such as "Amount" and "Class" are translated, in any order. Rows without a `txn_id` are numbered
+    in file order. A CSV field that is not a number, empty or "NA" fails the job; exports that may be dirty go
+    through the ingest job first, which quarantines such lines.
     """
-    folder = _existing(spark, path)
+    folder, stored = _existing(spark, path), StoredTable(spark, path)
+    if stored.exists():
+        return _with_ids(stored.read())
     if not (".csv" in path.rsplit("/", 1)[-1] or folder.find("*.csv*")):
-        return _with_own_names(spark.read.parquet(path))
+        return _with_own_names(_with_ids(spark.read.parquet(path)))
 
     names = spark.read.csv(path, header=True).columns
     schema = StructType([StructField(name, _CSV_TYPES.get(name, DoubleType())) for name in names])
     rows = spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST", nullValue="NA")
-    if ID not in names:
-        rows = number_rows(_with_place_in_file(rows), [], ["_file", "_place"], ID).select(ID, *names)
-    payments = _with_own_names(rows)
+    payments = _with_own_names(_with_ids(rows))
     if LABEL not in payments.columns:
         return payments
     return payments.withColumn(LABEL, F.when(F.col(LABEL) % 1 == 0, F.col(LABEL).cast("int")))
@@ -65,6 +69,14 @@ def _with_own_names(payments: DataFrame) -> DataFrame:
     return payments.toDF(*(own_names.get(name, name) for name in payments.columns))
 
 
+def _with_ids(rows: DataFrame) -> DataFrame:
+    if ID in rows.columns:
+        return rows
+    if set(_LINE_KEY) <= set(rows.columns):
+        return number_rows(rows, [], _LINE_KEY, ID).drop(*_LINE_KEY)
+    return number_rows(_with_place_in_file(rows), [], ["_file", "_place"], ID).select(ID, *rows.columns)
+
+
 def _with_place_in_file(rows: DataFrame) -> DataFrame:
     """Add `_file` and `_place`, which sort the rows as they stand on disk even if many tasks read a file."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())

@@ -20,12 +20,15 @@ from tillwatch.sources.folders import Folder
 
 _WRITE, _WITHDRAWN = "write", "_withdrawn"
 _REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
-_SCHEMA_FILE, _COMMIT_FILE = "_schema.json", "_COMMITTED"
+_LAYOUT_FILE, _COMMIT_FILE = "_layout.json", "_COMMITTED"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
 
 
 class StoredTable:
-    """A Parquet, CSV or JSON table at `path`. `keys`, which are never null, identify rows for merging."""
+    """A Parquet, CSV or JSON table at `path`. `keys`, which are never null, identify rows for merging.
+
+    Keys, format and schema are recorded with every write, so a reader needs only the path.
+    """
 
     def __init__(
         self,
@@ -104,37 +107,38 @@ class StoredTable:
         folders = self.live_folders()
         if not folders:
             raise InputError(f"no table has been written to {self.path}")
-        rows = self._spark.read.load(
-            [f"{self.path}/{folder}" for folder in folders],
-            self._format,
-            (schema := self._schema_of(folders[-1])).add(_WRITE, "string"),
-            basePath=self.path,
-            **_FORMAT_OPTIONS[self._format],
-        ).where(wanted)
+        schema, keys, file_format = self._layout_of(folders[-1])
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        options = {"basePath": self.path, **_FORMAT_OPTIONS[file_format]}
+        rows = self._spark.read.load(paths, file_format, schema.add(_WRITE, "string"), **options).where(wanted)
         if any(folder.endswith(_UPSERT) for folder in folders[1:]):
-            rows = self._without_replaced(rows, first_write=folders[0].removeprefix(f"{_WRITE}="))
+            rows = _without_replaced(rows, keys, first_write=folders[0].removeprefix(f"{_WRITE}="))
         if _WITHDRAWN in schema.names:
             rows = rows.where(F.col(_WITHDRAWN).isNull())
         return rows.select(*schema.names).drop(_WRITE, _WITHDRAWN)
 
-    def _without_replaced(self, rows: DataFrame, first_write: str) -> DataFrame:
-        write = F.col(_WRITE)
-        upserted = rows.where(write.endswith(_UPSERT) & (write > first_write))
-        latest = upserted.groupBy(*self._keys).agg(F.max(write).alias("_latest"))
-        return attach(rows, latest, self._keys, "left").where(write >= F.coalesce("_latest", write))
-
-    def _schema_of(self, folder: str) -> StructType:
-        return StructType.fromJson(json.loads(self._folder.read_text(f"{folder}/{_SCHEMA_FILE}")))
+    def _layout_of(self, folder: str) -> tuple[StructType, list[str], str]:
+        layout = json.loads(self._folder.read_text(f"{folder}/{_LAYOUT_FILE}"))
+        return StructType.fromJson(layout["schema"]), layout["keys"], layout["format"]
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         live = [] if mode == _REPLACE else self.live_folders()
-        earlier_fields = self._schema_of(live[-1]).fields if live else []
+        earlier_fields = self._layout_of(live[-1])[0] if live else []
         schema = StructType(list({field.name: field for field in [*earlier_fields, *rows.schema]}.values()))
+        layout = {"schema": schema.jsonValue(), "keys": self._keys, "format": self._format}
 
         # Attempts that never committed are counted too, so that a retry gets a folder of its own.
         attempts = [int(name.split("=")[1].split("-")[0]) for name in self._folder.find(f"{_WRITE}=*")]
         folder = f"{_WRITE}={max(attempts, default=0) + 1:010d}-{mode}"
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
         writer.partitionBy(*self._partition_by).save(f"{self.path}/{folder}")
-        self._folder.write_text(f"{folder}/{_SCHEMA_FILE}", schema.json())
+        self._folder.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
         self._folder.write_text(f"{folder}/{_COMMIT_FILE}", "")
+
+
+def _without_replaced(rows: DataFrame, keys: Sequence[str], first_write: str) -> DataFrame:
+    """The rows that no later upsert has replaced."""
+    write = F.col(_WRITE)
+    upserted = rows.where(write.endswith(_UPSERT) & (write > first_write))
+    latest = upserted.groupBy(*keys).agg(F.max(write).alias("_latest"))
+    return attach(rows, latest, keys, "left").where(write >= F.coalesce("_latest", write))
