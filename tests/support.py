@@ -121,7 +121,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     order = [(name, "ascending") for name in actual.column_names if name not in doubles]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist(), strict=True):
         for name in doubles:
-            pair = got[name], wanted[name]
-            if None not in pair and math.isclose(*pair, rel_tol=1e-9, abs_tol=1e-9):
+            if _equal_but_for_rounding(got[name], wanted[name]):
                 got[name] = wanted[name]
         assert got == wanted
+
+
+def _equal_but_for_rounding(first: float | None, second: float | None) -> bool:
+    if first is None or second is None:
+        return False
+    return math.isclose(first, second, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(first) and math.isnan(second))

@@ -90,7 +90,7 @@ def test_the_fold_summary_adds_up(spark, tiny_dir):
 
 @pytest.mark.parametrize("boosted", [False, True])
 def test_exported_trees_score_like_mllib(spark, payments, boosted):
-    rows = learners.with_mllib_features(TrainingSet.of(payments).weighted(balanced=True))
+    rows = TrainingSet.of(payments).weighted(balanced=True).withColumn("vector", vector_to_array("features"))
     estimator = GBTClassifier(maxIter=6) if boosted else RandomForestClassifier(maxDepth=12, weightCol="weight")
     model = estimator.setLabelCol("class_label").fit(rows)
     exported = export_trees(spark, model)

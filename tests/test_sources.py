@@ -35,15 +35,17 @@ class TestStoredTable:
         with pytest.raises(InputError):
             table.read()
 
-    def test_an_upsert_replaces_all_rows_of_its_keys(self, table, rows):
+    def test_an_upsert_replaces_all_rows_of_its_keys(self, table, rows, spark):
         table.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
         table.upsert(rows((1, "e"), (4, "f")))
         table.upsert(rows((4, "g")), covering=rows((3, ""), (4, "")))
         table.insert_missing(rows((2, "ignored"), (3, "back")))
         expected = [(1, "e"), (2, "c"), (3, "back"), (4, "g")]
         assert self.content(table) == expected
-        table.compact()
+        StoredTable(spark, table.path).compact()
         assert self.content(table) == expected and len(table.live_folders()) == 1
+        table.upsert(rows((1, "h")))
+        assert self.content(table) == [(1, "h"), *expected[1:]]
 
     def test_only_newer_rows_replace_stored_ones(self, table, rows):
         table.upsert_newer(rows((1, 5), (2, 5)), ["value"])

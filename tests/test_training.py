@@ -172,7 +172,7 @@ def test_experiments_go_on_after_a_failed_sampler_and_report_their_choices(works
 
     candidates = run_experiments(
         workspace,
-        workspace.history(),
+        to_spark(workspace.spark, invent_payments(900, 100, separation=1.5)),
         samplers={"broken": [broken], "smote": SAMPLERS["smote"]},
         families={"stump": Boosting(1, 1), "forest": Forest(20, 6)},
         draw_trials=lambda family: [family(n_trees=1, max_depth=1), family(n_trees=25, max_depth=7)],
@@ -180,6 +180,7 @@ def test_experiments_go_on_after_a_failed_sampler_and_report_their_choices(works
     rows = fetch(candidates, "stage", "candidate_no")
     assert rows.chosen.tolist() == rows.test_auc.notna().tolist() == [False, True] * 3
     assert rows.val_auc.isna().tolist() == [False, False, True, False, False, False]
+    assert rows.val_auc[rows.chosen].tolist() == rows.groupby("stage").val_auc.max().tolist()
     model, trial = rows.iloc[1], rows.iloc[5]
     assert rows.threshold.notna().sum() == 1 and '"forest"' in trial.settings
 

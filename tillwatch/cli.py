@@ -57,6 +57,7 @@ _OPTIONS = {
     "--interval": {"help": 'keep running, with a batch every, say, "1 minute" (default: catch up and stop)'},
     "stream": {"choices": list(STREAMS)},
     "name": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "table": {"help": "the table's path within the output folder"},
     "number": {"type": int, "help": "the version to move"},
     "stage": {"choices": STAGES},
 }
@@ -218,6 +219,14 @@ def _stream(workspace: Workspace, options: Options) -> DataFrame:
     return STREAMS[options.stream](workspace, Pace(options.interval))
 
 
+@_command("compact", "table")
+def _compact(workspace: Workspace, options: Options) -> DataFrame:
+    """Fold an output table's writes into one."""
+    table = workspace.table(options.table)
+    table.compact()
+    return table.read()
+
+
 @_command("query", "name")
 def _query(workspace: Workspace, options: Options) -> DataFrame:
     """Run a named query and keep its result in <output>/queries/<name>."""

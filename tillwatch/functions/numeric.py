@@ -74,7 +74,7 @@ def constant_array(numbers: ArrayLike) -> Column:
 
 def as_vector(names: Iterable[str]) -> Column:
     """The named columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)})")
+    return F.expr(f"CAST(array({', '.join(f'`{name}`' for name in names)}) AS array<double>)")
 
 
 def spread(array: str, names: Iterable[str]) -> list[Column]:

@@ -21,7 +21,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +62,7 @@ class TrainingSet:
         n_rows = sizes.total()
         partitions = math.ceil(max(math.sqrt(n_rows / SMALL_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS))
         ordered = rows.repartition(partitions, ID).sortWithinPartitions(ID)
-        return cls(materialize(ordered.select(as_vector(FEATURES).alias("vector"), LABEL)), sizes)
+        return cls(materialize(ordered.select(array_to_vector(as_vector(FEATURES)).alias("features"), LABEL)), sizes)
 
     def weighted(self, balanced: bool) -> DataFrame:
         """The vectors with a `weight`: 1, or whatever gives both classes the same total."""
@@ -100,7 +100,8 @@ class Logistic(Learner):
     def fit_together(cls, data: TrainingSet, learners: Sequence[Self]) -> list[Classifier]:
         first, rows = learners[0], data.weighted(learners[0].balanced)
         if len(learners) > 1:
-            swept = sweep_penalties(rows, len(FEATURES), [learner.c for learner in learners])
+            arrays = rows.select(vector_to_array(F.col("features")).alias("vector"), LABEL, "weight")
+            swept = sweep_penalties(arrays, len(FEATURES), [learner.c for learner in learners])
             return [LinearModel(tuple(terms[:-1]), terms[-1]) for terms in swept.tolist()]
         model = LogisticRegression(
             labelCol=LABEL,
@@ -109,7 +110,7 @@ class Logistic(Learner):
             standardization=False,
             maxIter=1000,
             tol=first.tolerance,
-        ).fit(with_mllib_features(rows))
+        ).fit(rows)
         return [LinearModel(tuple(model.coefficients.toArray().tolist()), model.intercept)]
 
 
@@ -134,7 +135,7 @@ class Forest(Learner):
             featureSubsetStrategy="sqrt",
             weightCol="weight",
             **_tree_settings(data, n_trees, max_depth, learners[0].min_leaf),
-        ).fit(with_mllib_features(data.weighted(learners[0].balanced)))
+        ).fit(data.weighted(learners[0].balanced))
         grown = export_trees(data.vectors.sparkSession, model)
         return [grown.trimmed(it.n_trees, it.max_depth, it.min_split) for it in learners]
 
@@ -160,7 +161,7 @@ class Boosting(Learner):
             subsamplingRate=longest.subsample,
             featureSubsetStrategy=str(float(longest.subsample)),
             **_tree_settings(data, longest.n_trees, longest.max_depth, 1),
-        ).fit(with_mllib_features(data.vectors))
+        ).fit(data.vectors)
         grown = export_trees(data.vectors.sparkSession, model)
         return [grown.trimmed(learner.n_trees, learner.max_depth) for learner in learners]
 
@@ -185,11 +186,6 @@ def fit_all(rows: DataFrame, learners: Sequence[Learner]) -> list[Classifier]:
     return [fitted[learner] for learner in learners]
 
 
-def with_mllib_features(rows: DataFrame) -> DataFrame:
-    """Add the `vector` column once more, as the `features` that MLlib expects."""
-    return rows.withColumn("features", array_to_vector(F.col("vector")))
-
-
 def _tree_settings(data: TrainingSet, n_trees: int, max_depth: int, min_leaf: int) -> dict:
     """MLlib's tree parameters. On huge tables leaves are made large enough to keep within `MAX_NODES`."""
     affordable_leaf = math.ceil(2 * n_trees * data.sizes.total() / MAX_NODES)

@@ -115,7 +115,8 @@ def _from_origin(points: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def score_density(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """A histogram of the scores for each group and class."""
-    return histogram(scored.withColumnRenamed(SCORE, "value"), [*keys, LABEL], F.lit(DENSITY_BINS))
+    values = materialize(scored.select(*keys, LABEL, F.col(SCORE).alias("value")))
+    return histogram(values, [*keys, LABEL], F.lit(DENSITY_BINS))
 
 
 def estimate_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillwatch.functions.numeric import all_finite, finite, holds, nan_to_null
+from tillwatch.functions.numeric import all_finite, as_vector, finite, holds, nan_to_null
 from tillwatch.schema import FEATURES, FRAUD, ID, LABEL, NORMAL, SCORE, feature_columns
 
 
@@ -77,11 +77,11 @@ def class_sizes(rows: DataFrame) -> Counter[int]:
     return Counter(dict(labelled(rows).groupBy(LABEL).count().collect()))
 
 
-def stack_values(rows: DataFrame, columns: Sequence[Column | str], keys: Sequence[str] = ()) -> DataFrame:
+def stack_values(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """One row per cell: `keys`, the column's `position` and its `value`, which is null unless finite.
 
     An aggregate grouped by position consumes these rows in the same generated loop that produces them, so
     they are never stored or shuffled.
     """
-    cells = rows.select(*keys, F.posexplode(F.array(*columns)).alias("position", "value"))
-    return cells.withColumn("value", finite(F.col("value").cast("double")))
+    cells = rows.select(*keys, F.posexplode(as_vector(columns)).alias("position", "value"))
+    return cells.withColumn("value", finite("value"))

@@ -8,6 +8,7 @@ table, and readers never see half a write. A table takes one writer at a time.
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,17 @@ _LAYOUT_FILE, _COMMIT_FILE = "_layout.json", "_COMMITTED"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
 
 
-class StoredTable:
-    """A Parquet, CSV or JSON table at `path`. `keys`, which are never null, identify rows for merging.
+class _Layout(NamedTuple):
+    """How a table is stored. It is recorded with every write, so a reader needs only the table's path."""
+
+    keys: Sequence[str]
+    file_format: str
+    partition_by: Sequence[str]
+    fields: Sequence[dict] = ()
 
-    Keys, format and schema are recorded with every write, so a reader needs only the path.
-    """
+
+class StoredTable:
+    """A Parquet, CSV or JSON table at `path`. `keys`, which are never null, identify rows for merging."""
 
     def __init__(
         self,
@@ -42,8 +49,7 @@ class StoredTable:
         self.path = path
         self._spark = spark
         self._keys = list(keys)
-        self._format = file_format
-        self._partition_by = list(partition_by)
+        self._layout = _Layout(keys, file_format, partition_by)
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -62,11 +68,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, _REPLACE)
+        self._write(rows, _REPLACE, self._layout)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, whatever the table holds."""
-        self._write(rows, _APPEND)
+        self._write(rows, _APPEND, self._layout)
 
     def upsert(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
         """Add `rows` in place of all stored rows that have one of their keys.
@@ -76,7 +82,7 @@ class StoredTable:
         if covering is not None and self.exists():
             withdrawn = covering.select(*self._keys, F.lit(True).alias(_WITHDRAWN)).distinct()
             rows = rows.unionByName(withdrawn.join(rows, self._keys, "left_anti"), allowMissingColumns=True)
-        self._write(rows, _UPSERT)
+        self._write(rows, _UPSERT, self._layout)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add those of `rows` whose key is not stored yet."""
@@ -96,7 +102,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold all writes into one, which makes reading cheap again after many merges."""
-        self.replace(self.read())
+        self._write(self.read(), _REPLACE, self._layout_of(self.live_folders()[-1]))
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows within the batch's range of the first key; file statistics skip the rest."""
@@ -107,32 +113,31 @@ class StoredTable:
         folders = self.live_folders()
         if not folders:
             raise InputError(f"no table has been written to {self.path}")
-        schema, keys, file_format = self._layout_of(folders[-1])
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        options = {"basePath": self.path, **_FORMAT_OPTIONS[file_format]}
-        rows = self._spark.read.load(paths, file_format, schema.add(_WRITE, "string"), **options).where(wanted)
+        layout = self._layout_of(folders[-1])
+        schema = StructType.fromJson({"fields": layout.fields}).add(_WRITE, "string")
+        reader = self._spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[layout.file_format])
+        rows = reader.load([f"{self.path}/{folder}" for folder in folders], layout.file_format).where(wanted)
         if any(folder.endswith(_UPSERT) for folder in folders[1:]):
-            rows = _without_replaced(rows, keys, first_write=folders[0].removeprefix(f"{_WRITE}="))
+            rows = _without_replaced(rows, layout.keys, first_write=folders[0].removeprefix(f"{_WRITE}="))
         if _WITHDRAWN in schema.names:
             rows = rows.where(F.col(_WITHDRAWN).isNull())
         return rows.select(*schema.names).drop(_WRITE, _WITHDRAWN)
 
-    def _layout_of(self, folder: str) -> tuple[StructType, list[str], str]:
-        layout = json.loads(self._folder.read_text(f"{folder}/{_LAYOUT_FILE}"))
-        return StructType.fromJson(layout["schema"]), layout["keys"], layout["format"]
+    def _layout_of(self, folder: str) -> _Layout:
+        return _Layout(**json.loads(self._folder.read_text(f"{folder}/{_LAYOUT_FILE}")))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, layout: _Layout) -> None:
         live = [] if mode == _REPLACE else self.live_folders()
-        earlier_fields = self._layout_of(live[-1])[0] if live else []
-        schema = StructType(list({field.name: field for field in [*earlier_fields, *rows.schema]}.values()))
-        layout = {"schema": schema.jsonValue(), "keys": self._keys, "format": self._format}
+        earlier_fields = self._layout_of(live[-1]).fields if live else []
+        fields = {field["name"]: field for field in [*earlier_fields, *rows.schema.jsonValue()["fields"]]}
+        layout = layout._replace(fields=list(fields.values()))
 
         # Attempts that never committed are counted too, so that a retry gets a folder of its own.
         attempts = [int(name.split("=")[1].split("-")[0]) for name in self._folder.find(f"{_WRITE}=*")]
         folder = f"{_WRITE}={max(attempts, default=0) + 1:010d}-{mode}"
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        writer.partitionBy(*self._partition_by).save(f"{self.path}/{folder}")
-        self._folder.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
+        writer = rows.write.partitionBy(*layout.partition_by).options(**_FORMAT_OPTIONS[layout.file_format])
+        writer.save(f"{self.path}/{folder}", layout.file_format)
+        self._folder.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout._asdict()))
         self._folder.write_text(f"{folder}/{_COMMIT_FILE}", "")
 
 
