@@ -181,9 +181,7 @@ def _exports() -> pa.Table:
 
 def _requests() -> pa.Table:
     count = len(PAYLOADS)
-    return _with_repeats(
-        pa.table({"request_id": range(count), "request_ts": _moments(count), "payload": PAYLOADS})
-    )
+    return _with_repeats(pa.table({"request_id": range(count), "request_ts": _moments(count), "payload": PAYLOADS}))
 
 
 def _form_entries() -> pa.Table:

@@ -9,15 +9,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import (
-    auc_by_pairs,
-    fetch,
-    invent_payments,
-    logistic_by_newton,
-    to_spark,
-    usable_history,
-    z_scores,
-)
+from tests.support import auc_by_pairs, fetch, invent_payments, logistic_by_newton, to_spark, usable_history, z_scores
 from tillwatch.errors import ClassSizeError, ModelError
 from tillwatch.functions.numeric import spread
 from tillwatch.models import learners, registry

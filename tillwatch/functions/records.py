@@ -26,9 +26,7 @@ _STRICT_JSON = {
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of a line as an array, or null if its quoting is broken."""
     as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(CSV_LINE), F.transform(as_written, _unquote)
-    )
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(CSV_LINE), F.transform(as_written, _unquote))
 
 
 def _unquote(field: Column) -> Column:

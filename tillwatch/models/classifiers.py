@@ -83,7 +83,11 @@ class TreeEnsemble(Classifier):
     def from_table(cls, table: DataFrame, features: Sequence[str] = FEATURES, boosted: bool = False) -> Self:
         """From the rows of one model in the layout of `to_table`, in which `weight` is optional."""
         columns = table.select(
-            *("tree_no", "node_no", "is_leaf", "split_at", "n_samples"),
+            "tree_no",
+            "node_no",
+            "is_leaf",
+            "split_at",
+            "n_samples",
             F.when(F.col("is_leaf"), 0).otherwise(feature_position(features)).alias("feature"),
             F.col("weight" if "weight" in table.columns else "n_samples").cast("double").alias("weight"),
             F.col(_value_column(boosted)).alias("value"),

@@ -201,9 +201,7 @@ def _tree_settings(data: TrainingSet, n_trees: int, max_depth: int, min_leaf: in
     }
 
 
-def export_trees(
-    spark: SparkSession, model: RandomForestClassificationModel | GBTClassificationModel
-) -> TreeEnsemble:
+def export_trees(spark: SparkSession, model: RandomForestClassificationModel | GBTClassificationModel) -> TreeEnsemble:
     """Read the nodes from MLlib's saved form, which is the only place where Python can see them."""
     boosted = isinstance(model, GBTClassificationModel)
     folder = scratch_folder(spark, "trees")
@@ -212,7 +210,9 @@ def export_trees(
     weight = statistics[0] if boosted else statistics[0] + statistics[1]
     saved = spark.read.parquet(f"{folder}/data").select(
         F.col("treeID").alias("tree_no"),
-        *("nodeData.id", "nodeData.leftChild", "nodeData.rightChild"),
+        "nodeData.id",
+        "nodeData.leftChild",
+        "nodeData.rightChild",
         (F.col("nodeData.leftChild") < 0).alias("is_leaf"),
         F.greatest("nodeData.split.featureIndex", F.lit(0)).alias("feature"),
         F.zeroifnull(F.get("nodeData.split.leftCategoriesOrThreshold", 0)).alias("split_at"),

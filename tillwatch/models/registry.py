@@ -105,9 +105,11 @@ class Registry:
             new.select(
                 (F.col("position") + highest).alias(VERSION),
                 F.lit(STAGING).alias("current_stage"),
-                *("study_id", "storage_location"),
+                "study_id",
+                "storage_location",
                 moment_literal(self.workspace.run_time).alias("created_ts"),
-                *("auc_roc", "recall_fraud"),
+                "auc_roc",
+                "recall_fraud",
                 F.lit(threshold).cast("double").alias("threshold"),
             )
         )

@@ -88,7 +88,10 @@ def roc_curve(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     counts = corners.select(*keys, SCORE, "tp", "fp", "tp_total", "fp_total")
     return _from_origin(number_rows(counts, keys, [F.desc(SCORE)], "point_no"), keys).select(
         *keys,
-        *("point_no", "threshold", "tp", "fp"),
+        "point_no",
+        "threshold",
+        "tp",
+        "fp",
         F.try_divide("tp", "tp_total").alias("tpr"),
         F.try_divide("fp", "fp_total").alias("fpr"),
     )
@@ -99,7 +102,10 @@ def precision_recall_curve(points: DataFrame, keys: Sequence[str] = ()) -> DataF
     precision = F.coalesce(F.try_divide("tp", F.col("tp") + F.col("fp")), F.lit(1.0))
     return _from_origin(points, keys).select(
         *keys,
-        *("point_no", "threshold", "tp", "fp"),
+        "point_no",
+        "threshold",
+        "tp",
+        "fp",
         precision.alias("precision_fraud"),
         ratio_or_zero("tp", "tp_total").alias("recall_fraud"),
     )

@@ -120,7 +120,13 @@ def drift_verdicts(
         verdicts = _statistical_verdicts(sizes.join(summaries, key), baseline)
     return verdicts.select(
         key,
-        *("n_rows", "drifted_features", "fraud_rate", "rate_drift", "drift_type", "alert_level", "drift_scores"),
+        "n_rows",
+        "drifted_features",
+        "fraud_rate",
+        "rate_drift",
+        "drift_type",
+        "alert_level",
+        "drift_scores",
         F.lit(missing).cast("array<string>").alias("missing_features"),
         F.lit(new).cast("array<string>").alias("new_features"),
     )

@@ -49,11 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("status", status)
         .withColumn("values", F.when(F.col("status") == LOADED, F.col("values")))
-        .select(
-            *("file_id", "line_no", "raw_line", "status"),
-            *spread("values", FEATURES),
-            label.cast("int").alias(LABEL),
-        )
+        .select("file_id", "line_no", "raw_line", "status", *spread("values", FEATURES), label.cast("int").alias(LABEL))
     )
 
 
@@ -86,7 +82,11 @@ def check_files(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return files.select(
-        *("file_id", "n_columns", "n_rows", "n_labels", "fraud_rows"),
+        "file_id",
+        "n_columns",
+        "n_rows",
+        "n_labels",
+        "fraud_rows",
         F.try_divide("fraud_rows", "labelled_rows").alias("fraud_rate"),
         verdict.alias("verdict"),
     )

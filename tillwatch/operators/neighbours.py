@@ -32,11 +32,13 @@ from tillwatch.operators.voronoi import blocks_in_reach, bound_radii, fit_centre
 from tillwatch.runtime import materialize
 from tillwatch.schema import FEATURES, ID, LABEL
 
+# There are about as many cells as rows per cell, within these limits.
 MAX_CELLS = 2**14
 MIN_CELL_ROWS = 256
 SAMPLE_ROWS_PER_CELL = 24
 CELLS_PER_REGION = 16
 
+# Blocks are as large as still keeps every core busy, within these limits.
 MIN_BLOCK_ROWS = 2**11
 MAX_BLOCK_ROWS = 2**15
 
@@ -134,16 +136,18 @@ class NeighbourIndex:
         centres, k, width = self._centres, self._k, sample.shape[1]
         sampled = np.bincount(home_cells(sample, centres.value), minlength=len(centres.value))
         blocks = _Blocks(sampled * self._size // len(sample), self._parallelism)
-        block_of = blocks.of_cell
+        block_of, shards = blocks.of_cell, blocks.shards
 
-        def home_blocks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            return np.arange(len(batch)), block_of[home_cells(as_matrix(batch["vector"], width), centres.value)]
+        # The input may arrive in another order after a retry, so here the shard must follow from the id alone.
+        def home_shards(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            block = block_of[home_cells(as_matrix(batch["vector"], width), centres.value)]
+            scrambled_ids = pd.util.hash_array(batch["id"].to_numpy()).astype(np.int64)
+            return np.arange(len(batch)), block * shards.max() + scrambled_ids % shards[block]
 
         def bound(shard: pa.Table) -> pa.Table:
             return bound_radii(unpack(shard["parcel"]), centres.value, k)
 
-        parcels = pack(points, home_blocks).withColumn("shard", _one_part(blocks.shards))
-        return parcels.groupBy("block", "shard").applyInArrow(bound, _POINT_SCHEMA)
+        return pack(points, home_shards).groupBy("block").applyInArrow(bound, _POINT_SCHEMA)
 
     def _search(self, queries: DataFrame, among_class: int | None, reach: float) -> DataFrame:
         centres, k = self._centres, self._k
@@ -160,7 +164,10 @@ class NeighbourIndex:
         return matches.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
 
     def _tiles(self, queries: DataFrame, among_class: int | None, reach: float) -> DataFrame:
-        """Parcels of queries and of candidates, in every block, shard and wave in which they must meet."""
+        """Parcels of queries and of candidates, in every block, shard and wave in which they must meet.
+
+        Both are read from checkpoints, so a retried task packs the same parcels and sends them the same way.
+        """
         blocks = _Blocks(self._cell_sizes(among_class), self._parallelism)
         centres, cells, block_of = self._centres, blocks.occupied_cells, blocks.of_cell
 

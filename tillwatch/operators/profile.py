@@ -42,9 +42,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`column_moments` together with exact quartiles."""
     quartiles = exact_quantiles(stack_values(rows, columns), ["position"], QUARTILES)
     described = column_moments(rows, columns).join(quartiles, "position", "left")
-    return described.select(
-        "column_name", "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-    )
+    return described.select("column_name", "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 
 
 def box_statistics(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

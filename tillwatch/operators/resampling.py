@@ -25,15 +25,13 @@ SMOTE_NEIGHBOURS = 5
 EDITING_NEIGHBOURS = 3
 
 # Frauds per normal payment after `compact_rebalance`.
-COMPACT_RATIO = Fraction(1, 2)
+COMPACT_RATIO = 0.5
 
 # Synthetic rows of one parent that a single task generates in one go.
 COPIES_PER_BATCH = 10_000
 
 
-def smote(
-    payments: DataFrame, ratio: Fraction = Fraction(1), scaler: Scaler = UNSCALED, seed: int = SEED
-) -> DataFrame:
+def smote(payments: DataFrame, ratio: float = 1.0, scaler: Scaler = UNSCALED, seed: int = SEED) -> DataFrame:
     """Append synthetic frauds until there are `ratio` frauds per normal payment (Chawla et al., 2002).
 
     Each lies at a random `gap` between a random fraud, `parent_id`, and one of that fraud's five nearest,
@@ -95,7 +93,7 @@ def mark_tomek_links(payments: DataFrame, scaler: Scaler = UNSCALED, *, drop_fra
     links = index.nearest(of_ids=proposed).join(proposed, [ID, "neighbour_id"])
 
     both_ends = F.create_map(F.col(ID), F.col("neighbour_id"), F.col("neighbour_id"), F.col(ID))
-    marked = payments.join(links.select(F.explode(both_ends).alias(ID, "linked_id")), ID, "left")
+    marked = attach(payments, links.select(F.explode(both_ends).alias(ID, "linked_id")), [ID], "left")
     spared = F.lit(not drop_frauds) & (F.col(LABEL) == FRAUD)
     return marked.withColumn("kept", F.col("linked_id").isNull() | spared)
 
@@ -114,9 +112,9 @@ def mark_disputed(
     suspects = index.nearest(of_class=NORMAL, among_class=FRAUD, reach=reach).select(ID)
     if drop_frauds:
         suspects = suspects.union(payments.where(F.col(LABEL) == FRAUD).select(ID))
-    neighbours = index.nearest(of_ids=suspects, reach=reach)
-    agreement = neighbours.groupBy(ID).agg(F.bool_and(F.col("neighbour_label") == F.col(LABEL)).alias("kept"))
-    return payments.join(agreement, ID, "left").fillna({"kept": True})
+    disputes = index.nearest(of_ids=suspects, reach=reach).where(F.col("neighbour_label") != F.col(LABEL))
+    dropped = disputes.select(ID, F.lit(False).alias("kept")).distinct()
+    return attach(payments, dropped, [ID], "left").fillna({"kept": True})
 
 
 def kept_rows(marked: DataFrame) -> DataFrame:
@@ -169,6 +167,10 @@ def _append_synthetic(payments: DataFrame, drawn: DataFrame, last_id: int, seed:
         *spread("between", FEATURES),
         F.lit(FRAUD).alias(LABEL),
         F.lit(True).alias("is_synthetic"),
-        *("synthetic_no", "parent_id", "chosen.neighbour_id", "gap", *extras),
+        "synthetic_no",
+        "parent_id",
+        "chosen.neighbour_id",
+        "gap",
+        *extras,
     )
     return payments.withColumn("is_synthetic", F.lit(False)).unionByName(synthetic, allowMissingColumns=True)

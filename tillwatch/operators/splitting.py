@@ -45,9 +45,7 @@ def holdout_sizes(normals: int, frauds: int, shares: Mapping[str, Fraction]) ->
     return sizes
 
 
-def split_by_class(
-    payments: DataFrame, shares: Mapping[str, Fraction] = TRAIN_TEST, seed: int = SEED
-) -> DataFrame:
+def split_by_class(payments: DataFrame, shares: Mapping[str, Fraction] = TRAIN_TEST, seed: int = SEED) -> DataFrame:
     """The labelled payments with a `split_name`: one of `shares`, or "train" for the rest."""
 
     def last_ranks(sizes: Mapping[int, int]) -> dict[int, list[int]]:

@@ -81,7 +81,11 @@ def compare_versions(workspace: Workspace, payments: DataFrame) -> DataFrame:
         listed.join(score_metrics(scored, [MODEL_NO]), MODEL_NO, "left")
         .fillna(0, ["n_rows", *FRAUD_RATES])
         .select(
-            *(VERSION, "current_stage", "n_rows", "auc_roc", *FRAUD_RATES),
+            VERSION,
+            "current_stage",
+            "n_rows",
+            "auc_roc",
+            *FRAUD_RATES,
             holds((auc >= MIN_AUC) & (F.col("recall_fraud") >= MIN_RECALL)).alias("meets_criteria"),
             (is_first & auc.isNotNull()).alias("is_best"),
         )

@@ -30,9 +30,7 @@ def score_payments(workspace: Workspace, payments: DataFrame) -> DataFrame:
     version = Registry(workspace).serving()
     answers = _stamped(answer_payments(payments, version.model), version)
     scores = workspace.table("scores", ID)
-    scores.upsert(
-        answers.select(ID, VERSION, "n_filled", PROBABILITY, "normal_probability", "prediction", "flagged")
-    )
+    scores.upsert(answers.select(ID, VERSION, "n_filled", PROBABILITY, "normal_probability", "prediction", "flagged"))
     return scores.read()
 
 

@@ -36,8 +36,14 @@ def baseline_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the history's statistics as the new baseline; one row for it and each of the five runs before."""
     workspace = Workspace.scratch(spark, data_dir)
     return save_snapshot(workspace, workspace.history()).select(
-        *("age", "run_id", "num_samples", "num_features", "fraud_rate"),
-        *("mean_amount", "mean_amount_normal", "mean_amount_fraud"),
+        "age",
+        "run_id",
+        "num_samples",
+        "num_features",
+        "fraud_rate",
+        "mean_amount",
+        "mean_amount_normal",
+        "mean_amount_fraud",
     )
 
 

@@ -87,9 +87,14 @@ def merchant_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which merchants each version ranks poorly, misses fraud or over-predicts it."""
     outcomes = Inputs(spark, data_dir).outcomes().where(F.col(MERCHANT).isNotNull())
     return curves.score_metrics(outcomes, [MERCHANT, VERSION]).select(
-        *(MERCHANT, VERSION, "n_rows", "fraud_rows"),
+        MERCHANT,
+        VERSION,
+        "n_rows",
+        "fraud_rows",
         (F.col("tp") + F.col("fp")).alias("flagged_rows"),
-        *("auc_roc", *metrics.FRAUD_RATES, "prediction_bias"),
+        "auc_roc",
+        *metrics.FRAUD_RATES,
+        "prediction_bias",
     )
 
 

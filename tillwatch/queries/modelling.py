@@ -12,12 +12,7 @@ from tillwatch.operators.scaling import Scaler
 from tillwatch.operators.selection import training_rows
 from tillwatch.operators.splitting import FOLD
 from tillwatch.plans import experiments
-from tillwatch.plans.baseline_models import (
-    MODEL_NAME,
-    compare_baselines,
-    compare_on_holdout,
-    score_with_holdout,
-)
+from tillwatch.plans.baseline_models import MODEL_NAME, compare_baselines, compare_on_holdout, score_with_holdout
 from tillwatch.plans.training import train
 from tillwatch.plans.tuning import tune_for_recall
 from tillwatch.runtime import small_table

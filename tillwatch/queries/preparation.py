@@ -41,7 +41,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store_splits(workspace, splitting.split_by_class(workspace.history()))
     test_sizes = class_sizes(splitting.part(stored, TEST))
     return stored.select(
-        *(ID, LABEL, SPLIT),
+        ID,
+        LABEL,
+        SPLIT,
         F.lit(test_sizes.total()).cast("bigint").alias("n_test"),
         F.lit(test_sizes[FRAUD]).cast("bigint").alias("test_frauds"),
     )

@@ -35,8 +35,16 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def form_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and score form entries as a stream; very large amounts are always called fraud."""
     return serve_forms(Workspace.scratch(spark, data_dir)).select(
-        *("entry_id", "accepted", "user_time", "user_amount", "overridden"),
-        *(PROBABILITY, "normal_probability", "confidence_pct", "prediction", "verdict"),
+        "entry_id",
+        "accepted",
+        "user_time",
+        "user_amount",
+        "overridden",
+        PROBABILITY,
+        "normal_probability",
+        "confidence_pct",
+        "prediction",
+        "verdict",
     )
 
 

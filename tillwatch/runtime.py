@@ -70,9 +70,7 @@ def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)
 
 
-def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `work` for several items at once, so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

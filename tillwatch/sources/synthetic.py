@@ -20,9 +20,7 @@ FRAUD_NOISE = 0.5
 FRAUD_AMOUNT_FACTORS = (1.5, 3.0)
 
 
-def synthetic_payments(
-    spark: SparkSession, n_rows: int, fraud_rate: float = FRAUD_RATE, seed: int = SEED
-) -> DataFrame:
+def synthetic_payments(spark: SparkSession, n_rows: int, fraud_rate: float = FRAUD_RATE, seed: int = SEED) -> DataFrame:
     """Payments with normal components, exponential amounts, and times that rise with the id."""
 
     def uniform(purpose: str) -> Column:

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numeric import holds
 from tillwatch.operators.alerts import DATA_DRIFT
 from tillwatch.operators.baselines import require_baseline
-from tillwatch.operators.drift import (
-    DRIFT_LIMIT,
-    compare_profiles,
-    feature_profile,
-    rate_drift,
-    summarize_drift,
-)
+from tillwatch.operators.drift import DRIFT_LIMIT, compare_profiles, feature_profile, rate_drift, summarize_drift
 from tillwatch.operators.metrics import CONFUSION, confusion_counts, likely_fraud, with_rates
 from tillwatch.runtime import materialize, run_concurrently
 from tillwatch.schema import SCORE, VERSION
