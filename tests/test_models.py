@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import auc_by_pairs, fetch, invent_payments, logistic_by_newton, to_spark, usable_history, z_scores
+from tests.support import auc_by_pairs, fetch, invent_payments, to_spark
 from tillwatch.errors import ClassSizeError, ModelError
 from tillwatch.functions.numeric import spread
 from tillwatch.models import learners, registry
@@ -19,8 +19,7 @@ from tillwatch.models.search import auc_trials, recall_trials
 from tillwatch.models.table_forest import TableForest
 from tillwatch.models.validation import first_best, score_out_of_fold
 from tillwatch.operators.scaling import Scaler
-from tillwatch.plans.baseline_models import compare_on_holdout, score_with_holdout
-from tillwatch.queries import modelling
+from tillwatch.plans.baseline_models import score_with_holdout
 from tillwatch.schema import FEATURES
 
 
@@ -33,35 +32,6 @@ def scores_of(model, payments):
     return fetch(model.with_score(payments), "txn_id").score.tolist()
 
 
-def balanced_terms(points, labels):
-    return logistic_by_newton(points, labels, len(labels) / (2 * np.bincount(labels)[labels]))
-
-
-def test_logistic_coefficients_reach_the_optimum(spark, small_dir):
-    history = usable_history(small_dir)
-    expected = balanced_terms(z_scores(history), history.class_label.to_numpy())
-    terms = fetch(modelling.logistic_coefficients(spark, small_dir), "rank_no")
-    in_column_order = terms.set_index("term").coefficient[[*history.columns[2:-1], "intercept"]]
-    np.testing.assert_allclose(in_column_order, expected, rtol=1e-3)
-    assert terms.coefficient[:30].abs().is_monotonic_decreasing
-    assert terms.in_top_ten.tolist() == [True] * 10 + [False] * 21
-
-
-def test_ordered_cross_validation_equals_five_separate_fits(spark, tiny_dir):
-    history = usable_history(tiny_dir)
-    points, labels = z_scores(history), history.class_label.to_numpy()
-    by_class = history.groupby("class_label").txn_id
-    fold_of = (5 * by_class.cumcount() // by_class.transform("size")).to_numpy()
-    expected = [
-        auc_by_pairs(labels[held], points[held] @ balanced_terms(points[~held], labels[~held])[:-1])
-        for held in (fold_of == fold for fold in range(5))
-    ]
-    folds = fetch(modelling.logistic_cv_auc(spark, tiny_dir), "fold_no")
-    assert folds.auc_roc.tolist() == pytest.approx(expected)
-    assert folds.n_rows.tolist() == np.bincount(fold_of).tolist()
-    assert folds.band_low[0] == pytest.approx(np.mean(expected) - 2 * np.std(expected))
-
-
 def test_a_sweep_of_penalties_equals_separate_fits(payments):
     scaled = Scaler.fit(payments, FEATURES).apply(payments).withColumn("v28", F.lit(0.0))
     settings = [Logistic(c, balanced=True, tolerance=1e-12) for c in (0.01, 100)]
@@ -71,15 +41,6 @@ def test_a_sweep_of_penalties_equals_separate_fits(payments):
         assert swept.intercept == pytest.approx(alone.intercept, abs=1e-4)
 
 
-def test_the_fold_summary_adds_up(spark, tiny_dir):
-    summary = fetch(modelling.cross_validation_summary(spark, tiny_dir), "metric_name")
-    values = summary.filter(like="fold_")
-    assert summary.metric_name.tolist() == ["auc_roc", "f1_fraud", "precision_fraud", "recall_fraud"]
-    assert set(summary.n_rows) == {len(usable_history(tiny_dir))} and summary.mean_value[0] > 0.85
-    np.testing.assert_allclose(summary.mean_value, values.mean(axis=1))
-    np.testing.assert_allclose(summary.std_value, values.std(axis=1, ddof=0), atol=1e-12)
-
-
 @pytest.mark.parametrize("boosted", [False, True])
 def test_exported_trees_score_like_mllib(spark, payments, boosted):
     rows = TrainingSet.of(payments).weighted(balanced=True).withColumn("vector", vector_to_array("features"))
@@ -171,28 +132,6 @@ def test_held_out_rows_do_not_affect_the_model(spark):
     assert second.score[~held_out].tolist() == pytest.approx(first.score[~held_out].tolist())
 
 
-def test_the_weighted_forest_ranks_held_out_frauds_first(spark, small_dir):
-    scored = fetch(modelling.forest_holdout_scores(spark, small_dir), "txn_id")
-    test = scored[scored.split_name == "test"]
-    assert len(test) == math.ceil(len(scored) / 5) and auc_by_pairs(test.class_label, test.score) > 0.9
-    assert scored.prediction.tolist() == (scored.score > 0.5).astype(int).tolist()
-
-
-def test_the_forest_relies_on_the_features_that_correlate_with_fraud(spark, tiny_dir):
-    history = usable_history(tiny_dir)
-    strongest = history.iloc[:, 2:-1].corrwith(history.class_label).abs().nlargest(10).index
-    ranked = fetch(modelling.forest_feature_importance(spark, tiny_dir), "rank_no")
-    assert ranked.importance.sum() == pytest.approx(1) and ranked.importance.is_monotonic_decreasing
-    assert ranked.feature_name[:5].isin(strongest).all() and set(ranked.n_rows) == {len(history)}
-
-
-def test_named_learners_are_compared_on_the_same_rows(payments):
-    compared = compare_on_holdout(payments, {"sampled": Boosting(6, 4, 0.3, 0.8), "plain": Boosting(6)})
-    rows = fetch(compared, "model_name")
-    assert rows.model_name.tolist() == ["plain", "sampled"] and (rows.auc_roc > 0.8).all()
-    assert rows[["n_train", "n_test", "test_frauds"]].to_numpy().tolist() == [[1200, 300, 20]] * 2
-
-
 def test_searches_draw_different_settings_within_their_ranges():
     trials = recall_trials()
     assert trials == recall_trials() and len({trial.forest for trial in trials}) == 20

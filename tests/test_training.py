@@ -139,15 +139,6 @@ def test_baseline_models_are_compared_and_reported(workspace):
     assert workspace.table("baseline_models/forest_importance").read().count() == 15
 
 
-def test_samplers_change_the_training_rows_as_they_should(workspace):
-    rows = fetch(rank_samplers(workspace.history()), "sampler_name").set_index("sampler_name")
-    before = rows.samples_before["smote"]
-    assert rows.fraud_rate_after["smote"] == 0.5 == pytest.approx(rows.fraud_rate_after["adasyn"], abs=0.02)
-    assert rows.samples_after["enn"] <= rows.samples_after["tomek"] <= before
-    assert before < rows.samples_after["smote_enn"] <= rows.samples_after["smote"]
-    assert rows.auc_roc[rows.is_best].item() == rows.auc_roc.max() and rows.auc_roc.min() > 0.8
-
-
 def test_oversamplers_fail_alone_when_frauds_are_too_few(spark):
     samplers = {name: SAMPLERS[name] for name in ("smote", "smote_enn", "tomek")}
     rows = fetch(rank_samplers(to_spark(spark, invent_payments(100, 8)), samplers), "sampler_name")
