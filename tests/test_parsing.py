@@ -1,5 +1,10 @@
-"""Hand-worked cases for typed numbers, CSV lines and JSON requests. The broken inputs are made up."""
+"""Typed numbers, CSV lines and JSON requests. The broken inputs are made up."""
 
+import csv
+import json
+import math
+import random
+import re
 from datetime import datetime
 
 import pytest
@@ -10,6 +15,7 @@ from tillwatch.functions.text import decimal_value, leading_number_in_cents, str
 from tillwatch.functions.timestamps import iso_time, moment_literal, time_key
 from tillwatch.operators.requests import align_requests
 from tillwatch.runtime import small_table
+from tillwatch.schema import FEATURES, RAW_NAMES
 
 
 @pytest.fixture
@@ -55,6 +61,56 @@ def test_requests_are_aligned_or_rejected(spark):
     assert {payload: tuple(rest) for payload, *rest in rows} == expected
 
 
+def corrupt(text, splinters, count):
+    """Made-up variants of a text, each with a few characters cut out or replaced by splinters."""
+    draws, variants = random.Random(0), set()
+    while len(variants) < count:
+        variant = text
+        for _ in range(draws.randint(1, 3)):
+            start = draws.randrange(len(variant) + 1)
+            variant = variant[:start] + draws.choice(splinters) + variant[start + draws.choice([0, 0, 1, 4]) :]
+        variants.add(variant)
+    return sorted(variants)
+
+
+def align_with_python(payload):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        members = json.loads(payload, parse_constant=refuse, parse_int=float)
+    except ValueError:
+        members = None
+    if not (isinstance(members, dict) and members):
+        return "no_data", [None] * len(FEATURES)
+    values = [0 if (value := members.get(RAW_NAMES[name])) is None else value for name in FEATURES]
+    try:
+        numbers = [math.nan if isinstance(it, str) and it.strip(" +-.eE0123456789") else float(it) for it in values]
+    except (TypeError, ValueError):
+        numbers = [math.nan]
+    return ("aligned", numbers) if all(map(math.isfinite, numbers)) else ("bad_value", [None] * len(FEATURES))
+
+
+def test_corrupted_requests_are_judged_as_pythons_json_parser_would(spark):
+    sound = '{"V1": -1.5e1, "x": {"a": ["\\"", null]}, "V2": "2.5", "V3": true, "V1": 0.25}'
+    splinters = ["", *'{}[]",:\\ \t\n\x00/*-+.e01é', "null", "true", "NaN", '"end":0', "\\u0031", "e999", '"V2":']
+    payloads = corrupt(sound, splinters, 20_000)
+    aligned = align_requests(small_table(spark, ({"payload": text} for text in payloads), "payload string"))
+    for payload, *found in aligned.select("payload", "status", F.array(*FEATURES)).collect():
+        assert tuple(found) == align_with_python(payload), payload
+
+
+def test_corrupted_csv_lines_are_split_only_if_writing_the_fields_restores_them(evaluate):
+    def spellings(field):
+        quoted = '"' + re.escape(field).replace('"', '""') + '"'
+        return quoted if '"' in field else f"({quoted}|{re.escape(field)})"
+
+    lines = corrupt('1,"a,b","say ""hi""",,x', ["", '"', '""', ",", " ", "é", "🧾", "\t"], 3000)
+    for line, fields in evaluate(csv_fields, lines).items():
+        [lenient] = csv.reader([line])
+        assert fields == (lenient if re.fullmatch(",".join(map(spellings, lenient)), line) else None), line
+
+
 def test_time_formats_ignore_the_session_time_zone(spark):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -26,7 +26,11 @@ def time_key(moment: Column) -> Column:
     return F.translate(_to_the_second(moment), " -:", "_")
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The moment in UTC and without a zone. One that has no zone is taken to be in UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def moment_literal(moment: datetime) -> Column:
-    """A constant zone-less timestamp. A `moment` without a zone is taken to be in UTC."""
-    in_utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+    """A constant zone-less timestamp."""
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")

@@ -7,6 +7,7 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.timestamps import in_utc
 from tillwatch.runtime import map_concurrently, scratch_folder
 from tillwatch.schema import STATE_KEYS
 from tillwatch.sources.inputs import Inputs
@@ -32,7 +33,7 @@ class Workspace(Inputs):
     @property
     def run_key(self) -> int:
         """The run's time as a number like 20260302070509123, which serves as the id of its study."""
-        return int(self.run_time.strftime("%Y%m%d%H%M%S%f")) // 1000
+        return int(in_utc(self.run_time).strftime("%Y%m%d%H%M%S%f")) // 1000
 
     def location(self, name: str) -> str:
         """A path in the output folder."""
