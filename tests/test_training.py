@@ -98,6 +98,14 @@ def test_a_model_that_fails_the_gate_is_not_registered_but_moves_the_baseline(wo
     assert require_baseline(workspace.state("training_runs")).fraud_rate == outcome.fraud_rate
 
 
+def test_a_restarted_run_is_checked_against_the_run_before_it(workspace):
+    # This run's own snapshot has one feature more than the last run's, and must not count as the baseline.
+    widened = workspace.history().withColumn("v29", F.lit(0.0))
+    save_snapshot(workspace, widened)
+    with pytest.raises(InputError, match="the last run had 30 features"):
+        train(workspace, widened)
+
+
 def test_training_stops_on_unfit_input(workspace):
     history = workspace.history()
     for unfit in (history.where("false"), history.drop("class_label"), history.withColumn("v29", F.lit(0.0))):

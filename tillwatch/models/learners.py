@@ -87,7 +87,10 @@ class Learner(ABC):
 
 @dataclass(frozen=True)
 class Logistic(Learner):
-    """Logistic regression that minimises `c` times the summed losses plus half the squared coefficients."""
+    """Logistic regression that minimises `c` times the summed losses plus half the squared coefficients.
+
+    A single penalty is fitted by MLlib, to `tolerance`. Several are fitted together by `sweep_penalties`.
+    """
 
     c: float = 1.0
     balanced: bool = False

@@ -23,12 +23,12 @@ def column_moments(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]
     Without `keys` a blank cell is added to each column, so that even an empty table gives one row per
     column. With keys this also works on a stream.
     """
-    values = stack_values(rows, columns, keys)
-    if not keys:
+    values, blanks = stack_values(rows, columns, keys), 0 if keys else 1
+    if blanks:
         every_position = rows.sparkSession.range(len(columns), numPartitions=1)
         values = values.union(every_position.select(F.col("id").cast("int"), F.lit(None)))
     moments = values.groupBy(*keys, "position").agg(
-        (F.count("*") - int(not keys)).alias("n_rows"),
+        (F.count("*") - blanks).alias("n_rows"),
         F.count("value").alias("n_values"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
