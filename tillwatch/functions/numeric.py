@@ -45,6 +45,11 @@ def missing_to_zero(name: str) -> Column:
     return F.expr(f"coalesce(nanvl(`{name}`, 0D), 0D) AS `{name}`")
 
 
+def non_finite_to_zero(name: str) -> Column:
+    """The named column, under its own name, with 0 in place of null, NaN and the infinities."""
+    return F.zeroifnull(finite(name)).alias(name)
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -109,7 +109,9 @@ class FraudModel:
         return None
 
 
-def filled_features(payments: DataFrame, features: Sequence[str] = FEATURES) -> list[Column]:
-    """Each feature as a column, with 0 where it is null, NaN or not in the table."""
+def filled_features(
+    payments: DataFrame, features: Sequence[str] = FEATURES, fill: Callable[[str], Column] = missing_to_zero
+) -> list[Column]:
+    """Each feature as a column with its gaps filled; one that is not in the table is 0 throughout."""
     present = set(payments.columns)
-    return [missing_to_zero(name) if name in present else F.lit(0.0).alias(name) for name in features]
+    return [fill(name) if name in present else F.lit(0.0).alias(name) for name in features]

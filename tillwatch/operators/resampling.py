@@ -30,6 +30,9 @@ COMPACT_RATIO = 0.5
 # Synthetic rows of one parent that a single task generates in one go.
 COPIES_PER_BATCH = 10_000
 
+# A feature vector in a row, with its id and headers.
+_VECTOR_BYTES = 8 * len(FEATURES) + 64
+
 
 def smote(payments: DataFrame, ratio: float = 1.0, scaler: Scaler = UNSCALED, seed: int = SEED) -> DataFrame:
     """Append synthetic frauds until there are `ratio` frauds per normal payment (Chawla et al., 2002).
@@ -41,7 +44,8 @@ def smote(payments: DataFrame, ratio: float = 1.0, scaler: Scaler = UNSCALED, se
     parents = number_rows(_frauds_with_neighbours(payments, scaler), [], ["parent_id"], "parent_no")
     numbers = payments.sparkSession.range(1, max(int(ratio * normals) - frauds, 0) + 1).toDF("synthetic_no")
     drawn = numbers.withColumn("parent_no", random_below(frauds, "parent", "synthetic_no", seed=seed) + 1)
-    return _append_synthetic(payments, drawn.join(parents, "parent_no"), last_id, seed)
+    with_parents = attach(drawn, parents, ["parent_no"], row_bytes=(1 + SMOTE_NEIGHBOURS) * _VECTOR_BYTES)
+    return _append_synthetic(payments, with_parents, last_id, seed)
 
 
 def adasyn(payments: DataFrame, scaler: Scaler = UNSCALED, seed: int = SEED) -> DataFrame:
@@ -148,7 +152,7 @@ def _frauds_with_neighbours(payments: DataFrame, scaler: Scaler) -> DataFrame:
     pairs = NeighbourIndex(frauds, SMOTE_NEIGHBOURS, scaler).nearest()
     neighbours = F.sort_array(F.collect_list(F.struct("rank_no", "neighbour_id", "end")))
     return (
-        attach(pairs, vectors.toDF("neighbour_id", "end"), ["neighbour_id"], row_bytes=12 * len(FEATURES))
+        attach(pairs, vectors.toDF("neighbour_id", "end"), ["neighbour_id"], row_bytes=_VECTOR_BYTES)
         .groupBy(F.col(ID).alias("parent_id"))
         .agg(neighbours.alias("neighbours"))
         .join(vectors.toDF("parent_id", "start"), "parent_id")

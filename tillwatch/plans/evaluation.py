@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.errors import ClassSizeError
-from tillwatch.functions.numeric import holds
+from tillwatch.functions.numeric import holds, non_finite_to_zero
 from tillwatch.models.fraud_model import FraudModel, filled_features
 from tillwatch.models.learners import Forest
 from tillwatch.models.registry import ModelVersion, Registry
@@ -20,11 +20,11 @@ from tillwatch.operators.curves import (
     summarize_points,
 )
 from tillwatch.operators.metrics import FRAUD_RATES, bias_by_amount
-from tillwatch.operators.selection import finite_only, labelled
+from tillwatch.operators.selection import labelled
 from tillwatch.operators.studies import MIN_AUC, MIN_RECALL
 from tillwatch.operators.thresholds import search_grid
 from tillwatch.plans.records import StudyLog
-from tillwatch.runtime import materialize, run_concurrently, small_table
+from tillwatch.runtime import map_concurrently, materialize, run_concurrently, small_table
 from tillwatch.schema import AMOUNT, ID, LABEL, SCORE, VERSION
 from tillwatch.sources.workspace import Workspace
 
@@ -68,7 +68,8 @@ def compare_versions(workspace: Workspace, payments: DataFrame) -> DataFrame:
     """One row per loadable version, all scored in one pass over the labelled `payments`."""
     versions = Registry(workspace).loadable()
     rows = labelled(payments).select(LABEL, *filled_features(payments))
-    scored = score_with_each(rows, [version.model.classifier for version in versions])
+    forests = map_concurrently(workspace.spark, lambda version: version.model.classifier, versions)
+    scored = score_with_each(rows, forests)
     listed = small_table(
         workspace.spark,
         ({MODEL_NO: no, VERSION: it.number, "current_stage": it.stage} for no, it in enumerate(versions)),
@@ -120,7 +121,8 @@ def _report_on_scores(workspace: Workspace, folder: str, version: ModelVersion,
 def _cross_validate(rows: DataFrame, model: FraudModel) -> tuple[float | None, float | None]:
     """How forests of the model's size do on folds of these rows: mean and deviation of their ROC AUC."""
     forest = Forest(model.classifier.n_trees, model.classifier.max_depth)
-    complete = finite_only(rows.select(ID, LABEL, *filled_features(rows)), model.features).fillna(0.0)
+    # MLlib rejects infinite values, so here they count as 0 along with the missing ones.
+    complete = rows.select(ID, LABEL, *filled_features(rows, fill=non_finite_to_zero))
     try:
         return auc_spread(score_out_of_fold(complete, lambda train: FraudModel.fit(train, forest)))
     except ClassSizeError as error:
