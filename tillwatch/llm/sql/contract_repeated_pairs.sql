@@ -1,38 +1,42 @@
 -- Byte-pair encoding of very long words, for which one contraction per step would take quadratic time. In a
 -- trained vocabulary a merge never creates a pair of a lower rank, so the leftmost pair of the lowest rank is
--- always followed by its repeats, from left to right. Here one step takes them all.
-WITH RECURSIVE tokens(word, place, token, successor, settled) AS (
-    SELECT word, place, token, successor, false FROM letters
+-- always followed by its repeats, from left to right. Here one step takes them all. Rows keep their positions
+-- and name that of the next one.
+WITH RECURSIVE tokens(word, place, next_place, token, successor, settled) AS (
+    SELECT word, place, place + 1, token, successor, false FROM letters
     UNION ALL (
         WITH pairs AS MATERIALIZED (
-            SELECT word, place, rank FROM tokens JOIN merges USING (token, successor) WHERE NOT settled
+            SELECT word, place, next_place, rank FROM tokens JOIN merges USING (token, successor) WHERE NOT settled
         ),
         lowest AS MATERIALIZED (SELECT word, min(rank) AS rank FROM pairs GROUP BY word),
         repeats AS (
-            SELECT word, place, place - row_number() OVER (PARTITION BY word ORDER BY place) AS run
+            SELECT
+                word,
+                place,
+                next_place,
+                row_number() OVER in_order AS nth,
+                lag(next_place) OVER in_order IS DISTINCT FROM place AS starts_run
             FROM pairs JOIN lowest USING (word, rank)
+            WINDOW in_order AS (PARTITION BY word ORDER BY place)
         ),
         -- Of a run of overlapping repeats, as in "aaaa", every other one is contracted.
-        sites AS (
-            SELECT word, place AS site FROM repeats
-            QUALIFY (place - min(place) OVER (PARTITION BY word, run)) % 2 = 0
-        ),
-        counted AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY site)::INTEGER AS nth FROM sites),
-        behind AS (
-            SELECT tokens.*, site, nth
-            FROM tokens ASOF LEFT JOIN counted ON tokens.word = counted.word AND place >= site
-            WHERE NOT settled
+        sites AS MATERIALIZED (
+            SELECT word, place, next_place FROM repeats
+            QUALIFY (nth - max(CASE WHEN starts_run THEN nth END) OVER (PARTITION BY word ORDER BY place)) % 2 = 0
         )
         SELECT
-            behind.word,
-            place - coalesce(nth, 0),
-            CASE WHEN place = behind.site + 1 THEN rank ELSE token END,
-            CASE WHEN ahead.site IS NOT NULL THEN rank ELSE successor END,
+            tokens.word,
+            tokens.place,
+            coalesce(ahead.next_place, tokens.next_place),
+            CASE WHEN behind.place IS NULL THEN token ELSE rank END,
+            CASE WHEN ahead.place IS NULL THEN successor ELSE rank END,
             rank IS NULL
-        FROM behind
-        LEFT JOIN lowest USING (word)
-        LEFT JOIN sites AS ahead ON ahead.word = behind.word AND ahead.site = place + 1
-        WHERE place IS DISTINCT FROM behind.site
+        FROM tokens
+        LEFT JOIN lowest ON lowest.word = tokens.word
+        LEFT JOIN sites AS behind ON behind.word = tokens.word AND behind.next_place = tokens.place
+        LEFT JOIN sites AS ahead ON ahead.word = tokens.word AND ahead.place = tokens.next_place
+        ANTI JOIN sites AS own ON own.word = tokens.word AND own.place = tokens.place
+        WHERE NOT settled
     )
 )
 SELECT word, token FROM tokens WHERE settled ORDER BY word, place
