@@ -121,7 +121,8 @@ class SecretLedger:
             .agg(F.sort_array(F.transform(merged, sortable))["span"].alias(name))
         )
         mean_spans = found.agg(F.zeroifnull(F.ceil(F.avg(F.size(name))))).first()[0]
-        joined = attach(versions.withColumn(blob, _blob(text)), found, [blob], "left", row_bytes=128 + 80 * mean_spans)
+        addressed = versions.withColumn(blob, _blob(text)).drop(name)
+        joined = attach(addressed, found, [blob], "left", row_bytes=128 + 80 * mean_spans)
         return joined.withColumn(name, F.coalesce(name, F.array().cast(SPANS_TYPE))).drop(blob)
 
 
