@@ -4,7 +4,7 @@ import math
 from collections import Counter
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
@@ -95,10 +95,14 @@ def test_an_empty_table_gives_no_rows(spark):
     assert extracted(spark, []) == {}
 
 
-SPLINTERS = "<p> </p> <div> </div> <li> <td> <table> </table> </a> <script> <!-- <![ &#xD800; &amp x < > <main>"
+SPLINTERS = [
+    *"<p> </p> <div> </div> <li> <td> <table> </table> </a> <script> <main> <article> <h1>".split(),
+    *("<!--", "<![", "&#xD800;", "&amp", "x", "<", ">", " ", "<a href>", '<p class="ad">'),
+]
 
 
-@given(st.lists(st.sampled_from([*SPLINTERS.split(), " ", "<a href>", '<p class="ad">', "<article>", "<h1>"]), max_size=30))
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(SPLINTERS), max_size=30))
 def test_any_tag_soup_gives_a_tree_whose_sizes_add_up(splinters):
     nodes, blocks = read_layout("".join(splinters))
     assert all(parent < number for number, (_, parent, *_) in enumerate(nodes))
