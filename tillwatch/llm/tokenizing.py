@@ -1,6 +1,9 @@
 """Token ids from a vocabulary file of the `tokenizers` library."""
 
 import os
+import re
+from collections.abc import Callable, Iterable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -15,8 +18,8 @@ from tillwatch.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The library's result objects are large, so only this many exist at a time.
-TEXTS_PER_CALL = 2048
+# The code points of Latin, Greek and Cyrillic, whose letters are normalised one by one.
+ALPHABETIC_SCRIPTS = range(0x530)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -31,48 +34,77 @@ class DocumentEncoder:
     Python worker loads the vocabulary once, and keeps the words that it has seen from task to task.
 
     `by_word` encodes each distinct word only once, which is many times faster. It gives the same ids provided
-    that the tokenizer adds no prefix to a text, and always splits before the white space that leads a word and
-    between letters and punctuation.
+    that the tokenizer adds no prefix to a text, never splits a run of letters, and always splits before the
+    white space that leads a word and between letters and punctuation.
     """
 
     def __init__(self, path: str, end_id: int, *, by_word: bool = False) -> None:
         self.end_id = end_id
         self._by_word = by_word
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._tokenizer: Tokenizer | None = None
-        self._memo: WordMemo | None = None
+        self._encode: Callable[[pa.Array], pa.Array] | None = None
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "_tokenizer": None, "_memo": None}
+        return {**self.__dict__, "_encode": None}
 
     @property
     def highest_id(self) -> int:
         """No id of any document is higher."""
-        return max(self.end_id, *self._loaded().get_vocab().values())
+        return max(self.end_id, *_load(self._definition).get_vocab().values())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each UTF-8 text, as binary values."""
-        if self._by_word:
-            self._memo = self._memo or WordMemo(self._encode_each)
-            ids = self._memo.encode(texts)
-        else:
-            ids = self._encode_each([text.decode(errors="replace") for text in texts.to_pylist()])
+        if self._encode is None:
+            tokenizer = _load(self._definition)
+            self._encode = WordMemo(_WordEncoder(tokenizer)).encode if self._by_word else partial(_encode, tokenizer)
+        ids = self._encode(texts)
         end = pa.scalar(np.array(self.end_id, TOKEN_ID).tobytes(), ids.type)
         return pc.binary_join_element_wise(ids, end, pa.scalar(b"", ids.type))
 
-    def _encode_each(self, texts: list[str]) -> pa.Array:
-        encode = self._loaded().encode_batch_fast
-        calls = (texts[start : start + TEXTS_PER_CALL] for start in range(0, len(texts), TEXTS_PER_CALL))
-        lists = [encoding.ids for call in calls for encoding in encode(call, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
-        return from_byte_view(ids, running_bounds([len(it) for it in lists]) * TOKEN_ID.itemsize)
-
-    def _loaded(self) -> Tokenizer:
-        if self._tokenizer is None:
-            # Spark runs one task per core already.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = True
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return self._tokenizer
+
+class _WordEncoder:
+    """Encodes single words. Plain ones skip normalising and splitting, which cost more than their merges do.
+
+    The tokenizer is asked once how it spells each letter and a leading space for its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._spellings = {ord(" "): "".join(self._pieces(" a")).removesuffix("a")}
+        for letter in filter(str.isalpha, map(chr, ALPHABETIC_SCRIPTS)):
+            if len(pieces := self._pieces(f"a{letter}a")) == 1:
+                self._spellings[ord(letter)] = pieces[0][1:-1]
+        self._plain_word = re.compile(f" ?[{''.join(map(chr, self._spellings)).strip()}]+")
+
+    def __call__(self, words: list[str]) -> pa.Array:
+        is_plain, merge = self._plain_word.fullmatch, self._tokenizer.model.tokenize
+        return _packed(
+            [token.id for token in merge(word.translate(self._spellings))]
+            if is_plain(word)
+            else self._tokenizer.encode(word, add_special_tokens=False).ids
+            for word in words
+        )
+
+    def _pieces(self, text: str) -> list[str]:
+        if (normalizer := self._tokenizer.normalizer) is not None:
+            text = normalizer.normalize_str(text)
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    strings = (text.decode(errors="replace") for text in texts.to_pylist())
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids for text in strings)
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    lists = list(id_lists)
+    ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
+    return from_byte_view(ids, running_bounds([len(it) for it in lists]) * TOKEN_ID.itemsize)

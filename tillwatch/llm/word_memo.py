@@ -51,11 +51,12 @@ class WordMemo:
 
 
 def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut at the ends of texts, before a space or line feed that leads a word, and between a word and its stop."""
+    """Cut at the ends of texts, before a word's leading space, around its leading line feed, and before its stop."""
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[text_bounds] = True
     gaps = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-    is_cut[gaps[_STARTS_VISIBLE[content[gaps + 1]] & ~is_cut[gaps + 1]]] = True
+    leading = gaps[_STARTS_VISIBLE[content[gaps + 1]] & ~is_cut[gaps + 1]]
+    is_cut[leading] = is_cut[leading[content[leading] == ord("\n")] + 1] = True
     before_stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
     is_cut[before_stops[_IS_LETTER[content[before_stops]]] + 1] = True
     return np.flatnonzero(is_cut)
