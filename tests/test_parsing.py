@@ -61,6 +61,26 @@ def test_requests_are_aligned_or_rejected(spark):
     assert {payload: tuple(rest) for payload, *rest in rows} == expected
 
 
+def test_extreme_requests_are_judged_like_any_other(spark):
+    def nested(inner):
+        return '[{"k":' * 6000 + inner + "}]" * 6000
+
+    long_key = "k" * 60_000
+    expected = {
+        '{"V1": 2.' + "0" * 1100 + "}": ("aligned", 0, 2.0),
+        '{"V1": 2, "note": ' + "9" * 1100 + "}": ("aligned", 1, 2.0),
+        '{"V1": 2, "note": ' + nested("1") + "}": ("aligned", 1, 2.0),
+        f'{{"V1": 2, "{long_key}": 1, "{long_key}" : 2, "{long_key}x": 3}}': ("aligned", 2, 2.0),
+        '{"V1": ' + nested("1") + "}": ("bad_value", None, None),
+        '{"V1": 2, "note": ' + nested("01") + "}": ("no_data", None, None),
+        '{"V1": 2, "note": ' + nested("NaN") + "}": ("no_data", None, None),
+        '{"V1": 2, "note": ' + nested("1")[:-1] + "}": ("no_data", None, None),
+    }
+    aligned = align_requests(small_table(spark, ({"payload": text} for text in expected), "payload string"))
+    found = {row.payload: (row.status, row.n_ignored, row.v1) for row in aligned.collect()}
+    assert [found[payload] for payload in expected] == list(expected.values())
+
+
 def corrupt(text, splinters, count):
     """Made-up variants of a text, each with a few characters cut out or replaced by splinters."""
     draws, variants = random.Random(0), set()

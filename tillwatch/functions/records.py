@@ -19,6 +19,8 @@ _ENVELOPE_SCHEMA = "items array<map<string, string>>, unparsed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "unparsed",
 }
 

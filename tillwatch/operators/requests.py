@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.extreme_json import within_parser_limits
 from tillwatch.functions.numeric import holds, spread
 from tillwatch.functions.records import JSON_STRING_MARK, json_envelope, json_members
 from tillwatch.functions.text import decimal_value
@@ -30,8 +31,10 @@ def align_requests(requests: DataFrame, features: Sequence[str] = FEATURES) -> D
         .otherwise(ALIGNED)
     )
     aligned = F.col("status") == ALIGNED
+    # The generator keeps Catalyst from copying the whole parse into every use, to chain it with a model's UDF.
     return (
-        requests.withColumn("_envelope", json_envelope(F.col("payload")))
+        requests.withColumn("_text", F.explode(F.array(within_parser_limits(F.col("payload")))))
+        .withColumn("_envelope", json_envelope(F.col("_text")))
         .withColumn("_members", members)
         .withColumn("_keys", F.col("_members.key"))
         .withColumn("_supplied", F.transform(found_at, lambda place: F.get("_members", place).value))
