@@ -1,7 +1,7 @@
-"""Moving fixed-length vectors between Arrow batches and NumPy inside tasks."""
+"""Small array routines for the Arrow batches inside a task."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,3 +33,21 @@ def row_chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Slices of rows, sized so that a rows-by-columns intermediate stays small."""
     step = max(CHUNK_ELEMENTS // max(n_columns, 1), 16)
     return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def accumulate_runs(batches: Iterator[pa.RecordBatch], key: str, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Replace the named columns by their running sums, which start anew wherever the struct `key` changes."""
+    last_key, carried = None, dict.fromkeys(names, 0)
+    for batch in filter(len, batches):
+        starts = np.zeros(len(batch), bool)
+        starts[0] = batch[key][0].as_py() != last_key
+        for field in batch[key].flatten():
+            starts[1:] |= np.diff(field.dictionary_encode(null_encoding="encode").indices.to_numpy()) != 0
+        for name in names:
+            values = batch[name].to_numpy()
+            sums = np.cumsum(values)
+            sums -= np.concatenate([[-carried[name]], (sums - values)[starts]])[np.cumsum(starts)]
+            batch = batch.set_column(batch.schema.get_field_index(name), batch.schema.field(name), pa.array(sums))
+            carried[name] = sums[-1]
+        last_key = batch[key][-1].as_py()
+        yield batch

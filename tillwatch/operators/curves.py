@@ -18,6 +18,7 @@ from tillwatch.runtime import materialize
 from tillwatch.schema import FRAUD, LABEL, NORMAL, SCORE
 
 DENSITY_BINS = 50
+BLOCK_POINTS = 1024
 
 # The approximate areas cut each group at 2**9 - 1 quantiles of its frauds' scores.
 SEARCH_STEPS = 9
@@ -80,11 +81,13 @@ def score_metrics(scored: DataFrame, keys: Sequence[str] = (), flagged: Column |
 
 def roc_curve(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The ROC curve from the origin, without the points that lie midway between their two neighbours."""
-    step = F.struct("frauds", "normals")
-    following = points.select(*keys, (F.col("point_no") - 1).alias("point_no"), step.alias("next_step"))
-    corners = points.join(following, [*keys, "point_no"], "left").where(
-        (F.col("point_no") == 1) | ~holds(step == F.col("next_step"))
-    )
+    # Points look at their successors block by block; the first of each block is also lent to the block before.
+    block, step = F.floor(F.col("point_no") / BLOCK_POINTS), F.struct("frauds", "normals")
+    blocks = F.when(F.col("point_no") % BLOCK_POINTS == 0, F.array(block, block - 1)).otherwise(F.array(block))
+    next_step = F.lead(step).over(Window.partitionBy(*keys, "block").orderBy("point_no"))
+    paired = points.withColumn("block", F.explode(blocks)).withColumn("next_step", next_step)
+    is_corner = (F.col("point_no") == 1) | ~holds(step == F.col("next_step"))
+    corners = paired.where((F.col("block") == block) & is_corner)
     counts = corners.select(*keys, SCORE, "tp", "fp", "tp_total", "fp_total")
     return _from_origin(number_rows(counts, keys, [F.desc(SCORE)], "point_no"), keys).select(
         *keys,

@@ -6,11 +6,14 @@ operators here cut each group into ranges and pass only the totals of the ranges
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.arrays import accumulate_runs
+from tillwatch.operators.joins import attach
 from tillwatch.runtime import materialize
 
 BUCKET_BITS = 10
@@ -19,25 +22,29 @@ BUCKET_BITS = 10
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, for each entry of `sums`, its running sum `<name>` and its group total `<name>_total`.
+    """Add, for each integer entry of `sums`, its running sum `<name>` and its group total `<name>_total`.
 
     The running sum includes the current row. `order` must tell apart the rows of a group, which also
-    keeps the ranges equal in size however the rows are spread over groups.
+    keeps the ranges equal in size however the rows are spread over groups. The rows are shuffled once: each
+    range adds up its own, and the sums of the earlier ranges are looked up.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     # Range bounds are sampled anew in each execution, so the assignment is pinned before it is used twice.
     pieces = materialize(ranged.withColumn("_piece", F.struct(F.spark_partition_id().alias("_range"), *keys)))
 
-    piece = Window.partitionBy("_piece")
-    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.sum(value).over(so_far) for name, value in sums.items()}
-    if pieces.rdd.getNumPartitions() == 1:
+    if pieces.rdd.getNumPartitions() <= 1:
+        piece = Window.partitionBy("_piece")
+        so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         totals = {f"{name}_total": F.sum(value).over(piece) for name, value in sums.items()}
-        return pieces.withColumns(totals | running).drop("_piece")
-
-    with_offsets = pieces.join(_piece_offsets(pieces, sums), "_piece")
-    continued = {name: F.col("_offsets")[name] + within for name, within in running.items()}
-    return with_offsets.withColumns(continued).drop("_piece", "_offsets")
+        running = {name: F.sum(value).over(so_far) for name, value in sums.items()}
+        return pieces.coalesce(1).withColumns(totals | running).drop("_piece")
+
+    within = {name: f"_within_{name}" for name in sums}
+    terms = pieces.withColumns({within[name]: F.zeroifnull(value).cast("bigint") for name, value in sums.items()})
+    summed = terms.mapInArrow(partial(accumulate_runs, key="_piece", names=[*within.values()]), terms.schema)
+    with_offsets = attach(summed, _piece_offsets(pieces, sums), ["_piece"], row_bytes=256)
+    continued = {name: F.col("_offsets")[name] + F.col(within[name]) for name in sums}
+    return with_offsets.withColumns(continued).drop("_piece", "_offsets", *within.values())
 
 
 def _piece_offsets(pieces: DataFrame, sums: Mapping[str, Column]) -> DataFrame:
