@@ -12,15 +12,16 @@ from tillwatch.errors import InputError
 from tillwatch.operators.quality import label_checks
 from tillwatch.plans.ingest import ingest_exports, ingested_payments, quarantined_lines
 from tillwatch.runtime import shared_folder
+from tillwatch.sources import stores
 from tillwatch.sources.files import read_lines, read_payments
-from tillwatch.sources.stores import StoredTable
+from tillwatch.sources.stores import StoredTable, by_range
 from tillwatch.sources.synthetic import synthetic_payments
 
 
 class TestStoredTable:
-    @pytest.fixture(params=["parquet", "json"])
+    @pytest.fixture(params=[{}, {"file_format": "json"}, {"slice_by": by_range("key", 2)}], ids=str)
     def table(self, spark, tmp_path, request):
-        return StoredTable(spark, str(tmp_path / "table"), ["key"], file_format=request.param)
+        return StoredTable(spark, str(tmp_path / "table"), ["key"], **request.param)
 
     @pytest.fixture
     def rows(self, spark):
@@ -47,6 +48,16 @@ class TestStoredTable:
         table.upsert(rows((1, "h")))
         assert self.content(table) == [(1, "h"), *expected[1:]]
 
+    def test_folding_a_slice_keeps_what_was_replaced_and_withdrawn(self, rows, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(stores, "MAX_WRITES_PER_SLICE", 2)
+        table = StoredTable(spark, str(tmp_path), ["key"], slice_by=by_range("key", 10))
+        table.replace(rows((1, "a")).where("false"))
+        assert self.content(table) == []
+        table.upsert(rows((1, "a"), (2, "b"), (10, "c")))
+        table.upsert(rows((1, "d")))
+        table.upsert(rows((3, "e")), covering=rows((2, "")))
+        assert self.content(table) == [(1, "d"), (3, "e"), (10, "c")] and len(table.live_folders()) == 2
+
     def test_only_newer_rows_replace_stored_ones(self, table, rows):
         table.upsert_newer(rows((1, 5), (2, 5)), ["value"])
         table.upsert_newer(rows((1, 4), (2, 6), (3, 1)), ["value"])
@@ -54,8 +65,9 @@ class TestStoredTable:
 
     def test_a_failed_write_leaves_the_table_as_it_was(self, table, rows, spark):
         table.replace(rows((1, "a")))
+        failing = F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(1)
         with pytest.raises(PySparkException):
-            table.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("lost")).otherwise(1)))
+            table.replace(spark.range(9).select(failing.alias("key")))
         assert self.content(table) == [(1, "a")]
         table.append(rows((2, "b")).withColumn("added", F.lit(True)))
         assert self.content(table) == [(1, "a", None), (2, "b", True)]

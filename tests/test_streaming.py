@@ -1,6 +1,7 @@
 """Each stream reaches the batch result whatever the arrival order, even if it is stopped mid-batch."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +13,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_table, fetch, read_table, run_reference_sql, write_table
 from tillwatch.errors import ModelError
-from tillwatch.sources.stores import StoredTable
-from tillwatch.streaming.monitors import watch_features, watch_predictions
+from tillwatch.runtime import small_table
+from tillwatch.sources import stores
+from tillwatch.sources.stores import StoredTable, by_day
+from tillwatch.streaming.monitors import DailyTally, watch_features, watch_predictions
 from tillwatch.streaming.runner import Pace
 from tillwatch.streaming.scoring import serve_forms, serve_requests
 from tillwatch.streaming.upserts import merge_live_payments, merge_run_records
@@ -99,13 +102,36 @@ def test_a_drift_alert_is_withdrawn_when_late_rows_clear_the_day(blank_workspace
     assert alerts.read().isEmpty()
 
 
-def test_a_horizon_still_drops_repeats(blank_workspace, awkward_dir):
+def test_a_very_late_row_counts_once_and_reads_only_its_own_day(blank_workspace, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_WRITES_PER_SLICE", 2)
+    tally = DailyTally(blank_workspace, "tally", "id", "day", [])
+
+    def batch(*pairs):
+        records = ({"id": key, "day": date(2026, 3, day)} for key, day in pairs)
+        return small_table(blank_workspace.spark, records, "id long, day date")
+
+    def add(batch_no, rows):
+        figures = tally.add(rows, batch_no, lambda fresh: fresh.groupBy("day").count())
+        return {day.day: total for day, total in figures.groupBy("day").sum("count").collect()}
+
+    for number, day in enumerate([1, 1, 1, 1, 2, 3, 4, 5]):
+        add(number, batch((number, day)))
+    late = batch((0, 1), (-5, 1), (8, 6))
+    files = blank_workspace.table("tally/counted_ids", "id", slice_by=by_day("day")).read_near(late).inputFiles()
+    folders = {Path(file).parent for file in files}
+    assert len(folders) == 2 and len({folder.name for folder in folders}) == 1
+    assert add(8, late) == add(8, late) == {1: 5, 6: 1}
+
+
+def test_a_monitor_drops_repeats_without_keeping_state_in_spark(blank_workspace, awkward_dir):
     feed = Feed(blank_workspace, awkward_dir, "prediction_log")
     for _ in range(2):
         feed.deliver(feed.rows)
-    figures = watch_predictions(blank_workspace, Pace(max_files=1), horizon="1 day")
+    figures = watch_predictions(blank_workspace, Pace(max_files=1))
     expected = run_reference_sql("stream_model_monitor", awkward_dir)
     assert_same_table(figures.select(expected.column_names).toArrow(), expected)
+    checkpoint = Path(blank_workspace.location("checkpoints/model_monitor"))
+    assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()
 
 
 def test_serving_fails_at_the_start_without_a_model(blank_workspace):

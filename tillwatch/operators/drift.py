@@ -5,7 +5,7 @@ Both sides first reduce to a few moments per feature, so only partial aggregates
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import EPSILON, holds, relative_drop
@@ -30,6 +30,23 @@ def feature_profile(rows: DataFrame, features: Sequence[str] = FEATURES, keys: S
     return moments.select(*keys, "position", "feature_name", "n_rows", "n_values", "mean_value", "std_value")
 
 
+def merge_profiles(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `feature_profile` of each group, from the profiles of disjoint parts of its rows."""
+    group = [*keys, "position", "feature_name"]
+    n_values, mean, deviation = map(F.col, ("n_values", "mean_value", "std_value"))
+    # Means are taken relative to that of the largest part, which keeps large values from cancelling.
+    shifted = parts.withColumn("origin", F.max_by(mean, n_values).over(Window.partitionBy(*group)))
+    shift, total = mean - F.col("origin"), F.sum(n_values)
+    mean_shift = F.try_divide(F.sum(n_values * shift), total)
+    squares = F.sum((n_values - 1) * F.zeroifnull(deviation) ** 2 + n_values * shift**2) - total * mean_shift**2
+    return shifted.groupBy(*group).agg(
+        F.sum("n_rows").alias("n_rows"),
+        total.alias("n_values"),
+        (F.max("origin") + mean_shift).alias("mean_value"),
+        F.when(total > 1, F.sqrt(F.greatest(squares, F.lit(0.0)) / (total - 1))).alias("std_value"),
+    )
+
+
 def training_profile(payments: DataFrame, baseline: Baseline) -> DataFrame:
     """All that monitoring needs to know of the training data, in one row per feature."""
     sizes = class_sizes(payments)
@@ -114,7 +131,7 @@ def drift_verdicts(
     of_label = profile.where(F.col("feature_name") == LABEL)
     sizes = of_label.select(key, "n_rows", F.col("mean_value").alias("fraud_rate"))
     if missing or new:
-        verdicts = _schema_verdicts(sizes)
+        verdicts = schema_verdicts(sizes)
     else:
         summaries = summarize_drift(compare_profiles(reference, profile), [key])
         verdicts = _statistical_verdicts(sizes.join(summaries, key), baseline)
@@ -132,8 +149,9 @@ def drift_verdicts(
     )
 
 
-def _schema_verdicts(sizes: DataFrame) -> DataFrame:
-    return sizes.withColumns(
+def schema_verdicts(cycles: DataFrame) -> DataFrame:
+    """Add the critical verdict for changed columns, which has no statistics."""
+    return cycles.withColumns(
         {
             "drifted_features": F.lit(None).cast("int"),
             "rate_drift": F.lit(None).cast("double"),

@@ -26,9 +26,13 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def has(self, name: str) -> bool:
+        """Whether the data folder holds a table."""
+        return Folder(self.spark, self._path(name)).exists()
+
     def read(self, name: str) -> DataFrame:
         """A table as it lies on disk; raises `InputError` if it is absent and has no empty default."""
-        if name in STATE_SCHEMAS and not Folder(self.spark, self._path(name)).exists():
+        if name in STATE_SCHEMAS and not self.has(name):
             return small_table(self.spark, [], STATE_SCHEMAS[name])
         return self.spark.read.parquet(self._existing_path(name))
 
@@ -60,6 +64,6 @@ class Inputs:
         return f"{self.data_dir}/{name}.parquet"
 
     def _existing_path(self, name: str) -> str:
-        if not Folder(self.spark, self._path(name)).exists():
+        if not self.has(name):
             raise InputError(f"there is no table at {self._path(name)}")
         return self._path(name)

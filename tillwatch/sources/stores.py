@@ -2,12 +2,14 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, so a failure loses both, and it cannot
 merge into a table that it is reading. Here every write goes to a new numbered folder and counts only once
-it is committed. Nothing is deleted or rewritten: a merge costs as much as its batch, however large the
-table, and readers never see half a write. A table takes one writer at a time.
+it is committed. Nothing is deleted, and readers never see half a write. A table takes one writer at a time.
+
+A table that a stream feeds is cut into slices, such as days. A merge then reads only the slices that its batch
+touches, however long the history and however late a row, and a slice that has had many writes is folded into one.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,23 +21,41 @@ from tillwatch.operators.joins import attach
 from tillwatch.runtime import materialize
 from tillwatch.sources.folders import Folder
 
-_WRITE, _WITHDRAWN = "write", "_withdrawn"
-_REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
+MAX_WRITES_PER_SLICE = 32
+RANGE_SLICES = 256
+
+_WRITE, _SLICE, _WITHDRAWN = "write", "slice", "_withdrawn"
+_REPLACE, _APPEND, _UPSERT, _FOLD = "replace", "append", "upsert", "fold"
 _LAYOUT_FILE, _COMMIT_FILE = "_layout.json", "_COMMITTED"
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
 
 
+def by_day(column: str) -> str:
+    """A `slice_by` for rows whose key determines the date in `column`."""
+    return f"unix_date(to_date({column}))"
+
+
+def by_range(column: str, width: int) -> str:
+    """A `slice_by` for runs of `width` ids. Slices are used in rotation, so scattered ids cannot make too many."""
+    return f"pmod({column} div {width}, {RANGE_SLICES})"
+
+
 class _Layout(NamedTuple):
     """How a table is stored. It is recorded with every write, so a reader needs only the table's path."""
 
     keys: Sequence[str]
     file_format: str
     partition_by: Sequence[str]
+    slice_by: str | None = None
     fields: Sequence[dict] = ()
+    writes_by_slice: Mapping[str, Sequence[str]] = {}
 
 
 class StoredTable:
-    """A Parquet, CSV or JSON table at `path`. `keys`, which are never null, identify rows for merging."""
+    """A Parquet, CSV or JSON table at `path`. `keys`, which are never null, identify rows for merging.
+
+    `slice_by` is an integer SQL expression that is the same for all rows with the same key.
+    """
 
     def __init__(
         self,
@@ -45,26 +65,35 @@ class StoredTable:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        slice_by: str | None = None,
     ) -> None:
         self.path = path
         self._spark = spark
         self._keys = list(keys)
-        self._layout = _Layout(keys, file_format, partition_by)
+        self._layout = _Layout(keys, file_format, partition_by, slice_by)
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self.live_folders())
+        return self._last_commit() is not None
 
     def live_folders(self) -> list[str]:
         """The folders that make up the table, oldest first. Any others may be removed at leisure."""
+        if (last := self._last_commit()) and (layout := self._layout_of(last)).slice_by:
+            return sorted({last}.union(*layout.writes_by_slice.values()))
         committed = [path.split("/")[0] for path in self._folder.find(f"{_WRITE}=*/{_COMMIT_FILE}")]
         start = max((number for number, name in enumerate(committed) if name.endswith(_REPLACE)), default=0)
         return committed[start:]
 
     def read(self) -> DataFrame:
         """The current rows; raises `InputError` if the table was never written."""
-        return self._read_keys(F.lit(True))
+        return self._read(F.lit(True))
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the slices of `rows` and in their range of the first key, which statistics prune by."""
+        key = F.col(self._keys[0])
+        low, high, slices = rows.agg(F.min(key), F.max(key), F.collect_set(_slice_of(self._layout))).first()
+        return self._read(key.between(low, high), slices if self._layout.slice_by else None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -88,58 +117,75 @@ class StoredTable:
         """Add those of `rows` whose key is not stored yet."""
         if self.exists():
             rows = materialize(rows)
-            rows = rows.join(self._stored_near(rows), self._keys, "left_anti")
+            rows = rows.join(self.read_near(rows), self._keys, "left_anti")
         self.append(rows)
 
     def upsert_newer(self, rows: DataFrame, recency: Sequence[str]) -> None:
         """Upsert those of `rows` that are new, or later by the `recency` columns than the stored row."""
         if self.exists():
             rows = materialize(rows)
-            stored = self._stored_near(rows).select(*self._keys, F.struct(*recency).alias("_stored"))
+            stored = self.read_near(rows).select(*self._keys, F.struct(*recency).alias("_stored"))
             is_newer = F.col("_stored").isNull() | (F.struct(*recency) > F.col("_stored"))
             rows = rows.join(stored, self._keys, "left").where(is_newer).drop("_stored")
         self.upsert(rows)
 
     def compact(self) -> None:
         """Fold all writes into one, which makes reading cheap again after many merges."""
-        self._write(self.read(), _REPLACE, self._layout_of(self.live_folders()[-1]))
-
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows within the batch's range of the first key; file statistics skip the rest."""
-        key = F.col(self._keys[0])
-        return self._read_keys(key.between(*rows.agg(F.min(key), F.max(key)).first()))
+        self._write(self.read(), _REPLACE, self._layout_of(self._last_commit()))
 
-    def _read_keys(self, wanted: Column) -> DataFrame:
-        folders = self.live_folders()
-        if not folders:
+    def _read(self, wanted: Column, slices: Iterable[str] | None = None) -> DataFrame:
+        if (last := self._last_commit()) is None:
             raise InputError(f"no table has been written to {self.path}")
-        layout = self._layout_of(folders[-1])
+        layout = self._layout_of(last)
         schema = StructType.fromJson({"fields": layout.fields}).add(_WRITE, "string")
+        if layout.slice_by:
+            held = layout.writes_by_slice
+            names = held if slices is None else held.keys() & slices
+            folders = sorted(f"{write}/{_SLICE}={name}" for name in names for write in held[name])
+        else:
+            folders = self.live_folders()
         reader = self._spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[layout.file_format])
         rows = reader.load([f"{self.path}/{folder}" for folder in folders], layout.file_format).where(wanted)
-        if any(folder.endswith(_UPSERT) for folder in folders[1:]):
-            rows = _without_replaced(rows, layout.keys, first_write=folders[0].removeprefix(f"{_WRITE}="))
+        writes = sorted({folder.split("/")[0].removeprefix(f"{_WRITE}=") for folder in folders})
+        if any(write.endswith(_UPSERT) for write in writes[1:]):
+            rows = _without_replaced(rows, layout.keys, first_write=writes[0])
         if _WITHDRAWN in schema.names:
             rows = rows.where(F.col(_WITHDRAWN).isNull())
         return rows.select(*schema.names).drop(_WRITE, _WITHDRAWN)
 
+    def _last_commit(self) -> str | None:
+        newest_first = reversed(self._folder.find(f"{_WRITE}=*"))
+        return next((name for name in newest_first if self._folder.find(f"{name}/{_COMMIT_FILE}")), None)
+
     def _layout_of(self, folder: str) -> _Layout:
         return _Layout(**json.loads(self._folder.read_text(f"{folder}/{_LAYOUT_FILE}")))
 
-    def _write(self, rows: DataFrame, mode: str, layout: _Layout) -> None:
-        live = [] if mode == _REPLACE else self.live_folders()
-        earlier_fields = self._layout_of(live[-1]).fields if live else []
-        fields = {field["name"]: field for field in [*earlier_fields, *rows.schema.jsonValue()["fields"]]}
-        layout = layout._replace(fields=list(fields.values()))
+    def _write(self, rows: DataFrame, mode: str, layout: _Layout, folded: Sequence[str] = ()) -> None:
+        last = None if mode == _REPLACE else self._last_commit()
+        earlier = self._layout_of(last) if last else layout._replace(fields=(), writes_by_slice={})
+        fields = {field["name"]: field for field in [*earlier.fields, *rows.schema.jsonValue()["fields"]]}
+        layout = layout._replace(slice_by=earlier.slice_by, fields=list(fields.values()))
 
         # Attempts that never committed are counted too, so that a retry gets a folder of its own.
         attempts = [int(name.split("=")[1].split("-")[0]) for name in self._folder.find(f"{_WRITE}=*")]
         folder = f"{_WRITE}={max(attempts, default=0) + 1:010d}-{mode}"
-        writer = rows.write.partitionBy(*layout.partition_by).options(**_FORMAT_OPTIONS[layout.file_format])
-        writer.save(f"{self.path}/{folder}", layout.file_format)
-        self._folder.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout._asdict()))
+        slicing = {_SLICE: _slice_of(layout)} if layout.slice_by else {}
+        writer = rows.withColumns(slicing).write.partitionBy(*slicing, *layout.partition_by)
+        writer.options(**_FORMAT_OPTIONS[layout.file_format]).save(f"{self.path}/{folder}", layout.file_format)
+
+        held = {name: writes for name, writes in earlier.writes_by_slice.items() if name not in folded}
+        for name in (path.rpartition("=")[2] for path in self._folder.find(f"{folder}/{_SLICE}=*")):
+            held[name] = [*held.get(name, ()), folder]
+        self._folder.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout._replace(writes_by_slice=held)._asdict()))
         self._folder.write_text(f"{folder}/{_COMMIT_FILE}", "")
 
+        if crowded := [name for name, writes in held.items() if len(writes) > MAX_WRITES_PER_SLICE]:
+            self._write(self._read(F.lit(True), crowded), _FOLD, layout, crowded)
+
+
+def _slice_of(layout: _Layout) -> Column:
+    return F.expr(f"coalesce(string({layout.slice_by or 'NULL'}), 'none')")
+
 
 def _without_replaced(rows: DataFrame, keys: Sequence[str], first_write: str) -> DataFrame:
     """The rows that no later upsert has replaced."""

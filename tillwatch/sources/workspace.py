@@ -8,8 +8,8 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.timestamps import in_utc
-from tillwatch.runtime import map_concurrently, scratch_folder
-from tillwatch.schema import STATE_KEYS
+from tillwatch.runtime import map_concurrently, scratch_folder, small_table
+from tillwatch.schema import STATE_KEYS, STREAM_SCHEMAS
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.stores import StoredTable
 
@@ -55,6 +55,13 @@ class Workspace(Inputs):
         """The settings, metrics and tags that jobs here have logged, in the layout of `run_records`."""
         return self.table("run_records", "record_id")
 
+    def all_run_records(self) -> DataFrame:
+        """The input's run log, if there is one, and what jobs here have logged."""
+        records = small_table(self.spark, [], STREAM_SCHEMAS["run_records"])
+        if self.has("run_records"):
+            records = self.read("run_records")
+        return records.unionByName(self.run_log().read()) if self.run_log().exists() else records
+
     def state(self, name: str) -> DataFrame:
         """The training runs, model versions or model nodes, with whatever jobs here have added to them."""
         stored = self.table(name, STATE_KEYS[name])

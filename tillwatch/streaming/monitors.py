@@ -1,26 +1,64 @@
 """Daily drift and model figures that follow the feeds and correct a day when late rows come.
 
-Each stream drops repeated deliveries and keeps a few counts and moments per day. By default it remembers
-every id, so a row counts exactly once however late it is. A `horizon` such as "30 days" bounds that memory,
-at the price of ignoring rows that are later still.
+These streams keep no state in Spark. The copies of a row share its timestamp, so the ids that were counted are
+stored by day, and a batch is checked only against the days that it touches. What is new in it is reduced to a
+few counts and moments, and those of each touched day are added up again. No row is ever too late.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import holds
 from tillwatch.operators.alerts import DATA_DRIFT
 from tillwatch.operators.baselines import require_baseline
-from tillwatch.operators.drift import DRIFT_LIMIT, compare_profiles, feature_profile, rate_drift, summarize_drift
+from tillwatch.operators.drift import (
+    DRIFT_LIMIT,
+    compare_profiles,
+    feature_profile,
+    merge_profiles,
+    rate_drift,
+    summarize_drift,
+)
 from tillwatch.operators.metrics import CONFUSION, confusion_counts, likely_fraud, with_rates
+from tillwatch.operators.selection import without_copies
 from tillwatch.runtime import materialize, run_concurrently
 from tillwatch.schema import SCORE, VERSION
 from tillwatch.sources.inputs import DELIVERY_KEYS
+from tillwatch.sources.stores import by_day
 from tillwatch.sources.workspace import Workspace
-from tillwatch.streaming.runner import CATCH_UP, Pace, run_stream
+from tillwatch.streaming.runner import CATCH_UP, Pace, run_numbered_batches
+
+
+class DailyTally:
+    """The figures of each batch of a feed, per `day` and `groups`, in which every id counts once."""
+
+    def __init__(self, workspace: Workspace, folder: str, key: str, day: str, groups: Sequence[str]) -> None:
+        self._key, self._day, self._groups = key, day, groups
+        self._ids = workspace.table(f"{folder}/counted_ids", key, slice_by=by_day(day))
+        self._figures = workspace.table(f"{folder}/batch_figures", day, slice_by=by_day(day))
+
+    def add(self, deliveries: DataFrame, batch_no: int, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Record the figures of the rows that no earlier batch had; returns all batches' figures for those days.
+
+        A batch that is offered again finds the same rows new, and its figures still count once.
+        """
+        fresh = without_copies(deliveries, self._key)
+        if self._ids.exists():
+            counted = self._ids.read_near(deliveries).where(F.col("batch_no") < batch_no)
+            fresh = fresh.join(counted, self._key, "left_anti")
+        number = F.lit(batch_no).cast("bigint").alias("batch_no")
+        figures, _ = run_concurrently(
+            deliveries.sparkSession,
+            lambda: materialize(summarize(fresh).select("*", number)),
+            lambda: self._ids.append(fresh.select(self._key, self._day, number)),
+        )
+        self._figures.append(figures)
+        return self._figures.read_near(figures).dropDuplicates([self._day, *self._groups, "batch_no"])
 
 
-def watch_features(workspace: Workspace, pace: Pace = CATCH_UP, horizon: str | None = None) -> DataFrame:
+def watch_features(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each feature's drift per day, and one alert per drifted day; returns the drift table.
 
     The history is profiled once, on the first run, so that all days are measured against the same thing.
@@ -28,30 +66,40 @@ def watch_features(workspace: Workspace, pace: Pace = CATCH_UP, horizon: str | N
     reference = workspace.table("feature_drift/reference")
     if not reference.exists():
         reference.replace(feature_profile(workspace.history()))
-    scores = workspace.table("feature_drift/scores", "event_day")
-    alerts = workspace.table("feature_drift/alerts", "event_day")
+    day = "event_day"
+    scores = workspace.table("feature_drift/scores", day, slice_by=by_day(day))
+    alerts = workspace.table("feature_drift/alerts", day, slice_by=by_day(day))
+    tally = DailyTally(workspace, "feature_drift", DELIVERY_KEYS["live_txns"], day, ["position"])
 
-    def store(profiles: DataFrame) -> None:
-        compared = materialize(compare_profiles(reference.read(), profiles))
-        drifted_days = summarize_drift(compared, ["event_day"]).where(F.col("drifted_features") > 0)
+    def store(payments: DataFrame, batch_no: int) -> None:
+        profiles = tally.add(payments, batch_no, lambda fresh: feature_profile(fresh, keys=[day]))
+        compared = materialize(compare_profiles(reference.read(), merge_profiles(profiles, [day])))
+        drifted_days = summarize_drift(compared, [day]).where(F.col("drifted_features") > 0)
         severity = F.col("alert_level").alias("severity")
-        raised = drifted_days.select("event_day", F.lit(DATA_DRIFT).alias("type"), severity, "drift_scores")
+        raised = drifted_days.select(day, F.lit(DATA_DRIFT).alias("type"), severity, "drift_scores")
         run_concurrently(
             workspace.spark, lambda: scores.upsert(compared), lambda: alerts.upsert(raised, covering=compared)
         )
 
-    payments = _each_once(workspace, "live_txns", "event_ts", pace, horizon)
-    daily = feature_profile(payments.withColumn("event_day", F.to_date("event_ts")), keys=["event_day"])
-    run_stream(workspace, "feature_drift", daily, store, pace, "update")
+    dated = workspace.stream("live_txns", pace.max_files).withColumn(day, F.to_date("event_ts"))
+    run_numbered_batches(workspace, "feature_drift", dated, store, pace)
     return scores.read()
 
 
-def watch_predictions(workspace: Workspace, pace: Pace = CATCH_UP, horizon: str | None = None) -> DataFrame:
+def watch_predictions(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep confusion counts and fraud-rate drift per model version and day; returns that table."""
     baseline = require_baseline(workspace.state("training_runs"))
-    figures = workspace.table("model_monitor", "scored_day", VERSION)
+    day = "scored_day"
+    figures = workspace.table("model_monitor/figures", day, VERSION, slice_by=by_day(day))
+    tally = DailyTally(workspace, "model_monitor", DELIVERY_KEYS["prediction_log"], day, [VERSION])
+
+    def count(predictions: DataFrame) -> DataFrame:
+        flagged = F.when(F.col(SCORE).between(0.0, 1.0), likely_fraud())
+        return predictions.groupBy(VERSION, day).agg(F.count("*").alias("n_rows"), *confusion_counts(flagged))
 
-    def store(counts: DataFrame) -> None:
+    def store(predictions: DataFrame, batch_no: int) -> None:
+        sums = (F.sum(name).alias(name) for name in ("n_rows", *CONFUSION))
+        counts = tally.add(predictions, batch_no, count).groupBy(VERSION, day).agg(*sums)
         tn, fp, fn, tp = map(F.col, CONFUSION)
         figures.upsert(
             with_rates(counts)
@@ -60,18 +108,6 @@ def watch_predictions(workspace: Workspace, pace: Pace = CATCH_UP, horizon: str
             .withColumn("rate_drifted", holds(F.col("rate_drift") > DRIFT_LIMIT))
         )
 
-    predictions = _each_once(workspace, "prediction_log", "scored_ts", pace, horizon)
-    flagged = F.when(F.col(SCORE).between(0.0, 1.0), likely_fraud())
-    daily = predictions.groupBy(VERSION, F.to_date("scored_ts").alias("scored_day")).agg(
-        F.count("*").alias("n_rows"), *confusion_counts(flagged)
-    )
-    run_stream(workspace, "model_monitor", daily, store, pace, "update")
+    dated = workspace.stream("prediction_log", pace.max_files).withColumn(day, F.to_date("scored_ts"))
+    run_numbered_batches(workspace, "model_monitor", dated, store, pace)
     return figures.read()
-
-
-def _each_once(workspace: Workspace, feed: str, moment: str, pace: Pace, horizon: str | None) -> DataFrame:
-    deliveries, key = workspace.stream(feed, pace.max_files), DELIVERY_KEYS[feed]
-    if horizon is None:
-        return deliveries.dropDuplicates([key])
-    timed = deliveries.withColumn("_moment", F.col(moment).cast("timestamp"))
-    return timed.withWatermark("_moment", horizon).dropDuplicates([key, "_moment"]).drop("_moment")

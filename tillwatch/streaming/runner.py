@@ -1,21 +1,12 @@
 """Running a stream into stored tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillwatch.sources.workspace import Workspace
 
-# State lives on disk and only its changes are uploaded, so it may outgrow the executors' memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,40 +24,23 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    workspace: Workspace,
-    name: str,
-    stream: DataFrame,
-    store: Callable[[DataFrame], None],
-    pace: Pace,
-    output_mode: str = "append",
+    workspace: Workspace, name: str, stream: DataFrame, store: Callable[[DataFrame], None], pace: Pace
 ) -> None:
     """Pass each batch of `stream` to `store`, and remember the progress under `name`.
 
     After a stop Spark offers the unfinished batch again, so `store` must be safe to repeat.
     """
+    run_numbered_batches(workspace, name, stream, lambda batch, _: store(batch), pace)
+
+
+def run_numbered_batches(
+    workspace: Workspace, name: str, stream: DataFrame, store: Callable[[DataFrame, int], None], pace: Pace
+) -> None:
+    """Like `run_stream`, but `store` also gets the batch's number, which stays the same when it is offered again."""
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, _: store(batch))
-        .option("checkpointLocation", workspace.location(f"checkpoints/{name}"))
-        .trigger(**trigger)
-    )
-    with _state_on_disk(workspace.spark):
-        query = writer.start()
+    writer = stream.writeStream.foreachBatch(store).trigger(**trigger)
+    query = writer.option("checkpointLocation", workspace.location(f"checkpoints/{name}")).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

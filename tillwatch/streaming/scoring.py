@@ -1,7 +1,7 @@
 """Answering requests and form entries as they arrive.
 
 These streams keep no state. The result tables themselves say what has been answered, so a retry is
-recognised however late it comes.
+recognised however late it comes. They are sliced by day, and a batch reads only its own days.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from tillwatch.operators.forms import FORM_FIELDS
 from tillwatch.operators.selection import without_copies
 from tillwatch.plans.scoring import RequestDesk
 from tillwatch.runtime import materialize, run_concurrently
+from tillwatch.sources.stores import by_day
 from tillwatch.sources.workspace import Workspace
 from tillwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -26,8 +27,8 @@ def serve_requests(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
 def serve_forms(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
     """Answer the stream of form entries; returns every stored result and refusal."""
     model = Registry(workspace).serving().model
-    results = workspace.table("form_results", "entry_id")
-    refusals = workspace.table("form_refusals", "entry_id")
+    results = workspace.table("form_results", "entry_id", slice_by=by_day("entry_ts"))
+    refusals = workspace.table("form_refusals", "entry_id", slice_by=by_day("entry_ts"))
 
     def store(entries: DataFrame) -> None:
         answers = materialize(answer_forms(without_copies(entries, "entry_id"), model))

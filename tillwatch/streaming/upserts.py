@@ -7,16 +7,21 @@ from tillwatch.operators.selection import unusable, usable, without_copies
 from tillwatch.operators.studies import ENTRY_KEY, RECENCY, current_entries
 from tillwatch.runtime import materialize, run_concurrently
 from tillwatch.schema import FEATURES_AND_LABEL, ID, MERCHANT
+from tillwatch.sources.stores import by_day, by_range
 from tillwatch.sources.workspace import Workspace
 from tillwatch.streaming.runner import CATCH_UP, Pace, run_stream
 
+PAYMENTS_PER_SLICE = 2**24
+STUDIES_PER_SLICE = 2**10
+
 
 def merge_live_payments(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
     """Merge usable live payments into a table that starts as the usable history, and return that table.
 
     A live payment replaces a stored one with its id. Unusable ones are quarantined, each once.
     """
-    payments, quarantine = workspace.table("training_payments", ID), workspace.table("live_quarantine", ID)
+    payments = workspace.table("training_payments", ID, slice_by=by_range(ID, PAYMENTS_PER_SLICE))
+    quarantine = workspace.table("live_quarantine", ID, slice_by=by_day("event_ts"))
     if not payments.exists():
         payments.replace(_usable_from("history", workspace.history()))
 
@@ -34,7 +39,7 @@ def merge_live_payments(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFram
 
 def merge_run_records(workspace: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
     """Merge the run log into a table with the latest value of each entry, and return that table."""
-    entries = workspace.table("run_entries", *ENTRY_KEY)
+    entries = workspace.table("run_entries", *ENTRY_KEY, slice_by=by_range("study_id", STUDIES_PER_SLICE))
 
     def store(records: DataFrame) -> None:
         entries.upsert_newer(current_entries(records), RECENCY)
