@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.awkward import write_awkward_tables
 from tillwatch.runtime import build_session
@@ -27,6 +28,21 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def hidden_plans(spark, monkeypatch) -> list[DataFrame]:
+    """Gathers every table that is checkpointed or written, whose plan a job's result no longer shows."""
+    gathered, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def noted(rows: DataFrame) -> DataFrame:
+        gathered.append(rows)
+        return rows
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(noted(rows))))
+    return gathered
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

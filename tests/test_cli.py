@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import fetch, usable_history
 from tillwatch.cli import main
 
 
@@ -36,3 +37,11 @@ def test_a_named_query_keeps_its_result(run, workspace):
 
 def test_absent_input_gives_a_failing_status(run, workspace):
     assert run("explore", "--payments", workspace.location("absent.csv")) == 1
+
+
+def test_a_rebalanced_training_set_is_delivered_with_its_features(run, workspace, tiny_dir):
+    assert run("rebalance", "smote_tomek") == 0
+    written, history = fetch(workspace.table("training_sets/smote_tomek").read(), "txn_id"), usable_history(tiny_dir)
+    real = written[~written.is_synthetic].drop(columns="is_synthetic")
+    assert written.class_label.mean() == 0.5 and written.notna().all(axis=None)
+    assert len(real.merge(history)) == len(real) > 0.95 * len(history)

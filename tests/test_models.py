@@ -1,26 +1,31 @@
 """Fitting, trimming, saving and cross-validating classifiers."""
 
 import math
+from dataclasses import asdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tests.support import auc_by_pairs, fetch, invent_payments, to_spark
+from tests.support import auc_by_pairs, fetch, invent_payments, payments_on_a_line, to_spark
 from tillwatch.errors import ClassSizeError, ModelError
 from tillwatch.functions.numeric import spread
-from tillwatch.models import learners, registry
+from tillwatch.models import registry, table_forest
 from tillwatch.models.fraud_model import FraudModel
-from tillwatch.models.learners import Boosting, Forest, Logistic, TrainingSet, export_trees, fit_all
+from tillwatch.models.learners import Boosting, Forest, Logistic, SweptBoosting, TrainingSet, export_trees, fit_all
 from tillwatch.models.search import auc_trials, recall_trials
 from tillwatch.models.table_forest import TableForest
 from tillwatch.models.validation import first_best, score_out_of_fold
 from tillwatch.operators.scaling import Scaler
 from tillwatch.plans.baseline_models import score_with_holdout
+from tillwatch.plans.evaluation import compare_versions
 from tillwatch.schema import FEATURES
+from tillwatch.sources.stores import StoredTable
 
 
 @pytest.fixture(scope="module")
@@ -66,18 +71,54 @@ def test_trimmed_forests_keep_their_limits_and_survive_saving(spark, payments, t
 
 
 def test_a_stored_forest_too_large_to_broadcast_gives_the_same_answers(workspace, monkeypatch):
-    broadcast = registry.Registry(workspace).version(5).model
-    monkeypatch.setattr(registry, "BROADCAST_NODES", 100)
-    joined = registry.Registry(workspace).version(5).model
-    assert isinstance(joined.classifier, TableForest)
-    assert scores_of(joined, workspace.live()) == scores_of(broadcast, workspace.live())
-    np.testing.assert_allclose(joined.classifier.importances(FEATURES), broadcast.classifier.importances(FEATURES))
-
-
-def test_leaves_grow_to_keep_a_deep_forest_within_the_node_budget(spark, payments, monkeypatch):
-    monkeypatch.setattr(learners, "MAX_NODES", 100)
-    [forest] = fit_all(payments, [Forest(4, max_depth=30)])
-    assert forest.to_table(spark).count() <= 100
+    version = registry.Registry(workspace).version(5)
+    broadcast, compared = version.load(), fetch(compare_versions(workspace, workspace.live()), "model_version")
+    monkeypatch.setattr(table_forest, "BROADCAST_NODES", version.entry["n_nodes"] - 1)
+    grouped = version.load()
+    assert isinstance(grouped.classifier, TableForest) and len(grouped.classifier.groups) == 2
+    assert scores_of(grouped, workspace.live()) == scores_of(broadcast, workspace.live())
+    np.testing.assert_allclose(grouped.classifier.importances(FEATURES), broadcast.classifier.importances(FEATURES))
+    pd.testing.assert_frame_equal(fetch(compare_versions(workspace, workspace.live()), "model_version"), compared)
+
+
+def test_a_fit_too_large_to_collect_is_exported_and_trimmed_by_spark(spark, payments, monkeypatch):
+    settings = [Forest(3, max_depth=4, min_split=40), Forest(6, max_depth=30)]
+    collected = [fetch(forest.to_table(spark), "tree_no", "node_no") for forest in fit_all(payments, settings)]
+    monkeypatch.setattr(table_forest, "BROADCAST_NODES", len(collected[1]) - 1)
+    small, large = fit_all(payments, settings)
+    assert isinstance(large, TableForest) and not isinstance(small, TableForest)
+    for forest, expected in zip((small, large), collected, strict=True):
+        pd.testing.assert_frame_equal(fetch(forest.to_table(spark), "tree_no", "node_no"), expected)
+
+
+def test_a_bound_on_the_fitted_rows_changes_no_other_setting(spark, payments):
+    assert TrainingSet.of(payments, max_rows=300).sizes == {0: 280, 1: 20}
+    settings = [Forest(10, 30, min_leaf=leaf, max_rows=rows) for leaf, rows in ((1, 300), (4, 300), (1, None))]
+    for learner, forest in zip(settings, fit_all(payments, settings), strict=True):
+        nodes = fetch(forest.to_table(spark), "tree_no", "node_no")
+        assert nodes.n_samples.min() == learner.min_leaf
+        assert nodes.n_samples[nodes.node_no == 1].mean() == pytest.approx(learner.max_rows or 1500, rel=0.1)
+
+
+def test_a_swept_stump_takes_one_newton_step(spark):
+    # Each half has 8 rows with residual 1/2 and curvature 1/4, so its leaf is 4 / (2 + 1) times the rate.
+    halves = payments_on_a_line(spark, range(16), [0] * 8 + [1] * 8)
+    [stump] = fit_all(halves, [SweptBoosting(n_trees=1, max_depth=1, learning_rate=0.3)])
+    assert scores_of(FraudModel(stump), halves) == pytest.approx(np.repeat(1 / (1 + np.exp([0.4, -0.4])), 8))
+
+
+def test_swept_boosting_keeps_its_settings_and_ranks_as_well_as_mllib(spark, payments):
+    settings = [SweptBoosting(30, 2, 0.2), SweptBoosting(25, 4, 0.3, 0.6, 0.1), Boosting(10, 2, 0.2)]
+    plain, sampled, by_mllib = fit_all(payments, settings)
+    nodes = fetch(sampled.to_table(spark), "tree_no", "node_no")
+    assert nodes.tree_no.nunique() == 25 and 2**4 <= nodes.node_no.max() < 2**5
+    assert nodes[~nodes.is_leaf].groupby("tree_no").split_feature.nunique().max() == 3
+    assert nodes.n_samples[nodes.node_no == 1].mean() == pytest.approx(900, rel=0.03)
+
+    unseen = invent_payments(900, 100, separation=1.5, seed=1)
+    scores = (scores_of(FraudModel(it), to_spark(spark, unseen)) for it in (plain, by_mllib))
+    swept_auc, mllib_auc = (auc_by_pairs(unseen.class_label, it) for it in scores)
+    assert swept_auc > max(mllib_auc - 0.01, 0.93)
 
 
 @pytest.mark.parametrize("learner", [Logistic(), Forest(8, 5), Boosting(5)], ids=lambda it: type(it).__name__)
@@ -101,6 +142,15 @@ def test_a_damaged_model_is_passed_over(spark, payments, tmp_path):
     assert FraudModel.load_first(spark, [absent, damaged, sound]) == model
 
 
+def test_a_passing_fault_is_not_taken_for_a_damaged_model(spark, tmp_path, monkeypatch):
+    def unreachable(_table):
+        raise PySparkException("the storage timed out on purpose")
+
+    monkeypatch.setattr(StoredTable, "read", unreachable)
+    with pytest.raises(PySparkException):
+        FraudModel.load_first(spark, [str(tmp_path)])
+
+
 def test_a_forest_does_not_depend_on_the_order_of_its_input(payments):
     shuffled = payments.orderBy("v7").repartition(5)
     first, second = (FraudModel.fit(rows, Forest(10, 8, balanced=True)) for rows in (payments, shuffled))
@@ -145,6 +195,34 @@ def test_searches_draw_different_settings_within_their_ranges():
     assert all(3 <= trial.max_depth <= 15 and 50 <= trial.n_trees <= 300 for trial in auc_trials(Boosting))
 
 
+@pytest.mark.parametrize(
+    ("trials", "ranges"),
+    [
+        (
+            [asdict(trial.forest) | {"threshold": trial.threshold} for trial in recall_trials()],
+            {"max_depth": (5, 30), "min_split": (2, 10), "min_leaf": (1, 5), "threshold": (0.1, 0.5)},
+        ),
+        ([*map(asdict, auc_trials(Forest))], {"max_depth": (5, 30), "min_split": (2, 20), "min_leaf": (1, 10)}),
+        (
+            [*map(asdict, auc_trials(Boosting))],
+            {"max_depth": (3, 15), "learning_rate": (0.01, 0.3), "row_share": (0.6, 1), "feature_share": (0.6, 1)},
+        ),
+    ],
+    ids=["recall", "forest", "boosting"],
+)
+def test_every_setting_covers_its_range_independently_of_the_others(trials, ranges):
+    ranges = ranges | {"n_trees": (50, 300)}
+    settings = pd.DataFrame(trials)[list(ranges)]
+    for name, limits in ranges.items():
+        fifths, _ = np.histogram(settings[name], 5, limits)
+        assert fifths.sum() == len(trials) and fifths.min() >= len(trials) // 10
+    assert np.abs(np.triu(settings.corr(), 1)).max() < 2.5 / math.sqrt(len(trials))
+
+
+def test_class_weight_is_not_tied_to_leaf_size():
+    assert len({(trial.forest.min_leaf, trial.forest.balanced) for trial in recall_trials()}) >= 9
+
+
 def test_the_first_of_the_best_wins():
     assert first_best([None, 0.0, 0.9, 0.9]) == 2
     assert first_best([None, 0.0]) == 1

@@ -19,10 +19,11 @@ from tillwatch.operators.baselines import Baseline
 from tillwatch.operators.decay import with_decay
 from tillwatch.operators.drift import compare_profiles, drift_verdicts, feature_profile
 from tillwatch.plans.evaluation import evaluate
-from tillwatch.plans.monitoring import CYCLE, DAY, monitor, monitor_daily, retrain_on_decay
+from tillwatch.plans.monitoring import CYCLE, DAY, monitor, monitor_daily, monitor_exports, retrain_on_decay
 from tillwatch.plans.scoring import score_payments, score_requests
 from tillwatch.queries.monitoring import sampled_feature_drift
 from tillwatch.queries.preparation import reference_sample
+from tillwatch.schema import RAW_NAMES
 
 FRAUD_RATE = 0.05
 TRIALS = [RecallTrial(Forest(15, 6), 0.3)]
@@ -64,6 +65,38 @@ def test_sampled_drift_is_measured_against_the_reference_sample(spark, small_dir
     np.testing.assert_allclose(compared.reference_std, sample[compared.feature_name].std())
 
 
+def test_sampling_noise_is_not_taken_for_drift(spark, tmp_path):
+    history = invent_payments(5000, 0)
+    history.loc[0, "amount"] = 1e6
+    for name in ("card_txns", "live_txns"):
+        write_table(tmp_path, name, to_arrow(history))
+    compared = fetch(sampled_feature_drift(spark, str(tmp_path)), "feature_name")
+    assert compared.self_score[0] == pytest.approx(compared.drift_score[0]) and compared.drift_score[0] > 0.1
+    assert not compared.drifted.any()
+
+
+def test_each_export_gets_its_own_report_and_can_be_checked_again(served):
+    def export(file_id, payments):
+        lines = payments.drop(columns="txn_id").rename(columns=RAW_NAMES).to_csv(index=False).splitlines()
+        return [(file_id, number, line) for number, line in enumerate(lines, 1)]
+
+    def check(lines):
+        monitor_exports(served, served.spark.createDataFrame(lines, "file_id long, line_no long, raw_line string"))
+        alerts = served.table("export_monitoring/alerts").read().collect()
+        reports = served.table("export_monitoring/reports").read().collect()
+        details = {row.file_id: [alert.description.partition("; ")[2] for alert in row.alerts] for row in reports}
+        return sorted(alerts), details
+
+    history = fetch(served.history(), "txn_id")
+    renamed, moved = history.rename(columns={"v3": "W"}), history.assign(v5=history.v5 + 9)
+    assert check([*export(1, history), *export(2, renamed), *export(3, moved)]) == (
+        [(2, 1, 1, 0, "WARNING")],
+        {1: [], 2: ["missing columns: V3; new columns: W"], 3: ["drifted features: v5"]},
+    )
+    assert check(export(2, history)) == ([], {1: [], 2: [], 3: ["drifted features: v5"]})
+    assert served.table("export_monitoring/log").read().count() == 3
+
+
 def test_every_kind_of_drift_gets_its_level(served):
     history = served.history()
     cases = {

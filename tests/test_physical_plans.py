@@ -6,8 +6,10 @@ import pytest
 
 from tillwatch.models.registry import Registry
 from tillwatch.models.serving import answer_payments, answer_requests
+from tillwatch.operators.curves import operating_points
 from tillwatch.operators.exports import parse_lines
 from tillwatch.operators.splitting import fold_by_class, split_by_class, undersample
+from tillwatch.plans.monitoring import monitor
 from tillwatch.queries import evaluation, profiling
 
 
@@ -53,3 +55,16 @@ def test_scoring_is_one_narrow_pass(workspace, plan_of):
 def test_csv_lines_are_split_once_and_not_shuffled(workspace, plan_of):
     plan = plan_of(parse_lines(workspace.read("csv_lines")))
     assert plan.count("split(") == 1 and "hashpartitioning" not in plan
+
+
+def test_monitoring_makes_no_copy_of_the_feed(workspace, hidden_plans):
+    monitor(workspace, workspace.live())
+    assert hidden_plans and not [rows for rows in hidden_plans if "v1" in rows.columns]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_points_of_a_curve_are_not_shuffled_again_after_their_ranges(workspace, plan_of, hidden_plans):
+    points = operating_points(workspace.outcomes(), ["model_version"])
+    ranges, offsets = hidden_plans
+    assert "rangepartitioning" in plan_of(ranges) and "score" not in offsets.columns
+    assert "hashpartitioning" not in plan_of(points) and "BroadcastHashJoin" in plan_of(points)

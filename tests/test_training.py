@@ -18,7 +18,14 @@ from tillwatch.models.search import RecallTrial
 from tillwatch.operators.baselines import require_baseline
 from tillwatch.operators.studies import apply_gates, final_metrics, winning_trials
 from tillwatch.plans.baseline_models import compare_baselines
-from tillwatch.plans.experiments import SAMPLERS, rank_families, rank_samplers, run_experiments, tune_penalty
+from tillwatch.plans.experiments import (
+    SAMPLERS,
+    Experiment,
+    rank_families,
+    rank_samplers,
+    run_experiments,
+    tune_penalty,
+)
 from tillwatch.plans.monitoring import monitor
 from tillwatch.plans.preprocessing import preprocess, processed_sets
 from tillwatch.plans.records import register_passing_studies, save_snapshot
@@ -108,7 +115,8 @@ def test_a_restarted_run_is_checked_against_the_run_before_it(workspace):
 
 def test_training_stops_on_unfit_input(workspace):
     history = workspace.history()
-    for unfit in (history.where("false"), history.drop("class_label"), history.withColumn("v29", F.lit(0.0))):
+    widened, unlabelled = history.withColumn("v29", F.lit(0.0)), history.withColumn("class_label", F.expr("int(NULL)"))
+    for unfit in (history.where("false"), history.drop("class_label"), widened, unlabelled):
         with pytest.raises(InputError):
             train(workspace, unfit)
 
@@ -151,6 +159,7 @@ def test_oversamplers_fail_alone_when_frauds_are_too_few(spark):
     samplers = {name: SAMPLERS[name] for name in ("smote", "smote_enn", "tomek")}
     rows = fetch(rank_samplers(to_spark(spark, invent_payments(100, 8)), samplers), "sampler_name")
     assert rows.samples_after.notna().tolist() == rows.is_best.tolist() == [False, False, True]
+    assert rows.failure[:2].str.startswith("ClassSizeError").all()
 
 
 def test_families_and_penalties_are_chosen_on_validation(spark):
@@ -169,9 +178,10 @@ def test_experiments_go_on_after_a_failed_sampler_and_report_their_choices(works
     def broken(_rows):
         raise RuntimeError("this sampler fails on purpose")
 
+    payments = to_spark(workspace.spark, invent_payments(900, 100, separation=1.5))
     candidates = run_experiments(
         workspace,
-        to_spark(workspace.spark, invent_payments(900, 100, separation=1.5)),
+        payments,
         samplers={"broken": [broken], "smote": SAMPLERS["smote"]},
         families={"stump": Boosting(1, 1), "forest": Forest(20, 6)},
         draw_trials=lambda family: [family(n_trees=1, max_depth=1), family(n_trees=25, max_depth=7)],
@@ -185,5 +195,10 @@ def test_experiments_go_on_after_a_failed_sampler_and_report_their_choices(works
 
     gain = workspace.table("experiments/tuning_gain").read().first()
     assert gain.auc_gain == trial.test_auc - model.test_auc
+    assert gain.test_f1 == pytest.approx(2 / (1 / gain.test_precision + 1 / gain.test_recall))
+    stored = workspace.table("experiments/candidates").read()
+    assert stored.select("failure").dropna().collect() == [("RuntimeError: this sampler fails on purpose",)]
+    saved = FraudModel.load(workspace.spark, workspace.location("experiments/model"))
+    assert saved.threshold == Experiment.on(payments).best_threshold(saved.classifier)
     rates = workspace.table("experiments/thresholds").read().collect()
     assert {row.threshold: row.f1_fraud for row in rates}[model.threshold] == model.test_f1

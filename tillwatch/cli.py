@@ -4,26 +4,31 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillwatch.errors import TillwatchError
+from tillwatch.models.learners import DEEP_FIT_ROWS
 from tillwatch.models.registry import STAGES, Registry
+from tillwatch.models.search import auc_trials, recall_trials
 from tillwatch.models.serving import PROBABILITY, answer_payments
 from tillwatch.operators.quality import label_checks
 from tillwatch.operators.selection import without_copies
-from tillwatch.plans import monitoring, records, scoring
+from tillwatch.plans import monitoring, rebalancing, records, scoring
 from tillwatch.plans.baseline_models import compare_baselines
+from tillwatch.plans.custom_features import train_score_and_monitor
 from tillwatch.plans.evaluation import compare_versions, evaluate
-from tillwatch.plans.experiments import run_experiments
+from tillwatch.plans.experiments import UNTUNED_TREES, run_experiments, tune_trees
 from tillwatch.plans.exploration import explore, validate
 from tillwatch.plans.ingest import ingest_exports
 from tillwatch.plans.preprocessing import preprocess
+from tillwatch.plans.promotion import promote_and_score
 from tillwatch.plans.training import train
 from tillwatch.plans.tuning import tune_for_recall
 from tillwatch.queries import find_queries
 from tillwatch.runtime import build_session
-from tillwatch.schema import ID
+from tillwatch.schema import ID, LABEL
 from tillwatch.sources.files import read_lines, read_payments, write_payments
 from tillwatch.sources.synthetic import synthetic_payments
 from tillwatch.sources.workspace import Workspace
@@ -55,6 +60,10 @@ _OPTIONS = {
     "--model": {"action": "append", "default": [], "help": "a saved model to try; may be repeated"},
     "--rows": {"type": int, "default": 10_000, "help": "how many payments to generate"},
     "--interval": {"help": 'keep running, with a batch every, say, "1 minute" (default: catch up and stop)'},
+    "--feature": {"action": "append", "help": "a numeric column to learn from; may be repeated (default: all)"},
+    "--family": {"action": "append", "choices": list(UNTUNED_TREES), "help": "may be repeated (default: both)"},
+    "--fit-rows": {"type": int, "default": DEEP_FIT_ROWS, "help": "the most rows that one tree trial is fitted on"},
+    "method": {"choices": list(rebalancing.METHODS)},
     "stream": {"choices": list(STREAMS)},
     "name": {"choices": sorted(find_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "table": {"help": "the table's path within the output folder"},
@@ -83,6 +92,10 @@ def _live(workspace: Workspace, options: Options) -> DataFrame:
     return workspace.live()
 
 
+def _exports(workspace: Workspace, options: Options) -> DataFrame:
+    return read_lines(workspace.spark, options.exports) if options.exports else workspace.read("csv_lines")
+
+
 @_command("generate", "--rows")
 def _generate(workspace: Workspace, options: Options) -> DataFrame:
     """Write invented payments as CSV to <output>/synthetic, and check them."""
@@ -94,8 +107,7 @@ def _generate(workspace: Workspace, options: Options) -> DataFrame:
 @_command("ingest", "--exports")
 def _ingest(workspace: Workspace, options: Options) -> DataFrame:
     """Load raw CSV exports into a typed table and quarantine bad lines."""
-    lines = read_lines(workspace.spark, options.exports) if options.exports else workspace.read("csv_lines")
-    return ingest_exports(workspace, lines).groupBy("status").count()
+    return ingest_exports(workspace, _exports(workspace, options)).groupBy("status").count()
 
 
 @_command("explore", "--payments")
@@ -116,28 +128,51 @@ def _preprocess(workspace: Workspace, options: Options) -> DataFrame:
     return preprocess(workspace, _history(workspace, options))
 
 
+@_command("rebalance", "method", "--payments")
+def _rebalance(workspace: Workspace, options: Options) -> DataFrame:
+    """Write a training set that is rebalanced by one method to <output>/training_sets/<method>."""
+    rebalancing.rebalance(workspace, _history(workspace, options), options.method)
+    return rebalancing.training_set(workspace, options.method).read().groupBy(LABEL, "is_synthetic").count()
+
+
 @_command("baselines", "--payments")
 def _baselines(workspace: Workspace, options: Options) -> DataFrame:
     """Compare class-weighted logistic regression with a class-weighted forest."""
     return compare_baselines(workspace, _history(workspace, options))
 
 
-@_command("experiments", "--payments")
+@_command("experiments", "--payments", "--fit-rows")
 def _experiments(workspace: Workspace, options: Options) -> DataFrame:
     """Choose a way to rebalance, a model family, its settings and a threshold."""
-    return run_experiments(workspace, _history(workspace, options)).where("chosen")
+    draw_trials = partial(auc_trials, max_rows=options.fit_rows)
+    return run_experiments(workspace, _history(workspace, options), draw_trials=draw_trials).where("chosen")
+
+
+@_command("tune-trees", "--payments", "--family", "--fit-rows")
+def _tune_trees(workspace: Workspace, options: Options) -> DataFrame:
+    """Search forests and boosted trees for the best ROC AUC."""
+    families = {name: UNTUNED_TREES[name] for name in options.family or UNTUNED_TREES}
+    trials = workspace.table("tree_trials")
+    trials.replace(tune_trees(_history(workspace, options), families, partial(auc_trials, max_rows=options.fit_rows)))
+    return trials.read().where("is_best")
+
 
+@_command("custom-features", "--payments", "--feature")
+def _custom_features(workspace: Workspace, options: Options) -> DataFrame:
+    """Train on chosen columns, then score and monitor the production payments."""
+    return train_score_and_monitor(workspace, _history(workspace, options), workspace.live(), options.feature)
 
-@_command("tune", "--payments")
+
+@_command("tune", "--payments", "--fit-rows")
 def _tune(workspace: Workspace, options: Options) -> DataFrame:
     """Search forests and thresholds for the best fraud recall."""
-    return tune_for_recall(workspace, _history(workspace, options))
+    return tune_for_recall(workspace, _history(workspace, options), recall_trials(max_rows=options.fit_rows))
 
 
-@_command("train", "--payments", "--trigger")
+@_command("train", "--payments", "--trigger", "--fit-rows")
 def _train(workspace: Workspace, options: Options) -> DataFrame:
     """Tune, test, gate and register a model, and save a new baseline."""
-    return train(workspace, _history(workspace, options), options.trigger)
+    return train(workspace, _history(workspace, options), options.trigger, recall_trials(max_rows=options.fit_rows))
 
 
 @_command("snapshot", "--payments", "--trigger")
@@ -149,7 +184,19 @@ def _snapshot(workspace: Workspace, options: Options) -> DataFrame:
 @_command("register")
 def _register(workspace: Workspace, _: Options) -> DataFrame:
     """Give every logged study that passes the gates a staging version."""
-    return records.register_passing_studies(workspace, workspace.read("run_records"))
+    return records.register_passing_studies(workspace, workspace.all_run_records())
+
+
+@_command("sign", "--payments")
+def _sign(workspace: Workspace, options: Options) -> DataFrame:
+    """Store every loadable version's signature with a worked example."""
+    return Registry(workspace).sign_with_example(_history(workspace, options))
+
+
+@_command("promote", "--payments")
+def _promote(workspace: Workspace, options: Options) -> DataFrame:
+    """Move the newest staged version to production, and score payments with it."""
+    return promote_and_score(workspace, _live(workspace, options))
 
 
 @_command("set-stage", "number", "stage")
@@ -207,6 +254,12 @@ def _monitor_daily(workspace: Workspace, options: Options) -> DataFrame:
     return monitoring.monitor_daily(workspace, _live(workspace, options), options.trigger)
 
 
+@_command("monitor-exports", "--exports", "--trigger")
+def _monitor_exports(workspace: Workspace, options: Options) -> DataFrame:
+    """Run one cycle of schema and drift checks per CSV export."""
+    return monitoring.monitor_exports(workspace, _exports(workspace, options), options.trigger)
+
+
 @_command("retrain", "--payments")
 def _retrain(workspace: Workspace, options: Options) -> DataFrame:
     """Run a monitoring cycle, and retrain if the serving version has decayed."""

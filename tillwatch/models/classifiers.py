@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import ModelError
 from tillwatch.functions.numeric import as_vector
-from tillwatch.models.traversal import Nodes, leaf_sums, splitting_nodes
+from tillwatch.models.traversal import Nodes, leaf_sums
 from tillwatch.operators.arrays import as_matrix
 from tillwatch.schema import FEATURES
 
-# The most nodes that a `TreeEnsemble` may have. Fits are bounded by this; real forests stay far below it.
-MAX_NODES = 2**26
-
 
 class Classifier(ABC):
     """A fitted model over features in a fixed order."""
@@ -36,6 +33,9 @@ class Classifier(ABC):
     def importances(self, features: Sequence[str]) -> np.ndarray:
         """Per feature, its coefficient or else its share of the impurity decrease, averaged over the trees."""
 
+    def release(self) -> None:
+        """Free the executors' copies of the model, if they have any. It can still be used."""
+
 
 @dataclass(frozen=True)
 class LinearModel(Classifier):
@@ -69,19 +69,19 @@ class TreeEnsemble(Classifier):
     @classmethod
     def from_arrays(cls, spark: SparkSession, columns: Nodes, *, boosted: bool = False) -> Self:
         """From arrays tree_no, node_no, is_leaf, feature, split_at, n_samples, weight and value."""
-        if not 0 < len(columns["node_no"]) <= MAX_NODES:
-            raise ModelError(f"an ensemble needs 1 to {MAX_NODES} nodes, not {len(columns['node_no'])}")
         order = np.lexsort((columns["node_no"], columns["tree_no"]))
         nodes = {name: values[order] for name, values in columns.items()}
         nodes["tree_no"] = np.cumsum(nodes["node_no"] == 1, dtype=np.int32)
         address = (nodes["tree_no"].astype(np.int64) << 33) + nodes["node_no"]
         nodes["left"] = np.searchsorted(address, address + nodes["node_no"]).astype(np.int32)
+        nodes["roots"] = np.flatnonzero(nodes["node_no"] == 1)
+        nodes["split_rows"] = np.where(nodes["is_leaf"], -1, np.maximum(nodes["n_samples"], 0))
         depth = int(nodes["node_no"].max()).bit_length() - 1
         return cls(spark.sparkContext.broadcast(nodes), int(nodes["tree_no"][-1]), depth, boosted=boosted)
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str] = FEATURES, boosted: bool = False) -> Self:
-        """From the rows of one model in the layout of `to_table`, in which `weight` is optional."""
+        """From rows in the layout of `to_table`, `weight` being optional. `load_trees` checks their number first."""
         columns = table.select(
             "tree_no",
             "node_no",
@@ -90,7 +90,7 @@ class TreeEnsemble(Classifier):
             "n_samples",
             F.when(F.col("is_leaf"), 0).otherwise(feature_position(features)).alias("feature"),
             F.col("weight" if "weight" in table.columns else "n_samples").cast("double").alias("weight"),
-            F.col(_value_column(boosted)).alias("value"),
+            F.col(value_column(boosted)).alias("value"),
         ).toArrow()
         arrays = {name: columns[name].to_numpy() for name in columns.column_names}
         if (arrays["feature"] < 0).any():
@@ -109,7 +109,7 @@ class TreeEnsemble(Classifier):
             "split_feature": np.where(splits, np.array(features)[nodes["feature"]], ""),
             "split_at": np.where(splits, nodes["split_at"], 0.0),
             "n_samples": nodes["n_samples"],
-            _value_column(self.boosted): nodes["value"],
+            value_column(self.boosted): nodes["value"],
             "weight": nodes["weight"],
         }
         return spark.createDataFrame(pa.table({name: values[reached] for name, values in columns.items()}))
@@ -119,6 +119,10 @@ class TreeEnsemble(Classifier):
         return replace(self, n_trees=n_trees, max_depth=min(max_depth, self.max_depth), min_split=min_split)
 
     def with_score(self, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+        return rows.withColumn(name, probability_of(self.leaf_sum(features), self.n_trees, self.boosted))
+
+    def leaf_sum(self, features: Sequence[str]) -> Column:
+        """The sum of the leaves that a row reaches."""
         # Thousands of nested CASE branches would exceed what the JVM compiles, so trees are walked in NumPy.
         nodes, width, limits = self.nodes, len(features), (self.n_trees, self.max_depth, self.min_split)
 
@@ -126,10 +130,16 @@ class TreeEnsemble(Classifier):
         def leaf_sum(vectors: pa.Array) -> pa.Array:
             return pa.array(leaf_sums(nodes.value, as_matrix(vectors, width), *limits))
 
-        total = leaf_sum(as_vector(features))
-        return rows.withColumn(name, _sigmoid(total) if self.boosted else total / self.n_trees)
+        return leaf_sum(as_vector(features))
+
+    def release(self) -> None:
+        self.nodes.unpersist()
 
     def importances(self, features: Sequence[str]) -> np.ndarray:
+        return shares(self.summed_shares(features))
+
+    def summed_shares(self, features: Sequence[str]) -> np.ndarray:
+        """Per feature, the sum over the trees of its share of each tree's impurity decrease."""
         nodes, parents = self.nodes.value, np.flatnonzero(self._splits())
         # For two classes the Gini decrease is proportional to how far the children lie from their parent.
         decrease = sum(
@@ -138,11 +148,17 @@ class TreeEnsemble(Classifier):
         )
         by_tree = np.zeros((self.n_trees, len(features)))
         np.add.at(by_tree, (nodes["tree_no"][parents] - 1, nodes["feature"][parents]), decrease)
-        return shares(shares(by_tree).sum(axis=0))
+        return shares(by_tree).sum(axis=0)
 
     def _splits(self) -> np.ndarray:
         nodes = self.nodes.value
-        return (nodes["tree_no"] <= self.n_trees) & splitting_nodes(nodes, self.max_depth, self.min_split)
+        grown = (nodes["tree_no"] <= self.n_trees) & (nodes["node_no"] < 2**self.max_depth)
+        return grown & (nodes["split_rows"] >= self.min_split)
+
+
+def probability_of(leaf_sum: Column, n_trees: int, boosted: bool) -> Column:
+    """The fraud probability that follows from the leaves of all trees."""
+    return _sigmoid(leaf_sum) if boosted else leaf_sum / n_trees
 
 
 def feature_position(features: Sequence[str]) -> Column:
@@ -160,5 +176,6 @@ def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _value_column(boosted: bool) -> str:
+def value_column(boosted: bool) -> str:
+    """What a table of nodes calls their values."""
     return "log_odds" if boosted else "fraud_share"

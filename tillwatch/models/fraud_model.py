@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import InputError, ModelError
 from tillwatch.functions.numeric import missing_to_zero
-from tillwatch.models.classifiers import Classifier, LinearModel, TreeEnsemble
+from tillwatch.models.classifiers import Classifier, LinearModel
 from tillwatch.models.learners import Learner, fit_all
+from tillwatch.models.table_forest import load_trees
 from tillwatch.operators.scaling import UNSCALED, Scaler
 from tillwatch.runtime import small_table
 from tillwatch.schema import FEATURES, SCORE
@@ -23,9 +25,25 @@ from tillwatch.sources.stores import StoredTable
 
 log = logging.getLogger(__name__)
 
-# The low, inclusive score from which a model without a tuned threshold flags a payment for review.
+# The low, inclusive score from which every model flags a payment for review. It also stands in for the tuned
+# threshold of a model that has none.
 SERVICE_THRESHOLD = 0.105
 
+# How Spark and Hadoop say that a file is damaged or gone, as opposed to out of reach for the moment.
+_DAMAGE = re.compile(
+    "CANNOT_READ_FILE_FOOTER|PATH_NOT_FOUND|not a Parquet file|ParquetDecodingException|ChecksumException"
+    "|FileNotFoundException"
+)
+
+
+def signature_of(features: Sequence[str]) -> list[dict]:
+    """The names, order and types of a model's inputs and of its output."""
+    fields = [*(("input", name, "double") for name in features), ("output", "prediction", "int")]
+    return [
+        {"field_no": number, "direction": direction, "field_name": name, "field_type": kind}
+        for number, (direction, name, kind) in enumerate(fields, start=1)
+    ]
+
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -37,11 +55,13 @@ class FraudModel:
     features: tuple[str, ...] = FEATURES
 
     @classmethod
-    def fit(cls, rows: DataFrame, learner: Learner, scaled: Sequence[str] = ()) -> Self:
+    def fit(
+        cls, rows: DataFrame, learner: Learner, scaled: Sequence[str] = (), features: Sequence[str] = FEATURES
+    ) -> Self:
         """Fit on usable payments, after z-scoring the `scaled` features by those same payments."""
         scaler = Scaler.fit(rows, scaled) if scaled else UNSCALED
-        [classifier] = fit_all(scaler.apply(rows), [learner])
-        return cls(classifier, scaler)
+        [classifier] = fit_all(scaler.apply(rows), [learner], features)
+        return cls(classifier, scaler, features=tuple(features))
 
     def with_score(self, payments: DataFrame, name: str = SCORE) -> DataFrame:
         """Add the fraud probability. A feature that is null, NaN or not in the table counts as 0."""
@@ -71,6 +91,7 @@ class FraudModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the model at `path`. The manifest is written last, so a failed save changes nothing."""
         manifest = {"features": self.features, "threshold": self.threshold, "scaler": self.scaler.parameters}
+        manifest["signature"] = signature_of(self.features)
         if isinstance(self.classifier, LinearModel):
             manifest["linear"] = asdict(self.classifier)
         else:
@@ -83,7 +104,10 @@ class FraudModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """The model saved at `path`; raises `ModelError` if there is none or it cannot be read."""
+        """The model saved at `path`; raises `ModelError` if there is none or it is damaged.
+
+        A fault of the cluster or its storage is raised as it is, so that nobody replaces a sound model.
+        """
         try:
             [(text,)] = StoredTable(spark, f"{path}/manifest").read().collect()
             manifest = json.loads(text)
@@ -92,10 +116,14 @@ class FraudModel:
                 classifier = LinearModel(tuple(linear["coefficients"]), linear["intercept"])
             else:
                 nodes = StoredTable(spark, f"{path}/{manifest['trees']['table']}").read()
-                classifier = TreeEnsemble.from_table(nodes, features, manifest["trees"]["boosted"])
+                classifier = load_trees(nodes, features, manifest["trees"]["boosted"])
             scaler = Scaler({name: tuple(pair) for name, pair in manifest["scaler"].items()})
             return cls(classifier, scaler, manifest["threshold"], features)
-        except (InputError, KeyError, ValueError, Py4JJavaError, PySparkException) as error:
+        except (Py4JJavaError, PySparkException) as error:
+            if _DAMAGE.search(str(error)):
+                raise ModelError(f"the model at {path} is damaged") from error
+            raise
+        except (InputError, KeyError, ValueError) as error:
             raise ModelError(f"there is no readable model at {path}") from error
 
     @classmethod

@@ -1,19 +1,19 @@
-"""Settings of the three model families, and their fitting with MLlib.
+"""Settings of the three model families, and their fitting.
 
-Settings that differ only in where growth stops share one fit: the largest is grown and the others are
-trimmed from it. That is what makes a search over dozens of forests affordable, and it also gives an exact
-minimum split size, which MLlib lacks.
+Every model is fitted with exactly the settings of its learner, at any size of data. Settings that differ only
+in where growth stops share one fit: the largest is grown and the others are trimmed from it. That also gives
+an exact minimum split size, which MLlib lacks.
 """
 
-import logging
 import math
 from abc import ABC, abstractmethod
 from collections import ChainMap, Counter, defaultdict
 from collections.abc import Hashable, Sequence
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import asdict, dataclass, field, replace
+from typing import ClassVar, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -27,20 +27,28 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import ClassSizeError
 from tillwatch.functions.draws import SEED
-from tillwatch.functions.numeric import as_vector
-from tillwatch.models.classifiers import MAX_NODES, Classifier, LinearModel, TreeEnsemble
+from tillwatch.functions.numeric import as_vector, constant_array, name_at
+from tillwatch.models.boosting_sweep import sweep_boosting
+from tillwatch.models.classifiers import Classifier, LinearModel, TreeEnsemble, value_column
 from tillwatch.models.penalty_sweep import sweep_penalties
+from tillwatch.models.table_forest import fits_broadcast, load_trees
+from tillwatch.models.traversal import node_numbers
+from tillwatch.operators.arrays import as_matrix
 from tillwatch.operators.selection import class_sizes
-from tillwatch.operators.splitting import balancing_weights, weight_of_class
+from tillwatch.operators.splitting import balancing_weights, sample_by_class, weight_of_class
 from tillwatch.runtime import map_concurrently, materialize, scratch_folder
 from tillwatch.schema import FEATURES, FRAUD, ID, LABEL, NORMAL
 
-log = logging.getLogger(__name__)
-
 # Partitions of a training set grow with the square root of its size, until each holds the most rows.
 SMALL_PARTITION_ROWS = 2_000
 MAX_PARTITION_ROWS = 500_000
 
+# The `max_rows` of models whose depth does not bound their size, such as the trials of a search.
+DEEP_FIT_ROWS = 250_000
+
+# Trees choose each split among this many quantiles of a feature.
+BINS = 32
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -52,17 +60,21 @@ class TrainingSet:
 
     vectors: DataFrame
     sizes: Counter[int]
+    features: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
+    def of(cls, rows: DataFrame, features: Sequence[str] = FEATURES, max_rows: int | None = None) -> Self:
         """From payments with unique ids and finite features; raises unless both classes occur."""
         sizes = class_sizes(rows)
         if not (sizes[NORMAL] and sizes[FRAUD]):
             raise ClassSizeError("fitting a model needs both normal payments and frauds")
         n_rows = sizes.total()
+        if max_rows is not None and n_rows > max_rows:
+            return cls.of(materialize(sample_by_class(rows, max_rows)), features)
         partitions = math.ceil(max(math.sqrt(n_rows / SMALL_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS))
         ordered = rows.repartition(partitions, ID).sortWithinPartitions(ID)
-        return cls(materialize(ordered.select(array_to_vector(as_vector(FEATURES)).alias("features"), LABEL)), sizes)
+        vectors = ordered.select(array_to_vector(as_vector(features)).alias("features"), LABEL)
+        return cls(materialize(vectors), sizes, tuple(features))
 
     def weighted(self, balanced: bool) -> DataFrame:
         """The vectors with a `weight`: 1, or whatever gives both classes the same total."""
@@ -72,8 +84,16 @@ class TrainingSet:
         return self.vectors.withColumn("weight", weight_of_class(exact))
 
 
+@dataclass(frozen=True)
 class Learner(ABC):
-    """The settings of one model."""
+    """The settings of one model.
+
+    `max_rows` bounds the labelled rows that it is fitted on: of more, a random sample with the same class shares
+    is used. Validation, testing and scoring always use all rows.
+    """
+
+    family: ClassVar[str]
+    max_rows: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def fit_key(self) -> Hashable:
@@ -92,19 +112,21 @@ class Logistic(Learner):
     A single penalty is fitted by MLlib, to `tolerance`. Several are fitted together by `sweep_penalties`.
     """
 
+    family = "logistic"
+
     c: float = 1.0
     balanced: bool = False
     tolerance: float = 1e-6
 
     def fit_key(self) -> Hashable:
-        return Logistic, self.balanced
+        return Logistic, self.balanced, self.max_rows
 
     @classmethod
     def fit_together(cls, data: TrainingSet, learners: Sequence[Self]) -> list[Classifier]:
         first, rows = learners[0], data.weighted(learners[0].balanced)
         if len(learners) > 1:
             arrays = rows.select(vector_to_array(F.col("features")).alias("vector"), LABEL, "weight")
-            swept = sweep_penalties(arrays, len(FEATURES), [learner.c for learner in learners])
+            swept = sweep_penalties(arrays, len(data.features), [learner.c for learner in learners])
             return [LinearModel(tuple(terms[:-1]), terms[-1]) for terms in swept.tolist()]
         model = LogisticRegression(
             labelCol=LABEL,
@@ -121,39 +143,47 @@ class Logistic(Learner):
 class Forest(Learner):
     """A random forest that tries the square root of the number of features at each split."""
 
+    family = "forest"
+
     n_trees: int = 100
     max_depth: int = 10
     min_split: int = 2
     min_leaf: int = 1
     balanced: bool = False
+    max_bins: int = BINS
 
     def fit_key(self) -> Hashable:
-        return Forest, self.min_leaf, self.balanced
+        return replace(self, n_trees=0, max_depth=0, min_split=0)
 
     @classmethod
     def fit_together(cls, data: TrainingSet, learners: Sequence[Self]) -> list[Classifier]:
-        n_trees, max_depth = max(it.n_trees for it in learners), max(it.max_depth for it in learners)
+        first = learners[0]
         model = RandomForestClassifier(
-            numTrees=n_trees,
+            numTrees=max(it.n_trees for it in learners),
+            minInstancesPerNode=first.min_leaf,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
-            **_tree_settings(data, n_trees, max_depth, learners[0].min_leaf),
-        ).fit(data.weighted(learners[0].balanced))
-        grown = export_trees(data.vectors.sparkSession, model)
+            **_tree_settings(max(it.max_depth for it in learners), first.max_bins),
+        ).fit(data.weighted(first.balanced))
+        grown = export_trees(data.vectors.sparkSession, model, data.features)
         return [grown.trimmed(it.n_trees, it.max_depth, it.min_split) for it in learners]
 
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Gradient-boosted trees with logistic loss. `subsample` is the share of rows and of features tried."""
+    """Gradient-boosted trees with logistic loss, which try `row_share` of the rows and `feature_share` of features."""
+
+    family = "boosting"
 
     n_trees: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
-    subsample: float = 1.0
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    max_bins: int = BINS
 
     def fit_key(self) -> Hashable:
-        return Boosting, self.max_depth, self.learning_rate, self.subsample
+        return replace(self, n_trees=0)
 
     @classmethod
     def fit_together(cls, data: TrainingSet, learners: Sequence[Self]) -> list[Classifier]:
@@ -161,58 +191,85 @@ class Boosting(Learner):
         model = GBTClassifier(
             maxIter=longest.n_trees,
             stepSize=longest.learning_rate,
-            subsamplingRate=longest.subsample,
-            featureSubsetStrategy=str(float(longest.subsample)),
-            **_tree_settings(data, longest.n_trees, longest.max_depth, 1),
+            subsamplingRate=longest.row_share,
+            featureSubsetStrategy=str(float(longest.feature_share)),
+            **_tree_settings(longest.max_depth, longest.max_bins),
         ).fit(data.vectors)
-        grown = export_trees(data.vectors.sparkSession, model)
+        grown = export_trees(data.vectors.sparkSession, model, data.features)
         return [grown.trimmed(learner.n_trees, learner.max_depth) for learner in learners]
 
 
+@dataclass(frozen=True)
+class SweptBoosting(Boosting):
+    """Boosting for searches: `sweep_boosting` fits any number of settings side by side, on at most `max_rows` rows."""
+
+    max_rows: int = field(default=DEEP_FIT_ROWS, kw_only=True)
+
+    def __post_init__(self) -> None:
+        if self.max_rows is None:
+            raise ValueError("a sweep holds its rows in memory, so it needs a bound on them")
+
+    def fit_key(self) -> Hashable:
+        return SweptBoosting, self.max_bins, self.max_rows
+
+    @classmethod
+    def fit_together(cls, data: TrainingSet, learners: Sequence[Self]) -> list[Classifier]:
+        spark = data.vectors.sparkSession
+        sample = data.vectors.select(vector_to_array(F.col("features")).alias("vector"), LABEL).toArrow()
+        points, labels = as_matrix(sample["vector"], len(data.features)), sample[LABEL].to_numpy()
+        swept = sweep_boosting(spark, points, labels, data.features, learners[0].max_bins, [*map(asdict, learners)])
+        nodes = materialize(swept.hint("rebalance", "fit_no"))
+
+        def load(fit_no: int) -> Classifier:
+            return load_trees(nodes.where(F.col("fit_no") == fit_no).drop("fit_no"), data.features, boosted=True)
+
+        return map_concurrently(spark, load, range(len(learners)))
+
+
 BOOSTING_PRESETS = {
-    "deep": Boosting(max_depth=6, learning_rate=0.3, subsample=0.8),
+    "deep": Boosting(max_depth=6, learning_rate=0.3, row_share=0.8, feature_share=0.8),
     "gentle": Boosting(max_depth=5, learning_rate=0.1),
 }
 
 
-def fit_all(rows: DataFrame, learners: Sequence[Learner]) -> list[Classifier]:
+def fit_all(rows: DataFrame, learners: Sequence[Learner], features: Sequence[str] = FEATURES) -> list[Classifier]:
     """One classifier per learner, all from the same rows. The fits that are needed run side by side."""
-    data = TrainingSet.of(rows)
+    data = {bound: TrainingSet.of(rows, features, bound) for bound in {learner.max_rows for learner in learners}}
     sharing = defaultdict(list)
     for learner in learners:
         sharing[learner.fit_key()].append(learner)
 
     def fit(group: list[Learner]) -> dict[Learner, Classifier]:
-        return dict(zip(group, group[0].fit_together(data, group), strict=True))
+        return dict(zip(group, group[0].fit_together(data[group[0].max_rows], group), strict=True))
 
     fitted = ChainMap(*map_concurrently(rows.sparkSession, fit, sharing.values()))
     return [fitted[learner] for learner in learners]
 
 
-def _tree_settings(data: TrainingSet, n_trees: int, max_depth: int, min_leaf: int) -> dict:
-    """MLlib's tree parameters. On huge tables leaves are made large enough to keep within `MAX_NODES`."""
-    affordable_leaf = math.ceil(2 * n_trees * data.sizes.total() / MAX_NODES)
-    if n_trees * 2 ** (max_depth + 1) > MAX_NODES and affordable_leaf > min_leaf:
-        log.warning("raising the leaf size from %d to %d rows to bound the model", min_leaf, affordable_leaf)
-        min_leaf = affordable_leaf
-    return {
-        "labelCol": LABEL,
-        "maxDepth": max_depth,
-        "minInstancesPerNode": min_leaf,
-        "cacheNodeIds": max_depth > 6,
-        "seed": SEED,
-    }
+def _tree_settings(max_depth: int, max_bins: int) -> dict:
+    return {"labelCol": LABEL, "maxDepth": max_depth, "maxBins": max_bins, "cacheNodeIds": max_depth > 6, "seed": SEED}
 
 
-def export_trees(spark: SparkSession, model: RandomForestClassificationModel | GBTClassificationModel) -> TreeEnsemble:
-    """Read the nodes from MLlib's saved form, which is the only place where Python can see them."""
+def export_trees(
+    spark: SparkSession,
+    model: RandomForestClassificationModel | GBTClassificationModel,
+    features: Sequence[str] = FEATURES,
+) -> Classifier:
+    """Read the nodes from MLlib's saved form, which is the only place where Python can see them.
+
+    A model that does not fit a broadcast is never collected: Spark renumbers it tree by tree into a table.
+    """
     boosted = isinstance(model, GBTClassificationModel)
     folder = scratch_folder(spark, "trees")
     model.save(folder)
     statistics = F.col("nodeData.impurityStats")
     weight = statistics[0] if boosted else statistics[0] + statistics[1]
+    value = F.zeroifnull(F.try_divide(statistics[1], weight))
+    if boosted:
+        # MLlib's margin is half the log-odds.
+        value = 2 * F.get(constant_array(model.treeWeights), "treeID") * value
     saved = spark.read.parquet(f"{folder}/data").select(
-        F.col("treeID").alias("tree_no"),
+        (F.col("treeID") + 1).alias("tree_no"),
         "nodeData.id",
         "nodeData.leftChild",
         "nodeData.rightChild",
@@ -220,25 +277,23 @@ def export_trees(spark: SparkSession, model: RandomForestClassificationModel | G
         F.greatest("nodeData.split.featureIndex", F.lit(0)).alias("feature"),
         F.zeroifnull(F.get("nodeData.split.leftCategoriesOrThreshold", 0)).alias("split_at"),
         F.col("nodeData.rawCount").alias("n_samples"),
+        value.alias("value"),
         weight.alias("weight"),
-        F.zeroifnull(F.try_divide(statistics[1], weight)).alias("value"),
     )
-    table = saved.toArrow().sort_by([("tree_no", "ascending"), ("id", "ascending")])
-    nodes = {name: table[name].to_numpy() for name in table.column_names}
-    nodes["node_no"] = _node_numbers(nodes.pop("id"), nodes.pop("leftChild"), nodes.pop("rightChild"))
-    if boosted:
-        # MLlib's margin is half the log-odds.
-        nodes["value"] = 2 * np.array(model.treeWeights)[nodes["tree_no"]] * nodes["value"]
-    return TreeEnsemble.from_arrays(spark, nodes, boosted=boosted)
-
-
-def _node_numbers(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Renumber MLlib's nodes, which count from 0 in each tree, so that n has the children 2n and 2n + 1."""
-    numbers = np.ones(len(ids), np.int32)
-    tree_start = np.arange(len(ids)) - ids
-    level = np.flatnonzero(ids == 0)
-    while len(level := level[left[level] >= 0]):
-        children = np.concatenate([tree_start[level] + left[level], tree_start[level] + right[level]])
-        numbers[children] = np.concatenate([2 * numbers[level], 2 * numbers[level] + 1])
-        level = children
-    return numbers
+
+    def renumbered(trees: pa.Table) -> pa.Table:
+        trees = trees.sort_by([("tree_no", "ascending"), ("id", "ascending")])
+        links = ["id", "leftChild", "rightChild"]
+        numbers = node_numbers(*(trees[name].to_numpy() for name in links))
+        return trees.drop_columns(links).add_column(1, "node_no", pa.array(numbers))
+
+    if fits_broadcast(model.totalNumNodes):
+        table = renumbered(saved.toArrow())
+        arrays = {name: table[name].to_numpy() for name in table.column_names}
+        return TreeEnsemble.from_arrays(spark, arrays, boosted=boosted)
+
+    schema = saved.drop("leftChild", "rightChild").withColumnRenamed("id", "node_no").schema.toNullable()
+    nodes = saved.groupBy("tree_no").applyInArrow(renumbered, schema)
+    named = nodes.withColumn("feature", F.when(F.col("is_leaf"), "").otherwise(name_at(features, "feature")))
+    renamed = named.withColumnsRenamed({"feature": "split_feature", "value": value_column(boosted)})
+    return load_trees(materialize(renamed), features, boosted)

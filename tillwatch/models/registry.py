@@ -1,33 +1,38 @@
-"""The model registry: numbered versions of one random forest, each in a stage, and their tree nodes."""
+"""The model registry: numbered versions of one random forest, each in a stage, with nodes and a signature."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.errors import ModelError
+from tillwatch.functions.numeric import all_finite
 from tillwatch.functions.timestamps import moment_literal
-from tillwatch.models.classifiers import TreeEnsemble
-from tillwatch.models.fraud_model import SERVICE_THRESHOLD, FraudModel
-from tillwatch.models.table_forest import TableForest
+from tillwatch.models.fraud_model import SERVICE_THRESHOLD, FraudModel, signature_of
+from tillwatch.models.serving import answer_payments
+from tillwatch.models.table_forest import load_trees
 from tillwatch.operators.ordering import number_rows
-from tillwatch.schema import VERSION
+from tillwatch.runtime import materialize, small_table
+from tillwatch.schema import FEATURES, ID, VERSION
+from tillwatch.sources.stores import StoredTable
 from tillwatch.sources.workspace import Workspace
 
 STAGING, PRODUCTION = "Staging", "Production"
 STAGES = ("None", STAGING, PRODUCTION, "Archived")
 
-# A stored forest of up to this many nodes, some 200 MB, is broadcast; a larger one is scored by joins.
-BROADCAST_NODES = 2**22
+_SIGNATURE_SCHEMA = (
+    f"{VERSION} bigint, field_no int, direction string, field_name string, field_type string, example_value double"
+)
 
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """A registered version that still has its nodes. `entry` is its registry row and the size of its forest."""
+    """A registered version that still has its nodes. `entry` is its registry row and its `n_nodes`."""
 
-    entry: Row
+    entry: Mapping[str, Any]
     nodes: DataFrame
 
     @property
@@ -38,16 +43,17 @@ class ModelVersion:
     @property
     def stage(self) -> str:
         """One of `STAGES`."""
-        return self.entry.current_stage
+        return self.entry["current_stage"]
 
     @cached_property
     def model(self) -> FraudModel:
+        """The result of `load`, kept for as long as this object."""
+        return self.load()
+
+    def load(self) -> FraudModel:
         """The version's forest, which takes unscaled features, with its tuned threshold if it has one."""
-        if self.entry.n_nodes <= BROADCAST_NODES:
-            forest = TreeEnsemble.from_table(self.nodes)
-        else:
-            forest = TableForest(self.nodes, self.entry.n_trees, self.entry.last_node.bit_length() - 1)
-        return FraudModel(forest, threshold=self.entry.asDict().get("threshold") or SERVICE_THRESHOLD)
+        tuned = self.entry.get("threshold")
+        return FraudModel(load_trees(self.nodes), threshold=SERVICE_THRESHOLD if tuned is None else tuned)
 
 
 @dataclass(frozen=True)
@@ -60,37 +66,58 @@ class Registry:
         """One row per version."""
         return self.workspace.state("model_versions")
 
+    def signatures(self) -> StoredTable:
+        """One row per signed version and input or output field."""
+        return self.workspace.table("model_signatures", VERSION)
+
     def loadable(self) -> list[ModelVersion]:
         """The versions that have nodes, lowest first."""
-        nodes = self.workspace.state("model_nodes")
-        sizes = nodes.groupBy(VERSION).agg(
-            F.count("*").alias("n_nodes"),
-            F.count_if(F.col("node_no") == 1).alias("n_trees"),
-            F.max("node_no").alias("last_node"),
-        )
-        entries = sorted(self.versions().join(sizes, VERSION).collect(), key=lambda entry: entry[VERSION])
-        return [ModelVersion(entry, nodes.where(F.col(VERSION) == entry[VERSION])) for entry in entries]
+        return self._highest_first(F.lit(True))[::-1]
+
+    def highest(self, stage: str) -> ModelVersion | None:
+        """The highest loadable version in a stage, if there is any."""
+        return next(iter(self._highest_first(F.col("current_stage") == stage, limit=1)), None)
 
     def serving(self, stage: str = PRODUCTION) -> ModelVersion:
         """The highest loadable version in a stage; raises `ModelError` if there is none."""
-        in_stage = [version for version in self.loadable() if version.stage == stage]
-        if not in_stage:
+        if (version := self.highest(stage)) is None:
             raise ModelError(f"no version in stage {stage} has any nodes")
-        return in_stage[-1]
+        return version
 
     def version(self, number: int) -> ModelVersion:
         """One version by number; raises `ModelError` unless it is loadable."""
-        for version in self.loadable():
-            if version.number == number:
-                return version
-        raise ModelError(f"version {number} is not registered or has no nodes")
+        if not (found := self._highest_first(F.col(VERSION) == number)):
+            raise ModelError(f"version {number} is not registered or has no nodes")
+        return found[0]
 
     def set_stage(self, number: int, stage: str) -> None:
-        """Promote, demote or archive a loadable version."""
+        """Promote, demote or archive a version. Only one that has nodes can go to production."""
         if stage not in STAGES:
             raise ValueError(f"the stage must be one of {', '.join(STAGES)}")
-        entry = self.versions().where(F.col(VERSION) == self.version(number).number)
-        self.workspace.state_table("model_versions").upsert(entry.withColumn("current_stage", F.lit(stage)))
+        self.update(self.version(number).number if stage == PRODUCTION else number, current_stage=F.lit(stage))
+
+    def update(self, number: int, **values: Column) -> None:
+        """Set columns of one version's row, all at once; raises `ModelError` if it is not registered."""
+        entry = self.versions().where(F.col(VERSION) == number)
+        if entry.isEmpty():
+            raise ModelError(f"version {number} is not registered")
+        self.workspace.state_table("model_versions").upsert(entry.withColumns(values))
+
+    def sign(self, numbers: Sequence[int]) -> None:
+        """Store a signature without an example for those of the versions that have none."""
+        self.signatures().insert_missing(self._signature_rows(dict.fromkeys(numbers, {})))
+
+    def sign_with_example(self, payments: DataFrame) -> DataFrame:
+        """Store every loadable version's signature with its answer to the first complete payment; returns them."""
+        first = materialize(payments.where(all_finite(FEATURES)).orderBy(ID).limit(1).select(*FEATURES))
+        examples = {}
+        for version in self.loadable():
+            model = version.load()
+            answered = answer_payments(first, model).first()
+            examples[version.number] = answered.asDict() if answered else {}
+            model.classifier.release()
+        self.signatures().upsert(self._signature_rows(examples))
+        return self.signatures().read()
 
     def register(self, studies: DataFrame, order: Sequence[str], threshold: float | None = None) -> None:
         """Add a staging version, numbered in `order`, for each of `studies` that has none yet.
@@ -118,7 +145,29 @@ class Registry:
         """Register the one row of `study` along with its forest, and return the version's number."""
         self.register(study, ["study_id"], model.threshold)
         number = self.versions().join(study, "study_id", "left_semi").agg(F.max(VERSION)).first()[0]
+        self.attach_model(number, model)
+        return number
+
+    def attach_model(self, number: int, model: FraudModel) -> None:
+        """Make a version loadable, by storing the signature and the forest of `model` under its number."""
+        if model.features != FEATURES:
+            raise ModelError("the registry holds only models of the standard features")
+        self.sign([number])
         nodes = model.unscaled_nodes(self.workspace.spark)
         numbered = nodes.select(F.lit(number).cast("bigint").alias(VERSION), "*")
         self.workspace.state_table("model_nodes").upsert(numbered)
-        return number
+
+    def _highest_first(self, wanted: Column, limit: int | None = None) -> list[ModelVersion]:
+        nodes = self.workspace.state("model_nodes")
+        sizes = nodes.groupBy(VERSION).agg(F.count("*").alias("n_nodes"))
+        ordered = self.versions().where(wanted).join(sizes, VERSION).orderBy(F.desc(VERSION))
+        entries = ordered.take(limit) if limit else ordered.collect()
+        return [ModelVersion(it.asDict(), nodes.where(F.col(VERSION) == it[VERSION]).drop(VERSION)) for it in entries]
+
+    def _signature_rows(self, examples: Mapping[int, Mapping[str, float]]) -> DataFrame:
+        records = (
+            {VERSION: number, **field, "example_value": example.get(field["field_name"])}
+            for number, example in examples.items()
+            for field in signature_of(FEATURES)
+        )
+        return small_table(self.workspace.spark, records, _SIGNATURE_SCHEMA).coalesce(1)

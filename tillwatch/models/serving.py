@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import all_finite, missing_cells
-from tillwatch.models.fraud_model import FraudModel
+from tillwatch.models.fraud_model import SERVICE_THRESHOLD, FraudModel
 from tillwatch.operators.forms import FORM_FIELDS, OK, check_entries
 from tillwatch.operators.metrics import likely_fraud
 from tillwatch.operators.requests import ALIGNED, align_requests
@@ -92,5 +92,6 @@ def _decisions(model: FraudModel) -> dict[str, Column]:
         "normal_probability": 1 - F.col(PROBABILITY),
         "prediction": likely_fraud(PROBABILITY).cast("int"),
         "is_fraud": likely_fraud(PROBABILITY),
-        "flagged": F.col(PROBABILITY) >= model.threshold,
+        "flagged": F.col(PROBABILITY) >= SERVICE_THRESHOLD,
+        "tuned_prediction": (F.col(PROBABILITY) >= model.threshold).cast("int"),
     }

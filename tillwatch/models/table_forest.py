@@ -1,54 +1,97 @@
-"""A random forest that is too large to broadcast, and so stays in its table of nodes."""
+"""Loading trees from a table of nodes, and scoring with those that are too many to broadcast at once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import as_vector
-from tillwatch.models.classifiers import Classifier, feature_position, shares
-from tillwatch.operators.joins import attach
+from tillwatch.errors import ModelError
+from tillwatch.models.classifiers import Classifier, TreeEnsemble, probability_of, shares
 from tillwatch.runtime import materialize
+from tillwatch.schema import FEATURES
+
+# The most nodes, some 250 MB, that are ever collected or broadcast at a time.
+BROADCAST_NODES = 2**22
+
+
+def fits_broadcast(n_nodes: int) -> bool:
+    """Whether this many nodes may be collected and broadcast together."""
+    return n_nodes <= BROADCAST_NODES
+
+
+def broadcast_groups(sizes: Sequence[int]) -> list[slice]:
+    """Consecutive runs of items with these numbers of nodes, each fitting a broadcast or else a single item."""
+    starts, total = [], 0
+    for position, size in enumerate(sizes):
+        if not starts or not fits_broadcast(total + size):
+            starts.append(position)
+            total = 0
+        total += size
+    return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(sizes)])]
+
+
+def load_trees(nodes: DataFrame, features: Sequence[str] = FEATURES, boosted: bool = False) -> Classifier:
+    """The model in a table of nodes. They are counted first, and collected only if they fit a broadcast."""
+    trees = sorted(nodes.groupBy("tree_no").agg(F.count("*"), F.max("node_no")).collect())
+    if not trees or not all(fits_broadcast(size) for _, size, _ in trees):
+        raise ModelError(f"a model needs trees of 1 to {BROADCAST_NODES} nodes each")
+    numbers, sizes, last_nodes = zip(*trees)
+    if fits_broadcast(sum(sizes)):
+        return TreeEnsemble.from_table(nodes, features, boosted)
+    groups = [(numbers[group][0], numbers[group][-1]) for group in broadcast_groups(sizes)]
+    return TableForest(nodes, tuple(features), groups, len(trees), max(last_nodes).bit_length() - 1, boosted)
 
 
 @dataclass(frozen=True)
 class TableForest(Classifier):
-    """Scores by joining payments to the nodes, one level at a time. Slower than `TreeEnsemble`, but unbounded."""
+    """Trees that stay in their table. `groups` are ranges of tree numbers, of which one is loaded at a time."""
 
     nodes: DataFrame
+    features: tuple[str, ...]
+    groups: Sequence[tuple[int, int]]
     n_trees: int
     max_depth: int
+    boosted: bool = False
 
     def with_score(self, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        trees = self.nodes.where(F.col("node_no") == 1).agg(F.collect_list("tree_no")).first()[0]
-        walks = numbered.select(
-            "_row",
-            as_vector(features).alias("vector"),
-            F.explode(F.lit(trees)).alias("tree_no"),
-            F.lit(1).alias("node_no"),
-        )
-        leaves = walks.limit(0).select("_row", F.lit(0.0).alias("fraud_share"))
-        for depth in range(self.max_depth + 1):
-            level = self.nodes.where(F.shiftright("node_no", depth) == 1)
-            arrived = materialize(attach(walks, level, ["tree_no", "node_no"]))
-            leaves = leaves.union(arrived.where("is_leaf").select(*leaves.columns))
-            goes_right = F.get("vector", feature_position(features)) > F.col("split_at")
-            child = 2 * F.col("node_no") + goes_right.cast("int")
-            walks = arrived.where("NOT is_leaf").withColumn("node_no", child).select(*walks.columns)
-        scores = leaves.groupBy("_row").agg((F.sum("fraud_share") / self.n_trees).alias(name))
-        return numbered.join(scores, "_row").drop("_row")
+        parts = [
+            materialize(numbered.select("_row", F.lit(number).alias("group"), trees.leaf_sum(features).alias("sum")))
+            for number, trees in enumerate(self._each_group(features))
+        ]
+        in_order = F.sort_array(F.collect_list(F.struct("group", "sum")))["sum"]
+        total = F.aggregate(in_order, F.lit(0.0), lambda so_far, part: so_far + part)
+        score = probability_of(total, self.n_trees, self.boosted).alias(name)
+        scores = reduce(DataFrame.union, parts).groupBy("_row").agg(score)
+        return numbered.drop(name).join(scores, "_row").drop("_row")
 
     def importances(self, features: Sequence[str]) -> np.ndarray:
-        parents = self.nodes.select("tree_no", "node_no", "split_feature", F.col("fraud_share").alias("of_parent"))
-        children = self.nodes.select("tree_no", F.shiftright("node_no", 1).alias("node_no"), "n_samples", "fraud_share")
-        decrease = F.sum(F.col("n_samples") * (F.col("fraud_share") - F.col("of_parent")) ** 2)
-        by_tree = (
-            parents.join(children, ["tree_no", "node_no"])
-            .groupBy("tree_no", "split_feature")
-            .agg(F.try_divide(decrease, F.sum(decrease).over(Window.partitionBy("tree_no"))).alias("share"))
-        )
-        totals = dict(by_tree.groupBy("split_feature").sum("share").collect())
-        return shares(np.array([totals.get(name) or 0.0 for name in features]))
+        return shares(sum(trees.summed_shares(features) for trees in self._each_group(features)))
+
+    def to_table(self, spark: SparkSession, features: Sequence[str] = FEATURES) -> DataFrame:
+        """One row per node, as from `TreeEnsemble.to_table`."""
+        return self.nodes
+
+    def trimmed(self, n_trees: int, max_depth: int, min_split: int = 0) -> Classifier:
+        """The first trees, which must be numbered from 1, as they would be had growth stopped at these limits."""
+        splits = ~F.col("is_leaf") & (F.col("node_no") < 2**max_depth) & (F.col("n_samples") >= min_split)
+        nodes = self.nodes.where(F.col("tree_no") <= n_trees)
+        parents = nodes.where(splits).select("tree_no", F.col("node_no").alias("parent_no"))
+        numbered = nodes.withColumn("parent_no", F.shiftright("node_no", 1))
+        children = numbered.join(parents, ["tree_no", "parent_no"], "left_semi").drop("parent_no")
+        cut = {
+            "is_leaf": ~splits,
+            "split_feature": F.when(splits, F.col("split_feature")).otherwise(""),
+            "split_at": F.when(splits, F.col("split_at")).otherwise(0.0),
+        }
+        reached = nodes.where(F.col("node_no") == 1).unionByName(children).withColumns(cut)
+        return load_trees(materialize(reached), self.features, self.boosted)
+
+    def _each_group(self, features: Sequence[str]) -> Iterator[TreeEnsemble]:
+        for limits in self.groups:
+            trees = TreeEnsemble.from_table(self.nodes.where(F.col("tree_no").between(*limits)), features, self.boosted)
+            yield trees
+            trees.release()

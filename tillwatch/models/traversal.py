@@ -1,7 +1,7 @@
 """Walking a batch of payments down many trees at once, inside a task.
 
 Nodes are parallel arrays, sorted by tree and node number. The children of node n are 2n and 2n + 1, so
-they lie next to each other, and a node's depth follows from its number.
+they lie next to each other, and a node's depth follows from its number. `roots` lists where each tree starts.
 """
 
 from collections.abc import Mapping
@@ -18,27 +18,37 @@ Nodes = Mapping[str, np.ndarray]
 WALKS_AT_ONCE = 2**14
 
 
-def splitting_nodes(nodes: Nodes, max_depth: int, min_split: int) -> np.ndarray:
-    """Which nodes still split when growth stops at `max_depth` and below `min_split` rows."""
-    return ~nodes["is_leaf"] & (nodes["node_no"] < 2**max_depth) & (nodes["n_samples"] >= min_split)
-
-
 def leaf_sums(nodes: Nodes, points: np.ndarray, n_trees: int, max_depth: int, min_split: int) -> np.ndarray:
-    """For each point, the summed value of the leaves that it reaches in the first `n_trees` trees."""
-    splits = splitting_nodes(nodes, max_depth, min_split)
-    # A leaf leads to itself, so walks of different lengths can advance together.
-    left = np.where(splits, nodes["left"], np.arange(len(splits)))
-    split_at = np.where(splits, nodes["split_at"], np.inf)
-    roots = np.flatnonzero(nodes["node_no"] == 1)[:n_trees]
+    """For each point, the summed value of the leaves that it reaches in the first `n_trees` trees.
+
+    Only the visited nodes are touched, so the cost does not depend on the size of the forest.
+    """
+    roots = nodes["roots"][:n_trees]
     cells, row_starts = points.ravel(), np.arange(len(points)) * points.shape[1]
 
     sums = np.zeros(len(points))
     step = max(WALKS_AT_ONCE // max(len(points), 1), 1)
     for first in range(0, len(roots), step):
         at = np.repeat(roots[first : first + step, None], len(points), axis=1)
-        while splits.take(at).any():
-            at = left.take(at) + (cells.take(row_starts + nodes["feature"].take(at)) > split_at.take(at))
+        for _ in range(max_depth):
+            walking = nodes["split_rows"].take(at) >= min_split
+            if not walking.any():
+                break
+            goes_right = cells.take(row_starts + nodes["feature"].take(at)) > nodes["split_at"].take(at)
+            at += walking * (nodes["left"].take(at) + goes_right - at)
         # Adding tree by tree keeps a payment's score independent of the batch that it arrives in.
         for values in nodes["value"].take(at):
             sums += values
     return sums
+
+
+def node_numbers(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Renumber nodes that count from 0 in each tree and name their children, so that n has 2n and 2n + 1."""
+    numbers = np.ones(len(ids), np.int32)
+    tree_start = np.arange(len(ids)) - ids
+    level = np.flatnonzero(ids == 0)
+    while len(level := level[left[level] >= 0]):
+        children = np.concatenate([tree_start[level] + left[level], tree_start[level] + right[level]])
+        numbers[children] = np.concatenate([2 * numbers[level], 2 * numbers[level] + 1])
+        level = children
+    return numbers

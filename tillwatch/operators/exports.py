@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numeric import holds, spread
 from tillwatch.functions.records import csv_fields
 from tillwatch.functions.text import decimal_value
-from tillwatch.operators.drift import CRITICAL, LOW
+from tillwatch.operators.baselines import Baseline
+from tillwatch.operators.drift import CRITICAL, LOW, drift_verdicts, schema_verdicts
 from tillwatch.operators.joins import attach
+from tillwatch.runtime import materialize
 from tillwatch.schema import AMOUNT, FEATURES, FEATURES_AND_LABEL, FRAUD, LABEL, NORMAL, RAW_NAMES, TIME
 
 LOADED = "loaded"
@@ -94,16 +96,8 @@ def check_files(lines: DataFrame) -> DataFrame:
 
 def compare_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     """One row per file: the `expected` names that its header lacks, and the names it has besides."""
-    file_ids = lines.select("file_id").distinct()
-    headers = lines.where(_is_header()).select("file_id", "raw_line")
-    wanted = F.lit(list(expected))
-    differences = (
-        file_ids.join(headers, "file_id", "left")
-        .withColumn("names", _header_names())
-        .withColumns({"missing": F.array_except(wanted, "names"), "new": F.array_except("names", wanted)})
-    )
-    changed = F.size("missing") + F.size("new") > 0
-    return differences.select(
+    changed = F.col("changed")
+    return _header_changes(lines, expected).select(
         "file_id",
         F.size("missing").alias("n_missing"),
         F.size("new").alias("n_new"),
@@ -114,6 +108,43 @@ def compare_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
+def export_verdicts(lines: DataFrame, reference: DataFrame, baseline: Baseline) -> DataFrame:
+    """One row per file, like those of `drift_verdicts`, against a `reference` profile and a baseline.
+
+    A file with other columns than the baseline's is critical and has no figures. Of the other files all
+    well-formed lines count, and of those the fields that hold finite decimals.
+    """
+    headers = materialize(_header_changes(lines, [*baseline.feature_names, RAW_NAMES[LABEL]]))
+    unchanged = headers.where("NOT changed").select("file_id")
+    values = F.transform("positions", lambda position: decimal_value(F.get("fields", position)))
+    label = F.col("values")[FEATURES_AND_LABEL.index(LABEL)]
+    known_label = F.when((label == NORMAL) | (label == FRAUD), label)
+    payments = (
+        attach(lines.where(F.col("line_no") > _HEADER_LINE), _layouts(lines).join(unchanged, "file_id"), ["file_id"])
+        # Behind a generator the line is split once, not again for the filter.
+        .withColumn("fields", F.explode(F.array(csv_fields(F.col("raw_line")))))
+        .where(_well_formed())
+        .withColumn("values", values)
+        .select("file_id", *spread("values", FEATURES), known_label.alias(LABEL))
+    )
+    measured = unchanged.join(drift_verdicts(reference, payments, baseline, "file_id"), "file_id", "left")
+    changes = headers.where("changed").select(
+        "file_id", F.sort_array("missing").alias("missing_features"), F.sort_array("new").alias("new_features")
+    )
+    without_lines = {"n_rows": 0, "drifted_features": 0, "alert_level": LOW}
+    return measured.fillna(without_lines).unionByName(schema_verdicts(changes), allowMissingColumns=True)
+
+
+def _header_changes(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Per file: the `missing` and the `new` names of its header, and whether there are any, in `changed`."""
+    headers = lines.where(_is_header()).select("file_id", "raw_line")
+    named = lines.select("file_id").distinct().join(headers, "file_id", "left").withColumn("names", _header_names())
+    wanted = F.lit(list(expected))
+    missing, new = F.array_except(wanted, "names"), F.array_except("names", wanted)
+    changed = F.size(missing) + F.size(new) > 0
+    return named.select("file_id", missing.alias("missing"), new.alias("new"), changed.alias("changed"))
+
+
 def _is_header() -> Column:
     return (F.col("line_no") == _HEADER_LINE) & (F.col("raw_line") != "")
 

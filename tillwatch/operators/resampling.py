@@ -5,6 +5,7 @@ Every operator takes payments with unique ids, finite features and a label. Dist
 real ones, so a result can go straight into another operator.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -30,25 +31,30 @@ COMPACT_RATIO = 0.5
 # Synthetic rows of one parent that a single task generates in one go.
 COPIES_PER_BATCH = 10_000
 
-# A feature vector in a row, with its id and headers.
-_VECTOR_BYTES = 8 * len(FEATURES) + 64
 
-
-def smote(payments: DataFrame, ratio: float = 1.0, scaler: Scaler = UNSCALED, seed: int = SEED) -> DataFrame:
+def smote(
+    payments: DataFrame,
+    ratio: float = 1.0,
+    scaler: Scaler = UNSCALED,
+    seed: int = SEED,
+    features: Sequence[str] = FEATURES,
+) -> DataFrame:
     """Append synthetic frauds until there are `ratio` frauds per normal payment (Chawla et al., 2002).
 
     Each lies at a random `gap` between a random fraud, `parent_id`, and one of that fraud's five nearest,
     `neighbour_id`. They are flagged `is_synthetic` and numbered from 1 by `synthetic_no`.
     """
     normals, frauds, last_id = _take_stock(payments)
-    parents = number_rows(_frauds_with_neighbours(payments, scaler), [], ["parent_id"], "parent_no")
+    parents = number_rows(_frauds_with_neighbours(payments, scaler, features), [], ["parent_id"], "parent_no")
     numbers = payments.sparkSession.range(1, max(int(ratio * normals) - frauds, 0) + 1).toDF("synthetic_no")
     drawn = numbers.withColumn("parent_no", random_below(frauds, "parent", "synthetic_no", seed=seed) + 1)
-    with_parents = attach(drawn, parents, ["parent_no"], row_bytes=(1 + SMOTE_NEIGHBOURS) * _VECTOR_BYTES)
-    return _append_synthetic(payments, with_parents, last_id, seed)
+    with_parents = attach(drawn, parents, ["parent_no"], row_bytes=(1 + SMOTE_NEIGHBOURS) * _vector_bytes(features))
+    return _append_synthetic(payments, with_parents, features, last_id, seed)
 
 
-def adasyn(payments: DataFrame, scaler: Scaler = UNSCALED, seed: int = SEED) -> DataFrame:
+def adasyn(
+    payments: DataFrame, scaler: Scaler = UNSCALED, seed: int = SEED, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Like `smote`, but a fraud's share of the new rows follows its `normal_neighbours` (He et al., 2008).
 
     That is the number of normal payments among its five nearest. `copy_no` counts each parent's rows.
@@ -56,8 +62,8 @@ def adasyn(payments: DataFrame, scaler: Scaler = UNSCALED, seed: int = SEED) ->
     normals, frauds, last_id = _take_stock(payments)
     exposure, parents = run_concurrently(
         payments.sparkSession,
-        lambda: materialize(_count_normal_neighbours(payments, scaler)),
-        lambda: materialize(_frauds_with_neighbours(payments, scaler)),
+        lambda: materialize(_count_normal_neighbours(payments, scaler, features)),
+        lambda: materialize(_frauds_with_neighbours(payments, scaler, features)),
     )
     total = exposure.agg(F.sum("normal_neighbours")).first()[0]
     if total == 0:
@@ -77,21 +83,23 @@ def adasyn(payments: DataFrame, scaler: Scaler = UNSCALED, seed: int = SEED) ->
         .withColumn("copy_no", F.explode(F.sequence("first_copy", "last_copy")))
         .withColumn("synthetic_no", F.col("last_no") - quota + F.col("copy_no"))
     )
-    return _append_synthetic(payments, copies, last_id, seed, "copy_no", "normal_neighbours")
+    return _append_synthetic(payments, copies, features, last_id, seed, "copy_no", "normal_neighbours")
 
 
-def compact_rebalance(payments: DataFrame, seed: int = SEED) -> DataFrame:
+def compact_rebalance(payments: DataFrame, seed: int = SEED, features: Sequence[str] = FEATURES) -> DataFrame:
     """A small training set with one third fraud: per fraud, itself, ten normal rows and four synthetic."""
-    return smote(materialize(undersample(payments, seed=seed)), COMPACT_RATIO, seed=seed)
+    return smote(materialize(undersample(payments, seed=seed)), COMPACT_RATIO, seed=seed, features=features)
 
 
-def mark_tomek_links(payments: DataFrame, scaler: Scaler = UNSCALED, *, drop_frauds: bool = False) -> DataFrame:
+def mark_tomek_links(
+    payments: DataFrame, scaler: Scaler = UNSCALED, *, drop_frauds: bool = False, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Add `linked_id` and `kept`. A link is a fraud and a normal payment that are each other's nearest.
 
     The normal payment of a link is not kept, and with `drop_frauds` neither is the fraud (Tomek, 1976).
     Only the frauds, and then the few normal payments they point at, are searched from.
     """
-    index = NeighbourIndex(payments, 1, scaler)
+    index = NeighbourIndex(payments, 1, scaler, features)
     crossing = index.nearest(of_class=FRAUD).where(F.col("neighbour_label") == NORMAL)
     proposed = materialize(crossing.select(F.col("neighbour_id").alias(ID), F.col(ID).alias("neighbour_id")))
     links = index.nearest(of_ids=proposed).join(proposed, [ID, "neighbour_id"])
@@ -103,7 +111,12 @@ def mark_tomek_links(payments: DataFrame, scaler: Scaler = UNSCALED, *, drop_fra
 
 
 def mark_disputed(
-    payments: DataFrame, scaler: Scaler = UNSCALED, *, drop_frauds: bool = False, recall: float | None = None
+    payments: DataFrame,
+    scaler: Scaler = UNSCALED,
+    *,
+    drop_frauds: bool = False,
+    recall: float | None = None,
+    features: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Add `kept`, which is false for a normal payment with a fraud among its three nearest (Wilson, 1972).
 
@@ -111,7 +124,7 @@ def mark_disputed(
     alone, and only those with a fraud close by are searched in full. With a `recall` below 1 the searches
     are approximate and find about that share of the true neighbours.
     """
-    index = NeighbourIndex(payments, EDITING_NEIGHBOURS, scaler)
+    index = NeighbourIndex(payments, EDITING_NEIGHBOURS, scaler, features)
     reach = 1.0 if recall is None else index.reach_for(recall)
     suspects = index.nearest(of_class=NORMAL, among_class=FRAUD, reach=reach).select(ID)
     if drop_frauds:
@@ -121,9 +134,9 @@ def mark_disputed(
     return attach(payments, dropped, [ID], "left").fillna({"kept": True})
 
 
-def kept_rows(marked: DataFrame) -> DataFrame:
+def kept_rows(marked: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The training set that is left of marked payments."""
-    return marked.where("kept").select(ID, *FEATURES, LABEL)
+    return marked.where("kept").select(ID, *features, LABEL)
 
 
 def _take_stock(payments: DataFrame) -> tuple[int, int, int]:
@@ -135,31 +148,38 @@ def _take_stock(payments: DataFrame) -> tuple[int, int, int]:
     return normals, frauds, last_id
 
 
+def _vector_bytes(features: Sequence[str]) -> int:
+    """The size of a feature vector in a row, with its id and headers."""
+    return 8 * len(features) + 64
+
+
 def _generation_tasks(payments: DataFrame, n_rows: int) -> int:
     return max(payments.sparkSession.sparkContext.defaultParallelism, n_rows // (50 * COPIES_PER_BATCH))
 
 
-def _count_normal_neighbours(payments: DataFrame, scaler: Scaler) -> DataFrame:
-    neighbours = NeighbourIndex(payments, SMOTE_NEIGHBOURS, scaler).nearest(of_class=FRAUD)
+def _count_normal_neighbours(payments: DataFrame, scaler: Scaler, features: Sequence[str]) -> DataFrame:
+    neighbours = NeighbourIndex(payments, SMOTE_NEIGHBOURS, scaler, features).nearest(of_class=FRAUD)
     n_normal = F.count_if(F.col("neighbour_label") == NORMAL).cast("int")
     return neighbours.groupBy(F.col(ID).alias("parent_id")).agg(n_normal.alias("normal_neighbours"))
 
 
-def _frauds_with_neighbours(payments: DataFrame, scaler: Scaler) -> DataFrame:
+def _frauds_with_neighbours(payments: DataFrame, scaler: Scaler, features: Sequence[str]) -> DataFrame:
     """One row per fraud: `parent_id`, its features as `start`, and its five nearest frauds in rank order."""
-    frauds = materialize(payments.where(F.col(LABEL) == FRAUD).select(ID, LABEL, *FEATURES))
-    vectors = frauds.select(ID, as_vector(FEATURES))
-    pairs = NeighbourIndex(frauds, SMOTE_NEIGHBOURS, scaler).nearest()
+    frauds = materialize(payments.where(F.col(LABEL) == FRAUD).select(ID, LABEL, *features))
+    vectors = frauds.select(ID, as_vector(features))
+    pairs = NeighbourIndex(frauds, SMOTE_NEIGHBOURS, scaler, features).nearest()
     neighbours = F.sort_array(F.collect_list(F.struct("rank_no", "neighbour_id", "end")))
     return (
-        attach(pairs, vectors.toDF("neighbour_id", "end"), ["neighbour_id"], row_bytes=_VECTOR_BYTES)
+        attach(pairs, vectors.toDF("neighbour_id", "end"), ["neighbour_id"], row_bytes=_vector_bytes(features))
         .groupBy(F.col(ID).alias("parent_id"))
         .agg(neighbours.alias("neighbours"))
         .join(vectors.toDF("parent_id", "start"), "parent_id")
     )
 
 
-def _append_synthetic(payments: DataFrame, drawn: DataFrame, last_id: int, seed: int, *extras: str) -> DataFrame:
+def _append_synthetic(
+    payments: DataFrame, drawn: DataFrame, features: Sequence[str], last_id: int, seed: int, *extras: str
+) -> DataFrame:
     """The payments, followed by one new fraud for each `synthetic_no` that has `drawn` its parent."""
     choice = random_below(SMOTE_NEIGHBOURS, "neighbour", "synthetic_no", seed=seed).cast("int")
     paired = drawn.withColumns(
@@ -168,7 +188,7 @@ def _append_synthetic(payments: DataFrame, drawn: DataFrame, last_id: int, seed:
     between = F.zip_with("start", "chosen.end", lambda start, end: start + F.col("gap") * (end - start))
     synthetic = paired.withColumn("between", between).select(
         (F.col("synthetic_no") + last_id).alias(ID),
-        *spread("between", FEATURES),
+        *spread("between", features),
         F.lit(FRAUD).alias(LABEL),
         F.lit(True).alias("is_synthetic"),
         "synthetic_no",

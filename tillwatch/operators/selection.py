@@ -32,9 +32,9 @@ def unusable(payments: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     return payments.where(~holds(is_labelled() & all_finite(features))).withColumn("reason", reason)
 
 
-def training_rows(payments: DataFrame) -> DataFrame:
+def training_rows(payments: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The usable payments, reduced to id, features and label."""
-    return usable(payments).select(ID, *FEATURES, LABEL)
+    return usable(payments, features).select(ID, *features, LABEL)
 
 
 def with_known_outcome(predictions: DataFrame) -> DataFrame:

@@ -115,6 +115,17 @@ def undersample(payments: DataFrame, normals_per_fraud: int = 10, seed: int = SE
     return rows.where((F.col(LABEL) == FRAUD) | (order <= last_kept))
 
 
+def sample_by_class(payments: DataFrame, size: int, seed: int = SEED) -> DataFrame:
+    """Exactly `size` of at least as many payments of both classes, keeping the class shares and one of each."""
+
+    def last_ranks(sizes: Mapping[int, int]) -> dict[int, list[int]]:
+        frauds = min(max(round(Fraction(size * sizes[FRAUD], sizes[NORMAL] + sizes[FRAUD])), 1), size - 1)
+        return {NORMAL: [size - frauds], FRAUD: [frauds]}
+
+    rows, order = labelled(payments), random_order("bounded fit", ID, seed=seed)
+    return rows.where(_part_of(order, values_at_ranks(rows, F.col(LABEL), order, last_ranks), [True, False]))
+
+
 def sample_rows(rows: DataFrame, size: int = REFERENCE_ROWS, seed: int = SEED) -> DataFrame:
     """A small uniform sample without replacement: `size` rows, or all if there are fewer."""
     return rows.orderBy(random_order("sample", ID, seed=seed)).limit(size)

@@ -10,6 +10,7 @@ from tillwatch.functions.numeric import holds, non_finite_to_zero
 from tillwatch.models.fraud_model import FraudModel, filled_features
 from tillwatch.models.learners import Forest
 from tillwatch.models.registry import ModelVersion, Registry
+from tillwatch.models.table_forest import broadcast_groups
 from tillwatch.models.validation import MODEL_NO, auc_spread, score_out_of_fold, score_with_each
 from tillwatch.operators.curves import (
     operating_points,
@@ -37,6 +38,10 @@ _SUMMARY_SCHEMA = (
     "precision_fraud double, recall_fraud double, f1_fraud double, specificity double, auc_roc double, "
     "auc_pr double, prediction_bias double, best_threshold double, cv_mean_auc double, cv_std_auc double"
 )
+_COMPARISON_SCHEMA = (
+    "model_version bigint, current_stage string, n_rows bigint, auc_roc double, precision_fraud double, "
+    "recall_fraud double, f1_fraud double"
+)
 
 
 def evaluate(workspace: Workspace, version: ModelVersion, payments: DataFrame, dataset: str) -> DataFrame:
@@ -46,7 +51,7 @@ def evaluate(workspace: Workspace, version: ModelVersion, payments: DataFrame, d
     The run log gets all metrics under the data set's name, which keeps them apart from the test metrics
     that the release gates read.
     """
-    rows, model = materialize(labelled(payments)), version.model
+    rows, model = labelled(payments), version.model
     metrics, (cv_mean_auc, cv_std_auc) = run_concurrently(
         workspace.spark,
         lambda: _report_on_scores(workspace, f"evaluations/{dataset}/{version.number}", version, rows),
@@ -65,31 +70,24 @@ def evaluate(workspace: Workspace, version: ModelVersion, payments: DataFrame, d
 
 
 def compare_versions(workspace: Workspace, payments: DataFrame) -> DataFrame:
-    """One row per loadable version, all scored in one pass over the labelled `payments`."""
+    """One row per loadable version. Each pass over the labelled `payments` scores as many as fit one broadcast."""
     versions = Registry(workspace).loadable()
     rows = labelled(payments).select(LABEL, *filled_features(payments))
-    forests = map_concurrently(workspace.spark, lambda version: version.model.classifier, versions)
-    scored = score_with_each(rows, forests)
-    listed = small_table(
-        workspace.spark,
-        ({MODEL_NO: no, VERSION: it.number, "current_stage": it.stage} for no, it in enumerate(versions)),
-        f"{MODEL_NO} int, {VERSION} bigint, current_stage string",
-    )
+    records = [{VERSION: version.number, "current_stage": version.stage} for version in versions]
+    for group in broadcast_groups([version.entry["n_nodes"] for version in versions]):
+        forests = map_concurrently(workspace.spark, lambda version: version.load().classifier, versions[group])
+        for metrics in score_metrics(score_with_each(rows, forests), [MODEL_NO]).collect():
+            records[group.start + metrics[MODEL_NO]] |= metrics.asDict()
+        for forest in forests:
+            forest.release()
 
     auc = F.col("auc_roc")
     is_first = F.row_number().over(Window.orderBy(auc.desc(), VERSION)) == 1
-    return (
-        listed.join(score_metrics(scored, [MODEL_NO]), MODEL_NO, "left")
-        .fillna(0, ["n_rows", *FRAUD_RATES])
-        .select(
-            VERSION,
-            "current_stage",
-            "n_rows",
-            "auc_roc",
-            *FRAUD_RATES,
-            holds((auc >= MIN_AUC) & (F.col("recall_fraud") >= MIN_RECALL)).alias("meets_criteria"),
-            (is_first & auc.isNotNull()).alias("is_best"),
-        )
+    judged = small_table(workspace.spark, records, _COMPARISON_SCHEMA).fillna(0, ["n_rows", *FRAUD_RATES])
+    return judged.select(
+        "*",
+        holds((auc >= MIN_AUC) & (F.col("recall_fraud") >= MIN_RECALL)).alias("meets_criteria"),
+        (is_first & auc.isNotNull()).alias("is_best"),
     )
 
 

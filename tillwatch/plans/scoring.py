@@ -17,6 +17,7 @@ from tillwatch.plans.preprocessing import Prepared
 from tillwatch.plans.records import StudyLog
 from tillwatch.runtime import materialize, run_concurrently
 from tillwatch.schema import ID, VERSION
+from tillwatch.sources.stores import by_day
 from tillwatch.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,8 @@ def score_payments(workspace: Workspace, payments: DataFrame) -> DataFrame:
     version = Registry(workspace).serving()
     answers = _stamped(answer_payments(payments, version.model), version)
     scores = workspace.table("scores", ID)
-    scores.upsert(answers.select(ID, VERSION, "n_filled", PROBABILITY, "normal_probability", "prediction", "flagged"))
+    decisions = ("prediction", "flagged", "tuned_prediction")
+    scores.upsert(answers.select(ID, VERSION, "n_filled", PROBABILITY, "normal_probability", *decisions))
     return scores.read()
 
 
@@ -43,8 +45,8 @@ class RequestDesk:
     def __init__(self, workspace: Workspace) -> None:
         self._version = Registry(workspace).serving()
         self._model = self._version.model
-        self._responses = workspace.table("responses", "request_id")
-        self._rejects = workspace.table("rejected_requests", "request_id")
+        self._responses = workspace.table("responses", "request_id", slice_by=by_day("request_ts"))
+        self._rejects = workspace.table("rejected_requests", "request_id", slice_by=by_day("request_ts"))
 
     def answer(self, requests: DataFrame) -> None:
         """Store a response or a rejection for each request that has neither yet."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.models.registry import Registry
 from tillwatch.operators.studies import apply_gates, final_metrics, winning_trials
 from tillwatch.plans.records import register_passing_studies, save_snapshot
 from tillwatch.schema import VERSION
@@ -32,6 +33,12 @@ def model_registration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.select(VERSION, "study_id", "current_stage", "is_new")
 
 
+def model_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each loadable version's inputs and output with one worked example; one row per version and field."""
+    workspace = Workspace.scratch(spark, data_dir)
+    return Registry(workspace).sign_with_example(workspace.history())
+
+
 def baseline_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the history's statistics as the new baseline; one row for it and each of the five runs before."""
     workspace = Workspace.scratch(spark, data_dir)

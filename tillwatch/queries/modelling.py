@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import holds
+from tillwatch.functions.numeric import finite, holds
+from tillwatch.functions.timestamps import SECONDS_PER_HOUR
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import BOOSTING_PRESETS, Boosting, Forest, Logistic
 from tillwatch.models.validation import auc_band, score_out_of_fold, summarize_folds
@@ -13,10 +14,11 @@ from tillwatch.operators.selection import training_rows
 from tillwatch.operators.splitting import FOLD
 from tillwatch.plans import experiments
 from tillwatch.plans.baseline_models import MODEL_NAME, compare_baselines, compare_on_holdout, score_with_holdout
+from tillwatch.plans.custom_features import train_score_and_monitor
 from tillwatch.plans.training import train
 from tillwatch.plans.tuning import tune_for_recall
 from tillwatch.runtime import small_table
-from tillwatch.schema import FEATURES, ID, LABEL, SCORE
+from tillwatch.schema import AMOUNT, COMPONENTS, FEATURES, ID, LABEL, SCORE, TIME
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.workspace import Workspace
 
@@ -89,7 +91,7 @@ def baseline_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_samplers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of six ways to rebalance gives the best logistic model."""
-    return experiments.rank_samplers(Inputs(spark, data_dir).history())
+    return experiments.rank_samplers(Inputs(spark, data_dir).history()).drop("failure")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +104,24 @@ def auc_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.tune_penalty(Inputs(spark, data_dir).history())
 
 
+def tree_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty settings each of a forest and of boosted trees, with each winner's test metrics and gain in ROC AUC."""
+    return experiments.tune_trees(Inputs(spark, data_dir).history())
+
+
+def custom_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, score and monitor with the hour of day and the log amount in place of the time; one row per feature."""
+    workspace = Workspace.scratch(spark, data_dir)
+    hour_of_day = F.pmod(F.floor(finite(TIME) / SECONDS_PER_HOUR), F.lit(24))
+    derived = {"log_amount": F.log1p(AMOUNT), "hour_of_day": hour_of_day}
+    history, live = (payments.withColumns(derived) for payments in (workspace.history(), workspace.live()))
+    return train_score_and_monitor(workspace, history, live, [*COMPONENTS, AMOUNT, *derived])
+
+
 def experiments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a way to rebalance, a model family, its settings and a threshold; one row per candidate."""
     workspace = Workspace.scratch(spark, data_dir)
-    return experiments.run_experiments(workspace, workspace.history())
+    return experiments.run_experiments(workspace, workspace.history()).drop("failure")
 
 
 def recall_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:

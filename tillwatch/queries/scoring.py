@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.models.registry import Registry
 from tillwatch.models.serving import PROBABILITY, answer_payments, input_example
+from tillwatch.plans.promotion import promote_and_score
 from tillwatch.plans.scoring import load_or_retrain, score_payments, score_requests
 from tillwatch.schema import ID, LABEL, VERSION
 from tillwatch.sources.workspace import Workspace
@@ -14,7 +15,13 @@ from tillwatch.streaming.scoring import serve_forms, serve_requests
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every production payment with the serving version, at the default and the service's cut."""
     workspace = Workspace.scratch(spark, data_dir)
-    return score_payments(workspace, workspace.live())
+    return score_payments(workspace, workspace.live()).drop("tuned_prediction")
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote the newest staged version and score every production payment, at its tuned and the service's cut."""
+    workspace = Workspace.scratch(spark, data_dir)
+    return promote_and_score(workspace, workspace.live())
 
 
 def request_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
