@@ -13,8 +13,9 @@ from tests.support import (
     usable_history,
     z_scores,
 )
-from tillwatch.operators import neighbours, parcels, voronoi
+from tillwatch.operators import neighbours, parcels, probing, voronoi
 from tillwatch.operators.neighbours import NeighbourIndex
+from tillwatch.operators.probing import approximate_neighbours
 from tillwatch.queries.rebalancing import approx_nearest_neighbours, fraud_neighbours
 
 
@@ -61,6 +62,7 @@ def test_the_exact_search_equals_brute_force(spark, arrange):
 def test_small_tables_give_all_the_neighbours_there_are(spark, places, expected):
     payments = payments_on_a_line(spark, places, [0] * len(places))
     assert fetch(NeighbourIndex(payments, 5).nearest(), "txn_id", "rank_no").neighbour_id.tolist() == expected
+    assert fetch(approximate_neighbours(payments, 5, 0.9), "txn_id", "rank_no").neighbour_id.tolist() == expected
 
 
 def test_frauds_are_scaled_by_both_classes_but_paired_among_themselves(spark, small_dir):
@@ -83,3 +85,18 @@ def test_the_approximate_search_finds_most_true_neighbours(spark, small_dir):
     np.testing.assert_allclose(found.distance, np.linalg.norm(points[own] - points[other], axis=1), rtol=1e-10)
     true_fifth = nearest_by_brute_force(points, 5)[1][:, -1]
     assert (found.distance <= true_fifth[own] + 1e-9).mean() > 0.94
+
+
+def test_a_deep_tree_with_many_copies_raises_its_quota_until_the_recall_is_reached(spark, monkeypatch, caplog):
+    sizes = {"CELL_ROWS": 12, "REGION_ROWS": 100, "MAX_CHILDREN": 5, "VISITS_PER_TASK": 400}
+    for name, value in (sizes | {"START_QUOTA": 4, "MIN_QUOTA": 2}).items():
+        monkeypatch.setattr(probing, name, value)
+    payments = invent_payments(2300, 100)
+    payments[FEATURE_LIST] = points = one_third_copies(payments)
+    with caplog.at_level("INFO", probing.__name__):
+        found = fetch(approximate_neighbours(to_spark(spark, payments), 3, 0.97), "txn_id", "rank_no")
+    assert "a quota of 8 cells" in caplog.text
+
+    positions, distances = nearest_by_brute_force(points, 3)
+    assert (found.distance.to_numpy().reshape(-1, 3) <= distances[:, -1:]).mean() > 0.96
+    assert (found.neighbour_id.to_numpy().reshape(-1, 3)[::3] == payments.txn_id.to_numpy()[positions[::3]]).all()

@@ -30,6 +30,6 @@ def test_a_pruned_search_equals_brute_force(seed, clusters, width, k, n_cells):
     table = pa.table({"id": range(len(points)), "label": [0] * len(points), "vector": list(points)})
     indexed = bound_radii(table, centres, k)
 
-    found = nearest_in_shard(indexed, indexed, centres, k, reach=1.0)
+    found = nearest_in_shard(indexed, indexed, centres, k)
     ranked = found.sort_by([(name, "ascending") for name in ("id", "distance", "neighbour_id")])
     assert ranked["neighbour_id"].to_pylist() == nearest_by_brute_force(points, k)[0].ravel().tolist()

@@ -21,6 +21,6 @@ def random_fraction(purpose: str, *keys: Column | str, seed: int = SEED) -> Colu
     return F.shiftrightunsigned(random_order(purpose, *keys, seed=seed), 11) / float(2**53)
 
 
-def random_below(bound: int, purpose: str, *keys: Column | str, seed: int = SEED) -> Column:
+def random_below(bound: int | Column, purpose: str, *keys: Column | str, seed: int = SEED) -> Column:
     """A uniform integer from 0 to `bound` - 1."""
     return F.pmod(random_order(purpose, *keys, seed=seed), F.lit(bound))

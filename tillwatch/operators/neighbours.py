@@ -1,4 +1,4 @@
-"""Nearest neighbours among payments, exact or approximate, without pairing all rows with each other.
+"""Exact nearest neighbours among payments, without pairing all rows with each other.
 
 Payments are grouped into small cells around k-means centres, and nearby cells are packed into blocks. A
 first pass inside the cells gives every payment a radius that surely holds its k nearest. A search then
@@ -8,7 +8,11 @@ merges them. Distances are Euclidean, a payment is never its own neighbour, and
 Three things keep every task small whatever the data looks like: a block with a very large cell is cut into
 shards, a block that many queries visit is served in waves, and of a large group of exact copies only the
 k + 1 lowest ids are searched, since no other copy can be anyone's neighbour. Whatever is collected or
-broadcast has at most a fixed number of entries per cell, and there are at most `MAX_CELLS` cells.
+broadcast has at most a fixed number of entries per cell, and there are at most `MAX_CELLS` cells; their number
+affects the cost but never the result.
+
+In many dimensions the bounds prune only part of the pairs, so the cost grows faster than the table. `probing`
+has the approximate search, whose cost does not.
 """
 
 import math
@@ -20,7 +24,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillwatch.functions.draws import random_fraction
 from tillwatch.functions.numeric import as_vector, constant_array
@@ -28,14 +33,21 @@ from tillwatch.operators.arrays import as_matrix
 from tillwatch.operators.joins import attach
 from tillwatch.operators.parcels import pack, unpack
 from tillwatch.operators.scaling import UNSCALED, Scaler
-from tillwatch.operators.voronoi import blocks_in_reach, bound_radii, fit_centres, home_cells, nearest_in_shard
+from tillwatch.operators.voronoi import (
+    MATCH_SCHEMA,
+    SAMPLE_ROWS_PER_CELL,
+    blocks_in_reach,
+    bound_radii,
+    fit_centres,
+    home_cells,
+    nearest_in_shard,
+)
 from tillwatch.runtime import materialize
 from tillwatch.schema import FEATURES, ID, LABEL
 
 # There are about as many cells as rows per cell, within these limits.
 MAX_CELLS = 2**14
 MIN_CELL_ROWS = 256
-SAMPLE_ROWS_PER_CELL = 24
 CELLS_PER_REGION = 16
 
 # Blocks are as large as still keeps every core busy, within these limits.
@@ -45,20 +57,7 @@ MAX_BLOCK_ROWS = 2**15
 # How many queries stand for one wave when a sample is routed to estimate the load on each block.
 PROBES_PER_WAVE = 64
 
-CALIBRATION_QUERIES = 1000
-MIN_REACH = 0.05
-
 _POINT_SCHEMA = "id bigint, label int, vector array<double>, cell int, radius double, crowded boolean"
-_MATCH_SCHEMA = pa.schema(
-    {
-        "id": pa.int64(),
-        "label": pa.int32(),
-        "neighbour_id": pa.int64(),
-        "neighbour_label": pa.int32(),
-        "distance": pa.float64(),
-        "reach": pa.float64(),
-    }
-)
 
 
 class _Blocks:
@@ -82,7 +81,7 @@ class NeighbourIndex:
         self, payments: DataFrame, k: int, scaler: Scaler = UNSCALED, features: Sequence[str] = FEATURES
     ) -> None:
         context = payments.sparkSession.sparkContext
-        points = scaler.apply(payments).select(ID, LABEL, as_vector(features)).toDF("id", "label", "vector")
+        points = as_points(payments, scaler, features)
         self._k, self._size, self._parallelism = k, points.count(), context.defaultParallelism
         if self._is_one_block:
             self._centres = context.broadcast(np.zeros((1, len(features))))
@@ -100,32 +99,18 @@ class NeighbourIndex:
             self._census = _take_census(self._candidates)
 
     def nearest(
-        self,
-        *,
-        of_class: int | None = None,
-        of_ids: DataFrame | None = None,
-        among_class: int | None = None,
-        reach: float = 1.0,
+        self, *, of_class: int | None = None, of_ids: DataFrame | None = None, among_class: int | None = None
     ) -> DataFrame:
         """One row per payment and `rank_no`, with the neighbour's id, label and distance.
 
         `of_class` and `of_ids` narrow the payments asked about. `among_class` searches one class only, which
         is much cheaper if that class is rare: it returns at least those of its members that are among the k
-        nearest of all. A `reach` below 1 skips the farther cells and trades recall for speed.
+        nearest of all.
         """
         queries = _of_class(self._points, of_class)
         if of_ids is not None:
             queries = materialize(attach(queries, of_ids.select(F.col(ID).alias("id")).distinct(), ["id"]))
-        matches = self._search(queries, among_class, reach).withColumnsRenamed({"id": ID, "label": LABEL})
-        return matches.select(ID, "rank_no", LABEL, "neighbour_id", "neighbour_label", "distance")
-
-    def reach_for(self, recall: float) -> float:
-        """The reach at which `nearest` finds this share of the true neighbours, measured on a sample."""
-        if self._is_one_block:
-            return 1.0
-        probes = self._points.where(random_fraction("probe", "id") * self._size < CALIBRATION_QUERIES)
-        needed = self._search(probes, None, 1.0).agg(F.percentile_approx("reach", recall)).first()[0]
-        return min(max(needed, MIN_REACH), 1.0)
+        return named_matches(self._search(queries, among_class))
 
     @property
     def _is_one_block(self) -> bool:
@@ -149,21 +134,19 @@ class NeighbourIndex:
 
         return pack(points, home_shards).groupBy("block").applyInArrow(bound, _POINT_SCHEMA)
 
-    def _search(self, queries: DataFrame, among_class: int | None, reach: float) -> DataFrame:
-        centres, k = self._centres, self._k
+    def _search(self, queries: DataFrame, among_class: int | None) -> DataFrame:
+        centres, k, arrow_schema = self._centres, self._k, to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA))
 
         def compare(tile: pa.Table) -> pa.Table:
             asked, served = (tile.filter(pc.field("asking") == side)["parcel"] for side in (True, False))
             if not (asked and served):
-                return _MATCH_SCHEMA.empty_table()
-            return nearest_in_shard(unpack(asked), unpack(served), centres.value, k, reach)
+                return arrow_schema.empty_table()
+            return nearest_in_shard(unpack(asked), unpack(served), centres.value, k)
 
-        tiles = self._tiles(queries, among_class, reach).groupBy("block", "shard", "wave")
-        matches = tiles.applyInArrow(compare, from_arrow_schema(_MATCH_SCHEMA))
-        rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-        return matches.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
+        tiles = self._tiles(queries, among_class).groupBy("block", "shard", "wave")
+        return best_matches(tiles.applyInArrow(compare, MATCH_SCHEMA), k)
 
-    def _tiles(self, queries: DataFrame, among_class: int | None, reach: float) -> DataFrame:
+    def _tiles(self, queries: DataFrame, among_class: int | None) -> DataFrame:
         """Parcels of queries and of candidates, in every block, shard and wave in which they must meet.
 
         Both are read from checkpoints, so a retried task packs the same parcels and sends them the same way.
@@ -172,7 +155,7 @@ class NeighbourIndex:
         centres, cells, block_of = self._centres, blocks.occupied_cells, blocks.of_cell
 
         def visits(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            return blocks_in_reach(batch, centres.value, cells, block_of[cells], reach)
+            return blocks_in_reach(batch, centres.value, cells, block_of[cells])
 
         def homes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             return np.arange(len(batch)), block_of[batch["cell"].to_numpy()]
@@ -197,6 +180,24 @@ class NeighbourIndex:
         return np.bincount(census.cell, census.points, len(self._centres.value)).astype(int)
 
 
+def as_points(payments: DataFrame, scaler: Scaler, features: Sequence[str]) -> DataFrame:
+    """Payments as `id`, `label` and a scaled `vector`."""
+    point = F.col(ID).cast("bigint"), F.col(LABEL).cast("int"), as_vector(features)
+    return scaler.apply(payments).select(*point).toDF("id", "label", "vector")
+
+
+def best_matches(matches: DataFrame, k: int) -> DataFrame:
+    """Each point's k nearest matches, with their `rank_no`. Spark drops most of the others before the shuffle."""
+    rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+    return matches.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
+
+
+def named_matches(matches: DataFrame) -> DataFrame:
+    """Ranked matches under the column names of payments."""
+    named = matches.withColumnsRenamed({"id": ID, "label": LABEL})
+    return named.select(ID, "rank_no", LABEL, "neighbour_id", "neighbour_label", "distance")
+
+
 def _of_class(points: DataFrame, label: int | None) -> DataFrame:
     return points if label is None else points.where(F.col("label") == label)
 

@@ -7,6 +7,7 @@ real ones, so a result can go straight into another operator.
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tillwatch.functions.numeric import as_vector, spread
 from tillwatch.operators.joins import attach
 from tillwatch.operators.neighbours import NeighbourIndex
 from tillwatch.operators.ordering import number_rows, running_totals
+from tillwatch.operators.probing import approximate_neighbours
 from tillwatch.operators.scaling import UNSCALED, Scaler
 from tillwatch.operators.splitting import undersample
 from tillwatch.runtime import materialize, run_concurrently
@@ -97,12 +99,15 @@ def mark_tomek_links(
     """Add `linked_id` and `kept`. A link is a fraud and a normal payment that are each other's nearest.
 
     The normal payment of a link is not kept, and with `drop_frauds` neither is the fraud (Tomek, 1976).
-    Only the frauds, and then the few normal payments they point at, are searched from.
+    The frauds are first checked against the normal payments alone, and only the few pairs that this proposes
+    are searched in full.
     """
     index = NeighbourIndex(payments, 1, scaler, features)
-    crossing = index.nearest(of_class=FRAUD).where(F.col("neighbour_label") == NORMAL)
-    proposed = materialize(crossing.select(F.col("neighbour_id").alias(ID), F.col(ID).alias("neighbour_id")))
-    links = index.nearest(of_ids=proposed).join(proposed, [ID, "neighbour_id"])
+    proposed = index.nearest(of_class=FRAUD, among_class=NORMAL)
+    nearest = index.nearest(of_ids=proposed.select(F.explode(F.array(ID, "neighbour_id")).alias(ID)))
+    crossing = nearest.where(F.col("neighbour_label") != F.col(LABEL))
+    pair = F.least(ID, "neighbour_id").alias(ID), F.greatest(ID, "neighbour_id").alias("neighbour_id")
+    links = crossing.groupBy(*pair).count().where(F.col("count") == 2)
 
     both_ends = F.create_map(F.col(ID), F.col("neighbour_id"), F.col("neighbour_id"), F.col(ID))
     marked = attach(payments, links.select(F.explode(both_ends).alias(ID, "linked_id")), [ID], "left")
@@ -120,16 +125,18 @@ def mark_disputed(
 ) -> DataFrame:
     """Add `kept`, which is false for a normal payment with a fraud among its three nearest (Wilson, 1972).
 
-    With `drop_frauds` the same rule applies to frauds. Normal payments are first checked against the frauds
-    alone, and only those with a fraud close by are searched in full. With a `recall` below 1 the searches
-    are approximate and find about that share of the true neighbours.
+    With `drop_frauds` the same rule applies to frauds. Payments are first checked against the other class
+    alone, and only those with one of its members close by are searched in full. With a `recall` the search is
+    approximate instead, and finds at least that share of the true neighbours.
     """
-    index = NeighbourIndex(payments, EDITING_NEIGHBOURS, scaler, features)
-    reach = 1.0 if recall is None else index.reach_for(recall)
-    suspects = index.nearest(of_class=NORMAL, among_class=FRAUD, reach=reach).select(ID)
-    if drop_frauds:
-        suspects = suspects.union(payments.where(F.col(LABEL) == FRAUD).select(ID))
-    disputes = index.nearest(of_ids=suspects, reach=reach).where(F.col("neighbour_label") != F.col(LABEL))
+    edited = (NORMAL, FRAUD) if drop_frauds else (NORMAL,)
+    if recall is None:
+        index = NeighbourIndex(payments, EDITING_NEIGHBOURS, scaler, features)
+        suspects = (index.nearest(of_class=own, among_class=NORMAL + FRAUD - own) for own in edited)
+        neighbours = index.nearest(of_ids=reduce(DataFrame.union, suspects))
+    else:
+        neighbours = approximate_neighbours(payments, EDITING_NEIGHBOURS, recall, scaler, features)
+    disputes = neighbours.where(F.col(LABEL).isin(*edited) & (F.col("neighbour_label") != F.col(LABEL)))
     dropped = disputes.select(ID, F.lit(False).alias("kept")).distinct()
     return attach(payments, dropped, [ID], "left").fillna({"kept": True})
 

@@ -1,4 +1,4 @@
-"""The geometry behind `neighbours`: what one task does with one bounded batch of points.
+"""The geometry behind `neighbours` and `probing`: what one task does with one bounded batch of points.
 
 Space is divided into cells, each holding the points nearest to one centre. No point of another cell can be
 closer to a query than the plane halfway between that cell's centre and the query's own.
@@ -7,6 +7,7 @@ closer to a query than the plane halfway between that cell's centre and the quer
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from tillwatch.operators.arrays import as_matrix, positions_by_key, row_chunks
@@ -14,7 +15,13 @@ from tillwatch.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MATCH_SCHEMA = "id bigint, label int, neighbour_id bigint, neighbour_label int, distance double"
+
 LLOYD_STEPS = 6
+SAMPLE_ROWS_PER_CELL = 24
+
+# In a tree of centres, child c of node n is node n * NODE_BASE + c.
+NODE_BASE = 2**16
 
 # The most points of one cell that are compared with each other, or with a batch of queries, in one go.
 GROUP_ROWS = 2048
@@ -82,20 +89,16 @@ def bound_radii(shard: pa.Table, centres: np.ndarray, k: int) -> pa.Table:
     radii, crowded = np.full(len(points), np.inf), np.zeros(len(points), bool)
     for _, members in positions_by_key(shard["cell"].to_numpy(), GROUP_ROWS):
         if len(members) > k:
-            local, _, unit = _localize(points[members], points[members])
-            kth = np.concatenate([np.partition(distances, k)[:, k] for _, distances in closeness(local, local)])
-            norms = squared_norms(local)
-            radii[members] = unit * np.sqrt(_loosen(kth, norms) + norms, dtype=float)
-            crowded[members] = kth <= _loosen(-norms, norms)
+            radii[members], crowded[members] = _kth_distances(points[members], points[members], k)
     return shard.append_column("radius", pa.array(radii)).append_column("crowded", pa.array(crowded))
 
 
 def blocks_in_reach(
-    queries: pa.RecordBatch, centres: np.ndarray, cells: np.ndarray, blocks: np.ndarray, reach: float
+    queries: pa.RecordBatch, centres: np.ndarray, cells: np.ndarray, blocks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query's position and a block with a cell in its reach. `cells` lie in ascending `blocks`."""
     points = as_matrix(queries["vector"], centres.shape[1])
-    homes, limits = queries["cell"].to_numpy(), reach * queries["radius"].to_numpy()
+    homes, limits = queries["cell"].to_numpy(), queries["radius"].to_numpy()
     distinct_blocks, starts = np.unique(blocks, return_index=True)
     wanted = np.empty((len(points), len(starts)), bool)
     for chunk in row_chunks(len(points), len(cells)):
@@ -105,23 +108,101 @@ def blocks_in_reach(
     return positions, distinct_blocks[columns]
 
 
-def nearest_in_shard(queries: pa.Table, shard: pa.Table, centres: np.ndarray, k: int, reach: float) -> pa.Table:
-    """Each query's k nearest other points within its radius, among the shard's cells that are in reach.
-
-    Every match also says what `reach` it would have taken to find it.
-    """
+def nearest_in_shard(queries: pa.Table, shard: pa.Table, centres: np.ndarray, k: int) -> pa.Table:
+    """Each query's k nearest other points within its radius, among the shard's cells that are in reach."""
     points, others = (as_matrix(side["vector"], centres.shape[1]) for side in (queries, shard))
-    ids, other_ids, radii = queries["id"].to_numpy(), shard["id"].to_numpy(), queries["radius"].to_numpy()
+    radii = queries["radius"].to_numpy()
     cells, column_of = np.unique(shard["cell"].to_numpy(), return_inverse=True)
-    gaps = cell_gaps(points, queries["cell"].to_numpy(), centres, cells)
+    in_reach = cell_gaps(points, queries["cell"].to_numpy(), centres, cells) <= radii[:, None]
+    return _best_of_pairs(queries, shard, _pairs_in_cells(points, radii, in_reach, others, column_of, k), k)
+
+
+def child_centres(sample: pa.Table, rows_per_child: int) -> pa.Table:
+    """One row per child of a node of the tree: a `centre` for every so many rows of the node's sample."""
+    centres = fit_centres(_shuffled_vectors(sample), -(-len(sample) // rows_per_child))
+    numbers = np.arange(len(centres), dtype=np.int32)
+    return pa.table({"node": pa.repeat(sample["node"][0], len(centres)), "child_no": numbers, "centre": list(centres)})
+
+
+def spill_to_children(visits: pa.Table, children: pa.Table, min_quota: int) -> pa.Table:
+    """Pass the visits of one node on to its nearest children. A node without centres has a single child."""
+    quotas, nearest = visits["quota"].to_numpy(), np.zeros((len(visits), 1), int)
+    if len(children) and len(visits):
+        centres = _vectors(children.sort_by("child_no"), "centre")
+        nearest = _nearest_centres(_vectors(visits), centres, quotas.max() // min_quota)
+    shares = quotas[:, None] // np.arange(1, nearest.shape[1] + 1, dtype=np.int32)
+    row, rank = np.nonzero(shares >= min_quota)
+    passed_on = {
+        "node": visits["node"].to_numpy()[row] * NODE_BASE + nearest[row, rank],
+        "home": visits["home"].to_numpy()[row] & (rank == 0),
+        "quota": shares[row, rank],
+    }
+    return pa.table({name: visits[name].take(row) for name in ("id", "label", "vector")} | passed_on)
+
+
+def probe_cells(queries: pa.Table, region: pa.Table, cell_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut a region into cells: each member's cell, each query's nearest one, and which lie within its `quota`."""
+    n_cells, quotas = -(-len(region) // cell_rows), queries["quota"].to_numpy()
+    centres = fit_centres(_shuffled_vectors(region)[: n_cells * SAMPLE_ROWS_PER_CELL], n_cells)
+    nearest = _nearest_centres(_vectors(queries), centres, quotas.max())
+    probed = np.zeros((len(queries), len(centres)), bool)
+    np.put_along_axis(probed, nearest, np.arange(nearest.shape[1]) < quotas[:, None], axis=1)
+    return home_cells(_vectors(region), centres), nearest[:, 0], probed
+
+
+def nearest_in_cells(queries: pa.Table, region: pa.Table, k: int, cell_rows: int) -> pa.Table:
+    """Each query's k nearest other points among as many of the region's cells as its `quota` says."""
+    if not (len(queries) and len(region)):
+        return _best_of_pairs(queries, region, np.empty((2, 0), int), k)
+    points, others = _vectors(queries), _vectors(region)
+    cell_of, nearest, probed = probe_cells(queries, region, cell_rows)
+
+    # The nearest cell gives each query a radius, which keeps the shortlists from all other cells short.
+    radii = np.full(len(points), np.inf)
+    for cell, asking in positions_by_key(nearest, GROUP_ROWS):
+        if len(members := others[cell_of == cell]) > k:
+            radii[asking] = _kth_distances(points[asking], members, k)[0]
+    return _best_of_pairs(queries, region, _pairs_in_cells(points, radii, probed, others, cell_of, k), k)
 
+
+def _vectors(rows: pa.Table, column: str = "vector") -> np.ndarray:
+    return as_matrix(rows[column], len(rows[column][0]) if len(rows) else 0)
+
+
+def _shuffled_vectors(rows: pa.Table) -> np.ndarray:
+    """The vectors in a random order that follows from their ids alone."""
+    return _vectors(rows)[np.argsort(pd.util.hash_array(rows["id"].to_numpy()))]
+
+
+def _nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    """For each point the numbers of up to `count` centres, nearest first."""
+    return np.vstack([np.argsort(distances)[:, :count].copy() for _, distances in closeness(points, centres)])
+
+
+def _kth_distances(points: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point a radius that surely holds k + 1 of the others, and whether they may all equal the point."""
+    points, others, unit = _localize(points, others)
+    kth = np.concatenate([np.partition(distances, k)[:, k] for _, distances in closeness(points, others)])
+    norms = squared_norms(points)
+    return unit * np.sqrt(_loosen(kth, norms) + norms, dtype=float), kth <= _loosen(-norms, norms)
+
+
+def _pairs_in_cells(
+    points: np.ndarray, radii: np.ndarray, visited: np.ndarray, others: np.ndarray, cell_of: np.ndarray, k: int
+) -> np.ndarray:
+    """The shortlists of all points from the cells that they have `visited`, as two rows of positions."""
     pairs = [np.empty((2, 0), int)]
-    for column, members in positions_by_key(column_of, GROUP_ROWS):
-        asking = np.flatnonzero(gaps[:, column] <= reach * radii)
+    for cell, members in positions_by_key(cell_of, GROUP_ROWS):
+        asking = np.flatnonzero(visited[:, cell])
         for query, other in _shortlist(points[asking], radii[asking], others[members], k):
             pairs.append(np.vstack([asking[query], members[other]]))
-    query, other = np.hstack(pairs)
+    return np.hstack(pairs)
+
 
+def _best_of_pairs(queries: pa.Table, shard: pa.Table, pairs: np.ndarray, k: int) -> pa.Table:
+    """Each query's k nearest among its shortlisted partners, by exact distance."""
+    (query, other), points, others = pairs, _vectors(queries), _vectors(shard)
+    ids, other_ids = queries["id"].to_numpy(), shard["id"].to_numpy()
     distances = np.empty(len(query))
     for chunk in row_chunks(len(query), points.shape[1]):
         distances[chunk] = np.sqrt(squared_norms(points[query[chunk]] - others[other[chunk]]))
@@ -136,7 +217,6 @@ def nearest_in_shard(queries: pa.Table, shard: pa.Table, centres: np.ndarray, k:
             "neighbour_id": other_ids[other],
             "neighbour_label": shard["label"].take(other),
             "distance": distances[best],
-            "reach": gaps[query, column_of[other]] / radii[query],
         }
     )
 
