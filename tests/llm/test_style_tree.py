@@ -59,7 +59,7 @@ def test_declared_asides_go_even_from_a_lone_page(spark):
         <div class="cookie-notice">We use cookies</div><div class="page has-sidebar"><article>
         <header><h1>Fish &amp;\n chips</h1></header><p><b>Bo</b>ld<br>and <a href="/x">linked</a>&#33;<p>Next
         <ul><li>one<li>two</ul><div class="ad">Buy</div><p hidden>Unseen</p><!-- note -->
-        <section id="comments"><article><p>First!</p></article></section><p>End</p></article>
+        <section id="comments"><article><p>First!</p></article></section><h2 id="related-work">End</h2></article>
         <aside>More</aside></div><form><label>Mail</label><input></form><div>Imprint</div><footer>©</footer>"""
     [text] = extracted(spark, [(1, "https://a.example/", html)]).values()
     assert text == "Fish & chips\nBold and linked!\nNext\none\ntwo\nEnd"

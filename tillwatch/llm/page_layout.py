@@ -19,9 +19,8 @@ ship_with_tasks(__name__)
 # Element names by their role in HTML.
 CONTAINERS = frozenset("article aside center details dialog div fieldset footer form header main nav section".split())
 LISTS_AND_TABLES = frozenset("dl menu ol table td tr ul".split())
-PROSE = frozenset(
-    "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li p pre summary th".split()
-)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("address blockquote caption dd dt figcaption figure hgroup hr li p pre summary th".split())
 BLOCKS = CONTAINERS | LISTS_AND_TABLES | PROSE
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset(
@@ -125,7 +124,7 @@ class _LayoutReader(HTMLParser):
         if is_block and not unread:
             number = self._node_for(tag, attributes, number)
         elif attrs and not unread:
-            unread = _has_aside_word(_names(attributes))
+            unread = _has_aside_word(_names(tag, attributes))
         self._open.append((tag, number, unread, linked or (tag == "a" and "href" in attributes)))
         self._n_open[tag] += 1
 
@@ -174,7 +173,7 @@ class _LayoutReader(HTMLParser):
     def _node_for(self, tag: str, attributes: dict[str, str | None], parent_number: int) -> int:
         """The number of the layout node that takes the text of a block element: a new one, or its parent."""
         parent = self.elements[parent_number]
-        names, role = (_names(attributes), attributes.get("role")) if attributes else ([], None)
+        names, role = (_names(tag, attributes), attributes.get("role")) if attributes else ([], None)
         is_main = tag == "main" or role == "main"
         if is_main or (tag == "h1" and parent.in_article):
             self._clear_wrappers(parent_number, within_article=is_main)
@@ -204,8 +203,10 @@ class _LayoutReader(HTMLParser):
             number = element.parent
 
 
-def _names(attributes: dict[str, str | None]) -> list[str]:
-    return sorted(f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split())
+def _names(tag: str, attributes: dict[str, str | None]) -> list[str]:
+    """An element's classes and id. The id of a heading is an anchor made from its words, and says nothing."""
+    anchor = None if tag in HEADINGS else attributes.get("id")
+    return sorted(f"{attributes.get('class') or ''} {anchor or ''}".split())
 
 
 def _has_aside_word(names: list[str], telling: frozenset[str] | set[str] = ASIDE_WORDS) -> bool:

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.errors import InputError
 from tillwatch.functions.draws import random_fraction
-from tillwatch.llm.batches import PerWorker, bounded_slices, running_bounds, utf8, with_computed
+from tillwatch.llm.batches import PerWorker, bounded_slices, running_bounds, utf8
 from tillwatch.llm.sampling import bounded_sample
 from tillwatch.llm.tokenizing import DocumentEncoder
 from tillwatch.llm.word_memo import TOKEN_ID
