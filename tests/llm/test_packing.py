@@ -65,6 +65,16 @@ def test_shards_pack_tightly_without_gaps_whatever_the_layout(spark):
     assert len(ends) <= math.ceil(lengths.sum() / 100) + 3
 
 
+@pytest.mark.parametrize("hot_id", [None, -1])
+def test_an_id_on_a_third_of_the_rows_is_spread_over_all_shards(spark, hot_id):
+    records = ({"doc_id": number if number % 3 else hot_id, "piece": 0, "length": 10} for number in range(3000))
+    pieces = small_table(spark, records, "doc_id long, piece int, length long")
+    packed = pack_pieces(pieces, 100, shard_pieces=300).collect()
+    assert len({(row.sequence_id, row.offset) for row in packed}) == len(packed) == 3000
+    assert sum(row.doc_id == hot_id for row in packed) == 1000
+    assert max(Counter(row.sequence_id % 10 for row in packed).values()) < 400
+
+
 def test_odd_rows_can_be_put_together_again_from_their_sequences(spark, encoder):
     packed = pack_pieces(cut_pieces(odd_documents(spark), encoder, 512), 512)
     sequences = {row.sequence_id: row.ids for row in join_sequences(packed).collect()}

@@ -17,12 +17,15 @@ from pyspark.sql.types import StructType
 from tillwatch.llm.batches import PerWorker, unused_name, utf8, with_computed
 from tillwatch.llm.tokenizing import DocumentEncoder
 from tillwatch.llm.word_memo import TOKEN_ID
+from tillwatch.operators.joins import attach
 from tillwatch.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 CAPACITY = 4096
 SHARD_PIECES = 65_536
+# Pieces with the same id and number are spread over all shards once they would fill this share of one.
+HOT_SHARE = 1 / 16
 
 
 def cut_pieces(
@@ -52,7 +55,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
     """Add `sequence_id` and `offset` to rows with `doc_id`, `piece` and a `length` from 1 to `capacity`.
 
     Offsets run from 0 without gaps. Pieces of equal length are placed in the order of their ids, so the result
-    does not depend on the table's layout. Repeated rows are packed as separate pieces.
+    does not depend on the table's layout. Repeated rows are packed as separate pieces. Only where one id, or
+    null, stands on very many rows does their position in the table decide their shard.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     n_shards = max(math.ceil(pieces.count() / shard_pieces), 1)
@@ -70,7 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
             placed = batch.drop_columns(shard).append_column("sequence_id", pa.array(places[0]))
             yield placed.append_column("offset", pa.array(places[1]))
 
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards))).repartition(shard)
+    drawn = _with_even_draw(pieces, shard, HOT_SHARE * shard_pieces)
+    dealt = drawn.withColumn(shard, F.pmod(shard, F.lit(n_shards))).repartition(shard)
     decreasing = dealt.sortWithinPartitions(shard, F.desc("length"), "doc_id", "piece")
     added = StructType.fromDDL("sequence_id bigint, offset bigint")
     return decreasing.mapInArrow(place, StructType(pieces.schema.fields + added.fields))
@@ -91,6 +96,15 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _with_even_draw(pieces: DataFrame, name: str, hot_rows: float) -> DataFrame:
+    """Add a random bigint that at most `hot_rows` pieces share. Positions in a checkpoint survive a retry."""
+    spare, crowd = unused_name("spare"), unused_name("crowd")
+    by_id = pieces.withColumn(name, F.xxhash64("doc_id", "piece"))
+    hot = by_id.groupBy(name).agg(F.count("*").alias(crowd)).where(F.col(crowd) > hot_rows)
+    marked = attach(by_id.withColumn(spare, F.xxhash64(F.monotonically_increasing_id())), hot, [name], "left")
+    return marked.withColumn(name, F.nvl2(crowd, spare, name)).drop(spare, crowd)
+
+
 class BestFit:
     """Open bins by remaining capacity, under a segment tree that finds the tightest one in logarithmic time.
 
