@@ -1,13 +1,17 @@
 """Writing token ids as compressed frames and reading them back."""
 
 import hashlib
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from tests.llm.support import ODD_ROWS, as_bytes, documents_of, prose, with_clashing_columns
 from tillwatch.errors import InputError
@@ -40,13 +44,17 @@ def expected():
     tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     rows, start = [], 0
-    for doc_id, text in sorted(ROWS, key=lambda row: (row[0] is not None, row[0], row[1])):
+    for doc_id, text in sorted(ROWS, key=lambda row: (row[0] is not None, row[0], digest(row[1] or ""))):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         rows.append((doc_id, start, len(ids), as_bytes(ids)))
         start += len(ids)
     return rows
 
 
+def digest(text):
+    return int.from_bytes(xxh64_digest(text.encode(), seed=42), signed=True)
+
+
 def read(spark, path, between=None):
     rows = read_token_store(spark, path, between).select("doc_id", "start", "n_tokens", "ids").collect()
     return sorted(map(tuple, rows), key=lambda row: row[1])
@@ -69,6 +77,24 @@ def test_the_files_are_in_order_and_name_their_dictionary(store, expected):
     assert {block["dictionary_sha256"] for block in blocks} == {hashlib.sha256(header["content"]).hexdigest()}
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_null_ids_and_copies_of_one_row_do_not_pile_up_in_a_shard(spark, encoder, tmp_path):
+    third, own_text = F.col("id") % 3, F.concat(F.lit("text "), "id")
+    documents = spark.range(2400, numPartitions=16).select(
+        F.when(third == 1, F.col("id")).when(third == 2, 0).alias("doc_id"),
+        F.when(third == 2, "the same text").otherwise(own_text).alias("text"),
+    )
+    write_token_store(documents, encoder, str(tmp_path), training_documents=10)
+    shard_sizes = Counter()
+    for block in pq.read_table(tmp_path / "blocks").to_pylist():
+        shard_sizes[block["shard"]] += len(block["doc_ids"])
+    assert max(shard_sizes.values()) < 500
+
+    rows = read(spark, str(tmp_path))
+    assert [row[0] for row in rows] == [None] * 800 + [0] * 800 + list(range(1, 2400, 3))
+    assert all(earlier[1] + earlier[2] == later[1] for earlier, later in pairwise(rows))
+
+
 def test_the_dictionary_shrinks_short_documents_that_it_has_not_seen(encoder):
     documents = encoder.encode(pa.array([prose(25, seed) for seed in range(700)], pa.binary())).to_pylist()
     trained, plain = FrameCodec.train(documents[:500], 50_256), FrameCodec(b"", 2)

@@ -104,7 +104,7 @@ def write_token_store(
     """Tokenize every document and write a new store at `path`, which must not hold one yet.
 
     The dictionary is trained on at most `training_documents` short documents. Null ids come first, and rows
-    that share an id are all stored, in the order of their texts. A null or empty text is stored as the end id.
+    that share an id are all stored, ordered by the XXH64 of their texts. A null or empty text is just the end id.
     """
     spark = documents.sparkSession
     shared = PerWorker(spark, encoder)
@@ -114,7 +114,7 @@ def write_token_store(
     header = {"sha256": codec.sha256, "content": codec.dictionary, "id_bytes": codec.id_bytes}
     small_table(spark, [header], DICTIONARY_SCHEMA).write.parquet(f"{path}/dictionary")
 
-    blocks = _blocks(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"), shared, codec)
+    blocks = _blocks(_in_order(texts), shared, codec)
     layout = {"compression": "none", "parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
     blocks.write.options(**layout).parquet(f"{path}/blocks")
 
@@ -173,10 +173,17 @@ def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
 
 def _training_ids(texts: DataFrame, encoder: DocumentEncoder, limit: int) -> list[bytes]:
     short = texts.where(F.length("text") <= TRAINING_TEXT_BYTES)
-    sample = bounded_sample(short, random_fraction("dictionary", "doc_id"), limit).collect()
+    sample = bounded_sample(short, random_fraction("dictionary", "doc_id", "text"), limit).collect()
     return encoder.encode(pa.array([row.text for row in sample], pa.binary())).to_pylist()
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """The texts in sorted ranges. These can end inside an id, and between the copies from two input partitions."""
+    keyed = texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranges = keyed.repartitionByRange("doc_id", "digest", "origin")
+    return ranges.sortWithinPartitions("doc_id", "digest").select("doc_id", "text")
+
+
 def _blocks(ordered: DataFrame, encoder: PerWorker[DocumentEncoder], codec: FrameCodec) -> DataFrame:
     """Each partition of sorted texts as one shard of blocks. Token offsets count from the start of the shard."""
     schema = StructType.fromDDL(BLOCK_SCHEMA)
