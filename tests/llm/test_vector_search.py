@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import with_clashing_columns
 from tillwatch.llm.multiprobe import HashTables, likeliest_perturbations
-from tillwatch.llm.vector_search import ProbePlan, VectorSearch, recall_of
+from tillwatch.llm.vector_search import TILE_SIDE_BYTES, ProbePlan, VectorSearch, recall_of, tile_shape
 from tillwatch.runtime import small_table
 
 
@@ -67,6 +67,20 @@ def test_recall_is_reached_on_vectors_of_different_lengths(spark, cluster_spread
     assert [row.score for row in rows] == pytest.approx([vectors[row.query_id] @ vectors[row.vec_id] for row in rows])
 
 
+def test_tiles_grow_with_the_table_until_they_fill_their_memory():
+    shard_rows = [tile_shape(n_rows, 64, n_cores=8)[0] for n_rows in (0, 320_000, 10**7, 10**10)]
+    assert shard_rows[0] < shard_rows[1] < shard_rows[2] == shard_rows[3]
+    for dimension in (1, 64, 4096, 10**6):
+        assert 0 < 8 * dimension * max(tile_shape(10**10, dimension, n_cores=8)) <= TILE_SIDE_BYTES
+
+
+def test_the_shape_of_the_tiles_does_not_change_what_is_found(spark):
+    vectors = np.random.default_rng(1).normal(size=(2200, 9))
+    plan = ProbePlan(HashTables.draw(10, 2, 6, 2.0, seed=0), n_probes=4, recall=0, ranked_share=0)
+    whole, tiled = (search_among(spark, vectors, **sizes) for sizes in ({}, {"shard_rows": 1200, "block_queries": 60}))
+    assert sorted(whole.nearest(5, plan).collect()) == sorted(tiled.nearest(5, plan).collect())
+
+
 def test_copies_tie_by_id_and_starved_queries_are_answered_exactly(spark):
     vectors = np.random.default_rng(0).normal(size=(600, 9))
     vectors[::3] = vectors[0]

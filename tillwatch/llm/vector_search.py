@@ -35,8 +35,11 @@ TUNING_QUERIES = 64
 # Slot widths to try, for points on the unit sphere.
 WIDTHS = (0.25, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 4.0, 8.0)
 
-SHARD_ROWS = 8192
-BLOCK_QUERIES = 8192
+# Each side of a tile is copied once per part of the other, so both grow as far as memory and idle cores allow.
+TILE_SIDE_BYTES = 2**26
+MIN_SHARD_ROWS = 8192
+SHARDS_PER_CORE = 2
+
 QUERIES_PER_CHUNK = 32
 ROWS_PER_CHUNK = 1024
 
@@ -77,7 +80,10 @@ class ProbePlan:
 
 
 class VectorSearch:
-    """A table of queries against a table of rows; both have an integer `key` and an array `vector`."""
+    """A table of queries against a table of rows; both have an integer `key` and an array `vector`.
+
+    `shard_rows` and `block_queries` override `tile_shape`. They affect the cost of a search, but not its result.
+    """
 
     def __init__(
         self,
@@ -85,8 +91,8 @@ class VectorSearch:
         queries: DataFrame,
         key: str = "vec_id",
         vector: str = "embedding",
-        shard_rows: int = SHARD_ROWS,
-        block_queries: int = BLOCK_QUERIES,
+        shard_rows: int | None = None,
+        block_queries: int | None = None,
     ) -> None:
         self._rows, self._queries = (materialize(_usable(side, key, vector)) for side in (rows, queries))
         length = F.aggregate("vector", F.lit(0.0), lambda so_far, component: F.hypot(so_far, component))
@@ -94,8 +100,10 @@ class VectorSearch:
         n_rows, row_dimension, longest = self._rows.agg(*extent).first()
         self._n_queries, query_dimension, _ = self._queries.agg(*extent).first()
         self._sphere = Sphere(max(row_dimension, query_dimension), longest)
-        self._n_shards = max(math.ceil(n_rows / shard_rows), 1)
-        self._block_queries = block_queries
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        fitting_rows, fitting_queries = tile_shape(n_rows, self._sphere.dimension, n_cores)
+        self._n_shards = max(math.ceil(n_rows / (shard_rows or fitting_rows)), 1)
+        self._block_queries = block_queries or fitting_queries
 
     def nearest(self, k: int, plan: ProbePlan | None = None) -> DataFrame:
         """Each query's `k` best rows found: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
@@ -167,6 +175,12 @@ class VectorSearch:
         return blocks.cogroup(shards).applyInArrow(work, schema)
 
 
+def tile_shape(n_rows: int, dimension: int, n_cores: int) -> tuple[int, int]:
+    """Rows per shard and queries per block. Neither takes over `TILE_SIDE_BYTES`, with its keys in all tables."""
+    fitting = max(TILE_SIDE_BYTES // (8 * (dimension + 2 * N_TABLES)), 1)
+    return min(max(n_rows // (SHARDS_PER_CORE * n_cores), MIN_SHARD_ROWS), fitting), fitting
+
+
 def recall_of(found: DataFrame, exact: DataFrame) -> float | None:
     """The share of the exact neighbours that were found; None if there are none."""
     marked = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
@@ -180,6 +194,11 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _index_of(tables: HashTables, points: np.ndarray) -> BucketIndex:
+    chunks = np.array_split(points, math.ceil(len(points) / ROWS_PER_CHUNK))
+    return BucketIndex(np.concatenate([tables.buckets(chunk) for chunk in chunks]))
+
+
 def _probe_lists(tables: HashTables, points: np.ndarray, n_probes: int) -> Iterator[np.ndarray]:
     for start in range(0, len(points), QUERIES_PER_CHUNK):
         yield from tables.probes(points[start : start + QUERIES_PER_CHUNK], n_probes)
@@ -193,7 +212,7 @@ def _search_tile(queries: pa.Table, rows: pa.Table, sphere: Sphere, k: int, plan
         query_matrix = sphere.matrix(queries["vector"])
         candidate_lists = [np.arange(len(rows))] * len(queries)
         if plan:
-            index = BucketIndex(plan.tables.buckets(sphere.of_rows(row_matrix)))
+            index = _index_of(plan.tables, sphere.of_rows(row_matrix))
             probe_lists = _probe_lists(plan.tables, sphere.of_queries(query_matrix), plan.n_probes)
             candidate_lists = map(index.candidates, probe_lists)
 
@@ -225,7 +244,7 @@ def _count_visits(queries: pa.Table, rows: pa.Table, sphere: Sphere, tables: Has
         wanted = [np.isin(rows["id"].to_numpy(), neighbours) for neighbours in queries["neighbours"].to_pylist()]
         for number, width in enumerate(WIDTHS):
             trial = replace(tables, width=width)
-            index = BucketIndex(trial.buckets(row_points))
+            index = _index_of(trial, row_points)
             for probes, is_neighbour in zip(_probe_lists(trial, query_points, trial.max_probes), wanted):
                 first = index.first_visits(probes)
                 counts[0, number] += np.bincount(first[is_neighbour], minlength=counts.shape[2])
