@@ -58,6 +58,22 @@ def test_the_exact_search_equals_brute_force(spark, arrange):
     assert found.distance.tolist() == distances.ravel().tolist()
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_an_index_serves_fewer_neighbours_and_stops_at_a_known_distance(spark):
+    payments = invent_payments(900, 100)
+    payments[FEATURE_LIST] = points = one_third_copies(payments)
+    index = NeighbourIndex(to_spark(spark, payments), 5)
+    positions, distances = nearest_by_brute_force(points, 2)
+    expected = payments.txn_id.to_numpy()[positions]
+    assert fetch(index.nearest(2), "txn_id", "rank_no").neighbour_id.tolist() == expected.ravel().tolist()
+
+    limits = to_spark(spark, payments[["txn_id"]].assign(distance=distances[:, -1])[::7])
+    found = fetch(index.nearest(2, within=limits), "txn_id", "rank_no")
+    assert found.neighbour_id.tolist() == expected[::7].ravel().tolist()
+    with pytest.raises(ValueError, match="1 to 5"):
+        index.nearest(6)
+
+
 @pytest.mark.parametrize(("places", "expected"), [([], []), ([4], []), ([0, 9, 1], [3, 2, 3, 1, 1, 2])])
 def test_small_tables_give_all_the_neighbours_there_are(spark, places, expected):
     payments = payments_on_a_line(spark, places, [0] * len(places))

@@ -15,7 +15,9 @@ from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.learners import Boosting, Forest, Logistic
 from tillwatch.models.registry import Registry
 from tillwatch.models.search import RecallTrial
+from tillwatch.operators import resampling
 from tillwatch.operators.baselines import require_baseline
+from tillwatch.operators.neighbours import NeighbourIndex
 from tillwatch.operators.studies import apply_gates, final_metrics, winning_trials
 from tillwatch.plans.baseline_models import compare_baselines
 from tillwatch.plans.experiments import (
@@ -162,6 +164,18 @@ def test_oversamplers_fail_alone_when_frauds_are_too_few(spark):
     assert rows.failure[:2].str.startswith("ClassSizeError").all()
 
 
+def test_the_samplers_build_one_index_for_each_set_of_rows(spark, monkeypatch):
+    sizes = []
+
+    def noted_index(payments, *settings):
+        sizes.append(payments.count())
+        return NeighbourIndex(payments, *settings)
+
+    monkeypatch.setattr(resampling, "NeighbourIndex", noted_index)
+    rows = fetch(rank_samplers(to_spark(spark, invent_payments(200, 50, separation=1.0))), "sampler_name")
+    assert rows.failure.isna().all() and sorted(sizes) == [30, 150, 240]
+
+
 def test_families_and_penalties_are_chosen_on_validation(spark):
     # Fraud shows in four components here, so a model that splits on a single one must lose.
     payments = to_spark(spark, invent_payments(900, 100, separation=1.5))

@@ -17,9 +17,10 @@ MAGNITUDES = st.sampled_from([0.0, 1e-9, 1e-4, 1.0, 1e3, 1e8, 1e25])
     clusters=st.lists(st.tuples(st.integers(2, 40), MAGNITUDES, MAGNITUDES), min_size=1, max_size=5),
     width=st.sampled_from([1, 2, 30]),
     k=st.integers(1, 5),
+    spare_ranks=st.integers(0, 2),
     n_cells=st.integers(1, 12),
 )
-def test_a_pruned_search_equals_brute_force(seed, clusters, width, k, n_cells):
+def test_a_pruned_search_equals_brute_force(seed, clusters, width, k, spare_ranks, n_cells):
     draws = np.random.default_rng(seed)
     parts = [
         offset * draws.normal(size=width) + spread * draws.integers(-4, 5, (size, width))
@@ -28,8 +29,11 @@ def test_a_pruned_search_equals_brute_force(seed, clusters, width, k, n_cells):
     points = draws.permutation(np.vstack(parts))
     centres = fit_centres(points, n_cells)
     table = pa.table({"id": range(len(points)), "label": [0] * len(points), "vector": list(points)})
-    indexed = bound_radii(table, centres, k)
+    indexed = bound_radii(table, centres, k + spare_ranks)
 
-    found = nearest_in_shard(indexed, indexed, centres, k)
-    ranked = found.sort_by([(name, "ascending") for name in ("id", "distance", "neighbour_id")])
-    assert ranked["neighbour_id"].to_pylist() == nearest_by_brute_force(points, k)[0].ravel().tolist()
+    positions, distances = nearest_by_brute_force(points, k)
+    bounded, tightest = [radii[k - 1] for radii in indexed["radii"].to_pylist()], distances[indexed["id"], -1]
+    for radius in (bounded, tightest):
+        found = nearest_in_shard(indexed.append_column("radius", pa.array(radius)), indexed, centres, k)
+        ranked = found.sort_by([(name, "ascending") for name in ("id", "distance", "neighbour_id")])
+        assert ranked["neighbour_id"].to_pylist() == positions.ravel().tolist()

@@ -57,7 +57,7 @@ MAX_BLOCK_ROWS = 2**15
 # How many queries stand for one wave when a sample is routed to estimate the load on each block.
 PROBES_PER_WAVE = 64
 
-_POINT_SCHEMA = "id bigint, label int, vector array<double>, cell int, radius double, crowded boolean"
+_POINT_SCHEMA = "id bigint, label int, vector array<double>, cell int, radii array<double>, crowded boolean"
 
 
 class _Blocks:
@@ -72,7 +72,7 @@ class _Blocks:
 
 
 class NeighbourIndex:
-    """Payments laid out for finding each one's `k` nearest, with distances taken after `scaler`.
+    """Payments laid out for finding up to `k` nearest of each, with distances taken after `scaler`.
 
     The payments must have unique ids and finite features.
     """
@@ -85,7 +85,7 @@ class NeighbourIndex:
         self._k, self._size, self._parallelism = k, points.count(), context.defaultParallelism
         if self._is_one_block:
             self._centres = context.broadcast(np.zeros((1, len(features))))
-            self._points = points.withColumns({"cell": F.lit(0), "radius": F.lit(math.inf)})
+            self._points = points.withColumns({"cell": F.lit(0), "radii": F.array_repeat(F.lit(math.inf), k)})
             self._candidates = self._points
             return
 
@@ -99,18 +99,28 @@ class NeighbourIndex:
             self._census = _take_census(self._candidates)
 
     def nearest(
-        self, *, of_class: int | None = None, of_ids: DataFrame | None = None, among_class: int | None = None
+        self,
+        k: int | None = None,
+        *,
+        of_class: int | None = None,
+        within: DataFrame | None = None,
+        among_class: int | None = None,
     ) -> DataFrame:
-        """One row per payment and `rank_no`, with the neighbour's id, label and distance.
+        """One row per payment and `rank_no` up to `k`, with the neighbour's id, label and distance.
 
-        `of_class` and `of_ids` narrow the payments asked about. `among_class` searches one class only, which
-        is much cheaper if that class is rare: it returns at least those of its members that are among the k
-        nearest of all.
+        `of_class` narrows the payments asked about. So does `within`, a table of ids with a `distance`; neighbours
+        beyond an id's least one may be left out. `among_class` searches one class only, which is much cheaper if
+        that class is rare: it returns at least those of its members that are among the k nearest of all.
         """
-        queries = _of_class(self._points, of_class)
-        if of_ids is not None:
-            queries = materialize(attach(queries, of_ids.select(F.col(ID).alias("id")).distinct(), ["id"]))
-        return named_matches(self._search(queries, among_class))
+        k = self._k if k is None else k
+        if not 1 <= k <= self._k:
+            raise ValueError(f"this index finds 1 to {self._k} neighbours")
+        queries = _of_class(self._points, of_class).withColumn("radius", F.get("radii", k - 1)).drop("radii")
+        if within is not None:
+            limits = within.groupBy(F.col(ID).alias("id")).agg(F.min("distance").alias("limit"))
+            limited = attach(queries, limits, ["id"]).withColumn("radius", F.least("radius", "limit"))
+            queries = materialize(limited.drop("limit"))
+        return named_matches(self._search(queries, k, among_class))
 
     @property
     def _is_one_block(self) -> bool:
@@ -134,8 +144,8 @@ class NeighbourIndex:
 
         return pack(points, home_shards).groupBy("block").applyInArrow(bound, _POINT_SCHEMA)
 
-    def _search(self, queries: DataFrame, among_class: int | None) -> DataFrame:
-        centres, k, arrow_schema = self._centres, self._k, to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA))
+    def _search(self, queries: DataFrame, k: int, among_class: int | None) -> DataFrame:
+        centres, arrow_schema = self._centres, to_arrow_schema(StructType.fromDDL(MATCH_SCHEMA))
 
         def compare(tile: pa.Table) -> pa.Table:
             asked, served = (tile.filter(pc.field("asking") == side)["parcel"] for side in (True, False))
@@ -167,7 +177,7 @@ class NeighbourIndex:
                 waves[block] = math.ceil(n_visits / PROBES_PER_WAVE)
 
         asking = pack(queries, visits).withColumns({"asking": F.lit(True), "wave": _one_part(waves)})
-        serving = pack(_of_class(self._candidates, among_class), homes).withColumns(
+        serving = pack(_of_class(self._candidates, among_class).drop("radii"), homes).withColumns(
             {"asking": F.lit(False), "shard": _one_part(blocks.shards)}
         )
         to_every_shard = asking.withColumn("shard", _every_part(blocks.shards))

@@ -2,7 +2,8 @@
 
 Every operator takes payments with unique ids, finite features and a label. Distances are measured after
 `scaler`, while the returned features keep the units in which they came. Synthetic frauds get ids above all
-real ones, so a result can go straight into another operator.
+real ones, so a result can go straight into another operator. Operators that work on the same payments, with
+the same scaler and features, can be given the same `searches`.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,7 @@ from tillwatch.operators.ordering import number_rows, running_totals
 from tillwatch.operators.probing import approximate_neighbours
 from tillwatch.operators.scaling import UNSCALED, Scaler
 from tillwatch.operators.splitting import undersample
-from tillwatch.runtime import materialize, run_concurrently
+from tillwatch.runtime import materialize, once, run_concurrently
 from tillwatch.schema import FEATURES, FRAUD, ID, LABEL, NORMAL
 
 SMOTE_NEIGHBOURS = 5
@@ -34,12 +35,31 @@ COMPACT_RATIO = 0.5
 COPIES_PER_BATCH = 10_000
 
 
+class Searches:
+    """What operators look up about some payments. Each part is built at its first use, and only then.
+
+    `index()` finds up to `k` neighbours among all the payments, and `parents()` pairs the frauds among themselves.
+    """
+
+    def __init__(
+        self,
+        payments: DataFrame,
+        scaler: Scaler = UNSCALED,
+        features: Sequence[str] = FEATURES,
+        k: int = SMOTE_NEIGHBOURS,
+    ) -> None:
+        self.payments = payments
+        self.index = once(lambda: NeighbourIndex(payments, k, scaler, features))
+        self.parents = once(lambda: materialize(_frauds_with_neighbours(payments, scaler, features)))
+
+
 def smote(
     payments: DataFrame,
     ratio: float = 1.0,
     scaler: Scaler = UNSCALED,
     seed: int = SEED,
     features: Sequence[str] = FEATURES,
+    searches: Searches | None = None,
 ) -> DataFrame:
     """Append synthetic frauds until there are `ratio` frauds per normal payment (Chawla et al., 2002).
 
@@ -47,7 +67,8 @@ def smote(
     `neighbour_id`. They are flagged `is_synthetic` and numbered from 1 by `synthetic_no`.
     """
     normals, frauds, last_id = _take_stock(payments)
-    parents = number_rows(_frauds_with_neighbours(payments, scaler, features), [], ["parent_id"], "parent_no")
+    searches = searches or Searches(payments, scaler, features)
+    parents = number_rows(searches.parents(), [], ["parent_id"], "parent_no")
     numbers = payments.sparkSession.range(1, max(int(ratio * normals) - frauds, 0) + 1).toDF("synthetic_no")
     drawn = numbers.withColumn("parent_no", random_below(frauds, "parent", "synthetic_no", seed=seed) + 1)
     with_parents = attach(drawn, parents, ["parent_no"], row_bytes=(1 + SMOTE_NEIGHBOURS) * _vector_bytes(features))
@@ -55,17 +76,20 @@ def smote(
 
 
 def adasyn(
-    payments: DataFrame, scaler: Scaler = UNSCALED, seed: int = SEED, features: Sequence[str] = FEATURES
+    payments: DataFrame,
+    scaler: Scaler = UNSCALED,
+    seed: int = SEED,
+    features: Sequence[str] = FEATURES,
+    searches: Searches | None = None,
 ) -> DataFrame:
     """Like `smote`, but a fraud's share of the new rows follows its `normal_neighbours` (He et al., 2008).
 
     That is the number of normal payments among its five nearest. `copy_no` counts each parent's rows.
     """
     normals, frauds, last_id = _take_stock(payments)
+    searches = searches or Searches(payments, scaler, features)
     exposure, parents = run_concurrently(
-        payments.sparkSession,
-        lambda: materialize(_count_normal_neighbours(payments, scaler, features)),
-        lambda: materialize(_frauds_with_neighbours(payments, scaler, features)),
+        payments.sparkSession, lambda: materialize(_count_normal_neighbours(searches.index())), searches.parents
     )
     total = exposure.agg(F.sum("normal_neighbours")).first()[0]
     if total == 0:
@@ -94,17 +118,22 @@ def compact_rebalance(payments: DataFrame, seed: int = SEED, features: Sequence[
 
 
 def mark_tomek_links(
-    payments: DataFrame, scaler: Scaler = UNSCALED, *, drop_frauds: bool = False, features: Sequence[str] = FEATURES
+    payments: DataFrame,
+    scaler: Scaler = UNSCALED,
+    *,
+    drop_frauds: bool = False,
+    features: Sequence[str] = FEATURES,
+    searches: Searches | None = None,
 ) -> DataFrame:
     """Add `linked_id` and `kept`. A link is a fraud and a normal payment that are each other's nearest.
 
     The normal payment of a link is not kept, and with `drop_frauds` neither is the fraud (Tomek, 1976).
     The frauds are first checked against the normal payments alone, and only the few pairs that this proposes
-    are searched in full.
+    are searched among all payments, no farther than they lie apart.
     """
-    index = NeighbourIndex(payments, 1, scaler, features)
-    proposed = index.nearest(of_class=FRAUD, among_class=NORMAL)
-    nearest = index.nearest(of_ids=proposed.select(F.explode(F.array(ID, "neighbour_id")).alias(ID)))
+    index = (searches or Searches(payments, scaler, features, 1)).index()
+    proposed = index.nearest(1, of_class=FRAUD, among_class=NORMAL)
+    nearest = index.nearest(1, within=proposed.select(F.explode(F.array(ID, "neighbour_id")).alias(ID), "distance"))
     crossing = nearest.where(F.col("neighbour_label") != F.col(LABEL))
     pair = F.least(ID, "neighbour_id").alias(ID), F.greatest(ID, "neighbour_id").alias("neighbour_id")
     links = crossing.groupBy(*pair).count().where(F.col("count") == 2)
@@ -122,18 +151,19 @@ def mark_disputed(
     drop_frauds: bool = False,
     recall: float | None = None,
     features: Sequence[str] = FEATURES,
+    searches: Searches | None = None,
 ) -> DataFrame:
     """Add `kept`, which is false for a normal payment with a fraud among its three nearest (Wilson, 1972).
 
     With `drop_frauds` the same rule applies to frauds. Payments are first checked against the other class
-    alone, and only those with one of its members close by are searched in full. With a `recall` the search is
-    approximate instead, and finds at least that share of the true neighbours.
+    alone, and only those with one of its members close by are searched among all, no farther than that member.
+    With a `recall` the search is approximate instead, and finds at least that share of the true neighbours.
     """
     edited = (NORMAL, FRAUD) if drop_frauds else (NORMAL,)
     if recall is None:
-        index = NeighbourIndex(payments, EDITING_NEIGHBOURS, scaler, features)
-        suspects = (index.nearest(of_class=own, among_class=NORMAL + FRAUD - own) for own in edited)
-        neighbours = index.nearest(of_ids=reduce(DataFrame.union, suspects))
+        index = (searches or Searches(payments, scaler, features, EDITING_NEIGHBOURS)).index()
+        suspects = (index.nearest(EDITING_NEIGHBOURS, of_class=own, among_class=NORMAL + FRAUD - own) for own in edited)
+        neighbours = index.nearest(EDITING_NEIGHBOURS, within=reduce(DataFrame.union, suspects))
     else:
         neighbours = approximate_neighbours(payments, EDITING_NEIGHBOURS, recall, scaler, features)
     disputes = neighbours.where(F.col(LABEL).isin(*edited) & (F.col("neighbour_label") != F.col(LABEL)))
@@ -164,8 +194,8 @@ def _generation_tasks(payments: DataFrame, n_rows: int) -> int:
     return max(payments.sparkSession.sparkContext.defaultParallelism, n_rows // (50 * COPIES_PER_BATCH))
 
 
-def _count_normal_neighbours(payments: DataFrame, scaler: Scaler, features: Sequence[str]) -> DataFrame:
-    neighbours = NeighbourIndex(payments, SMOTE_NEIGHBOURS, scaler, features).nearest(of_class=FRAUD)
+def _count_normal_neighbours(index: NeighbourIndex) -> DataFrame:
+    neighbours = index.nearest(SMOTE_NEIGHBOURS, of_class=FRAUD)
     n_normal = F.count_if(F.col("neighbour_label") == NORMAL).cast("int")
     return neighbours.groupBy(F.col(ID).alias("parent_id")).agg(n_normal.alias("normal_neighbours"))
 

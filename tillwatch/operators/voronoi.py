@@ -79,18 +79,19 @@ def cell_gaps(points: np.ndarray, homes: np.ndarray, centres: np.ndarray, cells:
 
 
 def bound_radii(shard: pa.Table, centres: np.ndarray, k: int) -> pa.Table:
-    """Add each point's `cell`, and a `radius` within which that cell surely holds k other points.
+    """Add each point's `cell`, and the `radii` within which that cell surely holds 1 to k other points.
 
-    The radius is infinite if the cell has too few. A point is `crowded` if it may have k exact copies.
+    They are infinite if the cell has too few. A point is `crowded` if it may have k exact copies.
     """
     shard = shard.append_column("cell", pa.array(home_cells(as_matrix(shard["vector"], centres.shape[1]), centres)))
     shard = shard.sort_by([("cell", "ascending"), ("id", "ascending")])
     points = as_matrix(shard["vector"], centres.shape[1])
-    radii, crowded = np.full(len(points), np.inf), np.zeros(len(points), bool)
+    radii, crowded = np.full((len(points), k), np.inf), np.zeros(len(points), bool)
     for _, members in positions_by_key(shard["cell"].to_numpy(), GROUP_ROWS):
         if len(members) > k:
-            radii[members], crowded[members] = _kth_distances(points[members], points[members], k)
-    return shard.append_column("radius", pa.array(radii)).append_column("crowded", pa.array(crowded))
+            radii[members], crowded[members] = _sure_radii(points[members], points[members], k)
+    by_rank = pa.ListArray.from_arrays(np.arange(0, radii.size + 1, k, dtype=np.int32), radii.ravel())
+    return shard.append_column("radii", by_rank).append_column("crowded", pa.array(crowded))
 
 
 def blocks_in_reach(
@@ -161,7 +162,7 @@ def nearest_in_cells(queries: pa.Table, region: pa.Table, k: int, cell_rows: int
     radii = np.full(len(points), np.inf)
     for cell, asking in positions_by_key(nearest, GROUP_ROWS):
         if len(members := others[cell_of == cell]) > k:
-            radii[asking] = _kth_distances(points[asking], members, k)[0]
+            radii[asking] = _sure_radii(points[asking], members, k)[0][:, -1]
     return _best_of_pairs(queries, region, _pairs_in_cells(points, radii, probed, others, cell_of, k), k)
 
 
@@ -179,12 +180,12 @@ def _nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.
     return np.vstack([np.argsort(distances)[:, :count].copy() for _, distances in closeness(points, centres)])
 
 
-def _kth_distances(points: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each point a radius that surely holds k + 1 of the others, and whether they may all equal the point."""
+def _sure_radii(points: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point the radii that surely hold 2 to k + 1 of the others, and whether all those may equal it."""
     points, others, unit = _localize(points, others)
-    kth = np.concatenate([np.partition(distances, k)[:, k] for _, distances in closeness(points, others)])
-    norms = squared_norms(points)
-    return unit * np.sqrt(_loosen(kth, norms) + norms, dtype=float), kth <= _loosen(-norms, norms)
+    least = [np.sort(np.partition(distances, k)[:, : k + 1]) for _, distances in closeness(points, others)]
+    ranked, norms = np.vstack(least)[:, 1:], squared_norms(points)[:, None]
+    return unit * np.sqrt(_loosen(ranked, norms) + norms, dtype=float), (ranked <= _loosen(-norms, norms))[:, -1]
 
 
 def _pairs_in_cells(
@@ -248,4 +249,5 @@ def _localize(points: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _loosen(ceiling: np.ndarray, norms: np.ndarray) -> np.ndarray:
     """A ceiling on `closeness`, raised by as much as single precision can be off."""
-    return (ceiling + SINGLE_SLACK * (np.abs(ceiling) + norms + 1e-30)).astype(np.float32)
+    raised = ceiling + SINGLE_SLACK * (np.abs(ceiling) + norms + 1e-30)
+    return np.minimum(raised, np.finfo(np.float32).max).astype(np.float32)

@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -82,6 +84,17 @@ def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[A
     return map_concurrently(spark, lambda action: action(), actions)
 
 
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """An action that runs at its first call only. Callers in other threads wait for that result."""
+    lock, remembered = Lock(), cache(action)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so that executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
