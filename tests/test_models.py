@@ -24,7 +24,9 @@ from tillwatch.models.validation import first_best, score_out_of_fold
 from tillwatch.operators.scaling import Scaler
 from tillwatch.plans.baseline_models import score_with_holdout
 from tillwatch.plans.evaluation import compare_versions
+from tillwatch.runtime import shared_folder
 from tillwatch.schema import FEATURES
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.stores import StoredTable
 
 
@@ -59,6 +61,13 @@ def test_exported_trees_score_like_mllib(spark, payments, boosted):
         np.testing.assert_allclose(exported.importances(FEATURES), model.featureImportances.toArray())
 
 
+def test_a_fit_leaves_no_saved_model_in_the_shared_folder(spark, payments):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.find("tillwatch/*")
+    model = FraudModel.fit(payments, Forest(2, max_depth=2))
+    assert shared.find("tillwatch/*") == before and len(scores_of(model, payments)) == 1500
+
+
 def test_trimmed_forests_keep_their_limits_and_survive_saving(spark, payments, tmp_path):
     small, large = fit_all(payments, [Forest(5, max_depth=4, min_split=40), Forest(12, max_depth=9)])
     assert small.nodes is large.nodes

@@ -36,8 +36,11 @@ from tillwatch.models.traversal import node_numbers
 from tillwatch.operators.arrays import as_matrix
 from tillwatch.operators.selection import class_sizes
 from tillwatch.operators.splitting import balancing_weights, sample_by_class, weight_of_class
-from tillwatch.runtime import map_concurrently, materialize, scratch_folder
+from tillwatch.runtime import map_concurrently, materialize
 from tillwatch.schema import FEATURES, FRAUD, ID, LABEL, NORMAL
+from tillwatch.sources.folders import TemporaryFolder
+
+FittedTrees = RandomForestClassificationModel | GBTClassificationModel
 
 # Partitions of a training set grow with the square root of its size, until each holds the most rows.
 SMALL_PARTITION_ROWS = 2_000
@@ -250,25 +253,26 @@ def _tree_settings(max_depth: int, max_bins: int) -> dict:
     return {"labelCol": LABEL, "maxDepth": max_depth, "maxBins": max_bins, "cacheNodeIds": max_depth > 6, "seed": SEED}
 
 
-def export_trees(
-    spark: SparkSession,
-    model: RandomForestClassificationModel | GBTClassificationModel,
-    features: Sequence[str] = FEATURES,
-) -> Classifier:
+def export_trees(spark: SparkSession, model: FittedTrees, features: Sequence[str] = FEATURES) -> Classifier:
     """Read the nodes from MLlib's saved form, which is the only place where Python can see them.
 
     A model that does not fit a broadcast is never collected: Spark renumbers it tree by tree into a table.
     """
-    boosted = isinstance(model, GBTClassificationModel)
-    folder = scratch_folder(spark, "trees")
-    model.save(folder)
+    with TemporaryFolder(spark) as folder:
+        model.save(f"{folder}/model")
+        return _from_saved_nodes(spark.read.parquet(f"{folder}/model/data"), model, features)
+
+
+def _from_saved_nodes(stored: DataFrame, model: FittedTrees, features: Sequence[str]) -> Classifier:
+    """A classifier that no longer depends on the files behind `stored`."""
+    spark, boosted = stored.sparkSession, isinstance(model, GBTClassificationModel)
     statistics = F.col("nodeData.impurityStats")
     weight = statistics[0] if boosted else statistics[0] + statistics[1]
     value = F.zeroifnull(F.try_divide(statistics[1], weight))
     if boosted:
         # MLlib's margin is half the log-odds.
         value = 2 * F.get(constant_array(model.treeWeights), "treeID") * value
-    saved = spark.read.parquet(f"{folder}/data").select(
+    saved = stored.select(
         (F.col("treeID") + 1).alias("tree_no"),
         "nodeData.id",
         "nodeData.leftChild",

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from tillwatch.runtime import scratch_folder
+
 
 class Folder:
     """A location on a Hadoop-compatible file system, such as a local disk, HDFS or an object store."""
@@ -36,3 +38,18 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A new, randomly named folder inside the shared one, which lasts as long as a `with` block."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._path = scratch_folder(spark, "temporary")
+        super().__init__(spark, self._path)
+
+    def __enter__(self) -> str:
+        self._file_system.mkdirs(self._root)
+        return self._path
+
+    def __exit__(self, *_: object) -> None:
+        self._file_system.delete(self._root, True)
