@@ -1,10 +1,12 @@
-"""Hashes of overlapping runs of words."""
+"""Hashes of overlapping runs of words, for many texts at a time."""
 
-from itertools import islice, repeat
+from collections.abc import Iterator
 
 import numpy as np
-from xxhash import xxh64_intdigest
+import pyarrow as pa
 
+from tillwatch.llm.batches import bounded_slices, running_bounds
+from tillwatch.llm.span_hashes import hash_spans
 from tillwatch.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -12,12 +14,29 @@ ship_with_tasks(__name__)
 HASH_SEED = 42
 
 
-def shingle_hashes(text: bytes, n_words: int) -> np.ndarray:
-    """The unsigned XXH64 of every run of `n_words` words, joined by spaces, in order and with repeats.
+def shingle_hashes(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
+    """For each binary text, the unsigned XXH64 of every run of `n_words` words, in order and with repeats.
 
-    Words are separated by ASCII white space, and A to Z count as lower case. A text of fewer words is one
-    shingle, and a text without words has none.
+    Words are separated by ASCII white space and joined by single spaces, and A to Z count as lower case. A text
+    of fewer words is one shingle, and a text without words has none.
     """
-    words = text.lower().split()
-    runs = zip(*(islice(words, skipped, None) for skipped in range(min(n_words, len(words)))))
-    return np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), np.uint64)
+    for part in bounded_slices(texts):
+        content, word_bounds, first_words = _spaced_words(texts[part].to_pylist())
+        sizes = np.diff(first_words)
+        widths = np.minimum(sizes, n_words)
+        counts = np.where(sizes > 0, sizes - widths + 1, 0)
+        bounds = running_bounds(counts)
+        first = np.repeat(first_words[:-1] - bounds[:-1], counts) + np.arange(bounds[-1])
+        starts, ends = word_bounds[first], word_bounds[first + np.repeat(widths, counts)] - 1
+        yield from np.split(hash_spans(content, starts, ends - starts, HASH_SEED), bounds[1:-1])
+
+
+def _spaced_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All lower-cased words, each followed by one space; their bounds in bytes; and the texts' bounds in words."""
+    content = np.frombuffer(b" ".join([b"", *texts, b""]).lower(), np.uint8)
+    kept = (content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r")))
+    starts, ends = (np.flatnonzero(kept[1:] != kept[:-1]) + 1).reshape(-1, 2).T
+    kept[ends] = True
+    spaced, word_bounds = content[kept], running_bounds(ends - starts + 1)
+    spaced[word_bounds[1:] - 1] = ord(" ")
+    return spaced, word_bounds, np.searchsorted(starts, running_bounds([len(text) + 1 for text in texts]))

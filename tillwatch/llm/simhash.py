@@ -23,9 +23,8 @@ MAX_DISTANCE = 2
 HASHES_PER_COUNT = 2**15
 
 
-def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """The signed 64-bit value whose bits are those set in over half of the shingle hashes; 0 without words."""
-    hashes = shingle_hashes(text, shingle_words)
+def simhash(hashes: np.ndarray) -> int:
+    """The signed 64-bit value whose bits are those set in over half of a text's shingle hashes; 0 without any."""
     ones = np.zeros(BITS, np.int64)
     for start in range(0, len(hashes), HASHES_PER_COUNT):
         bits = np.unpackbits(hashes[start : start + HASHES_PER_COUNT].view(np.uint8))
@@ -47,7 +46,7 @@ def near_duplicate_groups(
     """
 
     def fingerprints_of(texts: pa.Array) -> list[list[int]]:
-        return [[simhash(it, shingle_words) for it in texts.to_pylist()]]
+        return [[simhash(it) for it in shingle_hashes(texts, shingle_words)]]
 
     texts = documents.select(F.col(key).alias("doc_id"), utf8(text).alias("text"))
     printed = materialize(with_computed(texts, F.col("text"), "fingerprint bigint", fingerprints_of).drop("text"))

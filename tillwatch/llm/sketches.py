@@ -31,8 +31,8 @@ def sketch(text: str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) ->
 
     @F.arrow_udf("array<bigint>")
     def retained(texts: pa.Array) -> pa.Array:
-        all_hashes = (shingle_hashes(it.as_py(), shingle_words) for it in texts)
-        return pa.array([np.unique(it[it < threshold]).astype(np.int64) for it in all_hashes], pa.list_(pa.int64()))
+        below = (it[it < threshold].view(np.int64) for it in shingle_hashes(texts, shingle_words))
+        return pa.array([_sorted_distinct(it) for it in below], pa.list_(pa.int64()))
 
     return retained(utf8(text))
 
@@ -82,6 +82,12 @@ def containment_in(sketched: DataFrame, corpus: DataFrame, key: str = "doc_id",
     )
 
 
+def _sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """As `np.unique`, which is several times slower on the few hashes of a typical text."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def _threshold(scale: int) -> int:
     if scale < 2:
         raise ValueError("the scale of a sketch must be at least 2")
