@@ -78,3 +78,9 @@ def test_redaction_masks_overlapping_secrets_once_and_leaves_the_rest(spark, tmp
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert SecretLedger(spark, str(tmp_path / "ledger")).scan(documents_of(spark, [])).collect() == []
+
+
+def test_every_secret_of_a_long_list_is_masked(spark, tmp_path):
+    listing = "".join(f"é{number} {number:040x}\n" for number in range(100_000))
+    [row] = SecretLedger(spark, str(tmp_path / "ledger")).redact(documents_of(spark, [(1, listing)])).collect()
+    assert row.text.splitlines() == [f"é{number} [REDACTED]" for number in range(100_000)]

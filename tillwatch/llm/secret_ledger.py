@@ -59,8 +59,7 @@ class SecretLedger:
         self.update(versions, keys, text)
         spans = unused_name("spans")
         found = self._with_spans(versions, text, spans)
-        masked = F.when(F.size(spans) == 0, F.col(text)).otherwise(_masked(F.col(text), F.col(spans)))
-        return found.withColumn(text, masked).drop(spans)
+        return found.withColumn(text, _masked(F.col(text), F.col(spans))).drop(spans)
 
     def update(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), text: str = "text") -> int:
         """Scan the unseen pairs of blob and rule version, record them, and return how many there were."""
@@ -112,13 +111,12 @@ class SecretLedger:
 
         valid = F.filter("findings", lambda finding: F.array_contains(current, finding["rule"]))
         blob = unused_name("blob")
-        merged = F.array_distinct(F.flatten(F.collect_set("findings")))
+        # Findings are merged as rows, since `array_distinct` would compare every pair of a blob's findings.
         found = materialize(
             self.entries()
-            .select(F.col("blob").alias(blob), valid.alias("findings"))
-            .where(F.size("findings") > 0)
+            .select(F.col("blob").alias(blob), F.explode(valid).alias("finding"))
             .groupBy(blob)
-            .agg(F.sort_array(F.transform(merged, sortable))["span"].alias(name))
+            .agg(F.sort_array(F.collect_set(sortable(F.col("finding"))))["span"].alias(name))
         )
         mean_spans = found.agg(F.zeroifnull(F.ceil(F.avg(F.size(name))))).first()[0]
         addressed = versions.withColumn(blob, _blob(text)).drop(name)
@@ -131,18 +129,24 @@ def _blob(text: str) -> Column:
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """`text` with the secrets of some spans masked."""
-    secrets = F.sort_array(F.transform(spans, lambda it: F.array(it["secret_start"], it["secret_end"])))
+    """`text` with the secrets of some spans masked. Only texts that have any travel to Python.
 
-    def progress(done: Column, position: Column) -> Column:
-        return F.struct(done.alias("done"), position.alias("position"))
+    Spark finds each substring by walking from the start of the text, which is quadratic for a long list of hashes.
+    """
 
-    def mask_next(state: Column, secret: Column) -> Column:
-        clear = F.substring(text, state["position"] + 1, secret[0] - state["position"])
-        added = F.when(secret[0] < state["position"], "").otherwise(F.concat(clear, F.lit(MASK)))
-        return progress(F.concat(state["done"], added), F.greatest(state["position"], secret[1]))
+    @F.arrow_udf("string")
+    def masked(contents: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(contents.to_pylist(), starts, ends)
+        return pa.array([it and _mask(it, start.as_py(), end.as_py()) for it, start, end in rows], pa.string())
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["position"] + 1))
+    affected = F.when(F.size(spans) > 0, text.cast("binary"))
+    return F.coalesce(masked(affected, spans["secret_start"], spans["secret_end"]), text)
 
-    return F.aggregate(secrets, progress(F.lit(""), F.lit(0)), mask_next, finish)
+
+def _mask(content: bytes, starts: list[int], ends: list[int]) -> str:
+    text, clear, position = content.decode(errors="replace"), [], 0
+    for start, end in sorted(zip(starts, ends)):
+        if start >= position:
+            clear.append(text[position:start])
+        position = max(position, end)
+    return MASK.join([*clear, text[position:]])
