@@ -1,7 +1,7 @@
 """What neighbour searches shuffle and store, on made-up payments."""
 
 from tests.support import FEATURE_LIST, fetch, invent_payments, nearest_by_brute_force, to_spark, z_scores
-from tillwatch.operators import neighbours, parcels
+from tillwatch.operators import neighbours, parcels, probing
 
 
 def shuffles_of_parcels(plans, capsys):
@@ -23,3 +23,14 @@ def test_an_exact_search_over_many_tiles_shuffles_the_vectors_only_once(spark, m
     assert shuffles_of_parcels([*hidden_plans, found], capsys) == 1
     expected = payments.txn_id.to_numpy()[nearest_by_brute_force(points, 3)[0]]
     assert fetch(found, "txn_id", "rank_no").neighbour_id.tolist() == expected.ravel().tolist()
+
+
+def test_an_approximate_search_runs_once_and_stores_no_visits(spark, monkeypatch, hidden_plans, caplog):
+    for name, value in {"CELL_ROWS": 8, "REGION_ROWS": 200, "START_QUOTA": 2, "MIN_QUOTA": 1}.items():
+        monkeypatch.setattr(probing, name, value)
+    payments = invent_payments(560, 40)
+    payments[FEATURE_LIST] = z_scores(payments)
+    with caplog.at_level("INFO", probing.__name__):
+        assert probing.approximate_neighbours(to_spark(spark, payments), 3, 0.9).count() == 1800
+    assert "a quota of 4 cells" in caplog.text
+    assert [sum(name in rows.columns for rows in hidden_plans) for name in ("quota", "rank_no")] == [0, 1]
