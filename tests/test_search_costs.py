@@ -34,3 +34,12 @@ def test_an_approximate_search_runs_once_and_stores_no_visits(spark, monkeypatch
         assert probing.approximate_neighbours(to_spark(spark, payments), 3, 0.9).count() == 1800
     assert "a quota of 4 cells" in caplog.text
     assert [sum(name in rows.columns for rows in hidden_plans) for name in ("quota", "rank_no")] == [0, 1]
+
+
+def test_only_payments_near_the_rare_class_are_searched_for_it(spark):
+    payments = invent_payments(980, 20, separation=1.0)
+    payments[FEATURE_LIST] = points = z_scores(payments)
+    found = fetch(probing.approximate_neighbours(to_spark(spark, payments), 3, 0.99, near_class=1), "txn_id")
+    borderline = payments.class_label.to_numpy()[nearest_by_brute_force(points, 3)[0]].any(axis=1)
+    assert borderline.any() and set(found.txn_id[found.neighbour_label == 1]) == set(payments.txn_id[borderline])
+    assert found.txn_id.nunique() < 200
