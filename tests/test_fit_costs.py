@@ -1,9 +1,11 @@
 """What fitting a model copies, caches and collects, on made-up payments."""
 
+import time
+
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support import invent_payments, to_spark
-from tillwatch.models.learners import Forest, fit_all
+from tillwatch.models.learners import Forest, TrainingSet, fit_all
 
 
 def test_a_shallow_forest_caches_no_node_for_every_row_and_tree(spark, monkeypatch):
@@ -16,3 +18,19 @@ def test_a_shallow_forest_caches_no_node_for_every_row_and_tree(spark, monkeypat
     monkeypatch.setattr(RandomForestClassifier, "fit", noted_fit)
     fit_all(to_spark(spark, invent_payments(30, 10)), [Forest(2)])
     assert cached == [False]
+
+
+def test_forests_that_fill_the_cluster_are_fitted_one_at_a_time(spark, monkeypatch):
+    events, fit = [], RandomForestClassifier.fit
+
+    def noted_fit(estimator, rows):
+        events.append("start")
+        time.sleep(0.3)
+        model = fit(estimator, rows)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noted_fit)
+    monkeypatch.setattr(TrainingSet, "fills_cluster", True)
+    fit_all(to_spark(spark, invent_payments(30, 10)), [Forest(2, 1), Forest(2, 1, balanced=True)])
+    assert events == ["start", "end"] * 2
