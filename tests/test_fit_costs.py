@@ -5,7 +5,7 @@ import time
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support import invent_payments, to_spark
-from tillwatch.models.learners import Forest, TrainingSet, fit_all
+from tillwatch.models.learners import Forest, Logistic, TrainingSet, fit_all
 
 
 def test_a_shallow_forest_caches_no_node_for_every_row_and_tree(spark, monkeypatch):
@@ -34,3 +34,8 @@ def test_forests_that_fill_the_cluster_are_fitted_one_at_a_time(spark, monkeypat
     monkeypatch.setattr(TrainingSet, "fills_cluster", True)
     fit_all(to_spark(spark, invent_payments(30, 10)), [Forest(2, 1), Forest(2, 1, balanced=True)])
     assert events == ["start", "end"] * 2
+
+
+def test_a_logistic_fit_makes_no_copy_of_its_rows(spark, hidden_plans):
+    fit_all(to_spark(spark, invent_payments(30, 10)), [Logistic()], ["v1", "v2"])
+    assert not hidden_plans
