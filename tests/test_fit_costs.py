@@ -2,9 +2,12 @@
 
 import time
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support import invent_payments, to_spark
+from tillwatch.models import penalty_sweep
 from tillwatch.models.learners import Forest, Logistic, TrainingSet, fit_all
 
 
@@ -39,3 +42,15 @@ def test_forests_that_fill_the_cluster_are_fitted_one_at_a_time(spark, monkeypat
 def test_a_logistic_fit_makes_no_copy_of_its_rows(spark, hidden_plans):
     fit_all(to_spark(spark, invent_payments(30, 10)), [Logistic()], ["v1", "v2"])
     assert not hidden_plans
+
+
+def test_hessians_from_shared_products_equal_their_definition():
+    draws = np.random.default_rng(0)
+    points, proposals, weights = draws.normal(size=(50, 3)), draws.normal(size=(2, 4)), draws.random(50)
+    rows = pa.record_batch({"vector": list(points), "class_label": draws.integers(0, 2, 50), "weight": weights})
+    [summed] = penalty_sweep._sum_partition(iter([rows]), proposals)
+    design = np.column_stack([points, np.ones(50)])
+    assert penalty_sweep._pair_products(design.T).shape == (10, 50)
+    for sums, proposal in zip(np.reshape(summed["sums"][0].as_py(), (2, 6, 4)), proposals, strict=True):
+        chance = 1 / (1 + np.exp(-design @ proposal))
+        np.testing.assert_allclose(sums[:4], (design.T * weights * chance * (1 - chance)) @ design)
