@@ -4,11 +4,14 @@ import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from tests.support import invent_payments, to_spark
+from tests.support import auc_by_pairs, fetch, invent_payments, to_spark
 from tillwatch.models import penalty_sweep
-from tillwatch.models.learners import Forest, Logistic, TrainingSet, fit_all
+from tillwatch.models.learners import Forest, Logistic, SweptForest, TrainingSet, fit_all
+from tillwatch.models.table_forest import load_trees
+from tillwatch.models.validation import score_with_each
 
 
 def test_a_shallow_forest_caches_no_node_for_every_row_and_tree(spark, monkeypatch):
@@ -54,3 +57,23 @@ def test_hessians_from_shared_products_equal_their_definition():
     for sums, proposal in zip(np.reshape(summed["sums"][0].as_py(), (2, 6, 4)), proposals, strict=True):
         chance = 1 / (1 + np.exp(-design @ proposal))
         np.testing.assert_allclose(sums[:4], (design.T * weights * chance * (1 - chance)) @ design)
+
+
+def test_swept_forests_keep_their_settings_and_rank_as_well_as_mllib(spark):
+    payments, unseen = (invent_payments(900, 100, separation=1.5, seed=seed) for seed in (0, 1))
+    settings = [Forest(30, 6), SweptForest(30, 4, 40), SweptForest(60, 30), SweptForest(9, 30, 2, 4, balanced=True)]
+    forests = fit_all(to_spark(spark, payments), settings)
+    for learner, forest in zip(settings[1:], forests[1:], strict=True):
+        nodes = fetch(forest.to_table(spark), "tree_no", "node_no")
+        roots = nodes[nodes.node_no == 1]
+        assert len(roots) == learner.n_trees == nodes.is_leaf.sum() - (~nodes.is_leaf).sum()
+        assert nodes.node_no.max() < 2 ** (learner.max_depth + 1) and nodes.n_samples.min() == learner.min_leaf
+        assert nodes.n_samples[~nodes.is_leaf].min() >= learner.min_split
+        assert roots.n_samples.mean() == pytest.approx(1000, rel=0.05)
+        assert roots.fraud_share.mean() == pytest.approx(0.5 if learner.balanced else 0.1, rel=0.1)
+
+    collected = load_trees(forests[1].to_table(spark))
+    scored = fetch(score_with_each(to_spark(spark, unseen), [*forests, collected]), "model_no", "class_label", "score")
+    by_mllib, trimmed, deep, _, walked = (rows for _, rows in scored.groupby("model_no"))
+    np.testing.assert_allclose(trimmed.score, walked.score, atol=1e-12)
+    assert auc_by_pairs(deep.class_label, deep.score) > auc_by_pairs(by_mllib.class_label, by_mllib.score) - 0.02
