@@ -9,9 +9,11 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support import auc_by_pairs, fetch, invent_payments, to_spark
 from tillwatch.models import penalty_sweep
+from tillwatch.models.grove_ensemble import GroveEnsemble
 from tillwatch.models.learners import Forest, Logistic, SweptForest, TrainingSet, fit_all
 from tillwatch.models.table_forest import load_trees
 from tillwatch.models.validation import score_with_each
+from tillwatch.plans.experiments import FAMILIES
 
 
 def test_a_shallow_forest_caches_no_node_for_every_row_and_tree(spark, monkeypatch):
@@ -77,3 +79,8 @@ def test_swept_forests_keep_their_settings_and_rank_as_well_as_mllib(spark):
     by_mllib, trimmed, deep, _, walked = (rows for _, rows in scored.groupby("model_no"))
     np.testing.assert_allclose(trimmed.score, walked.score, atol=1e-12)
     assert auc_by_pairs(deep.class_label, deep.score) > auc_by_pairs(by_mllib.class_label, by_mllib.score) - 0.02
+
+
+def test_the_deep_forest_of_a_comparison_is_never_collected(spark):
+    [forest] = fit_all(to_spark(spark, invent_payments(30, 10)), [FAMILIES["forest"]])
+    assert isinstance(forest, GroveEnsemble) and forest.limits == (100, 30, 2)
