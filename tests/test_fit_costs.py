@@ -11,6 +11,7 @@ from tests.support import auc_by_pairs, fetch, invent_payments, to_spark
 from tillwatch.models import penalty_sweep
 from tillwatch.models.grove_ensemble import GroveEnsemble
 from tillwatch.models.learners import Forest, Logistic, SweptForest, TrainingSet, fit_all
+from tillwatch.models.search import auc_trials
 from tillwatch.models.table_forest import load_trees
 from tillwatch.models.validation import score_with_each
 from tillwatch.plans.experiments import FAMILIES
@@ -84,3 +85,8 @@ def test_swept_forests_keep_their_settings_and_rank_as_well_as_mllib(spark):
 def test_the_deep_forest_of_a_comparison_is_never_collected(spark):
     [forest] = fit_all(to_spark(spark, invent_payments(30, 10)), [FAMILIES["forest"]])
     assert isinstance(forest, GroveEnsemble) and forest.limits == (100, 30, 2)
+
+
+def test_all_trials_of_the_forest_family_are_grown_in_one_sweep():
+    trials = auc_trials(type(FAMILIES["forest"]))
+    assert {trial.fit_key() for trial in trials} == {FAMILIES["forest"].fit_key()}
