@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support import auc_by_pairs, fetch, invent_payments, to_spark
-from tillwatch.models import penalty_sweep
+from tillwatch.models import boosting_sweep, penalty_sweep
 from tillwatch.models.grove_ensemble import GroveEnsemble
 from tillwatch.models.learners import Forest, Logistic, SweptForest, TrainingSet, fit_all
 from tillwatch.models.search import auc_trials
@@ -90,3 +90,16 @@ def test_the_deep_forest_of_a_comparison_is_never_collected(spark):
 def test_all_trials_of_the_forest_family_are_grown_in_one_sweep():
     trials = auc_trials(type(FAMILIES["forest"]))
     assert {trial.fit_key() for trial in trials} == {FAMILIES["forest"].fit_key()}
+
+
+def test_histograms_found_by_subtraction_give_the_trees_of_counted_ones(monkeypatch):
+    draws = np.random.default_rng(0)
+    bins, labels = draws.integers(0, 8, (5, 2000), np.uint8), draws.integers(0, 2, 2000)
+    setting = {"n_trees": 4, "max_depth": 9, "learning_rate": 0.3, "row_share": 0.8, "feature_share": 0.8}
+    subtracted = list(boosting_sweep._boost(bins, labels, 8, setting))
+
+    def counted(columns, terms, rows, slot, sizes, _parents):
+        return boosting_sweep._running_sums(columns, terms, rows, slot, len(sizes), 8)
+
+    monkeypatch.setattr(boosting_sweep, "_sums_of_children", counted)
+    np.testing.assert_equal(subtracted, list(boosting_sweep._boost(bins, labels, 8, setting)))
