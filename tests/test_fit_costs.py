@@ -11,7 +11,7 @@ from tests.support import auc_by_pairs, fetch, invent_payments, to_spark
 from tillwatch.models import boosting_sweep, penalty_sweep
 from tillwatch.models.grove_ensemble import GroveEnsemble
 from tillwatch.models.learners import Forest, Logistic, SweptForest, TrainingSet, fit_all
-from tillwatch.models.search import auc_trials
+from tillwatch.models.search import auc_trials, recall_trials
 from tillwatch.models.table_forest import load_trees
 from tillwatch.models.validation import score_with_each
 from tillwatch.plans.experiments import FAMILIES
@@ -103,3 +103,7 @@ def test_histograms_found_by_subtraction_give_the_trees_of_counted_ones(monkeypa
 
     monkeypatch.setattr(boosting_sweep, "_sums_of_children", counted)
     np.testing.assert_equal(subtracted, list(boosting_sweep._boost(bins, labels, 8, setting)))
+
+
+def test_all_trials_of_a_retraining_are_grown_in_one_sweep():
+    assert len({trial.forest.fit_key() for trial in recall_trials()}) == 1
