@@ -9,6 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support import auc_by_pairs, fetch, invent_payments, to_spark
 from tillwatch.models import boosting_sweep, penalty_sweep
+from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.grove_ensemble import GroveEnsemble
 from tillwatch.models.learners import Forest, Logistic, SweptForest, TrainingSet, fit_all
 from tillwatch.models.search import auc_trials, recall_trials
@@ -107,3 +108,10 @@ def test_histograms_found_by_subtraction_give_the_trees_of_counted_ones(monkeypa
 
 def test_all_trials_of_a_retraining_are_grown_in_one_sweep():
     assert len({trial.forest.fit_key() for trial in recall_trials()}) == 1
+
+
+def test_a_swept_forest_refitted_in_another_order_scores_alike(spark):
+    payments = to_spark(spark, invent_payments(90, 30))
+    models = (FraudModel.fit(rows, SweptForest(30, 8)) for rows in (payments, payments.orderBy("v7").repartition(3)))
+    first, second = (fetch(model.with_score(payments), "txn_id") for model in models)
+    assert first.score.tolist() == second.score.tolist() and auc_by_pairs(first.class_label, first.score) > 0.99
