@@ -1,7 +1,7 @@
 """What neighbour searches shuffle and store, on made-up payments."""
 
 from tests.support import FEATURE_LIST, fetch, invent_payments, nearest_by_brute_force, to_spark, z_scores
-from tillwatch.operators import neighbours, parcels, probing
+from tillwatch.operators import neighbours, parcels, probing, resampling
 
 
 def shuffles_of_parcels(plans, capsys):
@@ -43,3 +43,9 @@ def test_only_payments_near_the_rare_class_are_searched_for_it(spark):
     borderline = payments.class_label.to_numpy()[nearest_by_brute_force(points, 3)[0]].any(axis=1)
     assert borderline.any() and set(found.txn_id[found.neighbour_label == 1]) == set(payments.txn_id[borderline])
     assert found.txn_id.nunique() < 200
+
+
+def test_editing_shuffles_no_vectors_to_search_them(spark, hidden_plans, capsys):
+    payments = to_spark(spark, invent_payments(50, 10))
+    resampling.mark_disputed(payments)
+    assert hidden_plans and shuffles_of_parcels(hidden_plans, capsys) == 0
