@@ -55,3 +55,9 @@ def test_adasyn_shuffles_no_vectors_to_search_them(spark, hidden_plans, capsys):
     payments = to_spark(spark, invent_payments(50, 10))
     resampling.adasyn(payments)
     assert hidden_plans and shuffles_of_parcels(hidden_plans, capsys) == 0
+
+
+def test_linking_shuffles_no_vectors_to_search_them(spark, hidden_plans, capsys):
+    payments = to_spark(spark, invent_payments(50, 10))
+    resampling.mark_tomek_links(payments)
+    assert hidden_plans and shuffles_of_parcels(hidden_plans, capsys) == 0
