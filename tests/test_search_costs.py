@@ -61,3 +61,9 @@ def test_linking_shuffles_no_vectors_to_search_them(spark, hidden_plans, capsys)
     payments = to_spark(spark, invent_payments(50, 10))
     resampling.mark_tomek_links(payments)
     assert hidden_plans and shuffles_of_parcels(hidden_plans, capsys) == 0
+
+
+def test_linking_of_equal_classes_shuffles_no_vectors_to_search_them(spark, hidden_plans, capsys):
+    payments = to_spark(spark, invent_payments(30, 30))
+    resampling.mark_tomek_links(payments, drop_frauds=True)
+    assert hidden_plans and shuffles_of_parcels(hidden_plans, capsys) == 0
