@@ -37,3 +37,22 @@ def test_the_matches_shuffled_for_a_fraud_do_not_grow_with_the_tiles(spark, paym
     expected = payments.txn_id.to_numpy()[nearest]
     assert fetch(found, "txn_id", "rank_no").neighbour_id.tolist() == expected.ravel().tolist()
     assert unmerged[0].count() == 5 * 60
+
+
+def sieve_in(rows, capsys):
+    """Whether the plan narrows rows by a broadcast before it joins them in a shuffle."""
+    rows.explain()
+    plan = capsys.readouterr().out
+    return "SortMergeJoin" in plan and "LeftSemi, BuildRight" in plan
+
+
+def test_editing_shuffles_only_the_suspects_when_they_are_too_many_to_broadcast(
+    spark, payments, monkeypatch, hidden_plans, capsys
+):
+    for name, value in {"FEW_ROWS": 1, "SIEVE_WORDS": 4}.items():
+        monkeypatch.setattr(f"tillwatch.operators.joins.{name}", value)
+    marked = resampling.mark_disputed(to_spark(spark, payments))
+    labels, nearest = payments.class_label.to_numpy(), nearest_by_brute_force(payments[FEATURE_LIST].to_numpy(), 3)[0]
+    assert fetch(marked, "txn_id").kept.tolist() == ((labels == 1) | ~labels[nearest].any(axis=1)).tolist()
+    [suspects] = (rows for rows in hidden_plans if {"vector", "limit"} <= set(rows.columns))
+    assert sieve_in(suspects, capsys) and sieve_in(marked, capsys)
