@@ -1,5 +1,6 @@
 """Exact searches over many tiles and with lookups too large to broadcast, on made-up payments."""
 
+import numpy as np
 import pytest
 
 from tests.support import FEATURE_LIST, fetch, invent_payments, nearest_by_brute_force, to_spark, z_scores
@@ -56,3 +57,18 @@ def test_editing_shuffles_only_the_suspects_when_they_are_too_many_to_broadcast(
     assert fetch(marked, "txn_id").kept.tolist() == ((labels == 1) | ~labels[nearest].any(axis=1)).tolist()
     [suspects] = (rows for rows in hidden_plans if {"vector", "limit"} <= set(rows.columns))
     assert sieve_in(suspects, capsys) and sieve_in(marked, capsys)
+
+
+def links_by_brute_force(rows):
+    """For each row the id that it is linked to, or -1."""
+    labels, nearest = rows.class_label.to_numpy(), nearest_by_brute_force(rows[FEATURE_LIST].to_numpy(), 1)[0][:, 0]
+    linked = (nearest[nearest] == np.arange(len(rows))) & (labels[nearest] != labels)
+    return np.where(linked, rows.txn_id.to_numpy()[nearest], -1)
+
+
+def test_linking_shuffles_only_the_linked_when_they_are_too_many_to_broadcast(spark, payments, monkeypatch, capsys):
+    for name, value in {"FEW_ROWS": 1, "SIEVE_WORDS": 4}.items():
+        monkeypatch.setattr(f"tillwatch.operators.joins.{name}", value)
+    marked = resampling.mark_tomek_links(to_spark(spark, payments))
+    assert fetch(marked, "txn_id").linked_id.fillna(-1).tolist() == links_by_brute_force(payments).tolist()
+    assert sieve_in(marked, capsys)
