@@ -72,3 +72,11 @@ def test_linking_shuffles_only_the_linked_when_they_are_too_many_to_broadcast(sp
     marked = resampling.mark_tomek_links(to_spark(spark, payments))
     assert fetch(marked, "txn_id").linked_id.fillna(-1).tolist() == links_by_brute_force(payments).tolist()
     assert sieve_in(marked, capsys)
+
+
+def test_a_synthetic_fraud_proposes_one_partner_however_many_tiles_there_are(spark, payments, unmerged):
+    balanced = resampling.smote(to_spark(spark, payments))
+    marked = fetch(resampling.mark_tomek_links(balanced, drop_frauds=True), "txn_id")
+    assert marked.kept.tolist() == (links_by_brute_force(marked) < 0).tolist()
+    proposed = fetch(unmerged[1], "id")
+    assert len(proposed) and proposed.id.is_unique
