@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support import auc_by_pairs, fetch, invent_payments, to_spark
-from tillwatch.models import boosting_sweep, penalty_sweep
+from tillwatch.models import boosting_sweep, forest_sweep, groves, penalty_sweep
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.models.grove_ensemble import GroveEnsemble
 from tillwatch.models.learners import Forest, Logistic, SweptForest, TrainingSet, fit_all
@@ -115,3 +115,26 @@ def test_a_swept_forest_refitted_in_another_order_scores_alike(spark):
     models = (FraudModel.fit(rows, SweptForest(30, 8)) for rows in (payments, payments.orderBy("v7").repartition(3)))
     first, second = (fetch(model.with_score(payments), "txn_id") for model in models)
     assert first.score.tolist() == second.score.tolist() and auc_by_pairs(first.class_label, first.score) > 0.99
+
+
+def test_walks_that_reach_a_leaf_early_do_not_go_on_to_the_deepest_level():
+    points = np.random.default_rng(0).normal(size=(3000, 4))
+    edges, bins = groves.bin_features(points, 32)
+    labels = (points[:, 0] > 1) & (np.arange(3000) % 2 == 0)
+    setting = {"max_depth": 30, "min_leaf": 1, "class_weights": (1.0, 1.0)}
+    levels = forest_sweep._grow(np.ascontiguousarray(bins.T), labels, 32, 1, setting)
+    nodes = groves.open_grove(groves.pack_grove(0, levels, edges)["grove"][0])
+    at = np.zeros(3000, int)
+    for _ in range(30):
+        at = nodes["left"][at] + (points[np.arange(3000), nodes["feature"][at]] > nodes["split_at"][at])
+
+    steps = []
+
+    class Counted(np.ndarray):
+        def take(self, positions, **options):
+            steps.append(positions.size)
+            return np.asarray(self).take(positions, **options)
+
+    counted = nodes | {"split_at": nodes["split_at"].view(Counted)}
+    np.testing.assert_equal(groves.grove_sums(counted, points, [groves.Limits(1, 30, 0)])[0], nodes["value"][at])
+    assert sum(steps) < 0.6 * 3000 * (int(nodes["node_no"].max()).bit_length() - 1)
