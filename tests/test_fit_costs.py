@@ -138,3 +138,15 @@ def test_walks_that_reach_a_leaf_early_do_not_go_on_to_the_deepest_level():
     counted = nodes | {"split_at": nodes["split_at"].view(Counted)}
     np.testing.assert_equal(groves.grove_sums(counted, points, [groves.Limits(1, 30, 0)])[0], nodes["value"][at])
     assert sum(steps) < 0.6 * 3000 * (int(nodes["node_no"].max()).bit_length() - 1)
+
+
+def test_a_few_finished_rows_cause_no_copy_of_the_others_and_change_no_tree(monkeypatch):
+    column = np.arange(100)
+    assert forest_sweep._at_nodes(np.array([False, True]), np.minimum(column, 1), column)[1] is column
+
+    draws = np.random.default_rng(0)
+    bins, labels = draws.integers(0, 8, (2000, 9), np.uint8), draws.integers(0, 2, 2000)
+    setting = {"max_depth": 30, "min_leaf": 3, "class_weights": (1.0, 2.0)}
+    carried = list(forest_sweep._grow(bins, labels, 8, 1, setting))
+    monkeypatch.setattr(forest_sweep, "MAX_IDLE_SHARE", 0)
+    np.testing.assert_equal(carried, list(forest_sweep._grow(bins, labels, 8, 1, setting)))
