@@ -44,3 +44,11 @@ def test_a_large_forest_copies_no_vectors_and_ranks_like_mllib(spark, payments,
     importances = (model.classifier.importances(FEATURES) for model in (large, by_mllib))
     np.testing.assert_allclose(*importances, atol=0.06)
     assert unseen_auc(spark, large) > unseen_auc(spark, by_mllib) - 0.01
+
+
+def test_large_boosting_scores_like_mllib_where_nothing_is_drawn(payments, fit_as_large, monkeypatch, hidden_plans):
+    monkeypatch.setattr("tillwatch.models.binned_boosting.LINEAGE_TREES", 4)
+    large = fit_as_large(payments, learners.Boosting(6))
+    assert not hidden_plans
+    models = large, FraudModel.fit(payments, learners.Boosting(6))
+    np.testing.assert_allclose(*(fetch(model.with_score(payments), "txn_id").score for model in models), atol=1e-9)
