@@ -46,6 +46,18 @@ def test_a_large_forest_copies_no_vectors_and_ranks_like_mllib(spark, payments,
     assert unseen_auc(spark, large) > unseen_auc(spark, by_mllib) - 0.01
 
 
+def test_a_large_forest_keeps_its_settings_for_any_order_of_its_rows(spark, payments, fit_as_large):
+    learner = learners.Forest(20, 5, min_split=20, min_leaf=4, balanced=True)
+    orders = payments, payments.orderBy("v7").repartition(5)
+    nodes, again = (nodes_of(spark, fit_as_large(rows, learner)) for rows in orders)
+    roots = nodes[nodes.node_no == 1]
+    assert nodes.equals(again) and len(roots) == 20 == nodes.is_leaf.sum() - (~nodes.is_leaf).sum()
+    assert 2**5 <= nodes.node_no.max() < 2**6
+    assert nodes.n_samples.min() == 4 and nodes.n_samples[~nodes.is_leaf].min() >= 20
+    assert roots.n_samples.mean() == pytest.approx(2000, rel=0.02) and roots.n_samples.nunique() > 10
+    assert roots.fraud_share.mean() == pytest.approx(0.5, rel=0.05)
+
+
 def test_large_boosting_scores_like_mllib_where_nothing_is_drawn(payments, fit_as_large, monkeypatch, hidden_plans):
     monkeypatch.setattr("tillwatch.models.binned_boosting.LINEAGE_TREES", 4)
     large = fit_as_large(payments, learners.Boosting(6))
