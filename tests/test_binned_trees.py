@@ -64,3 +64,13 @@ def test_large_boosting_scores_like_mllib_where_nothing_is_drawn(payments, fit_a
     assert not hidden_plans
     models = large, FraudModel.fit(payments, learners.Boosting(6))
     np.testing.assert_allclose(*(fetch(model.with_score(payments), "txn_id").score for model in models), atol=1e-9)
+
+
+def test_large_boosting_samples_rows_and_features_alike_for_any_order(spark, payments, fit_as_large):
+    learner = learners.Boosting(4, 6, 0.3, row_share=0.8, feature_share=0.8)
+    model, again = (fit_as_large(rows, learner) for rows in (payments, payments.orderBy("v7").repartition(5)))
+    nodes = nodes_of(spark, model)
+    roots = nodes[nodes.node_no == 1]
+    assert nodes.equals(nodes_of(spark, again)) and 2**6 <= nodes.node_no.max() < 2**7
+    assert roots.n_samples.tolist() == pytest.approx([1600] * 4, rel=0.04) and roots.n_samples.nunique() > 1
+    assert unseen_auc(spark, model) > 0.85
