@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import auc_by_pairs, fetch, invent_payments, to_spark
-from tillwatch.models import learners
+from tillwatch.models import binned_boosting, binned_rows, learners
 from tillwatch.models.fraud_model import FraudModel
 from tillwatch.schema import FEATURES
 
@@ -74,3 +74,42 @@ def test_large_boosting_samples_rows_and_features_alike_for_any_order(spark, pay
     assert nodes.equals(nodes_of(spark, again)) and 2**6 <= nodes.node_no.max() < 2**7
     assert roots.n_samples.tolist() == pytest.approx([1600] * 4, rel=0.04) and roots.n_samples.nunique() > 1
     assert unseen_auc(spark, model) > 0.85
+
+
+def test_boosted_models_share_their_passes_and_keep_their_own_trees(spark, payments, monkeypatch):
+    monkeypatch.setattr(learners, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(binned_boosting, "LINEAGE_TREES", 2)
+    settings = [learners.Boosting(3, 4, 0.3, 0.8, 0.8), learners.Boosting(4, 2), learners.Boosting(1, 2)]
+    alone = [nodes_of(spark, FraudModel.fit(payments, learner)) for learner in settings]
+    passes, count = [], binned_boosting._running_sums
+
+    def noted(rows, tree_no, *requests):
+        passes.append(tree_no)
+        return count(rows, tree_no, *requests)
+
+    monkeypatch.setattr(binned_boosting, "_running_sums", noted)
+    for nodes, classifier in zip(alone, learners.fit_all(payments, settings), strict=True):
+        assert nodes.equals(nodes_of(spark, FraudModel(classifier)))
+    assert [passes.count(tree_no) for tree_no in (1, 2, 3, 4)] == [4, 4, 4, 2]
+
+
+@pytest.mark.parametrize("n_counted", [0, 50, 400, 501])
+@pytest.mark.parametrize(("n_nodes", "width", "n_bins"), [(1, 30, 32), (16, 5, 32), (1, 1, 128), (300, 3, 300)])
+def test_joint_histograms_equal_those_of_each_feature(n_nodes, width, n_bins, n_counted):
+    draws = np.random.default_rng(0)
+    bins, rows = draws.integers(0, n_bins, (width, 501), np.min_scalar_type(n_bins)), draws.permutation(501)[:n_counted]
+    slots, residuals = draws.integers(0, n_nodes, n_counted, np.uint16), draws.integers(-8, 9, n_counted) / 4
+    expected = np.zeros((n_nodes, 2, width, n_bins))
+    for row, slot, residual in zip(np.sort(rows), slots, residuals, strict=True):
+        expected[slot, :, np.arange(width), bins[:, row]] += [1, residual]
+    histograms = binned_boosting._Histograms(n_nodes, width, n_bins)
+    histograms.add(bins, np.sort(rows), slots, residuals)
+    np.testing.assert_array_equal(histograms.by_feature(), expected)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 8])
+def test_a_whole_block_reaches_the_same_nodes_as_its_rows_one_by_one(depth):
+    draws = np.random.default_rng(depth)
+    bins = draws.integers(0, 32, (7, 1003), np.uint8)
+    route = draws.integers(0, 7, 2**depth), draws.integers(0, 33, 2**depth, np.uint8)
+    np.testing.assert_array_equal(binned_rows.walk_all(bins, route), binned_rows.walk(bins, np.arange(1003), route))
