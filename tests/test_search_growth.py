@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import FEATURE_LIST, fetch, invent_payments, nearest_by_brute_force, to_spark, z_scores
 from tillwatch.operators import neighbours, parcels, resampling
+from tillwatch.plans.rebalancing import rebalance, training_set
 
 
 @pytest.fixture
@@ -80,3 +81,33 @@ def test_a_synthetic_fraud_proposes_one_partner_however_many_tiles_there_are(spa
     assert marked.kept.tolist() == (links_by_brute_force(marked) < 0).tolist()
     proposed = fetch(unmerged[1], "id")
     assert len(proposed) and proposed.id.is_unique
+
+
+@pytest.mark.parametrize("apart", [0.0, 1e-6], ids=["copies", "near_copies"])
+def test_small_groups_of_copies_are_not_shuffled_again_to_find_them(spark, hidden_plans, capsys, apart):
+    payments = invent_payments(1050, 1050)
+    points = np.tile(z_scores(payments)[:210], (10, 1))
+    payments[FEATURE_LIST] = points = points + apart * np.random.default_rng(0).normal(size=points.shape)
+    found = fetch(neighbours.NeighbourIndex(to_spark(spark, payments), 1).nearest(), "txn_id")
+    expected = payments.txn_id.to_numpy()[nearest_by_brute_force(points, 1)[0]]
+    assert found.neighbour_id.tolist() == expected.ravel().tolist()
+    for rows in hidden_plans:
+        rows.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("few_rows", [1, 1000], ids=["sieved", "broadcast"])
+def test_of_copies_in_several_shards_only_the_lowest_ids_are_searched(spark, payments, monkeypatch, few_rows):
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_ROWS", 50)
+    monkeypatch.setattr("tillwatch.operators.joins.FEW_ROWS", few_rows)
+    copies = payments.index % 4 > 0
+    payments.loc[copies, FEATURE_LIST] = 0.5
+    tiles = neighbours.NeighbourIndex(to_spark(spark, payments), 2)._tiles(None, with_surplus=False)
+    expected = [*payments.txn_id[~copies], *payments[copies].groupby("class_label").txn_id.nsmallest(3)]
+    assert sorted(parcels.unpack(tiles.toArrow()["tile"])["id"].to_pylist()) == sorted(expected)
+
+
+def test_a_balanced_set_is_stored_once_before_it_is_cleaned_and_written(blank_workspace, hidden_plans):
+    marked = rebalance(blank_workspace, to_spark(blank_workspace.spark, invent_payments(50, 10)), "smote_tomek")
+    assert sum({"v1", "parent_id"} <= set(rows.columns) for rows in hidden_plans) == 1
+    assert training_set(blank_workspace, "smote_tomek").read().count() == marked.where("kept").count() > 90
